@@ -20,6 +20,7 @@ from tallyhouse.storage.table import Table, TableSpec
 UNKNOWN_CARRIER = "Unknown - Unknown"
 TOPIC_TEXT = r"\d{1,9}"
 
+CARRIERS = TableSpec("carrier_dim")
 TOPIC_GROUPS = TableSpec(
     "topic_group_dim", "content_topics string, group_sid bigint, added_in_run int", ("added_in_run",)
 )
@@ -92,6 +93,13 @@ def extend_topic_groups(
         bridge.replace_partitions(links.select(*bridge.schema.names))
 
 
+def with_dimension_ids(rows: DataFrame, carriers: Table, groups: Table) -> DataFrame:
+    """Feed rows with the ``carrier_sid`` and ``group_sid`` of their code lists, null for none."""
+    carrier_ids = carriers.read().groupBy("carrier_codes").agg(F.min("carrier_sid").alias("carrier_sid"))
+    group_ids = groups.read().select("content_topics", "group_sid")
+    return rows.join(carrier_ids, "carrier_codes", "left").join(group_ids, "content_topics", "left")
+
+
 def _unseen(rows: DataFrame, dimension: DataFrame, column: str) -> DataFrame:
     values = rows.select(column).filter(F.col(column).isNotNull()).distinct()
     return values.join(dimension.select(column), column, "left_anti")

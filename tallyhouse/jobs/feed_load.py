@@ -23,10 +23,10 @@ from tallyhouse.jobs.preconditions import BLOCKED_DATASETS, Precondition, gate
 from tallyhouse.jobs.rollups import Period, roll_up_table
 from tallyhouse.operators.aggregate import METRIC_PREFIX
 from tallyhouse.operators.conform import conform
-from tallyhouse.operators.ids import id_range, unique_id_above
+from tallyhouse.operators.ids import id_range, unique_id_beyond
 from tallyhouse.operators.layout import Layout, as_is, balanced
 from tallyhouse.session import local_frame, materialize
-from tallyhouse.storage.table import Partition, Table, TableSpec
+from tallyhouse.storage.table import Marks, Partition, StagedWrite, Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
 FEED_COUNTERS = ("requests", "impressions", "clicks", "view_conversions", "click_conversions")
@@ -35,6 +35,7 @@ INTERVAL_FORMATS = ("%Y-%m-%d_%H", "%Y-%m-%d")
 
 LAST_INTERVAL = "last_interval"
 HIGHEST_ID = "highest_id"
+LOWEST_ID = "lowest_id"
 
 # The interval that each dataset to be loaded fills, by serial.
 Intervals = dict[int, datetime]
@@ -59,7 +60,8 @@ class FeedJob:
 
     The target's partition keys start with the UTC time ids of an interval; further keys come from
     the rows. ``transform`` sees feed rows with ``utc_timestamp`` and those ids, and its result is
-    conformed to the target. Each rollup is built from the table before it in the list. Steps in
+    conformed to the target. Column ``row_id`` gets new positive ids, or negative ones with
+    ``falling_ids``. Each rollup is built from the table before it in the list. Steps in
     ``before_load`` and ``after_load`` get the feed rows of the run.
     """
 
@@ -68,6 +70,7 @@ class FeedJob:
     interval: timedelta = HOUR
     transform: Callable[[DataFrame], DataFrame] = with_metrics
     row_id: str | None = None
+    falling_ids: bool = False
     layout: Layout = balanced
     rollups: Sequence[tuple[TableSpec, Period]] = ()
     preconditions: Sequence[Precondition] = ()
@@ -176,25 +179,33 @@ def _plan(listed: DataFrame, fact: Table) -> tuple[Intervals, bool]:
     return intervals, any(row.any_new for row in summary)
 
 
-def _load(job: FeedJob, fact: Table, rows: DataFrame, intervals: Intervals, marks: dict) -> None:
+def _load(job: FeedJob, fact: Table, rows: DataFrame, intervals: Intervals, marks: Marks) -> None:
     for step in job.before_load:
         step(rows)
     facts = job.layout(conform(job.transform(rows), fact.schema), fact.partition_by)
     if job.row_id:
-        highest = fact.marks.get(HIGHEST_ID)
-        if highest is None:
-            highest = max(0, id_range(fact.read(), job.row_id)[1]) if fact.exists else 0
-        written = Observation()
-        numbered = facts.withColumn(job.row_id, unique_id_above(highest))
-        staged = fact.stage(numbered.observe(written, F.max(job.row_id).alias("id")), as_is)
-        marks = {**marks, HIGHEST_ID: written.get["id"] or highest}
+        staged, id_marks = _stage_with_ids(job, fact, facts)
     else:
-        staged = fact.stage(facts, as_is)
-    fact.publish(staged, [interval_partition(fact, start) for start in intervals.values()], marks)
+        staged, id_marks = fact.stage(facts, as_is), {}
+    replaced = [interval_partition(fact, start) for start in intervals.values()]
+    fact.publish(staged, replaced, {**marks, **id_marks})
     for step in job.after_load:
         step(rows)
 
 
+def _stage_with_ids(job: FeedJob, fact: Table, facts: DataFrame) -> tuple[StagedWrite, Marks]:
+    """Number the rows as they are written. A mark spares the next load a scan for the last id."""
+    mark, outermost = (LOWEST_ID, F.min) if job.falling_ids else (HIGHEST_ID, F.max)
+    bound = fact.marks.get(mark)
+    if bound is None:
+        lowest, highest = id_range(fact.read(), job.row_id) if fact.exists else (0, 0)
+        bound = min(lowest, 0) if job.falling_ids else max(highest, 0)
+    written = Observation()
+    numbered = facts.withColumn(job.row_id, unique_id_beyond(bound, job.falling_ids))
+    staged = fact.stage(numbered.observe(written, outermost(job.row_id).alias("id")), as_is)
+    return staged, {mark: written.get["id"] or bound}
+
+
 def _update_rollups(job: FeedJob, fact: Table, warehouse: Warehouse) -> None:
     newest = fact.time_mark(LAST_INTERVAL)
     if newest is None:

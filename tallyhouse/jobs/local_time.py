@@ -53,6 +53,13 @@ def advertiser_days(facts: DataFrame, history: DataFrame, metrics: Sequence[str]
     return add_up(with_advertiser_zone(hours, history), keys, metrics)
 
 
+def advertiser_hours(facts: DataFrame, history: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Totals per advertiser and hour of the advertiser's zone."""
+    hours = with_advertiser_zone(totals(facts, [*ADVERTISER, "utc_timestamp"], metrics), history)
+    local_hour = datehour_sid(local_time(F.col("utc_timestamp"), F.col("advertiser_timezone")))
+    return add_up(hours, [*ADVERTISER, local_hour.cast("int").alias("advt_datehour_sid")], metrics)
+
+
 def zones_in(rows: DataFrame, column: str) -> list[str]:
     """The valid zones that a column names. There are only some hundreds in the world."""
     return sorted(zone for (zone,) in rows.select(zone_or_utc(column)).distinct().collect())

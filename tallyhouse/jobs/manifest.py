@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -35,7 +35,7 @@ NO_STATISTICS = -1
 RemoveFolder = Callable[[str], object]
 
 
-def manifest_of(tables: Sequence[Table]) -> DataFrame:
+def manifest_of(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
     """The history of stored tables as a manifest, so that every report here applies to them."""
 
     def describe(table: Table, entry: Entry) -> tuple:
@@ -56,7 +56,7 @@ def manifest_of(tables: Sequence[Table]) -> DataFrame:
 
     entries = [describe(table, entry) for table in tables for entry in table.history]
     numbered = [(status_id, *entry) for status_id, entry in enumerate(entries, start=1)]
-    return local_frame(tables[0].spark, numbered, INPUT_SCHEMAS["partition_status"])
+    return local_frame(spark, numbered, INPUT_SCHEMAS["partition_status"])
 
 
 def partition_value(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -210,7 +210,7 @@ def clean_warehouse(
 ) -> DataFrame:
     """``clean_orphans`` for the retired versions of the warehouse's own tables."""
     tables = warehouse.tables()
-    orphans = find_orphans(manifest_of(tables), now, grace)
+    orphans = find_orphans(manifest_of(warehouse.spark, tables), now, grace)
     if remove:
         gone = _removed(orphans, remove)
         for table in tables:

@@ -169,6 +169,28 @@ def backlog(datasets: DataFrame, checkpoint: DataFrame, now: datetime) -> DataFr
     )
 
 
+def count_mismatches(datasets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per ready dataset, the rows that it claims, that its files claim and that arrived.
+
+    ``outcome`` is 'complete', 'short', 'surplus', or 'inconsistent' if the two claims differ.
+    """
+    arrived = rows.groupBy("dataset_serial").agg(F.count("*").alias("arrived_rows"))
+    counted = datasets.filter(is_ready()).join(arrived, "dataset_serial", "left")
+    return counted.selectExpr(
+        "dataset_serial",
+        *INTERVAL,
+        "record_count AS claimed_rows",
+        "aggregate(data_files, 0L, (n, f) -> n + coalesce(f.record_count, 0)) AS file_rows",
+        "coalesce(arrived_rows, 0) AS arrived_rows",
+    ).selectExpr(
+        "*",
+        """CASE WHEN claimed_rows != file_rows THEN 'inconsistent'
+                WHEN arrived_rows < claimed_rows THEN 'short'
+                WHEN arrived_rows > claimed_rows THEN 'surplus'
+                ELSE 'complete' END AS outcome""",
+    )
+
+
 def republish_changes(datasets: DataFrame, rows: DataFrame, compared: Sequence[str]) -> DataFrame:
     """What each republished dataset changed against the version before it.
 

@@ -43,12 +43,14 @@ def number_above(rows: DataFrame, order: Sequence[str], name: str, highest: int)
     return number_rows(rows, order, name).withColumn(name, F.col(name) + highest)
 
 
-def unique_id_above(highest: int) -> Column:
-    """Unique ids with gaps, at no cost. Use it after the last shuffle of a write.
+def unique_id_beyond(bound: int, falling: bool = False) -> Column:
+    """Unique ids above ``bound``, or below it, with gaps and at no cost.
 
-    Before a shuffle, a retried task could number its rows differently and repeat an id.
+    Use it after the last shuffle of a write. Before a shuffle, a retried task could number its
+    rows differently and repeat an id.
     """
-    return F.monotonically_increasing_id() + (highest + 1)
+    distance = F.monotonically_increasing_id() + 1
+    return bound - distance if falling else bound + distance
 
 
 def id_range(rows: DataFrame, column: str) -> tuple[int, int]:

@@ -13,6 +13,7 @@ from tallyhouse.functions.parsing import read_time, time_form
 from tallyhouse.jobs import rates
 from tallyhouse.jobs.crm import Field, load_records
 from tallyhouse.jobs.dimension_extend import (
+    CARRIERS,
     TOPIC_BRIDGE,
     TOPIC_GROUPS,
     extend_carriers,
@@ -31,7 +32,6 @@ from tallyhouse.plans.settings import AS_OF, load_config
 from tallyhouse.session import local_frame
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.storage.table import TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
 LINE_ITEM_DIM = Dimension("line_item_dim", "line_item_history", LINE_ITEM, stamp="sync_run")
@@ -115,9 +115,8 @@ def carrier_dim_extend(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = AS_OF
 ) -> DataFrame:
     """Add the feed's unseen carrier code lists to the dimension; return the added rows."""
-    carriers = Warehouse(spark, warehouse_dir).imported(
-        TableSpec("carrier_dim"), read_input(spark, data_dir, "carrier_dim")
-    )
+    known = read_input(spark, data_dir, "carrier_dim")
+    carriers = Warehouse(spark, warehouse_dir).imported(CARRIERS, known)
     return extend_carriers(read_input(spark, data_dir, "feed_rows"), carriers, now)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,14 @@ from tallyhouse.functions.parsing import read_interval
 from tallyhouse.functions.time_ids import DAY, time_literal, utc_time_ids
 from tallyhouse.jobs import registry
 from tallyhouse.jobs.checkpoint import checkpoint_spec, record_datasets
+from tallyhouse.jobs.dimension_extend import (
+    CARRIERS,
+    TOPIC_BRIDGE,
+    TOPIC_GROUPS,
+    extend_carriers,
+    extend_topic_groups,
+    with_dimension_ids,
+)
 from tallyhouse.jobs.feed_load import (
     FeedJob,
     load_feed,
@@ -29,6 +38,7 @@ from tallyhouse.jobs.preconditions import (
 )
 from tallyhouse.jobs.rollups import UTC_DAY, UTC_MONTH
 from tallyhouse.jobs.shared_fact import load_shared_fact
+from tallyhouse.operators.aggregate import sums
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ids import id_range, number_rows
 from tallyhouse.operators.merge import upsert
@@ -62,6 +72,12 @@ BILLING_MONTHS = UTC_MONTH.table(
         publisher_account_nk bigint, currency string, tot_requests bigint, tot_impressions bigint,
         tot_clicks bigint, tot_spend {TOTAL}""",
 )
+BID_FACT = TableSpec(
+    "bid_fact",
+    f"""dataset_serial bigint, utc_date_sid int, utc_hour_sid int, carrier_sid bigint,
+        group_sid bigint, {FEED_FACT_COLUMNS}""",
+    ("utc_date_sid", "utc_hour_sid"),
+)
 SHARED_FACT = TableSpec(
     "traffic_and_conversion_fact",
     f"""utc_datehour_sid int, dataset_serial bigint, platform_id bigint, ad_unit_nk bigint,
@@ -155,6 +171,34 @@ def shared_fact_republish(
     return fact.read().drop("utc_timestamp")
 
 
+def bid_load_with_dimensions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Load the bid feed after extending the carrier and topic dimensions from its rows.
+
+    Returns the fact's totals per day and carrier name, found through the ids on the facts.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    carriers = warehouse.imported(CARRIERS, read_input(spark, data_dir, "carrier_dim"))
+    groups, bridge = warehouse.table(TOPIC_GROUPS), warehouse.table(TOPIC_BRIDGE)
+    job = FeedJob(
+        "bid_hourly",
+        BID_FACT,
+        before_load=[
+            partial(extend_carriers, carriers=carriers, now=now),
+            partial(extend_topic_groups, groups=groups, bridge=bridge),
+        ],
+        transform=lambda rows: with_dimension_ids(with_metrics(rows), carriers, groups),
+    )
+    facts = load_feed(job, *_feed(spark, data_dir), warehouse).read()
+    named = facts.join(carriers.read(), "carrier_sid", "left")
+    return named.groupBy("utc_date_sid", "carrier_name").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("group_sid").alias("topic_groups"),
+        *sums(named, ["tot_requests", "tot_impressions"]),
+    )
+
+
 def latest_ready_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each interval before its feed's first unready dataset."""
     return registry.describe_latest(read_input(spark, data_dir, "feed_datasets"))
@@ -206,7 +250,7 @@ def checkpoint_upsert(
     return checkpoint.read()
 
 
-def load_preconditions(spark: SparkSession, data_dir: str) -> list[Precondition]:
+def standard_preconditions(spark: SparkSession, data_dir: str) -> list[Precondition]:
     """What a dataset needs before it is loaded, cheapest to put right first."""
     rates = rate_evidence(read_input(spark, data_dir, "rate_lines"))
     rows = row_evidence(
@@ -226,7 +270,12 @@ def ordered_preconditions(
     """Whether each ready dataset may be loaded, and if not, the first condition that it fails."""
     ready = read_input(spark, data_dir, "feed_datasets").filter(registry.is_ready())
     blocked = Warehouse(spark, warehouse_dir).table(BLOCKED_DATASETS)
-    return gate(ready, load_preconditions(spark, data_dir), blocked)
+    return gate(ready, standard_preconditions(spark, data_dir), blocked)
+
+
+def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each ready dataset delivered as many rows as the publisher claims."""
+    return registry.count_mismatches(*_feed(spark, data_dir))
 
 
 def republish_impact(spark: SparkSession, data_dir: str) -> DataFrame:

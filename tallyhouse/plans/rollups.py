@@ -164,6 +164,15 @@ def advertiser_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def advertiser_local_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per hour of each advertiser's own zone."""
+    return local_time.advertiser_hours(
+        read_input(spark, data_dir, "hourly_fact"),
+        read_input(spark, data_dir, "line_item_history"),
+        ["tot_impressions", "tot_clicks", "tot_spend"],
+    )
+
+
 def ready_zone_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local days that each of the master's hours completes, and the facts this releases."""
     hours = hours_of(read_input(spark, data_dir, "rollup_state"), "master")

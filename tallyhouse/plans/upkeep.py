@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -14,6 +15,7 @@ from tallyhouse.jobs.retention import Policy, apply_retention, archive_of, purge
 from tallyhouse.operators.aggregate import sums, totals
 from tallyhouse.plans.settings import AS_OF, STORED_FACT, load_config, stored_fact, zone_allowance
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.storage.catalog import analyse, publish_to_catalog
 from tallyhouse.storage.table import Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -93,6 +95,17 @@ def orphan_file_cleanup(
     return manifest.find_orphans(read_input(spark, data_dir, "partition_status"), now, grace, only)
 
 
+def retired_versions(
+    spark: SparkSession,
+    warehouse_dir: str,
+    grace: timedelta = timedelta(hours=72),
+    now: datetime = AS_OF,
+    remove: manifest.RemoveFolder | None = None,
+) -> DataFrame:
+    """The folders of the warehouse's own tables that no reader has used for ``grace``."""
+    return manifest.clean_warehouse(Warehouse(spark, warehouse_dir), now, grace, remove)
+
+
 def fact_retention_archive(
     spark: SparkSession,
     data_dir: str,
@@ -174,6 +187,21 @@ def zone_file_layout(
     )
 
 
+def catalog_publish(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Offer the stored fact to SQL users as catalog table ``name``, with planner statistics.
+
+    Returns its totals per date as read through the catalog.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    fact = stored_fact(warehouse, read_input(spark, data_dir, "hourly_fact"))
+    name = name or f"{fact.name}_{zlib.crc32(fact.path.encode()):08x}"
+    publish_to_catalog(fact, name)
+    analyse(fact, name, SKETCHED_COLUMNS)
+    return totals(spark.table(name), ["utc_date_sid"], ["tot_impressions", "tot_spend"])
+
+
 def column_stats(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, table: str = "feed_rows"
 ) -> DataFrame:
