@@ -7,14 +7,24 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from importlib import import_module
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans import dimensions, feeds, monitoring, revenue, rollups, streams, sync, upkeep
 from tallyhouse.session import build_session
 
-PLAN_MODULES = (feeds, rollups, revenue, dimensions, sync, monitoring, upkeep, streams)
+PLAN_MODULES = (
+    "feeds",
+    "rollups",
+    "revenue",
+    "dimensions",
+    "sync",
+    "comparisons",
+    "monitoring",
+    "upkeep",
+    "streams",
+)
 SHOWN_ROWS = 20
 
 # How an option is read, and what its help calls the value, by the parameter's type.
@@ -29,9 +39,10 @@ READERS: dict[type, tuple[Callable[[str], Any], str]] = {
 
 def plans() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the plan modules that take a session and return rows."""
+    modules = [import_module(f"tallyhouse.plans.{name}") for name in PLAN_MODULES]
     return {
         name: function
-        for module in PLAN_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -46,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, plan in plans().items():
         purpose = inspect.getdoc(plan)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command.add_argument("--master", help="such as 'local[8]'; not needed with spark-submit")
         command.add_argument("--output", help="write the result as Parquet to this new folder")
         hints = get_type_hints(plan)
         for parameter in list(inspect.signature(plan).parameters.values())[1:]:
@@ -61,14 +73,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     elif kind in READERS:
         read, metavar = READERS[kind]
         required = parameter.default is parameter.empty
-        default = datetime.now(UTC).replace(tzinfo=None) if flag == "--now" else parameter.default
+        # A scheduled run works once, on the inputs as they are, at the present time.
+        live = {"now": datetime.now(UTC).replace(tzinfo=None), "replay_at": (), "runs": 1}
         command.add_argument(
             flag,
             type=read,
             metavar=metavar,
             nargs="*" if get_origin(hint) is Sequence else None,
             required=required,
-            default=default,
+            default=live.get(parameter.name, parameter.default),
             help=None if required else "default: %(default)s",
         )
 
@@ -78,7 +91,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     plan, output = plans()[options.pop("plan")], options.pop("output")
     logging.basicConfig(format="[%(asctime)s] %(levelname)s: %(message)s", datefmt="%F %T")
-    result = plan(build_session(), **options)
+    result = plan(build_session(options.pop("master")), **options)
     if output:
         result.write.parquet(output)
     else:

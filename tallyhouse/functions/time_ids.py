@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+UTC_TIME_IDS = ("utc_date_sid", "utc_hour_sid", "utc_datehour_sid", "utc_month_sid")
 
-def time_literal(value: datetime | None) -> Column:
+
+def time_literal(value: date | None) -> Column:
     """``value`` as it reads; ``F.lit`` would shift it by the machine's zone."""
     return F.lit(value.isoformat() if value else None).cast("timestamp_ntz")
 
 
 def is_one_of(column: str, times: Iterable[datetime]) -> Column:
-    """Whether a time column equals one of ``times``, in a form that Parquet scans can use."""
+    """Whether a time column equals one of ``times``."""
     literals = ", ".join(f"TIMESTAMP_NTZ '{time}'" for time in times)
     return F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
 
@@ -59,11 +61,12 @@ def midnight_of_sid(day: Column) -> Column:
 
 def utc_time_ids(time: Column) -> dict[str, Column]:
     """The ids by which a UTC fact may be partitioned, ready for ``withColumns``."""
+    day, hour = date_sid(time), F.hour(time)
     return {
-        "utc_date_sid": date_sid(time),
-        "utc_hour_sid": F.hour(time),
-        "utc_datehour_sid": datehour_sid(time),
-        "utc_month_sid": month_sid(time),
+        "utc_date_sid": day,
+        "utc_hour_sid": hour,
+        "utc_datehour_sid": day.cast("bigint") * 100 + hour,
+        "utc_month_sid": month_of_sid(day),
     }
 
 
@@ -72,11 +75,6 @@ def sid_of_date(day: date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
-def date_of_sid(sid: int) -> datetime:
-    """Midnight of a yyyyMMdd id, as a Python time."""
-    return datetime(sid // 10000, sid // 100 % 100, sid % 100)
-
-
 def utc_ids_of(time: datetime) -> dict[str, int]:
     """``utc_time_ids`` of a Python time."""
     day = sid_of_date(time)

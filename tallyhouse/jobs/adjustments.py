@@ -1,76 +1,85 @@
 """Revenue that is only known per day, written back into the hourly fact.
 
-Day totals are aggregated and joined back instead of windowed, so that a line item or ad unit with
+Day totals are aggregated and looked up instead of windowed, so that a line item or ad unit with
 a large share of the facts stays spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import MONEY
-from tallyhouse.functions.time_ids import date_sid, time_literal
+from tallyhouse.functions.time_ids import DAY, date_sid, sid_of_date, time_literal
 from tallyhouse.functions.zones import local_date, zone_or_utc
-from tallyhouse.jobs.line_items import LINE_ITEM, current_versions
-from tallyhouse.jobs.local_time import LONGEST_DAY, day_closings, in_each_zone, zones_in
+from tallyhouse.jobs.line_items import COMMIT_ORDER, LINE_ITEM, current_versions
+from tallyhouse.jobs.local_time import day_closings, in_each_zone, zones_in
 from tallyhouse.jobs.patches import update_rows
-from tallyhouse.jobs.rollups import LOCAL_DAY
+from tallyhouse.jobs.periods import LOCAL_DAY
 from tallyhouse.operators.aggregate import totals
-from tallyhouse.session import materialize
+from tallyhouse.operators.lookup import filter_pruned, look_up, look_up_pruned
+from tallyhouse.session import materialize, materialize_observing
 from tallyhouse.storage.table import Table
 
+COST_PER_DAY = "tot_network_cpd_revenue"
+SHARED_REVENUE = ("tot_publisher_revenue", "tot_network_revenue")
 COST_PER_DAY_MARK = "cost_per_day_hour"
 REVENUE_SHARE_MARK = "revenue_share_hour"
 MICROS = 1_000_000
 
 
-def spread_cost_per_day(fact: Table, history: DataFrame) -> DataFrame:
+def spread_cost_per_day(fact: Table, history: DataFrame, since: date | None = None) -> DataFrame:
     """Spread each cost-per-day price over the line item's facts of a local day, by impressions.
 
-    Shares are cut to whole millionths, and what is left goes to the day's largest fact, so every
-    day sums exactly to its price. Returns the facts with their ``tot_network_cpd_revenue``.
+    ``since`` leaves earlier local days as they are, unread. Returns the facts that carry a share,
+    with their ``tot_network_cpd_revenue``.
     """
     terms = (
-        current_versions(history)
+        current_versions(history.select(*LINE_ITEM, *COMMIT_ORDER, "pricing_model_code", "price"))
         .filter("pricing_model_code = 'CPD' AND price >= 0")
         .select(*LINE_ITEM, (F.col("price") * MICROS).cast("decimal(19,0)").alias("price_micros"))
     )
-    day = [*LINE_ITEM, LOCAL_DAY.sid]
-    delivered = fact.read().filter("tot_impressions > 0").join(terms, list(LINE_ITEM))
-    billed = materialize(
-        LOCAL_DAY.label(delivered).select(
-            "row_sid",
-            *dict.fromkeys([*day, *fact.partition_by]),
-            "utc_timestamp",
-            "price_micros",
-            "tot_impressions",
-            F.col("tot_network_cpd_revenue").alias("stored"),
-        )
+    facts = fact.read()
+    if since:
+        day_before = time_literal(since - DAY)
+        facts = filter_pruned(facts, F.col("utc_timestamp") >= day_before, "utc_date_sid")
+    delivered = facts.filter("tot_impressions > 0").select(
+        *dict.fromkeys([*fact.partition_by, *LINE_ITEM, "utc_timestamp", LOCAL_DAY.zone]),
+        "row_sid",
+        "tot_impressions",
+        F.col(COST_PER_DAY).alias("stored"),
     )
-    days = billed.groupBy(*day).agg(
-        F.expr("sum(CAST(tot_impressions AS decimal(19,0)))").alias("day_impressions"),
-        F.expr("min_by(row_sid, struct(-tot_impressions, row_sid))").alias("largest"),
-    )
-    cut = billed.join(days, day).withColumn(
+    billed = LOCAL_DAY.label(look_up(delivered, terms, LINE_ITEM))
+    if since:
+        billed = billed.filter(F.col(LOCAL_DAY.sid) >= sid_of_date(since))
+    billed, seen = materialize_observing(billed, last_hour=F.max("utc_timestamp"))
+    spread = _split_price(billed, [*LINE_ITEM, LOCAL_DAY.sid])
+    changed = spread.filter(f"stored IS DISTINCT FROM {COST_PER_DAY}")
+    mark = seen["last_hour"] or fact.time_mark(COST_PER_DAY_MARK)
+    update_rows(fact, changed, [COST_PER_DAY], {COST_PER_DAY_MARK: mark})
+    return spread.select("row_sid", "platform_id", "line_item_nk", LOCAL_DAY.sid, COST_PER_DAY)
+
+
+def _split_price(billed: DataFrame, day: list[str]) -> DataFrame:
+    """Cut each share to whole millionths and give the rest to the day's largest fact.
+
+    Every day therefore sums exactly to its price.
+    """
+    volume = F.expr("sum(CAST(tot_impressions AS decimal(19,0))) AS day_impressions")
+    cut = look_up(billed, billed.groupBy(*day).agg(volume), day).withColumn(
         "micros", F.expr("price_micros * tot_impressions div day_impressions")
     )
-    remainders = cut.groupBy(*day).agg(F.expr("max(price_micros) - sum(micros)").alias("remainder"))
-    micros = F.expr("CAST(micros + IF(row_sid = largest, remainder, 0) AS decimal(19,0))")
-    spread = materialize(
-        cut.join(remainders, day).withColumn(
-            "tot_network_cpd_revenue", (micros / MICROS).cast(MONEY)
-        )
-    )
-    changed = spread.filter("stored IS DISTINCT FROM tot_network_cpd_revenue")
-    last_hour = spread.agg(F.max("utc_timestamp")).first()[0]
-    update_rows(fact, changed, ["tot_network_cpd_revenue"], {COST_PER_DAY_MARK: last_hour})
-    return spread.select(
-        "row_sid", "platform_id", "line_item_nk", LOCAL_DAY.sid, "tot_network_cpd_revenue"
+    remainders = cut.groupBy(*day).agg(
+        F.expr("min_by(row_sid, struct(-tot_impressions, row_sid)) AS row_sid"),
+        F.expr("max(price_micros) - sum(micros) AS remainder"),
     )
+    micros = F.expr("CAST(micros + coalesce(remainder, 0) AS decimal(19,0))")
+    whole = cut.join(remainders.drop(*day), "row_sid", "left")
+    return materialize(whole.withColumn(COST_PER_DAY, (micros / MICROS).cast(MONEY)))
 
 
 def share_revenue(
@@ -89,41 +98,47 @@ def share_revenue(
     running again changes nothing; a fact that lacks either amount is left as it is. Returns one
     row per settled ad unit and day.
     """
-    zones = platforms.select("platform_id", zone_or_utc("timezone").alias("zone"))
-    due = materialize(_due_days(fact, hours, zones_in(platforms, "timezone")))
-    first, last = due.agg(F.min("rs_utc_hour"), F.max("rs_utc_hour")).first()
-    recent = F.col("utc_timestamp") >= time_literal(first and first - LONGEST_DAY)
-    facts = fact.read().filter(recent & F.col("ad_unit_nk").isNotNull())
-    if deals is not None:
-        facts = facts.join(deals, ["platform_id", "ad_unit_nk"], "left_semi")
-    day = ["platform_id", "ad_unit_nk", "local_date"]
-    amounts = ["tot_publisher_revenue", "tot_network_revenue"]
-    settled = materialize(
-        facts.join(zones, "platform_id")
-        .withColumn("local_date", local_date(F.col("utc_timestamp"), F.col("zone")))
-        .join(due, ["zone", "local_date"], "left_semi")
-        .select("row_sid", *dict.fromkeys([*day, *fact.partition_by]), "tot_impressions", *amounts)
+    due, seen = materialize_observing(
+        _due_days(fact, hours, zones_in(platforms, "timezone")), last_hour=F.max("rs_utc_hour")
     )
-    shares = settled.groupBy(*day).agg(_share(F.sum("tot_impressions"), scale).alias("share"))
-    publisher, network = map(F.col, amounts)
-    new_publisher = ((publisher + network) * F.col("share")).cast(MONEY)
-    split = settled.join(shares, day).withColumns(
+    settled = _facts_of_days(fact, platforms, due)
+    ad_unit = ["platform_id", "ad_unit_nk"]
+    if deals is not None:
+        settled = look_up(settled, deals.select(*ad_unit).distinct(), ad_unit, "left_semi")
+    settled, day = materialize(settled), [*ad_unit, LOCAL_DAY.sid]
+
+    share = _share(F.sum("tot_impressions"), scale).alias("publisher_share")
+    publisher, network = map(F.col, SHARED_REVENUE)
+    new_publisher = ((publisher + network) * F.col("publisher_share")).cast(MONEY)
+    new_network = (publisher + network - new_publisher).cast(MONEY)
+    split = look_up(settled, settled.groupBy(*day).agg(share), day).withColumns(
         {
             "old_publisher_revenue": publisher,
             "tot_publisher_revenue": F.coalesce(new_publisher, publisher),
-            "tot_network_revenue": F.coalesce(publisher + network - new_publisher, network).cast(MONEY),
+            "tot_network_revenue": F.coalesce(new_network, network),
         }
     )
-    mark = max(filter(None, [last, fact.time_mark(REVENUE_SHARE_MARK)]), default=None)
+    mark = max(filter(None, [seen["last_hour"], fact.time_mark(REVENUE_SHARE_MARK)]), default=None)
     changed = split.filter("tot_publisher_revenue != old_publisher_revenue")
-    update_rows(fact, changed, amounts, {REVENUE_SHARE_MARK: mark})
-    keys = [
-        "platform_id",
-        "ad_unit_nk",
-        date_sid(F.col("local_date")).alias(LOCAL_DAY.sid),
-        F.col("share").alias("publisher_share"),
-    ]
-    return totals(split, keys, ["tot_impressions", "old_publisher_revenue", *amounts])
+    update_rows(fact, changed, SHARED_REVENUE, {REVENUE_SHARE_MARK: mark})
+    reported = ["tot_impressions", "old_publisher_revenue", *SHARED_REVENUE]
+    return totals(split, [*day, "publisher_share"], reported)
+
+
+def _facts_of_days(fact: Table, platforms: DataFrame, days: DataFrame) -> DataFrame:
+    """The ad units' facts whose date in their platform's current zone is among ``days``."""
+    facts, hour = fact.read(), ["utc_date_sid", "utc_timestamp", "platform_id"]
+    calendar = (
+        facts.select(*hour)
+        .distinct()
+        .join(platforms.select("platform_id", zone_or_utc("timezone").alias("zone")), "platform_id")
+        .withColumn("local_date", local_date(F.col("utc_timestamp"), F.col("zone")))
+        .join(days, ["zone", "local_date"], "left_semi")
+        .select(*hour, date_sid(F.col("local_date")).alias(LOCAL_DAY.sid))
+    )
+    columns = [*fact.partition_by, *hour, "row_sid", "ad_unit_nk", "tot_impressions"]
+    needed = facts.dropna(subset="ad_unit_nk").select(*dict.fromkeys(columns), *SHARED_REVENUE)
+    return look_up_pruned(needed, calendar, hour, "utc_date_sid")
 
 
 def _due_days(fact: Table, hours: DataFrame, zones: list[str]) -> DataFrame:

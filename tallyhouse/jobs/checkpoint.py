@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import upsert
 from tallyhouse.storage.table import Table, TableSpec
+from tallyhouse.storage.warehouse import Warehouse
 
 KEY = ("feed_name", "start_timestamp", "dataset_serial")
+SUFFIX = "_checkpoint"
 
 
 def checkpoint_spec(job: str) -> TableSpec:
+    """Each load has a table of its own, so that loads can run side by side."""
     return TableSpec(
-        f"{job}_checkpoint",
+        job + SUFFIX,
         """dataset_serial bigint, feed_name string, start_timestamp timestamp_ntz, revision int,
            record_count bigint, loaded_rows bigint, first_run int, last_run int""",
     )
 
 
+def all_checkpoints(warehouse: Warehouse) -> DataFrame | None:
+    """The datasets that any load into the warehouse has handled; None if none has run."""
+    stored = [table.read() for table in warehouse.tables() if table.name.endswith(SUFFIX)]
+    return reduce(DataFrame.union, stored) if stored else None
+
+
 def record_datasets(
     checkpoint: Table, datasets: DataFrame, loaded: DataFrame, run_no: int | None = None
 ) -> None:

@@ -6,13 +6,13 @@ from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import read_iso_time
 from tallyhouse.functions.time_ids import date_sid
-from tallyhouse.jobs.rollups import Period
-from tallyhouse.operators.aggregate import add_up, metric_columns, totals
+from tallyhouse.jobs.periods import Period
+from tallyhouse.operators.aggregate import metric_columns, sums, totals
 from tallyhouse.operators.compare import (
     METRIC_VALUE,
     count_differences,
@@ -21,7 +21,8 @@ from tallyhouse.operators.compare import (
     long_totals,
 )
 from tallyhouse.operators.conform import conform
-from tallyhouse.session import materialize
+from tallyhouse.operators.lookup import look_up_pruned
+from tallyhouse.session import materialize_observing
 from tallyhouse.storage.table import Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -31,6 +32,9 @@ COMPARISONS = TableSpec(
         metric_value {METRIC_VALUE}, source_name string, run_no int""",
     ("run_no",),
 )
+SLICE = ("table_name", "partition_key", "partition_value", "metric")
+# The endings of time ids, from fine to coarse.
+TIME_ID_ENDINGS = ("datehour_sid", "date_sid", "month_sid")
 TOLERANCE = Decimal("0.0001")
 # A side with this many difference rows is out of step as a whole; listing them helps nobody.
 TOO_MANY_DIFFERENCES = 1000
@@ -39,32 +43,72 @@ TOO_MANY_DIFFERENCES = 1000
 def snapshot_facts(
     source_name: str, facts: Mapping[str, DataFrame], warehouse: Warehouse, only: str | None = None
 ) -> Table:
-    """Record the totals of every hour not recorded yet, for a source's facts or ``only`` one."""
+    """Record the totals of a source's facts, or of ``only`` one, per value of its finest time id.
+
+    Hours, days or months that were recorded before are neither read nor revised.
+    """
     comparisons = warehouse.table(COMPARISONS)
     chosen = {only: facts[only]} if only else facts
     snapshots = [
-        _new_hours(rows, comparisons.read(), name, source_name) for name, rows in chosen.items()
+        _new_totals(rows, comparisons, name, source_name) for name, rows in chosen.items()
     ]
     _record(comparisons, reduce(DataFrame.union, snapshots))
     warehouse.load_state.record_run(f"fact_snapshot_{source_name}")
     return comparisons
 
 
-def _new_hours(facts: DataFrame, recorded: DataFrame, table: str, source: str) -> DataFrame:
-    labels = {"table_name": table, "partition_key": "utc_datehour_sid", "source_name": source}
-    for column, value in labels.items():
-        recorded = recorded.filter(F.col(column) == value)
-    hour = F.col("utc_date_sid").cast("bigint") * 100 + F.col("utc_hour_sid")
-    ids = ["utc_date_sid", "utc_hour_sid"]
-    # Joining on the ids themselves lets a partitioned fact skip the recorded hours.
-    unrecorded = facts.select(*ids).distinct().join(
-        recorded, hour == F.col("partition_value"), "left_anti"
-    )
-    new_facts = facts.join(unrecorded, ids, "left_semi")
-    summed = long_totals(new_facts, hour, "partition_value", metric_columns(facts.columns))
+def _time_id(facts: DataFrame) -> tuple[str, Column, list[str]]:
+    """The name and value of a fact's finest time id, and the columns that it is made of."""
+    parts = ["utc_date_sid", "utc_hour_sid"]
+    if set(parts) <= set(facts.columns):
+        return "utc_datehour_sid", F.expr("utc_date_sid * 100L + utc_hour_sid"), parts
+    names = [name for end in TIME_ID_ENDINGS for name in facts.columns if name.endswith(end)]
+    if not names:
+        raise ValueError(f"none of these columns is a time id: {', '.join(facts.columns)}")
+    return names[0], F.col(names[0]).cast("bigint"), names[:1]
+
+
+def _new_totals(facts: DataFrame, comparisons: Table, table: str, source: str) -> DataFrame:
+    name, time_id, parts = _time_id(facts)
+    labels = {"table_name": table, "partition_key": name, "source_name": source}
+    metrics = metric_columns(facts.columns)
+    if comparisons.exists:
+        recorded = comparisons.read().filter("metric = 'rowcount'")
+        for column, value in labels.items():
+            recorded = recorded.filter(F.col(column) == value)
+        is_recorded = time_id == F.col("partition_value")
+        unrecorded = facts.select(*parts).distinct().join(recorded, is_recorded, "left_anti")
+        facts = look_up_pruned(facts.select(*parts, *metrics), unrecorded, parts, parts[0])
+    summed = long_totals(facts, time_id, "partition_value", metrics)
     return summed.withColumns({column: F.lit(value) for column, value in labels.items()})
 
 
+def reconcile(recorded: DataFrame, first: str, second: str) -> DataFrame:
+    """Pair two sources' recorded totals as ``<first>_value`` and ``<second>_value``.
+
+    ``outcome`` is 'missing_in_<second>', 'match' within the tolerance, or 'mismatch'. Of totals
+    that were recorded more than once, the latest count.
+    """
+    source = F.col("source_name")
+
+    def latest_of(name: str) -> Column:
+        return F.max_by("metric_value", F.when(source == name, F.col("run_no")))
+
+    difference = (latest_of(second) - latest_of(first)).cast(METRIC_VALUE)
+    agree = latest_of(first).eqNullSafe(latest_of(second)) | (F.abs(difference) <= F.lit(TOLERANCE))
+    outcome = F.when(~F.bool_or(source == second), f"missing_in_{second}").when(agree, "match")
+    return (
+        recorded.filter(source.isin(first, second))
+        .groupBy(*SLICE)
+        .agg(
+            latest_of(first).alias(f"{first}_value"),
+            latest_of(second).alias(f"{second}_value"),
+            difference.alias("difference"),
+            outcome.otherwise("mismatch").alias("outcome"),
+        )
+    )
+
+
 def _record(comparisons: Table, rows: DataFrame) -> int:
     """Add ``rows`` as the next run and return its number."""
     run_no = comparisons.version + 1
@@ -96,9 +140,11 @@ def compare_dimension(
         }
     )
     labels = ["source_name", "partition_key", "partition_value"]
-    differences = materialize(long_form(labelled, labels, [*others, "rowcount"], "bigint"))
-    sizes = differences.groupBy("source_name").count().collect()
-    few = [side for side, size in sizes if size < TOO_MANY_DIFFERENCES]
+    differences, sizes = materialize_observing(
+        long_form(labelled, labels, [*others, "rowcount"], "bigint"),
+        **{side: F.count_if(F.col("source_name") == side) for side in sides},
+    )
+    few = [side for side, size in sizes.items() if size < TOO_MANY_DIFFERENCES]
     judged = differences.withColumn("recorded", F.col("source_name").isin(few))
     _record(comparisons, judged.filter("recorded").withColumn("table_name", F.lit(table_name)))
     return judged
@@ -126,24 +172,9 @@ def compare_with_store(
     ]
     labels = {"table_name": F.lit(table_name), "partition_key": F.lit("utc_date_sid")}
     run_no = _record(comparisons, reduce(DataFrame.union, daily).withColumns(labels))
-
-    in_store = F.col("source_name") == "store"
-    paired = (
-        comparisons.read([(run_no,)])
-        .groupBy(F.col("partition_value").cast("int").alias("utc_date_sid"), "metric")
-        .agg(
-            F.max(F.when(~in_store, F.col("metric_value"))).alias("warehouse_value"),
-            F.max(F.when(in_store, F.col("metric_value"))).alias("store_value"),
-            F.bool_or(in_store).alias("in_store"),
-        )
-    )
-    warehouse_value, store_value = F.col("warehouse_value"), F.col("store_value")
-    difference = (store_value - warehouse_value).cast(METRIC_VALUE)
-    agree = store_value.eqNullSafe(warehouse_value) | (F.abs(difference) <= F.lit(TOLERANCE))
-    outcome = F.when(~F.col("in_store"), "missing_in_store").when(agree, "match")
-    return paired.withColumns(
-        {"difference": difference, "outcome": outcome.otherwise("mismatch")}
-    ).drop("in_store")
+    paired = reconcile(comparisons.read([(run_no,)]), *sides)
+    day = F.col("partition_value").cast("int").alias("utc_date_sid")
+    return paired.select(day, "metric", "warehouse_value", "store_value", "difference", "outcome")
 
 
 def compare_hours_with_days(
@@ -151,29 +182,27 @@ def compare_hours_with_days(
 ) -> DataFrame:
     """Per named clock, day and metric: the hourly fact's total against a day table's.
 
-    A day table counts its facts in ``tot_rows``. An absent total counts as 0.
+    The metric 'rowcount' needs day tables that count their facts in ``tot_rows``. An absent total
+    counts as 0.
     """
     zones = dict.fromkeys(period.zone for period, _ in day_tables.values() if period.zone)
-    hours = totals(facts, ["utc_timestamp", *zones], metrics)
-    sides = []
-    for clock, (period, days) in day_tables.items():
-        both = {
-            True: period.label(hours),
-            False: days.withColumnRenamed("tot_rows", "row_count"),
-        }
-        sides += [
-            rows.select(
-                F.lit(clock).alias("clock"),
-                F.col(period.sid).alias("date_sid"),
-                F.lit(hourly).alias("hourly"),
-                "row_count",
-                *metrics,
-            )
-            for hourly, rows in both.items()
-        ]
-    keys = ["clock", "date_sid", "hourly"]
-    summed = add_up(reduce(DataFrame.union, sides), keys, metrics)
-    values = long_form(summed.withColumnRenamed("row_count", "rowcount"), keys, [*metrics, "rowcount"])
+    counted = facts.withColumn("rowcount", F.lit(1))
+    hours = counted.groupBy("utc_timestamp", *zones).agg(*sums(counted, metrics))
+    sides = [
+        rows.select(
+            F.lit(clock).alias("clock"),
+            F.col(period.sid).alias("date_sid"),
+            F.lit(hourly).alias("hourly"),
+            *metrics,
+        )
+        for clock, (period, days) in day_tables.items()
+        for hourly, rows in (
+            (True, period.label(hours)),
+            (False, days.withColumnRenamed("tot_rows", "rowcount")),
+        )
+    ]
+    both, keys = reduce(DataFrame.union, sides), ["clock", "date_sid", "hourly"]
+    values = long_form(both.groupBy(*keys).agg(*sums(both, metrics)), keys, metrics)
     paired = values.groupBy("clock", "date_sid", "metric").agg(
         F.expr("coalesce(max(IF(hourly, metric_value, NULL)), 0)").alias("hourly_value"),
         F.expr("coalesce(max(IF(hourly, NULL, metric_value)), 0)").alias("daily_value"),

@@ -1,11 +1,12 @@
 """Dimensions that grow from the feed: unseen code lists get a row before the facts are loaded.
 
-Both functions take the feed rows first, so that ``functools.partial`` makes them steps for
+The ``extend_`` functions take the rows first, so that ``functools.partial`` makes them steps for
 ``FeedJob.before_load``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from tallyhouse.functions.parsing import read_as
 from tallyhouse.functions.time_ids import time_literal
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ids import id_range, number_above
+from tallyhouse.operators.lookup import look_up
 from tallyhouse.storage.table import Table, TableSpec
 
 UNKNOWN_CARRIER = "Unknown - Unknown"
@@ -22,7 +24,9 @@ TOPIC_TEXT = r"\d{1,9}"
 
 CARRIERS = TableSpec("carrier_dim")
 TOPIC_GROUPS = TableSpec(
-    "topic_group_dim", "content_topics string, group_sid bigint, added_in_run int", ("added_in_run",)
+    "topic_group_dim",
+    "content_topics string, group_sid bigint, added_in_run int",
+    ("added_in_run",),
 )
 TOPIC_BRIDGE = TableSpec(
     "topic_group_bridge",
@@ -31,16 +35,22 @@ TOPIC_BRIDGE = TableSpec(
 )
 
 
+def extend_dimension(values: DataFrame, dimension: Table, id_column: str) -> DataFrame:
+    """Add the distinct rows of ``values`` that the dimension lacks; return them with their ids.
+
+    All columns of ``values`` form the key, and rows with a null in it are left out.
+    """
+    unseen = _unseen(values, dimension.read(), *values.columns)
+    return _add_rows(dimension, unseen, values.columns, id_column)
+
+
 def extend_carriers(rows: DataFrame, carriers: Table, now: datetime) -> DataFrame:
     """Add the unseen carrier code lists of ``rows`` to the dimension; return the added rows."""
     known = carriers.read()
-    unseen = _unseen(rows, known, "carrier_codes")
-    named = name_by_vote(unseen, known)
-    added = number_above(named, ["carrier_codes"], "carrier_sid", id_range(known, "carrier_sid")[1])
-    if not added.isEmpty():
-        stamps = dict.fromkeys(["created_datetime", "modified_datetime"], time_literal(now))
-        carriers.overwrite(known.union(conform(added.withColumns(stamps), carriers.schema)))
-    return added
+    named = name_by_vote(_unseen(rows, known, "carrier_codes"), known)
+    stamps = dict.fromkeys(["created_datetime", "modified_datetime"], time_literal(now))
+    added = _add_rows(carriers, named.withColumns(stamps), ["carrier_codes"], "carrier_sid")
+    return added.drop(*stamps)
 
 
 def name_by_vote(code_lists: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -54,9 +64,11 @@ def name_by_vote(code_lists: DataFrame, carriers: DataFrame) -> DataFrame:
     names = carriers.groupBy(codes.alias("code")).agg(
         F.min_by("carrier_name", "carrier_sid").alias("carrier_name")
     )
+    voters = code_lists.select(
+        codes, F.posexplode(F.array_distinct(members)).alias("position", "code")
+    )
     votes = (
-        code_lists.select(codes, F.posexplode(F.array_distinct(members)).alias("position", "code"))
-        .join(names, "code", "left")
+        look_up(voters, names, ["code"], "left")
         .groupBy("carrier_codes", "carrier_name")
         .agg(F.count("carrier_name").alias("votes"), F.min("position").alias("position"))
     )
@@ -95,11 +107,23 @@ def extend_topic_groups(
 
 def with_dimension_ids(rows: DataFrame, carriers: Table, groups: Table) -> DataFrame:
     """Feed rows with the ``carrier_sid`` and ``group_sid`` of their code lists, null for none."""
-    carrier_ids = carriers.read().groupBy("carrier_codes").agg(F.min("carrier_sid").alias("carrier_sid"))
+    lowest_id = F.min("carrier_sid").alias("carrier_sid")
+    carrier_ids = carriers.read().groupBy("carrier_codes").agg(lowest_id)
     group_ids = groups.read().select("content_topics", "group_sid")
-    return rows.join(carrier_ids, "carrier_codes", "left").join(group_ids, "content_topics", "left")
+    with_carrier = look_up(rows, carrier_ids, ["carrier_codes"], "left")
+    return look_up(with_carrier, group_ids, ["content_topics"], "left")
+
 
+def _unseen(rows: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
+    values = rows.select(*keys).dropna().distinct()
+    return values.join(dimension.select(*keys), list(keys), "left_anti")
 
-def _unseen(rows: DataFrame, dimension: DataFrame, column: str) -> DataFrame:
-    values = rows.select(column).filter(F.col(column).isNotNull()).distinct()
-    return values.join(dimension.select(column), column, "left_anti")
+
+def _add_rows(dimension: Table, rows: DataFrame, order: Sequence[str], id_column: str) -> DataFrame:
+    """Number new rows above the dimension's ids and, if there are any, publish old and new."""
+    known = dimension.read()
+    highest = id_range(known, id_column)[1] if dimension.exists else 0
+    added = number_above(rows, order, id_column, highest)
+    if not added.isEmpty():
+        dimension.overwrite(known.union(conform(added, dimension.schema)))
+    return added

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ logger = logging.getLogger(__name__)
 
 EPOCH_MARK = "epoch"
 MOST_KEYS = 5
+# Most dimensions are too small to keep a cluster busy alone.
+CONCURRENT_SYNCS = 4
+OUTCOMES = {"merge": "merged", "none": "unchanged"}
 
 
 @dataclass(frozen=True)
@@ -98,23 +103,26 @@ def sync_dimensions(
     warehouse: Warehouse,
     only: str | None = None,
 ) -> list[SyncReport]:
-    """Sync all dimensions, or ``only`` one. A failure is logged and stops none of the others."""
+    """Sync all dimensions side by side, or ``only`` one. A failure stops none of the others."""
     chosen = [dimension for dimension in dimensions if only in (None, dimension.name)]
     if only and not chosen:
         raise LookupError(f"no dimension is named {only}")
-    outcomes = {"merge": "merged", "none": "unchanged"}
-    reports = []
-    for dimension in chosen:
+
+    def sync(dimension: Dimension) -> SyncReport:
         target = warehouse.table(dimension.name)
         try:
             action = sync_dimension(dimension, open_source(dimension.source), target)
-            outcome = outcomes.get(action, "copied")
+            outcome = OUTCOMES.get(action, "copied")
         except Exception as error:
             logger.error("dimension %s was not synced: %s", dimension.name, error)
             outcome = "failed"
         rows = target.read().count() if target.exists else 0
-        reports.append(SyncReport(dimension.name, outcome, rows, target.marks.get(EPOCH_MARK)))
-    return reports
+        return SyncReport(dimension.name, outcome, rows, target.marks.get(EPOCH_MARK))
+
+    in_this_job = inheritable_thread_target(warehouse.spark)
+    with ThreadPoolExecutor(CONCURRENT_SYNCS) as pool:
+        running = [pool.submit(in_this_job(sync), dimension) for dimension in chosen]
+    return [future.result() for future in running]
 
 
 def merge_history(target: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ revenue patched, or both, and the copy then takes over the master's flags.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from itertools import batched
 
@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.time_ids import HOUR, is_one_of, utc_time_ids
 from tallyhouse.functions.zones import iana_zones, local_date, zone_or_utc
-from tallyhouse.jobs.feed_load import interval_partition
+from tallyhouse.jobs.feed_load import interval_partition, shares_partition
 from tallyhouse.jobs.local_time import LONGEST_DAY, day_closings
 from tallyhouse.jobs.patches import PATCHED_COLUMNS, latest_patches
 from tallyhouse.operators.aggregate import latest
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.layout import as_is
+from tallyhouse.operators.lookup import filter_pruned, measure
 from tallyhouse.operators.merge import override, upsert
-from tallyhouse.session import local_frame, materialize
+from tallyhouse.session import local_frame
 from tallyhouse.sources.inputs import declare
 from tallyhouse.storage.table import Partition, Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
@@ -74,7 +75,7 @@ def action_plan(state: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 class FactSync:
-    """Syncs ``target``, which is partitioned by UTC date or by date and hour.
+    """Syncs ``target``, whose first partition keys are UTC time ids of its ``utc_timestamp``.
 
     Every sync is logged after its rows are published. The log, laid over the 'target' rows of
     ``state``, is the target's state. Without ``patches`` every pending hour is reloaded.
@@ -99,9 +100,7 @@ class FactSync:
         )
         self._state = state
         self._patches = patches
-        self._master = conform(
-            master.withColumns(utc_time_ids(F.col("utc_timestamp"))), target.schema
-        )
+        self._master = master
 
     def pending(self) -> list[Row]:
         """The hours still to sync, earliest first: at most one row per hour of the calendar."""
@@ -119,7 +118,8 @@ class FactSync:
         pending = self.pending()
         hours = pending[:HOURS_PER_SYNC]
         if hours:
-            self._sync(hours, len(pending) - len(hours))
+            self._write(*_by_action(hours))
+            self._log(hours, len(pending) - len(hours))
         return self._changed_rows(*_by_action(hours))
 
     def reload_hour(self, hour: datetime) -> DataFrame:
@@ -128,42 +128,52 @@ class FactSync:
         return self._changed_rows([hour], [])
 
     def drain(self) -> None:
-        """Sync ten hours at a time until nothing is pending."""
+        """Sync ten hours at a time until nothing is pending, storing the state after each ten.
+
+        Hours that only need reloading and have partitions of their own do not depend on each
+        other. They are copied from the master in one job and then published ten by ten.
+        """
         pending = self.pending()
+        reloads, closing_hours = _by_action(pending)
+        copied = None
+        if reloads and not closing_hours and not shares_partition(self.target, reloads[0], HOUR):
+            copied = self.target.stage(self._reloaded(reloads)(self._partitions(reloads)))
         remaining = len(pending)
         for hours in batched(pending, HOURS_PER_SYNC):
+            reloads, closing_hours = _by_action(hours)
+            if copied:
+                due = self._partitions(reloads)
+                self.target.publish(copied.within(due), due, {LAST_RELOADED: max(reloads)})
+            else:
+                self._write(reloads, closing_hours)
             remaining -= len(hours)
-            self._sync(hours, remaining)
+            self._log(hours, remaining)
 
-    def _sync(self, hours: Sequence[Row], pending_after: int) -> None:
-        self._write(*_by_action(hours))
+    def _log(self, hours: Sequence[Row], pending_after: int) -> None:
         entries = [(*hour, pending_after, self.log.version + 1) for hour in hours]
         logged = local_frame(self.log.spark, entries, self.log.schema)
         self.log.replace_partitions(logged.coalesce(1), layout=as_is)
 
+    def _reloaded(self, hours: list[datetime]) -> Callable[[set[Partition]], DataFrame]:
+        """A reader of the target's partitions as they will be once ``hours`` are reloaded."""
+        is_reloaded = is_one_of("utc_timestamp", hours)
+        from_master = filter_pruned(self._master, is_reloaded, "utc_date_sid")
+        dated = from_master.withColumns(utc_time_ids(F.col("utc_timestamp")))
+        fresh = conform(dated, self.target.schema)
+        return lambda partitions: self.target.read(partitions).filter(~is_reloaded).union(fresh)
+
     def _write(self, reloads: list[datetime], closing_hours: list[datetime]) -> None:
         """Reload, then patch, in one write. No hour's patch reaches into a later hour."""
-        reloaded = is_one_of("utc_timestamp", reloads)
-
-        def rows_after_reload(partitions: set[Partition]) -> DataFrame:
-            fresh = self._master.filter(reloaded)
-            if partitions.isdisjoint(self.target.partitions):
-                return fresh
-            return self.target.read(partitions).filter(~reloaded).union(fresh)
-
-        affected = self._partitions(reloads)
+        read, affected = self._reloaded(reloads), self._partitions(reloads)
         if closing_hours:
-            nearby = rows_after_reload(affected | self._partitions_of_days(closing_hours))
+            nearby = read(affected | self._partitions_of_days(closing_hours))
             due = self._in_closed_day(nearby, closing_hours).filter("in_closed_day")
-            updates = materialize(
-                due.select("row_sid", *self.target.partition_by).join(
-                    latest_patches(self._patches), "row_sid"
-                )
-            )
-            affected.update(self.target.partitions_of(updates))
-            rows = override(rows_after_reload(affected), updates, "row_sid", PATCHED_COLUMNS)
+            keys = due.select("row_sid", *self.target.partition_by)
+            updates = measure(keys.join(latest_patches(self._patches), "row_sid"))
+            affected.update(self.target.partitions_of(updates.rows))
+            rows = override(read(affected), updates.for_join, "row_sid", PATCHED_COLUMNS)
         else:
-            rows = rows_after_reload(affected)
+            rows = read(affected)
         marks = {LAST_RELOADED: max(reloads)} if reloads else None
         self.target.replace_partitions(rows, affected, marks)
 
@@ -180,13 +190,12 @@ class FactSync:
     def _in_closed_day(self, rows: DataFrame, closing_hours: list[datetime]) -> DataFrame:
         """Flag the rows whose local day ends with one of at most ten hours."""
         hours = local_frame(rows.sparkSession, zip(closing_hours), "hour timestamp_ntz")
-        closed = day_closings(hours, "hour", iana_zones()).select("zone", "local_date").distinct()
+        day = ["zone", "local_date"]
+        ten_days_per_zone = day_closings(hours, "hour", iana_zones()).select(*day).distinct()
         return (
             rows.withColumn("zone", zone_or_utc("platform_timezone"))
             .withColumn("local_date", local_date(F.col("utc_timestamp"), F.col("zone")))
-            .join(
-                F.broadcast(closed.withColumn("closed", F.lit(True))), ["zone", "local_date"], "left"
-            )
+            .join(F.broadcast(ten_days_per_zone.withColumn("closed", F.lit(True))), day, "left")
             .select(*rows.columns, F.col("closed").isNotNull().alias("in_closed_day"))
         )
 

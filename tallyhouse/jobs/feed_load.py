@@ -10,22 +10,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import read_money
-from tallyhouse.functions.time_ids import HOUR, time_literal, utc_ids_of, utc_time_ids
+from tallyhouse.functions.time_ids import HOUR, UTC_TIME_IDS, time_literal, utc_ids_of, utc_time_ids
 from tallyhouse.functions.zones import zone_or_utc
 from tallyhouse.jobs import registry
 from tallyhouse.jobs.checkpoint import checkpoint_spec, record_datasets
+from tallyhouse.jobs.periods import Period
 from tallyhouse.jobs.preconditions import BLOCKED_DATASETS, Precondition, gate
-from tallyhouse.jobs.rollups import Period, roll_up_table
-from tallyhouse.operators.aggregate import METRIC_PREFIX
+from tallyhouse.jobs.rollups import roll_up_table
+from tallyhouse.operators.aggregate import METRIC_PREFIX, latest
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ids import id_range, unique_id_beyond
 from tallyhouse.operators.layout import Layout, as_is, balanced
-from tallyhouse.session import local_frame, materialize
+from tallyhouse.operators.lookup import look_up, measure
+from tallyhouse.session import materialize_observing
 from tallyhouse.storage.table import Marks, Partition, StagedWrite, Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -37,8 +40,15 @@ LAST_INTERVAL = "last_interval"
 HIGHEST_ID = "highest_id"
 LOWEST_ID = "lowest_id"
 
-# The interval that each dataset to be loaded fills, by serial.
-Intervals = dict[int, datetime]
+
+class Delivery(NamedTuple):
+    """The feed rows of some datasets, and the starts of the intervals that they fill."""
+
+    rows: DataFrame
+    starts: list[datetime]
+
+    def partitions(self, table: Table) -> set[Partition]:
+        return {interval_partition(table, start) for start in self.starts}
 
 
 def with_metrics(rows: DataFrame) -> DataFrame:
@@ -51,7 +61,7 @@ def with_metrics(rows: DataFrame) -> DataFrame:
 def with_platform_zone(rows: DataFrame, platforms: DataFrame) -> DataFrame:
     """Stamp ``platform_timezone``; UTC where the platform or its zone is unknown."""
     zones = platforms.select("platform_id", zone_or_utc("timezone").alias("platform_timezone"))
-    return rows.join(zones, "platform_id", "left").fillna({"platform_timezone": "UTC"})
+    return look_up(rows, zones, ["platform_id"], "left").fillna({"platform_timezone": "UTC"})
 
 
 @dataclass(frozen=True)
@@ -84,22 +94,22 @@ def load_feed(job: FeedJob, datasets: DataFrame, rows: DataFrame, warehouse: War
     checkpoint = warehouse.table(checkpoint_spec(job.target.name))
     listed = registry.usable(datasets.filter(F.col("feed_name") == job.feed))
     handled = checkpoint.read().select("dataset_serial", "first_run")
-    listed = listed.join(handled, "dataset_serial", "left")
-    listed = materialize(
-        listed.withColumns({"is_new": F.isnull("first_run"), "has_files": registry.has_files()})
+    listed, seen = materialize_observing(
+        listed.join(handled, "dataset_serial", "left").withColumn("is_new", F.isnull("first_run")),
+        anything_new=F.bool_or("is_new"),
     )
+    if not seen["anything_new"]:
+        _update_rollups(job, fact, warehouse)
+        return fact
     if job.preconditions:
         listed = _until_blocked(listed, job, warehouse)
 
-    intervals, anything_new = _plan(listed, fact)
-    loaded = rows_of(rows, intervals)
-    if intervals:
-        newest = max(intervals.values())
-        newest = max(newest, fact.time_mark(LAST_INTERVAL) or newest)
-        _load(job, fact, loaded, intervals, {LAST_INTERVAL: newest})
+    delivery = delivery_of(_winners_to_load(listed, fact), rows)
+    if delivery.starts:
+        newest = max(*delivery.starts, fact.time_mark(LAST_INTERVAL) or datetime.min)
+        _load(job, fact, delivery, {LAST_INTERVAL: newest})
     _update_rollups(job, fact, warehouse)
-    if anything_new:
-        record_datasets(checkpoint, listed.filter("is_new"), loaded)
+    record_datasets(checkpoint, listed.filter("is_new"), delivery.rows)
     return fact
 
 
@@ -118,32 +128,51 @@ def reload_interval(
         & registry.is_ready()
         & registry.has_files()
     )
-    serial = versions.agg(F.max("dataset_serial")).first()[0]
-    if serial is None:
+    delivery = delivery_of(registry.latest_versions(versions), staged)
+    if not delivery.starts:
         raise LookupError(f"feed {job.feed} has no ready dataset with files for {interval}")
     fact = warehouse.table(job.target)
-    _load(job, fact, rows_of(staged, {serial: start}), {serial: start}, {})
+    if shares_partition(fact, start, job.interval):
+        raise ValueError(f"table {fact.name} has no partition for {interval} alone")
+    _load(job, fact, delivery, {})
     _update_rollups(job, fact, warehouse)
     return fact
 
 
-def rows_of(rows: DataFrame, intervals: Intervals) -> DataFrame:
-    """The feed rows of the given datasets, with ``utc_timestamp`` and the UTC time ids."""
-    one_row_per_interval = local_frame(
-        rows.sparkSession, intervals.items(), "dataset_serial bigint, utc_timestamp timestamp_ntz"
-    ).withColumns(utc_time_ids(F.col("utc_timestamp")))
+def delivery_of(datasets: DataFrame, rows: DataFrame) -> Delivery:
+    """The feed rows of ``datasets``, with ``utc_timestamp`` and the UTC time ids."""
+    start = F.col("utc_timestamp")
+    intervals = measure(
+        datasets.selectExpr("dataset_serial", "start_timestamp AS utc_timestamp").withColumns(
+            utc_time_ids(start)
+        ),
+        first=F.min("dataset_serial"),
+        last=F.max("dataset_serial"),
+        starts=F.collect_set(start),
+    )
+    seen = intervals.figures
     # Serials rise with publication, so this range lets the scan skip what was loaded before.
-    recent = F.col("dataset_serial").between(min(intervals, default=0), max(intervals, default=0))
-    return rows.filter(recent).join(F.broadcast(one_row_per_interval), "dataset_serial")
+    recent = rows.filter(F.col("dataset_serial").between(seen["first"], seen["last"]))
+    return Delivery(look_up(recent, intervals, ["dataset_serial"]), seen["starts"])
 
 
 def interval_partition(table: Table, start: datetime) -> Partition:
     """The leading part of the table's partition key that an interval determines."""
     ids = utc_ids_of(start)
-    keys = list(takewhile(ids.__contains__, table.partition_by))
+    return tuple(ids[key] for key in _time_keys(table))
+
+
+def _time_keys(table: Table) -> list[str]:
+    keys = list(takewhile(UTC_TIME_IDS.__contains__, table.partition_by))
     if not keys:
         raise ValueError(f"table {table.name} must be partitioned by a UTC time id first")
-    return tuple(ids[key] for key in keys)
+    return keys
+
+
+def shares_partition(table: Table, start: datetime, length: timedelta) -> bool:
+    """Whether the table keeps an interval together with others, as days keep hours."""
+    neighbours = [interval_partition(table, other) for other in (start - length, start + length)]
+    return interval_partition(table, start) in neighbours
 
 
 def _until_blocked(listed: DataFrame, job: FeedJob, warehouse: Warehouse) -> DataFrame:
@@ -151,46 +180,41 @@ def _until_blocked(listed: DataFrame, job: FeedJob, warehouse: Warehouse) -> Dat
 
     Superseded versions are not judged, so republishing a bad interval lets the feed move on.
     """
-    to_load = registry.latest_versions(listed.filter("has_files")).filter("is_new")
+    to_load = registry.latest_versions(listed.filter(registry.has_files())).filter("is_new")
     verdicts = gate(to_load, job.preconditions, warehouse.table(BLOCKED_DATASETS))
     blocked = listed.join(verdicts.filter("NOT may_run"), "dataset_serial", "left_semi")
     held_back = listed.filter("is_new").join(blocked, "start_timestamp", "left_semi")
     return registry.before_first(listed, held_back)
 
 
-def _plan(listed: DataFrame, fact: Table) -> tuple[Intervals, bool]:
-    """The winning datasets of all partitions that change, and whether any dataset is new.
+def _winners_to_load(listed: DataFrame, fact: Table) -> DataFrame:
+    """The latest version with files of every interval in a partition that has a new one.
 
-    One row per interval of the feed is collected: as many as the fact has partitions.
+    The window spans the versions of one partition, which is a month of hours at most.
     """
-    winner = F.max(F.when(F.col("has_files"), F.struct("dataset_serial", "is_new")))
-    summary = (
-        listed.groupBy("start_timestamp")
-        .agg(winner.alias("winner"), F.max("is_new").alias("any_new"))
-        .collect()
+    keys = _time_keys(fact)
+    versions = (
+        listed.filter(registry.has_files())
+        .withColumns(utc_time_ids(F.col("start_timestamp")))
+        .select(*keys, "start_timestamp", "dataset_serial", "is_new")
+        .repartition(*keys)
     )
-    winners = {row.start_timestamp: row.winner for row in summary if row.winner}
-    changed = {interval_partition(fact, start) for start, won in winners.items() if won.is_new}
-    intervals = {
-        won.dataset_serial: start
-        for start, won in winners.items()
-        if interval_partition(fact, start) in changed
-    }
-    return intervals, any(row.any_new for row in summary)
+    winners = latest(versions, [*keys, "start_timestamp"], ["dataset_serial"])
+    changes = F.bool_or("is_new").over(Window.partitionBy(*keys))
+    return winners.withColumn("changes", changes).filter("changes")
 
 
-def _load(job: FeedJob, fact: Table, rows: DataFrame, intervals: Intervals, marks: Marks) -> None:
+def _load(job: FeedJob, fact: Table, delivery: Delivery, marks: Marks) -> None:
     for step in job.before_load:
-        step(rows)
-    facts = job.layout(conform(job.transform(rows), fact.schema), fact.partition_by)
+        step(delivery.rows)
+    facts = job.layout(conform(job.transform(delivery.rows), fact.schema), fact.partition_by)
     if job.row_id:
         staged, id_marks = _stage_with_ids(job, fact, facts)
     else:
         staged, id_marks = fact.stage(facts, as_is), {}
-    replaced = [interval_partition(fact, start) for start in intervals.values()]
-    fact.publish(staged, replaced, {**marks, **id_marks})
+    fact.publish(staged, delivery.partitions(fact), {**marks, **id_marks})
     for step in job.after_load:
-        step(rows)
+        step(delivery.rows)
 
 
 def _stage_with_ids(job: FeedJob, fact: Table, facts: DataFrame) -> tuple[StagedWrite, Marks]:

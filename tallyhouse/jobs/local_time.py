@@ -1,7 +1,7 @@
 """Reports on the UTC fact as platforms and advertisers see it on their own clocks.
 
-Facts are summed per UTC hour first. That shrinks hot platforms before any join and leaves few
-rows on which zones must be converted.
+Zones are never converted fact by fact. Platforms are few, so their facts are summed per UTC hour
+first. Advertisers are many, so their facts look up the local time of their hour and zone.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from tallyhouse.functions.zones import (
     zone_or_utc,
 )
 from tallyhouse.operators.aggregate import add_up, latest, totals
-from tallyhouse.session import materialize
+from tallyhouse.operators.lookup import look_up, measure
+from tallyhouse.session import materialize_observing
 
 ADVERTISER = ("advertiser_account_nk", "platform_id")
 # No local day starts earlier than this before its last hour, even with a clock change.
@@ -35,29 +36,36 @@ def platform_hours(facts: DataFrame, platforms: DataFrame, metrics: Sequence[str
     return add_up(hours, ["platform_id", local_hour.alias("instance_datehour_sid")], metrics)
 
 
-def with_advertiser_zone(facts: DataFrame, history: DataFrame) -> DataFrame:
-    """The facts of known advertisers, with the ``advertiser_timezone`` last committed for them."""
+def with_advertiser_time(facts: DataFrame, history: DataFrame) -> DataFrame:
+    """The facts of known advertisers with ``advt_date_sid`` and ``advt_datehour_sid``.
+
+    An advertiser's zone is the one last committed for any of its line items.
+    """
     versions = history.select(*ADVERTISER, "advertiser_timezone", "epoch", "history_id")
     current = latest(versions, ADVERTISER, ["epoch", "history_id"])
-    zones = current.select(
-        *ADVERTISER, zone_or_utc("advertiser_timezone").alias("advertiser_timezone")
+    advertisers = measure(
+        current.select(*ADVERTISER, zone_or_utc("advertiser_timezone").alias("zone")),
+        zones=F.collect_set("zone"),
     )
-    return facts.join(zones, list(ADVERTISER))
+    hours = in_each_zone(facts.select("utc_timestamp").distinct(), advertisers.figures["zones"])
+    local = local_time(F.col("utc_timestamp"), F.col("zone"))
+    ids = {"advt_date_sid": date_sid(local), "advt_datehour_sid": datehour_sid(local).cast("int")}
+    zoned = look_up(facts, advertisers, ADVERTISER)
+    return look_up(zoned, measure(hours.withColumns(ids)), hours.columns).drop("zone")
 
 
 def advertiser_days(facts: DataFrame, history: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Totals per advertiser, day in the advertiser's zone, and currency."""
-    hours = totals(facts, [*ADVERTISER, "currency", "utc_timestamp"], metrics)
-    day = date_sid(local_date(F.col("utc_timestamp"), F.col("advertiser_timezone")))
-    keys = [*ADVERTISER, day.alias("advt_date_sid"), "currency"]
-    return add_up(with_advertiser_zone(hours, history), keys, metrics)
+    needed = facts.select(*ADVERTISER, "utc_timestamp", "currency", *metrics)
+    keys = [*ADVERTISER, "advt_date_sid", "currency"]
+    return totals(with_advertiser_time(needed, history), keys, metrics)
 
 
 def advertiser_hours(facts: DataFrame, history: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Totals per advertiser and hour of the advertiser's zone."""
-    hours = with_advertiser_zone(totals(facts, [*ADVERTISER, "utc_timestamp"], metrics), history)
-    local_hour = datehour_sid(local_time(F.col("utc_timestamp"), F.col("advertiser_timezone")))
-    return add_up(hours, [*ADVERTISER, local_hour.cast("int").alias("advt_datehour_sid")], metrics)
+    needed = facts.select(*ADVERTISER, "utc_timestamp", *metrics)
+    keys = [*ADVERTISER, "advt_datehour_sid"]
+    return totals(with_advertiser_time(needed, history), keys, metrics)
 
 
 def zones_in(rows: DataFrame, column: str) -> list[str]:
@@ -91,16 +99,16 @@ def day_closings(hours: DataFrame, hour: str, zones: Sequence[str]) -> DataFrame
 
 
 def released_days(hours: DataFrame, facts: DataFrame) -> DataFrame:
-    """For each ``rs_utc_hour``, the zones whose day it completes, that day's hours and its facts."""
+    """Per ``rs_utc_hour``, the zones whose day it completes, and that day's hours and facts."""
     zone = F.col("zone")
-    daily_facts = materialize(
+    daily_facts, seen = materialize_observing(
         facts.groupBy("platform_timezone", "utc_timestamp")
         .count()
         .withColumn("zone", zone_or_utc("platform_timezone"))
-        .groupBy(
-            "platform_timezone", "zone", local_date(F.col("utc_timestamp"), zone).alias("local_date")
-        )
-        .agg(F.sum("count").alias("fact_rows"))
+        .withColumn("local_date", local_date(F.col("utc_timestamp"), zone))
+        .groupBy("platform_timezone", "zone", "local_date")
+        .agg(F.sum("count").alias("fact_rows")),
+        zones=F.collect_set(zone),
     )
     last_hour = F.expr(
         "CAST(CAST(rs_utc_hour AS date) AS timestamp_ntz) + make_dt_interval(0, hour(rs_utc_hour))"
@@ -109,7 +117,7 @@ def released_days(hours: DataFrame, facts: DataFrame) -> DataFrame:
         F.sequence(last_hour - F.lit(LONGEST_DAY), last_hour + F.lit(HOUR), F.lit(HOUR)),
         lambda utc: local_date(utc, zone) == F.col("local_date"),
     )
-    closings = day_closings(hours.select("rs_utc_hour"), "rs_utc_hour", zones_in(daily_facts, "zone"))
+    closings = day_closings(hours.select("rs_utc_hour"), "rs_utc_hour", seen["zones"])
     return (
         closings.withColumn("day_hours", hours_of_day)
         .join(daily_facts.select("platform_timezone", "zone").distinct(), "zone")

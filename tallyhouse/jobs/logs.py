@@ -101,10 +101,10 @@ def error_digests(lines: DataFrame) -> DataFrame:
     shown = escape_angle_brackets(F.substring("message", 1, DIGEST_MESSAGE_LENGTH))
     html = F.concat(F.lit("<pre>"), shown, F.lit("</pre><br />")).alias("html")
     # Spark applies a limit on row_number before the shuffle, so each task sends five rows a log.
-    from_the_end = F.row_number().over(Window.partitionBy("log_name").orderBy(F.desc("first_line_no")))
+    last_first = Window.partitionBy("log_name").orderBy(F.desc("first_line_no"))
     in_order = F.sort_array(F.collect_list(F.struct("first_line_no", html)))
     digests = (
-        errors.withColumn("from_the_end", from_the_end)
+        errors.withColumn("from_the_end", F.row_number().over(last_first))
         .filter(F.col("from_the_end") <= DIGEST_ERRORS)
         .groupBy("log_name")
         .agg(F.array_join(in_order["html"], "").alias("digest"))

@@ -6,9 +6,8 @@ comma-joined keys and values, text in single quotes, as in ``20241001,5,'Asia/To
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,24 +21,18 @@ from tallyhouse.operators.ids import id_range, number_above
 from tallyhouse.operators.merge import override
 from tallyhouse.session import local_frame, materialize
 from tallyhouse.sources.inputs import INPUT_SCHEMAS
-from tallyhouse.storage.files import Folder
 from tallyhouse.storage.table import Entry, Table
-from tallyhouse.storage.warehouse import Warehouse
-
-logger = logging.getLogger(__name__)
 
 PARTITION = ("table_name", "partition_key", "partition_value")
 NUMBER_TEXT = r"\d{1,18}"
 NO_STATISTICS = -1
 
-RemoveFolder = Callable[[str], object]
-
 
 def manifest_of(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
     """The history of stored tables as a manifest, so that every report here applies to them."""
 
     def describe(table: Table, entry: Entry) -> tuple:
-        values = [f"'{value}'" if isinstance(value, str) else str(value) for value in entry.partition]
+        values = [f"'{key}'" if isinstance(key, str) else str(key) for key in entry.partition]
         return (
             table.name,
             ",".join(table.partition_by) or None,
@@ -94,7 +87,8 @@ def current_versions(manifest: DataFrame) -> DataFrame:
 def live_partitions(manifest: DataFrame) -> DataFrame:
     """The partitions that readers use, with their number of ``active_entries``."""
     return (
-        manifest.filter("is_active = 1 AND partition_key IS NOT NULL AND partition_value IS NOT NULL")
+        manifest.filter("is_active = 1")
+        .filter("partition_key IS NOT NULL AND partition_value IS NOT NULL")
         .groupBy(*PARTITION)
         .agg(F.count("*").alias("active_entries"))
     )
@@ -134,7 +128,8 @@ def refresh_manifest(
     observed = materialize(
         rows.groupBy(*keys)
         .agg(F.count("*").alias("row_count"))
-        .select(partition_value(rows, keys).alias("partition_value"), "row_count", folder.alias("file_path"))
+        .withColumns({"partition_value": partition_value(rows, keys), "file_path": folder})
+        .drop(*keys)
         .join(latest(active, ["partition_value"], ["status_id"]), "partition_value", "left")
         .withColumn("modified_datetime", time_literal(now))
     )
@@ -160,75 +155,3 @@ def refresh_manifest(
         "old_row_count",
         "row_count",
     )
-
-
-def find_orphans(
-    manifest: DataFrame, now: datetime, grace: timedelta, only: str | None = None
-) -> DataFrame:
-    """The folders all of whose entries were retired more than ``grace`` ago.
-
-    ``only`` narrows the report to one table's folders; other tables' entries still protect them.
-    """
-    expired = (F.col("is_active") == 0) & (F.col("modified_datetime") < time_literal(now - grace))
-    chosen = F.col("table_name") == only if only else F.lit(True)
-    return (
-        manifest.groupBy("file_path")
-        .agg(
-            F.min("table_name").alias("table_name"),
-            F.count("*").alias("entries"),
-            F.sum("file_size").alias("file_size"),
-            F.max("modified_datetime").alias("retired_at"),
-            (F.bool_and(expired.eqNullSafe(True)) & F.bool_or(chosen)).alias("is_orphan"),
-        )
-        .filter("is_orphan")
-        .drop("is_orphan")
-    )
-
-
-def clean_orphans(
-    manifest: Table,
-    now: datetime,
-    grace: timedelta,
-    only: str | None = None,
-    remove: RemoveFolder | None = None,
-) -> DataFrame:
-    """Report a stored manifest's orphans and, if ``remove`` is given, have them cleared away.
-
-    This library never deletes a path that it read from data: ``remove`` is the operator's own
-    function. Entries leave the manifest only once their folder is seen to be gone.
-    """
-    orphans = find_orphans(manifest.read(), now, grace, only)
-    if remove:
-        gone = local_frame(manifest.spark, zip(_removed(orphans, remove)), "file_path string")
-        kept = manifest.read().join(gone, "file_path", "left_anti")
-        manifest.overwrite(kept.select(*manifest.schema.names))
-    return orphans
-
-
-def clean_warehouse(
-    warehouse: Warehouse, now: datetime, grace: timedelta, remove: RemoveFolder | None = None
-) -> DataFrame:
-    """``clean_orphans`` for the retired versions of the warehouse's own tables."""
-    tables = warehouse.tables()
-    orphans = find_orphans(manifest_of(warehouse.spark, tables), now, grace)
-    if remove:
-        gone = _removed(orphans, remove)
-        for table in tables:
-            if any(entry.folder in gone for entry in table.history):
-                table.forget(gone)
-    return orphans
-
-
-def _removed(orphans: DataFrame, remove: RemoveFolder) -> set[str]:
-    """The orphans that no longer exist after ``remove`` has been asked to delete them."""
-    gone = set()
-    for (path,) in orphans.select("file_path").toLocalIterator():
-        folder = Folder(orphans.sparkSession, path)
-        try:
-            if folder.exists():
-                remove(path)
-        except OSError as error:
-            logger.error("orphan %s was not removed: %s", path, error)
-        if not folder.exists():
-            gone.add(path)
-    return gone

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.rollups import LOCAL_DAY, LOCAL_MONTH, facts_within, roll_up_table, summarise
+from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH, calendar_of, facts_in
+from tallyhouse.jobs.rollups import roll_up_table, summarise
 from tallyhouse.operators.aggregate import latest
+from tallyhouse.operators.lookup import measure
 from tallyhouse.operators.merge import override
 from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import AMOUNTS
@@ -40,11 +42,12 @@ def update_rows(
 ) -> None:
     """Write new values into stored rows, rewriting only the partitions that hold them.
 
-    ``updates`` has ``row_sid``, the partition columns and ``columns``. It is read twice.
+    ``updates`` has ``row_sid``, the partition columns and ``columns``.
     """
-    touched = fact.partitions_of(updates)
+    measured = measure(updates.select("row_sid", *fact.partition_by, *columns))
+    touched = fact.partitions_of(measured.rows)
     if touched:
-        rewritten = override(fact.read(touched), updates, "row_sid", columns)
+        rewritten = override(fact.read(touched), measured.for_join, "row_sid", columns)
         fact.replace_partitions(rewritten, marks=marks)
     elif marks:
         fact.set_marks(marks)
@@ -55,11 +58,10 @@ def patch_stored_fact(fact: Table, patches: DataFrame, marks: Marks | None = Non
 
     Patches may therefore come late, twice or out of order.
     """
-    carried = fact.read().select("row_sid", *fact.partition_by, F.struct(*PATCH_ORDER).alias("_has"))
-    newer = carried.join(latest_patches(patches), "row_sid").filter(
-        F.struct(*PATCH_ORDER) > F.col("_has")
-    )
-    update_rows(fact, materialize(newer), PATCHED_COLUMNS, marks)
+    rank = F.struct(*PATCH_ORDER)
+    carried = fact.read().select("row_sid", *fact.partition_by, rank.alias("carried_rank"))
+    newer = carried.join(latest_patches(patches), "row_sid").filter(rank > F.col("carried_rank"))
+    update_rows(fact, newer, PATCHED_COLUMNS, marks)
 
 
 def restate(
@@ -77,15 +79,16 @@ def restate(
     flag their months, so a run that stopped halfway is completed by the next.
     """
     booked = facts.withColumn("tot_old_publisher_revenue", F.col("tot_publisher_revenue"))
+    calendar = materialize(calendar_of(facts, LOCAL_DAY))
     if not days.exists:
-        days.overwrite(_day_totals(LOCAL_DAY.label(unpatched(booked)), days))
+        days.overwrite(_day_totals(unpatched(facts_in(booked, calendar, LOCAL_DAY)), days))
         roll_up_table(days, months, LOCAL_MONTH)
 
-    corrected = (patches if new_patches is None else new_patches).select("row_sid").distinct()
-    touched = days.partitions_of(LOCAL_DAY.label(facts.join(corrected, "row_sid", "left_semi")))
-    if touched:
-        affected = facts_within(booked, days, LOCAL_DAY, touched)
-        days.replace_partitions(_day_totals(patched(affected, patches), days))
+    ids = (patches if new_patches is None else new_patches).select("row_sid").distinct()
+    corrected = calendar_of(facts.join(ids, "row_sid", "left_semi"), LOCAL_DAY)
+    touched = calendar.join(corrected, list(LOCAL_DAY.keys), "left_semi")
+    affected = patched(facts_in(booked, touched, LOCAL_DAY), patches)
+    days.replace_partitions(_day_totals(affected, days))
     roll_up_table(days, months, LOCAL_MONTH)
 
 

@@ -7,7 +7,7 @@ from dataclasses import astuple, dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.time_ids import HOUR, seconds_between, time_literal
@@ -32,7 +32,10 @@ FAILED_CHECKS = TableSpec("quality_check_failures")
 
 @dataclass(frozen=True)
 class Check:
-    """A SQL statement whose first column counts bad rows. It names tables as ``{name}``."""
+    """A SQL statement that names tables as ``{name}`` and returns what is wrong with them.
+
+    Its first column counts bad rows. Any further columns tell the reader where to find them.
+    """
 
     check_id: int
     priority: str
@@ -40,6 +43,24 @@ class Check:
     description: str
     statement: str
 
+    def findings(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+        found = spark.sql(self.statement, **tables)
+        count, *described = [found[position] for position in range(len(found.columns))]
+        return found.select(
+            F.lit(self.check_id).alias("check_id"),
+            F.lit(self.priority).alias("priority"),
+            count.cast("bigint").alias("bad_count"),
+            F.to_json(F.struct(*described), {"ignoreNullFields": "false"}).alias("detail"),
+        )
+
+
+def findings(
+    spark: SparkSession, checks: Sequence[Check], tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Everything that the checks find: a ``bad_count`` and its ``detail`` as a JSON object."""
+    found = reduce(DataFrame.union, [check.findings(spark, tables) for check in checks])
+    return found.filter("bad_count > 0")
+
 
 def run_checks(
     checks: Sequence[Check], tables: Mapping[str, DataFrame], warehouse: Warehouse, now: datetime
@@ -54,18 +75,15 @@ def run_checks(
     listed = local_frame(spark, map(astuple, checks), check_list.schema)
     check_list.overwrite(listed.coalesce(1))
 
-    def outcome(check: Check) -> DataFrame:
-        found = spark.sql(check.statement, **tables)
-        bad = F.coalesce(F.sum(found[0]).cast("bigint"), F.lit(0))
-        return found.agg(bad.alias("bad_count")).select(
-            F.lit(check.check_id).alias("check_id"), F.lit(check.priority).alias("priority"), "*"
-        )
-
     run_no = history.version + 1
-    outcomes = reduce(DataFrame.union, map(outcome, checks)).withColumns(
-        {"failed": F.col("bad_count") > 0, "checked_at": time_literal(now), "run_no": F.lit(run_no)}
+    none_found = listed.selectExpr("check_id", "priority", "0L AS bad_count")
+    outcomes = (
+        none_found.union(findings(spark, checks, tables).drop("detail"))
+        .groupBy("check_id", "priority")
+        .agg(F.sum("bad_count").alias("bad_count"), (F.sum("bad_count") > 0).alias("failed"))
+        .withColumns({"checked_at": time_literal(now), "run_no": F.lit(run_no)})
     )
-    history.replace_partitions(outcomes.repartition(1), layout=as_is)
+    history.replace_partitions(outcomes, layout=as_is)
     results = history.read([(run_no,)])
     failures = results.filter("failed").join(listed.drop("priority", "statement"), "check_id")
     warehouse.table(FAILED_CHECKS).overwrite(failures)
@@ -73,33 +91,34 @@ def run_checks(
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """Facts must find their platform, and ``natural_key`` if one is named, in ``dimension``."""
 
     name: str
     dimension: DataFrame
     natural_key: str | None = None
 
-
-def unknown_keys(facts: DataFrame, references: Sequence[Reference]) -> DataFrame:
-    """The keys that facts use and dimensions lack, with the traffic and time span affected.
-
-    Each fact counts once per reference whose columns it fills, so one scan and one aggregation
-    serve all references, and only distinct keys meet the dimensions.
-    """
-
-    def key_of(reference: Reference) -> Column:
-        natural_key = F.col(reference.natural_key) if reference.natural_key else F.lit(None)
+    def value(self) -> Column:
+        """The key of a fact or dimension row, in a shape that all foreign keys share."""
+        natural_key = F.col(self.natural_key) if self.natural_key else F.lit(None)
         key = F.struct(
-            F.lit(reference.name).alias("dimension"),
+            F.lit(self.name).alias("dimension"),
             "platform_id",
             natural_key.cast("bigint").alias("natural_key"),
         )
-        return F.when(natural_key.isNotNull(), key) if reference.natural_key else key
+        return F.when(natural_key.isNotNull(), key) if self.natural_key else key
 
+
+def unknown_keys(facts: DataFrame, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
+    """The keys that facts use and dimensions lack, with the traffic and time span affected.
+
+    Each fact counts once per foreign key whose columns it fills, so one scan and one aggregation
+    serve them all, and only distinct keys meet the dimensions.
+    """
     keys = ["dimension", "platform_id", "natural_key"]
+    values = F.inline(F.array(*[key.value() for key in foreign_keys]))
     used = (
-        facts.select(F.inline(F.array(*map(key_of, references))), "tot_impressions", "utc_timestamp")
+        facts.select(values, "tot_impressions", "utc_timestamp")
         .filter("platform_id IS NOT NULL")
         .groupBy(*keys)
         .agg(
@@ -109,7 +128,7 @@ def unknown_keys(facts: DataFrame, references: Sequence[Reference]) -> DataFrame
             F.max("utc_timestamp").alias("last_hour"),
         )
     )
-    known = [ref.dimension.select(key_of(ref).alias("key")).select("key.*") for ref in references]
+    known = [key.dimension.select(key.value().alias("key")).select("key.*") for key in foreign_keys]
     return join_null_safe(used, reduce(DataFrame.union, known).distinct(), keys, "left_anti")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.time_ids import DAY, HOUR, date_sid, time_literal
 from tallyhouse.operators.aggregate import latest
+from tallyhouse.operators.lookup import look_up
 from tallyhouse.operators.running import block_of, running
 
 INTERVAL = ("feed_name", "start_timestamp")
@@ -52,7 +53,8 @@ def describe_latest(datasets: DataFrame) -> DataFrame:
     described = usable(datasets).selectExpr(
         *INTERVAL,
         """struct(dataset_serial, revision, feed_schema.version_no AS schema_version,
-                  transform(data_files, f -> struct(f.file_index, f.locator)) AS files) AS version""",
+                  transform(data_files, f -> struct(f.file_index, f.locator)) AS files
+           ) AS version""",
     )
     return (
         described.groupBy(*INTERVAL)
@@ -207,8 +209,9 @@ def republish_changes(datasets: DataFrame, rows: DataFrame, compared: Sequence[s
         "dataset_serial AS comparison",
         "stack(2, dataset_serial, true, previous_serial, false) AS (dataset_serial, is_new)",
     )
+    needed = rows.select(*dict.fromkeys(["dataset_serial", "impressions", *compared]))
     counted = (
-        rows.join(roles, "dataset_serial")
+        look_up(needed, roles, ["dataset_serial"])
         .groupBy("comparison", *compared)
         .agg(
             F.count_if("is_new").alias("now"),

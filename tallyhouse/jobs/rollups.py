@@ -6,67 +6,26 @@ A rollup table's schema says what to compute: its ``tot_`` columns are summed pe
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from copy import copy
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import time_ids
-from tallyhouse.functions.time_ids import DAY, HOUR, time_literal
-from tallyhouse.functions.zones import local_date, zone_or_utc
+from tallyhouse.functions.time_ids import HOUR, time_literal
+from tallyhouse.jobs.periods import Period, calendar_of, facts_in
 from tallyhouse.operators.aggregate import METRIC_PREFIX, metric_columns, roll_up
 from tallyhouse.operators.layout import Layout, balanced
 from tallyhouse.operators.merge import join_null_safe
-from tallyhouse.storage.table import Partition, Table, TableSpec
+from tallyhouse.session import materialize_observing
+from tallyhouse.storage.table import Partition, Table
 
 LAST_HOUR = "last_hour"
 LOADED_THROUGH = "loaded_through"
 SOURCE_VERSION = "source_version"
 
 
-@dataclass(frozen=True)
-class Period:
-    """Days or months, in UTC or in the zone that each row names in column ``zone``."""
-
-    sid: str
-    monthly: bool = False
-    zone: str | None = None
-
-    @property
-    def keys(self) -> tuple[str, ...]:
-        return (self.sid, self.zone) if self.zone else (self.sid,)
-
-    @property
-    def reach(self) -> timedelta:
-        """More than any such period lasts, whatever the zone and its clock changes."""
-        return (33 if self.monthly else 2) * DAY
-
-    def table(self, name: str, schema: str) -> TableSpec:
-        return TableSpec(name, schema, self.keys)
-
-    def sid_at(self, utc: Column) -> Column:
-        """The id of the period that contains a UTC time."""
-        day = local_date(utc, zone_or_utc(self.zone)) if self.zone else utc
-        return time_ids.month_sid(day) if self.monthly else time_ids.date_sid(day)
-
-    def label(self, facts: DataFrame) -> DataFrame:
-        """Hourly facts with the id of their period."""
-        return facts.withColumn(self.sid, self.sid_at(F.col("utc_timestamp")))
-
-    def is_over(self, frontier: datetime) -> Column:
-        """Whether a labelled row's period has ended once all time before ``frontier`` is in."""
-        return F.col(self.sid) < self.sid_at(time_literal(frontier))
-
-
-UTC_DAY = Period("utc_date_sid")
-UTC_MONTH = Period("utc_month_sid", monthly=True)
-LOCAL_DAY = Period("instance_date_sid", zone="platform_timezone")
-LOCAL_MONTH = Period("instance_month_sid", monthly=True, zone="platform_timezone")
-
-
 def summarise(labelled: DataFrame, target: Table, period: Period) -> DataFrame:
     """Labelled rows summed into the shape of ``target``."""
     derived = {"utc_rollup_date": time_ids.midnight_of_sid(F.col(period.sid))}
@@ -75,20 +34,6 @@ def summarise(labelled: DataFrame, target: Table, period: Period) -> DataFrame:
     return roll_up(labelled.withColumns(derived), target.schema)
 
 
-def facts_within(
-    facts: DataFrame, target: Table, period: Period, partitions: Iterable[Partition]
-) -> DataFrame:
-    """The labelled facts of some partitions of ``target``, with a time range for the scan."""
-    partitions = list(partitions)
-    if not partitions:
-        return period.label(facts).limit(0)
-    starts = [time_ids.date_of_sid(partition[0]) for partition in partitions]
-    earliest, last = time_literal(min(starts) - DAY), time_literal(max(starts) + period.reach)
-    nearby = period.label(facts.filter(F.col("utc_timestamp").between(earliest, last)))
-    wanted = F.broadcast(target.partition_frame(partitions))
-    return nearby.join(wanted, list(period.keys), "left_semi")
-
-
 def roll_up_hours(
     facts: DataFrame,
     target: Table,
@@ -104,36 +49,33 @@ def roll_up_hours(
     Later runs resume from the table's marks and replace only the periods that have ended since
     or have gained rows, as told by ``loaded_at``. ``rebuild`` ignores the marks.
     """
-    last_hour = None if rebuild else target.time_mark(LAST_HOUR)
-    arrived = F.lit(True)
-    if last_hour:
-        arrived = F.col("loaded_at") > time_literal(target.time_mark(LOADED_THROUGH))
-    newest, loaded = facts.filter(arrived).agg(F.max("utc_timestamp"), F.max("loaded_at")).first()
+    calendar, seen = materialize_observing(
+        calendar_of(facts, period), newest=F.max("utc_timestamp"), loaded=F.max("loaded_at")
+    )
+    newest = seen["newest"]
     if newest is None:
         return
-    newest = max(newest, last_hour or newest)
-
-    wanted = F.lit(True) if unfinished else _fact_period_is_over(period, newest + HOUR)
-    if last_hour:
-        was_open = F.lit(False) if unfinished else ~_fact_period_is_over(period, last_hour + HOUR)
-        due = target.partitions_of(period.label(facts).filter((arrived | was_open) & wanted))
-        rows = facts_within(facts, target, period, due)
-    else:
-        rows = period.label(facts).filter(wanted)
+    last_hour, loaded_through = target.time_mark(LAST_HOUR), target.time_mark(LOADED_THROUGH)
+    if last_hour and not rebuild:
+        if seen["loaded"] <= loaded_through and newest <= last_hour:
+            return
+        newest = max(newest, last_hour)
+        is_due = F.col("loaded_at") > time_literal(loaded_through)
+        if not unfinished:
+            is_due |= ~period.is_over(last_hour + HOUR)
+        calendar = calendar.join(calendar.filter(is_due), list(period.keys), "left_semi")
+    if not unfinished:
+        calendar = calendar.filter(period.is_over(newest + HOUR))
     target.replace_partitions(
-        summarise(rows, target, period),
-        marks={LAST_HOUR: newest, LOADED_THROUGH: loaded},
+        summarise(facts_in(facts, calendar, period), target, period),
+        marks={LAST_HOUR: newest, LOADED_THROUGH: seen["loaded"]},
         layout=layout,
     )
 
 
-def _fact_period_is_over(period: Period, frontier: datetime) -> Column:
-    """``is_over`` for hourly facts; the first test spares old ones the zone conversions."""
-    long_ago = F.col("utc_timestamp") < time_literal(frontier - period.reach)
-    return long_ago | period.is_over(frontier)
-
-
-def flagged_periods(source: Table, target: Table, period: Period) -> dict[Partition, list[Partition]]:
+def flagged_periods(
+    source: Table, target: Table, period: Period
+) -> dict[Partition, list[Partition]]:
     """The periods that ``target`` lacks or holds out of date, each with its source partitions.
 
     Writing a source partition flags its period, because the manifest records the version that

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import registry
-from tallyhouse.jobs.feed_load import interval_partition, rows_of, with_metrics
+from tallyhouse.jobs.feed_load import delivery_of, with_metrics
 from tallyhouse.operators.conform import conform
-from tallyhouse.session import materialize
+from tallyhouse.operators.lookup import look_up
+from tallyhouse.session import materialize_observing
 from tallyhouse.storage.table import Table
 
 APPLIED_SERIALS = "applied_serials"
@@ -26,34 +27,30 @@ def load_shared_fact(
     published its interval later, and all datasets can be applied in one pass. The fact needs
     ``dataset_serial`` and ``utc_timestamp``; the serials applied are committed with it.
     """
-    feeds, applied = list(carried_over), fact.marks.get(APPLIED_SERIALS, {})
-    listed = materialize(
-        registry.usable(datasets.filter(F.col("feed_name").isin(feeds)))
-        .filter(registry.has_files())
-        .select("dataset_serial", *registry.INTERVAL)
+    feed, serial = F.col("feed_name"), F.col("dataset_serial")
+    applied = fact.marks.get(APPLIED_SERIALS, {})
+    listed = registry.usable(datasets.filter(feed.isin(*carried_over))).filter(registry.has_files())
+    for name, last_applied in applied.items():
+        listed = listed.filter((feed != name) | (serial > last_applied))
+    last_serials = {name: F.max(F.when(feed == name, serial)) for name in carried_over}
+    outstanding, newest = materialize_observing(
+        listed.select(serial, *registry.INTERVAL), **last_serials
     )
-    is_new = F.lit(True)
-    for feed, serial in applied.items():
-        is_new &= (F.col("feed_name") != feed) | (F.col("dataset_serial") > serial)
-    outstanding = listed.filter(is_new).collect()
-    if not outstanding:
+    newest = {name: last for name, last in newest.items() if last is not None}
+    if not newest:
         return
 
-    intervals = {row.dataset_serial: row.start_timestamp for row in outstanding}
-    touched = {interval_partition(fact, start) for start in intervals.values()}
-    arriving = conform(with_metrics(rows_of(rows, intervals)), fact.schema)
-    last_serials = listed.groupBy(F.col("start_timestamp").alias("utc_timestamp")).agg(
-        *[
-            F.max(F.when(F.col("feed_name") == feed, F.col("dataset_serial"))).alias(f"_last_{n}")
-            for n, feed in enumerate(feeds)
-        ]
+    delivery = delivery_of(outstanding, rows)
+    touched = delivery.partitions(fact)
+    candidates = fact.read(touched).union(conform(with_metrics(delivery.rows), fact.schema))
+    intervals = outstanding.groupBy(F.col("start_timestamp").alias("utc_timestamp")).agg(
+        *[last.alias(f"_last_{n}") for n, last in enumerate(last_serials.values())]
     )
-    candidates = fact.read(touched).union(arriving).join(last_serials, "utc_timestamp", "left")
+    survivors = look_up(candidates, intervals, ["utc_timestamp"], "left")
     for n, condition in enumerate(carried_over.values()):
-        candidates = candidates.filter(
+        survivors = survivors.filter(
             f"_last_{n} IS NULL OR _last_{n} <= dataset_serial OR ({condition})"
         )
-    newest = {row.feed_name: row.dataset_serial for row in sorted(outstanding)}
     fact.replace_partitions(
-        candidates.select(*fact.schema.names), touched, {APPLIED_SERIALS: {**applied, **newest}}
+        survivors.select(*fact.schema.names), touched, {APPLIED_SERIALS: {**applied, **newest}}
     )

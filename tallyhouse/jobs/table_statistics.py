@@ -13,6 +13,7 @@ from tallyhouse.functions.time_ids import month_of_sid
 from tallyhouse.jobs.manifest import partition_value
 from tallyhouse.operators.aggregate import sums, totals
 from tallyhouse.operators.ids import number_rows
+from tallyhouse.operators.lookup import look_up_pruned
 from tallyhouse.operators.merge import join_null_safe
 from tallyhouse.operators.statistics import column_profile, column_sketches, combine_sketches
 from tallyhouse.session import local_frame
@@ -73,16 +74,14 @@ def fill_missing_statistics(
     ``work_order`` that starts at the newest. ``statistics`` is partitioned by ``run_no``.
     """
     keys = list(keys)
-    measured = manifest.filter(
-        (F.col("table_name") == table_name) & F.expr("is_active = 1 AND row_count >= 0")
-    )
-    missing = rows.select(*keys).distinct().join(
-        measured, partition_value(rows, keys) == F.col("partition_value"), "left_anti"
-    )
+    has_figures = (F.col("table_name") == table_name) & F.expr("is_active = 1 AND row_count >= 0")
+    measured = manifest.filter(has_figures).select("partition_value").distinct()
+    is_measured = partition_value(rows, keys) == F.col("partition_value")
+    missing = rows.select(*keys).distinct().join(measured, is_measured, "left_anti")
     if statistics.exists:
         missing = missing.join(statistics.read(), keys, "left_anti")
     figures = (
-        rows.join(missing, keys, "left_semi")
+        look_up_pruned(rows.select(*keys, column), missing, keys, keys[0])
         .groupBy(*keys)
         .agg(
             F.count("*").alias("row_count"),

@@ -21,13 +21,13 @@ def sums(rows: DataFrame, metrics: Iterable[str]) -> list[Column]:
     """Exact sums named like their columns. A sum of sums keeps its type instead of widening."""
     schema = rows.schema
 
-    def total(name: str) -> Column:
+    def total(name: str) -> str:
         kind = schema[name].dataType
-        if isinstance(kind, DecimalType):
-            return F.sum(name).cast(DecimalType(max(kind.precision, TOTAL_DIGITS), kind.scale))
-        return F.sum(name)
+        if not isinstance(kind, DecimalType):
+            return f"sum(`{name}`)"
+        return f"CAST(sum(`{name}`) AS decimal({max(kind.precision, TOTAL_DIGITS)}, {kind.scale}))"
 
-    return [total(name).alias(name) for name in metrics]
+    return [F.expr(f"{total(name)} AS `{name}`") for name in metrics]
 
 
 def totals(rows: DataFrame, keys: Sequence[str | Column], metrics: Iterable[str]) -> DataFrame:
@@ -44,7 +44,7 @@ def roll_up(rows: DataFrame, target: StructType) -> DataFrame:
     """Sum ``rows`` into the shape of ``target``: its metrics per all its other columns."""
     metrics = metric_columns(target.names)
     keys = [name for name in target.names if name not in metrics]
-    summed = rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in metrics])
+    summed = rows.groupBy(*keys).agg(*sums(rows, metrics))
     return summed.selectExpr(
         *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in target]
     )

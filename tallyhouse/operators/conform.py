@@ -28,7 +28,7 @@ def conform(
     source_of = {wanted: source for source, wanted in (sources or {}).items()}
     source_types = {field.name: field.dataType for field in rows.schema}
     columns: list[str | Column] = []
-    failures = F.lit(0)
+    converted: list[tuple[str, Column]] = []
     for field in as_schema(target):
         source = source_of.get(field.name, field.name)
         if source not in source_types:
@@ -38,9 +38,10 @@ def conform(
         else:
             value = _convert(F.col(source), source_types[source], field.dataType)
             columns.append(value.alias(field.name))
-            failures += (F.col(source).isNotNull() & value.isNull()).cast("int")
+            converted.append((source, value))
     if count_failures_as:
-        columns.append(failures.alias(count_failures_as))
+        lost = [(F.isnotnull(source) & value.isNull()).cast("int") for source, value in converted]
+        columns.append(sum(lost, F.lit(0)).alias(count_failures_as))
     return rows.select(*columns)
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialize
+from tallyhouse.operators.lookup import look_up, measure
+from tallyhouse.session import materialize_observing
 
 
 def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
@@ -15,28 +18,30 @@ def find_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     its ancestor's ancestor, so a chain of n links needs about log2(n) joins. A pass that finishes
     no node proves that only loops are left.
     """
-    known = nodes.select(F.col(node).alias("_parent"))
-    at_root = F.col("_parent").isNull()
-    start = materialize(
-        nodes.join(known, F.col(parent) == F.col("_parent"), "left").select(
-            F.col(node).alias("node"),
-            F.coalesce("_parent", node).alias("ancestor"),
-            F.when(at_root, 0).otherwise(1).alias("depth"),
-            at_root.alias("done"),
+    known = nodes.select(F.col(node).alias(parent), F.lit(False).alias("done"))
+    start = measure(
+        look_up(nodes, known, [parent], "left")
+        .fillna({"done": True})
+        .selectExpr(
+            f"`{node}` AS node",
+            f"IF(done, `{node}`, `{parent}`) AS ancestor",
+            "IF(done, 0, 1) AS depth",
+            "done",
         )
     )
-    finished, climbing = start.filter("done"), start.filter("NOT done")
+    finished, climbing = start.rows.filter("done"), start.rows.filter("NOT done")
     while True:
+        # Always one row per node, so the first measurement holds for every pass.
         above = finished.union(climbing).toDF("ancestor", "next", "more_depth", "next_done")
-        jumped = climbing.join(above, "ancestor").selectExpr(
-            "node", "next AS ancestor", "depth + more_depth AS depth", "next_done AS done"
-        )
-        progress = Observation()
-        jumped = materialize(
-            jumped.observe(progress, F.count_if("done").alias("done"), F.count("*").alias("all"))
+        jumped, counts = materialize_observing(
+            look_up(climbing, replace(start, rows=above), ["ancestor"]).selectExpr(
+                "node", "next AS ancestor", "depth + more_depth AS depth", "next_done AS done"
+            ),
+            done=F.count_if("done"),
+            climbed=F.count("*"),
         )
         finished, climbing = finished.union(jumped.filter("done")), jumped.filter("NOT done")
-        if progress.get["done"] in (0, progress.get["all"]):
+        if counts["done"] in (0, counts["climbed"]):
             break
     rooted = finished.select("node", F.col("ancestor").alias("root"), "depth")
     everyone = rooted.unionByName(climbing.select("node"), allowMissingColumns=True)

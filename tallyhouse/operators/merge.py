@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookup import look_up
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
@@ -22,8 +24,8 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     """
     if not keys:
         raise ValueError("a merge needs at least one key column")
-    kept = target.join(changes.select(*keys).distinct(), list(keys), "left_anti")
-    return kept.select(*target.columns).unionByName(changes)
+    kept = look_up(target, changes.select(*keys).distinct(), keys, "left_anti")
+    return kept.unionByName(changes)
 
 
 def upsert_with_origin(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -22,16 +22,19 @@ from tallyhouse.jobs.dimension_extend import (
 from tallyhouse.jobs.dimension_sync import (
     EPOCH_MARK,
     Dimension,
+    copy_table,
     dimensions_from_config,
     sync_dimension,
     sync_dimensions,
 )
 from tallyhouse.jobs.line_items import LINE_ITEM, current_versions
+from tallyhouse.operators.lookup import look_up
 from tallyhouse.plans.feeds import created_before
-from tallyhouse.plans.settings import AS_OF, load_config
+from tallyhouse.plans.settings import AS_OF, load_config, source_reader
 from tallyhouse.session import local_frame
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.text_files import list_files, read_lines
 from tallyhouse.storage.warehouse import Warehouse
 
 LINE_ITEM_DIM = Dimension("line_item_dim", "line_item_history", LINE_ITEM, stamp="sync_run")
@@ -47,6 +50,7 @@ LINE_ITEM_COLUMNS = (
     "start_date",
     "end_date",
 )
+SYNC_REPORT = "run_no int, dimension string, outcome string, target_rows bigint, mark bigint"
 
 
 def at_epoch(source: DataFrame, epoch: int | None) -> DataFrame:
@@ -92,9 +96,7 @@ def dimension_batch_sync(
     """
     settings, warehouse = load_config(config), Warehouse(spark, warehouse_dir)
     dimensions = dimensions_from_config(settings["dimensions"])
-    read = partial(read_input, spark, data_dir)
-    if "database" in settings:
-        read = partial(Database.from_config(settings["database"]).read, spark)
+    read = source_reader(spark, data_dir, settings)
 
     def source_at(epoch: int | None, name: str) -> DataFrame:
         return at_epoch(read(name), epoch)
@@ -106,9 +108,26 @@ def dimension_batch_sync(
         for run_no, epoch in enumerate(epochs, start=1)
         for report in sync_dimensions(dimensions, partial(source_at, epoch), warehouse, only)
     ]
-    return local_frame(
-        spark, reports, "run_no int, dimension string, outcome string, target_rows bigint, mark bigint"
-    )
+    return local_frame(spark, reports, SYNC_REPORT)
+
+
+def copy_source_table(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, table: str, config: str | None = None
+) -> DataFrame:
+    """Replace a stored table by the whole source table of that name, which must still fit it."""
+    target = Warehouse(spark, warehouse_dir).table(table)
+    copy_table(source_reader(spark, data_dir, load_config(config))(table), target)
+    return target.read()
+
+
+def extract_from_database(
+    spark: SparkSession, config: str, source: str, row_id: str | None = None, slices: int = 10
+) -> DataFrame:
+    """A table or query of the configured database; with ``row_id``, a table in parallel slices."""
+    database = Database.from_config(load_config(config)["database"])
+    if row_id:
+        return database.read_slices(spark, source, row_id, slices)
+    return database.read(spark, source)
 
 
 def carrier_dim_extend(
@@ -133,11 +152,13 @@ def topic_group_dim_extend(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     groups, bridge = warehouse.table(TOPIC_GROUPS), warehouse.table(TOPIC_BRIDGE)
-    rows, last_run = read_input(spark, data_dir, "feed_rows"), None
+    rows = read_input(spark, data_dir, "feed_rows").select("dataset_serial", "content_topics")
+    last_run = None
     if not groups.exists:
         datasets = read_input(spark, data_dir, "feed_datasets")
         for run_no, time in enumerate(replay_at, start=1):
-            earlier = rows.join(created_before(datasets, time), "dataset_serial", "left_semi")
+            serials = created_before(datasets, time).select("dataset_serial")
+            earlier = look_up(rows, serials, serials.columns, "left_semi")
             extend_topic_groups(earlier, groups, bridge, run_no)
         last_run = len(replay_at) + 1
     extend_topic_groups(rows, groups, bridge, last_run)
@@ -156,6 +177,18 @@ def currency_rate_load(
     return rates.load_rates(lines, Warehouse(spark, warehouse_dir), start, end).read()
 
 
+def load_rate_folder(
+    spark: SparkSession,
+    folder: str,
+    warehouse_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Load the daily rate table straight from a folder of downloaded CSV files."""
+    lines = read_lines(list_files(spark, folder)).withColumnRenamed("name", "file_name")
+    return rates.load_rates(lines, Warehouse(spark, warehouse_dir), start, end).read()
+
+
 def rate_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates whose rates must be downloaded again."""
     return rates.day_completeness(read_input(spark, data_dir, "rate_lines"))
@@ -174,5 +207,7 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's last activity as a time, and the form in which it was written."""
     text = F.col("last_activity")
     return read_input(spark, data_dir, "crm_accounts").select(
-        "account_id", read_time(text).alias("activity_time"), time_form(text).alias("matched_format")
+        "account_id",
+        read_time(text).alias("activity_time"),
+        time_form(text).alias("matched_format"),
     )

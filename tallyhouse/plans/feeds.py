@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import read_interval
 from tallyhouse.functions.time_ids import DAY, time_literal, utc_time_ids
 from tallyhouse.jobs import registry
-from tallyhouse.jobs.checkpoint import checkpoint_spec, record_datasets
+from tallyhouse.jobs.checkpoint import all_checkpoints, checkpoint_spec, record_datasets
 from tallyhouse.jobs.dimension_extend import (
     CARRIERS,
     TOPIC_BRIDGE,
@@ -22,6 +22,7 @@ from tallyhouse.jobs.dimension_extend import (
     extend_topic_groups,
     with_dimension_ids,
 )
+from tallyhouse.jobs.feed_config import job_from_config
 from tallyhouse.jobs.feed_load import (
     FeedJob,
     load_feed,
@@ -29,6 +30,7 @@ from tallyhouse.jobs.feed_load import (
     with_metrics,
     with_platform_zone,
 )
+from tallyhouse.jobs.periods import UTC_DAY, UTC_MONTH
 from tallyhouse.jobs.preconditions import (
     BLOCKED_DATASETS,
     Precondition,
@@ -36,13 +38,13 @@ from tallyhouse.jobs.preconditions import (
     rate_evidence,
     row_evidence,
 )
-from tallyhouse.jobs.rollups import UTC_DAY, UTC_MONTH
 from tallyhouse.jobs.shared_fact import load_shared_fact
 from tallyhouse.operators.aggregate import sums
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ids import id_range, number_rows
+from tallyhouse.operators.lookup import look_up
 from tallyhouse.operators.merge import upsert
-from tallyhouse.plans.settings import AS_OF, TOTAL
+from tallyhouse.plans.settings import AS_OF, TOTAL, inputs_named_in, load_config
 from tallyhouse.sources.inputs import COUNTERS, declare, read_input
 from tallyhouse.storage.table import TableSpec
 from tallyhouse.storage.warehouse import Warehouse
@@ -162,6 +164,27 @@ def daily_feed_load(
     return warehouse.table(BILLING_MONTHS).read()
 
 
+def configured_feed_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    config: str | None = None,
+    feed: str = "audience_daily",
+    interval: str | None = None,
+) -> DataFrame:
+    """Load a feed as its configuration says, or reload one ``interval`` of it.
+
+    Returns its coarsest rollup, or the fact if it has none.
+    """
+    warehouse, section = Warehouse(spark, warehouse_dir), load_config(config)["feeds"][feed]
+    job = job_from_config(feed, section, inputs_named_in(spark, data_dir, section), warehouse)
+    if interval:
+        reload_interval(job, interval, *_feed(spark, data_dir), warehouse)
+    else:
+        load_feed(job, *_feed(spark, data_dir), warehouse)
+    return warehouse.table(job.rollups[-1][0] if job.rollups else job.target).read()
+
+
 def shared_fact_republish(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -191,7 +214,8 @@ def bid_load_with_dimensions(
         transform=lambda rows: with_dimension_ids(with_metrics(rows), carriers, groups),
     )
     facts = load_feed(job, *_feed(spark, data_dir), warehouse).read()
-    named = facts.join(carriers.read(), "carrier_sid", "left")
+    names = carriers.read().select("carrier_sid", "carrier_name")
+    named = look_up(facts, names, ["carrier_sid"], "left")
     return named.groupBy("utc_date_sid", "carrier_name").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("group_sid").alias("topic_groups"),
@@ -210,11 +234,20 @@ def classify_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unloaded_datasets(
-    spark: SparkSession, data_dir: str, stopped_at: datetime = datetime(2024, 11, 1)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    stopped_at: datetime = datetime(2024, 11, 1),
 ) -> DataFrame:
-    """What loads that were current until ``stopped_at`` have to handle when they restart."""
+    """What the loads have to handle when they restart, and in which order.
+
+    A warehouse without checkpoints is taken to have been current until ``stopped_at``.
+    """
     datasets = read_input(spark, data_dir, "feed_datasets")
-    return registry.unloaded(datasets, created_before(registry.usable(datasets), stopped_at))
+    checkpoint = all_checkpoints(Warehouse(spark, warehouse_dir))
+    if checkpoint is None:
+        checkpoint = created_before(registry.usable(datasets), stopped_at)
+    return registry.unloaded(datasets, checkpoint)
 
 
 def feed_status_report(
@@ -224,11 +257,15 @@ def feed_status_report(
     stopped_at: datetime = datetime(2024, 10, 28),
     now: datetime = AS_OF,
 ) -> DataFrame:
-    """Store and return each feed's backlog for loads that were current until ``stopped_at``."""
-    datasets = read_input(spark, data_dir, "feed_datasets")
-    checkpoint = created_before(datasets.filter(registry.is_ready()), stopped_at)
-    backlog = registry.backlog(datasets, checkpoint, now)
-    status = Warehouse(spark, warehouse_dir).table("feed_status")
+    """Store and return how many intervals each feed has waiting after its checkpoint.
+
+    A warehouse without checkpoints is taken to have been current until ``stopped_at``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    datasets, checkpoint = read_input(spark, data_dir, "feed_datasets"), all_checkpoints(warehouse)
+    if checkpoint is None:
+        checkpoint = created_before(datasets.filter(registry.is_ready()), stopped_at)
+    backlog, status = registry.backlog(datasets, checkpoint, now), warehouse.table("feed_status")
     status.overwrite(upsert(status.read(), backlog, ["feed_name"]) if status.exists else backlog)
     return status.read()
 
@@ -280,8 +317,8 @@ def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republish_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and impressions that each republished dataset removed and added."""
-    compared = ["platform_id", "ad_unit_nk", "line_item_nk", "country_code", "impressions", "clicks"]
-    return registry.republish_changes(*_feed(spark, data_dir), compared)
+    keys = ["platform_id", "ad_unit_nk", "line_item_nk", "country_code"]
+    return registry.republish_changes(*_feed(spark, data_dir), [*keys, "impressions", "clicks"])
 
 
 def interval_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,27 @@
-"""Watching the warehouse: quality checks, comparisons, freshness and the jobs' logs."""
+"""Watching the warehouse: quality checks, freshness and the jobs' logs."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.time_ids import time_literal
 from tallyhouse.jobs import logs, quality
-from tallyhouse.jobs.comparison import COMPARISONS, snapshot_facts
-from tallyhouse.jobs.quality import Check, Reference
-from tallyhouse.plans.settings import AS_OF, load_config
+from tallyhouse.jobs.quality import Check, ForeignKey
+from tallyhouse.plans.settings import AS_OF, inputs_named_in, load_config
 from tallyhouse.session import materialize
-from tallyhouse.sources.inputs import INPUT_SCHEMAS, read_input
+from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.landing import configured_schemas, read_landed
 from tallyhouse.storage.warehouse import Warehouse
 
 
+def _checks(
+    spark: SparkSession, data_dir: str, config: str | None
+) -> tuple[list[Check], dict[str, DataFrame]]:
+    section = load_config(config)["checks"]
+    return [Check(**check) for check in section], inputs_named_in(spark, data_dir, section)
+
+
 def quality_check_run(
     spark: SparkSession,
     data_dir: str,
@@ -27,22 +30,27 @@ def quality_check_run(
     now: datetime = AS_OF,
 ) -> DataFrame:
     """Run the configured checks, keep their history and report the failures."""
-    checks = [Check(**check) for check in load_config(config)["checks"]]
-    named = [name for name in INPUT_SCHEMAS if any(f"{{{name}}}" in c.statement for c in checks)]
-    tables = {name: read_input(spark, data_dir, name) for name in named}
+    checks, tables = _checks(spark, data_dir, config)
     results = quality.run_checks(checks, tables, Warehouse(spark, warehouse_dir), now)
     return results.select("check_id", "priority", "bad_count", "failed")
 
 
+def quality_check_details(
+    spark: SparkSession, data_dir: str, config: str | None = None
+) -> DataFrame:
+    """Every finding of the configured checks, with the ids by which it can be looked up."""
+    return quality.findings(spark, *_checks(spark, data_dir, config))
+
+
 def unknown_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The platforms, line items and advertisers that facts name and the dimensions lack."""
     history = read_input(spark, data_dir, "line_item_history")
-    references = [
-        Reference("platform", read_input(spark, data_dir, "platform_dim")),
-        Reference("line_item", history, "line_item_nk"),
-        Reference("advertiser", history, "advertiser_account_nk"),
+    foreign_keys = [
+        ForeignKey("platform", read_input(spark, data_dir, "platform_dim")),
+        ForeignKey("line_item", history, "line_item_nk"),
+        ForeignKey("advertiser", history, "advertiser_account_nk"),
     ]
-    return quality.unknown_keys(read_input(spark, data_dir, "hourly_fact"), references)
+    return quality.unknown_keys(read_input(spark, data_dir, "hourly_fact"), foreign_keys)
 
 
 def check_landed_files(
@@ -62,25 +70,6 @@ def freshness_gauges(
     )
 
 
-def fact_compare_snapshot(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    source: str = "master",
-    replay_at: Sequence[datetime] = (datetime(2024, 10, 20),),
-) -> DataFrame:
-    """Record the totals of each hour once, for later comparison with other stores.
-
-    A new warehouse first records the fact as it stood at each time of ``replay_at``.
-    """
-    warehouse = Warehouse(spark, warehouse_dir)
-    facts = read_input(spark, data_dir, "hourly_fact")
-    for time in () if warehouse.table(COMPARISONS).exists else replay_at:
-        earlier = facts.filter(F.col("loaded_at") < time_literal(time))
-        snapshot_facts(source, {"hourly_fact": earlier}, warehouse)
-    return snapshot_facts(source, {"hourly_fact": facts}, warehouse).read()
-
-
 def digest_log_folder(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from tallyhouse.jobs.crm import spend_by_root_account
 from tallyhouse.jobs.fact_sync import hours_of
 from tallyhouse.jobs.line_items import with_version_in_force
 from tallyhouse.jobs.patches import patch_stored_fact, restate
+from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH
 from tallyhouse.jobs.rates import converted_spend
-from tallyhouse.jobs.rollups import LOCAL_DAY, LOCAL_MONTH
 from tallyhouse.plans.settings import TOTAL, load_config, stored_fact
 from tallyhouse.sources.inputs import AMOUNTS, read_input
 from tallyhouse.storage.warehouse import Warehouse
@@ -60,11 +61,14 @@ def revenue_restatement_cascade(
 
 
 def cpd_revenue_adjustment(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, since: date | None = None
 ) -> DataFrame:
-    """Spread cost-per-day prices over the stored facts; return the facts that carry a share."""
+    """Spread cost-per-day prices over the stored facts; return the facts that carry a share.
+
+    ``since`` is the first local day to adjust.
+    """
     fact = stored_fact(Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "hourly_fact"))
-    return spread_cost_per_day(fact, read_input(spark, data_dir, "line_item_history"))
+    return spread_cost_per_day(fact, read_input(spark, data_dir, "line_item_history"), since)
 
 
 def revshare_revenue_adjustment(

@@ -10,21 +10,19 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.time_ids import HOUR, time_literal
 from tallyhouse.jobs import local_time
 from tallyhouse.jobs.fact_sync import hours_of
-from tallyhouse.jobs.rollups import (
-    LAST_HOUR,
-    LOCAL_DAY,
-    LOCAL_MONTH,
-    UTC_DAY,
-    UTC_MONTH,
-    Period,
-    refresh_and_compare,
-    roll_up_hours,
-    roll_up_table,
-)
+from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH, UTC_DAY, UTC_MONTH, Period
+from tallyhouse.jobs.rollups import LAST_HOUR, refresh_and_compare, roll_up_hours, roll_up_table
 from tallyhouse.operators.layout import Layout, balanced
 from tallyhouse.operators.spine import Spine, totals_per_step
 from tallyhouse.operators.sql_steps import SqlStep, run_steps
-from tallyhouse.plans.settings import ALL_METRICS, AS_OF, TOTAL, load_config, zone_allowance
+from tallyhouse.plans.settings import (
+    ALL_METRICS,
+    AS_OF,
+    TOTAL,
+    inputs_named_in,
+    load_config,
+    zone_allowance,
+)
 from tallyhouse.sources.inputs import COUNTERS, read_input
 from tallyhouse.storage.table import Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
@@ -51,6 +49,11 @@ PLATFORM_DAY_TOTALS = LOCAL_DAY.table(
 )
 
 
+def loaded_before(facts: DataFrame, time: datetime) -> DataFrame:
+    """The hourly fact as it stood at ``time``."""
+    return facts.filter(F.col("loaded_at") < time_literal(time))
+
+
 def _from_hours(
     warehouse: Warehouse,
     data_dir: str,
@@ -95,7 +98,10 @@ def platform_daily_rollup(
     config: str | None = None,
     rebuild: bool = False,
 ) -> DataFrame:
-    """One partition per zone and local day that has ended there."""
+    """One partition per zone and local day that has ended there.
+
+    Every day that is written flags its month for the monthly rollup.
+    """
     warehouse, layout = Warehouse(spark, warehouse_dir), zone_allowance("day", config).at_most
     return _from_hours(warehouse, data_dir, PLATFORM_DAYS, LOCAL_DAY, rebuild, layout).read()
 
@@ -114,7 +120,8 @@ def platform_monthly_rollup(
     """
     warehouse, layout = Warehouse(spark, warehouse_dir), zone_allowance("month", config).at_most
     if not warehouse.table(PLATFORM_DAYS).exists:
-        return _from_hours(warehouse, data_dir, PLATFORM_MONTHS, LOCAL_MONTH, rebuild, layout).read()
+        months = _from_hours(warehouse, data_dir, PLATFORM_MONTHS, LOCAL_MONTH, rebuild, layout)
+        return months.read()
     day_layout = zone_allowance("day", config).at_most
     days = _from_hours(warehouse, data_dir, PLATFORM_DAYS, LOCAL_DAY, rebuild, day_layout)
     return _from_days(days, warehouse.table(PLATFORM_MONTHS), LOCAL_MONTH, layout)
@@ -133,8 +140,7 @@ def late_row_rollup_refresh(
     facts = read_input(spark, data_dir, "hourly_fact")
     days = Warehouse(spark, warehouse_dir).table(PLATFORM_DAY_TOTALS)
     if not days.exists:
-        earlier = facts.filter(F.col("loaded_at") < time_literal(built_at))
-        roll_up_hours(earlier, days, LOCAL_DAY, unfinished=True)
+        roll_up_hours(loaded_before(facts, built_at), days, LOCAL_DAY, unfinished=True)
     return refresh_and_compare(facts, days, LOCAL_DAY).selectExpr(
         *LOCAL_DAY.keys,
         "platform_id",
@@ -211,7 +217,7 @@ def staged_sql_steps(
     last_day: int = 20241031,
 ) -> DataFrame:
     """The last of the configured SQL steps; as packaged, each publisher's share of spend."""
-    steps = [SqlStep(**step) for step in load_config(config)["sql_steps"]]
-    inputs = {"hourly_fact": read_input(spark, data_dir, "hourly_fact")}
+    section = load_config(config)["sql_steps"]
+    steps, inputs = [SqlStep(**step) for step in section], inputs_named_in(spark, data_dir, section)
     results = run_steps(spark, steps, inputs, {"first_day": first_day, "last_day": last_day})
     return results[steps[-1].name]

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 from importlib.resources import files
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.patches import unpatched
 from tallyhouse.operators.layout import FileAllowance
-from tallyhouse.sources.inputs import AMOUNTS, COUNTERS, INPUT_SCHEMAS, declare
+from tallyhouse.sources.database import Database
+from tallyhouse.sources.inputs import AMOUNTS, COUNTERS, INPUT_SCHEMAS, declare, read_input
 from tallyhouse.storage.table import Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -35,6 +38,21 @@ def load_config(path: str | None = None) -> dict[str, Any]:
     return {**defaults, **(tomllib.loads(Path(path).read_text()) if path else {})}
 
 
+def source_reader(
+    spark: SparkSession, data_dir: str, settings: Mapping[str, Any]
+) -> Callable[[str], DataFrame]:
+    """Opens source tables by name: in the configured ``database``, or else in ``data_dir``."""
+    if "database" in settings:
+        return partial(Database.from_config(settings["database"]).read, spark)
+    return partial(read_input, spark, data_dir)
+
+
+def inputs_named_in(spark: SparkSession, data_dir: str, section: object) -> dict[str, DataFrame]:
+    """The input tables that the statements of a configuration section read as ``{name}``."""
+    named = [name for name in INPUT_SCHEMAS if f"{{{name}}}" in str(section)]
+    return {name: read_input(spark, data_dir, name) for name in named}
+
+
 def zone_allowance(grain: str, config: str | None = None) -> FileAllowance:
     """The configured files per time zone for 'day' or 'month' partitions."""
     return FileAllowance("platform_timezone", **load_config(config)["file_allowances"][grain])

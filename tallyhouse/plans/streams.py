@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.line_items import COMMIT_ORDER, LINE_ITEM
-from tallyhouse.jobs.rollups import LOCAL_DAY, UTC_DAY
+from tallyhouse.jobs.periods import LOCAL_DAY, UTC_DAY
 from tallyhouse.operators.aggregate import sums, totals
 from tallyhouse.plans.feeds import FEED_FACT_COLUMNS
 from tallyhouse.plans.settings import TOTAL, stored_fact
@@ -23,7 +23,8 @@ from tallyhouse.streaming.totals import keep_running_totals, publish_ended_perio
 
 LIVE_TRAFFIC = TableSpec(
     "live_traffic_fact",
-    f"utc_datehour_sid int, utc_timestamp timestamp_ntz, dataset_serial bigint, {FEED_FACT_COLUMNS}",
+    f"""utc_datehour_sid int, utc_timestamp timestamp_ntz, dataset_serial bigint,
+        {FEED_FACT_COLUMNS}""",
     ("utc_datehour_sid",),
 )
 LIVE_DAYS = UTC_DAY.table(
@@ -65,7 +66,8 @@ def follow_traffic(
 ) -> DataFrame:
     """Keep the latest version of every traffic hour; return the totals per hour and platform."""
     fact = Warehouse(spark, warehouse_dir).table(LIVE_TRAFFIC)
-    rows, datasets = stream_input(spark, inbox, "feed_rows"), read_input(spark, data_dir, "feed_datasets")
+    rows = stream_input(spark, inbox, "feed_rows")
+    datasets = read_input(spark, data_dir, "feed_datasets")
     feeds.keep_latest_versions(rows, datasets, "traffic_hourly", fact, every).awaitTermination()
     return totals(fact.read(), ["utc_datehour_sid", "platform_id", "dataset_serial"], TRAFFIC)
 
@@ -75,7 +77,8 @@ def follow_deliveries(
 ) -> DataFrame:
     """Track the newest interval that each platform has delivered per feed."""
     state = Warehouse(spark, warehouse_dir).table(feeds.DELIVERY_MARKS)
-    rows, datasets = stream_input(spark, inbox, "feed_rows"), read_input(spark, data_dir, "feed_datasets")
+    rows = stream_input(spark, inbox, "feed_rows")
+    datasets = read_input(spark, data_dir, "feed_datasets")
     feeds.track_deliveries(rows, datasets, state, every).awaitTermination()
     return state.read()
 
@@ -120,7 +123,9 @@ def follow_revenue_patches(
     changes.apply_patches(patches, fact, every).awaitTermination()
     rows = fact.read()
     return rows.groupBy("utc_date_sid", "platform_id", "currency").agg(
-        F.count("*").alias("row_count"), F.count("patch_id").alias("patched_rows"), *sums(rows, AMOUNTS)
+        F.count("*").alias("row_count"),
+        F.count("patch_id").alias("patched_rows"),
+        *sums(rows, AMOUNTS),
     )
 
 

@@ -8,7 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.time_ids import date_sid
 from tallyhouse.jobs.fact_sync import FactSync, action_plan, hours_of, with_fact_rows
+from tallyhouse.operators.lookup import look_up
 from tallyhouse.plans.settings import STORED_FACT, stored_fact
 from tallyhouse.sources.inputs import AMOUNTS, read_input
 from tallyhouse.storage.warehouse import Warehouse
@@ -39,9 +41,11 @@ def fact_sync(
     warehouse = Warehouse(spark, warehouse_dir)
     master = read_input(spark, data_dir, "hourly_fact")
     state = read_input(spark, data_dir, "rollup_state")
-    is_held = F.col("utc_timestamp") == F.col("rs_utc_hour")
-    target = stored_fact(warehouse, master.join(hours_of(state, "target"), is_held, "left_semi"))
-    sync = FactSync(warehouse, target, master, state, read_input(spark, data_dir, "revenue_patches"))
+    held = hours_of(state, "target").select(F.col("rs_utc_hour").alias("utc_timestamp"))
+    dated = master.withColumn("utc_date_sid", date_sid(F.col("utc_timestamp")))
+    target = stored_fact(warehouse, look_up(dated, held, held.columns, "left_semi"))
+    patches = read_input(spark, data_dir, "revenue_patches")
+    sync = FactSync(warehouse, target, master, state, patches)
     written = sync.reload_hour(hour) if hour else sync.sync_next()
     return written.select(
         "row_sid", "utc_timestamp", "platform_timezone", "reloaded", "patched", *AMOUNTS

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import manifest, table_statistics
+from tallyhouse.jobs.orphans import find_orphans, request_deletion
 from tallyhouse.jobs.patches import unpatched
 from tallyhouse.jobs.retention import Policy, apply_retention, archive_of, purge_manifest
 from tallyhouse.operators.aggregate import sums, totals
@@ -86,13 +87,20 @@ def orphan_file_cleanup(
     grace: timedelta = timedelta(hours=72),
     now: datetime = AS_OF,
     only: str | None = None,
-    remove: manifest.RemoveFolder | None = None,
+    ask_to_delete: bool = False,
 ) -> DataFrame:
-    """The folders that only long-retired versions use. Nothing is deleted without ``remove``."""
+    """The manifest's folders that only long-retired versions use.
+
+    ``ask_to_delete`` also stores them as deletion requests, and forgets those that are gone.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    if remove or warehouse.table(MANIFEST).exists:
-        return manifest.clean_orphans(_stored_manifest(warehouse, data_dir), now, grace, only, remove)
-    return manifest.find_orphans(read_input(spark, data_dir, "partition_status"), now, grace, only)
+    if not (ask_to_delete or warehouse.table(MANIFEST).exists):
+        return find_orphans(read_input(spark, data_dir, "partition_status"), now, grace, only)
+    stored = _stored_manifest(warehouse, data_dir)
+    orphans = find_orphans(stored.read(), now, grace, only)
+    if ask_to_delete:
+        request_deletion(orphans, warehouse, stored)
+    return orphans
 
 
 def retired_versions(
@@ -100,10 +108,17 @@ def retired_versions(
     warehouse_dir: str,
     grace: timedelta = timedelta(hours=72),
     now: datetime = AS_OF,
-    remove: manifest.RemoveFolder | None = None,
+    ask_to_delete: bool = False,
 ) -> DataFrame:
-    """The folders of the warehouse's own tables that no reader has used for ``grace``."""
-    return manifest.clean_warehouse(Warehouse(spark, warehouse_dir), now, grace, remove)
+    """The folders of the warehouse's own tables that no reader has used for ``grace``.
+
+    ``ask_to_delete`` also stores them as deletion requests, and forgets those that are gone.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    orphans = find_orphans(manifest.manifest_of(spark, warehouse.tables()), now, grace)
+    if ask_to_delete:
+        request_deletion(orphans, warehouse)
+    return orphans
 
 
 def fact_retention_archive(
@@ -119,9 +134,9 @@ def fact_retention_archive(
     archive = archive_of(warehouse, live)
     apply_retention(live, archive, Policy(**load_config(config)["fact_retention"]), now)
 
-    day = list(live.partition_by)
+    day, metrics = list(live.partition_by), ["tot_impressions", "tot_spend"]
     found = [
-        totals(table.read(), [*day, F.lit(place).alias("location")], ["tot_impressions", "tot_spend"])
+        totals(table.read(), [*day, F.lit(place).alias("location")], metrics)
         for place, table in {"live": live, "archive": archive}.items()
     ]
     ever_stored = live.partition_frame({entry.partition for entry in live.history})
@@ -207,7 +222,8 @@ def column_stats(
 ) -> DataFrame:
     """Store and return exact statistics for every column of an input table."""
     statistics = Warehouse(spark, warehouse_dir).table(table_statistics.COLUMN_STATISTICS)
-    return table_statistics.store_column_profile(table, read_input(spark, data_dir, table), statistics)
+    rows = read_input(spark, data_dir, table)
+    return table_statistics.store_column_profile(table, rows, statistics)
 
 
 def missing_partition_stats(

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,16 @@ DEFAULT_SETTINGS = {
     # Most joins feed an aggregate; split their hot keys even if that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line of every column operation takes longer than the operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let all batches of all streams share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    # Hadoop starts a process for every local file that it creates, so do without checksum files.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 
@@ -30,9 +42,15 @@ def build_session(
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
+    if master and _is_local(master):
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master.startswith("local")
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -41,7 +59,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not context.master.startswith("local"):
+        if configured is None and not _is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
@@ -58,6 +76,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observing(
+    rows: DataFrame, /, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and the named aggregates of all rows, taken in the same pass."""
+    seen = Observation()
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    return materialize(rows.observe(seen, *aggregates)), seen.get
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings for the duration of a block and put the old ones back."""

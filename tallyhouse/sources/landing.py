@@ -7,8 +7,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-# With every field quoted, null needs a mark to differ from empty text. Cleaned text has no NUL.
-LANDING_FORMAT = {"escape": "\\", "nullValue": "\0", "lineSep": "\n"}
+# With every field quoted, null needs a mark to differ from empty text: a Unicode noncharacter.
+LANDING_FORMAT = {"escape": "\\", "nullValue": "\uffff", "lineSep": "\n"}
 SCHEMA_SUFFIX = "_SCHEMA"
 
 

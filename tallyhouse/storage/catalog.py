@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from tallyhouse.storage.table import EMPTY_FOLDER, NULL_FOLDER, Entry, Table
+from tallyhouse.storage.table import NULL_FOLDER, Table, folder_text
 
 SYNCED_VERSION = "tallyhouse.version"
 
@@ -59,7 +59,7 @@ def _sync_partitions(table: Table, name: str) -> None:
         tuple(unquote(level.partition("=")[2]) for level in spec.split("/"))
         for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect()
     }
-    active = {_values(entry): entry for entry in table.entries if entry.files}
+    active = {tuple(map(folder_text, e.partition)): e for e in table.entries if e.files}
 
     def partition(values: Sequence[str]) -> str:
         pairs = [
@@ -68,7 +68,11 @@ def _sync_partitions(table: Table, name: str) -> None:
         ]
         return f"PARTITION ({', '.join(pairs)})"
 
-    added = [f"{partition(v)} LOCATION {_text(e.folder)}" for v, e in active.items() if v not in listed]
+    added = [
+        f"{partition(values)} LOCATION {_text(entry.folder)}"
+        for values, entry in active.items()
+        if values not in listed
+    ]
     if added:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
     for values, entry in active.items():
@@ -78,9 +82,5 @@ def _sync_partitions(table: Table, name: str) -> None:
         spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(partition, dropped))}")
 
 
-def _values(entry: Entry) -> tuple[str, ...]:
-    return tuple(NULL_FOLDER if v is None else str(v) or EMPTY_FOLDER for v in entry.partition)
-
-
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

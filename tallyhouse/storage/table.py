@@ -4,7 +4,7 @@ Every write goes to a new folder, ``data/write_id=<version>-<token>/<key>=<value
 visible when the manifest that points to it is committed. Readers therefore see whole versions
 only, a failed job leaves the table as it was, and a job may read the partitions that it
 replaces. Marks, such as the last hour loaded, are committed together with the rows they
-describe. Retired versions stay on disk; see ``jobs.manifest.clean_orphans``.
+describe. Retired versions stay on disk; see ``jobs.orphans``.
 
 The manifest has one entry per partition version, so its size follows the calendar, not the rows.
 """
@@ -14,29 +14,32 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tallyhouse.operators.conform import SchemaProblem, find_schema_problem
 from tallyhouse.operators.layout import Layout, balanced
 from tallyhouse.operators.merge import join_null_safe
 from tallyhouse.session import as_schema, local_frame, session_settings
-from tallyhouse.storage.files import Folder, Journal
+from tallyhouse.storage.files import Folder, Journal, escape_glob
 
 Partition = tuple[int | str | None, ...]
 Marks = Mapping[str, Any]
 
 WRITE_ID = "write_id"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-# Spark would file empty text under null, so it gets a folder name of its own.
-EMPTY_FOLDER = "__EMPTY__"
+# Spark would file empty text, and text that reads like the name above, under null. Such values
+# get this prefix in their folder's name, and so does any value that already starts with it.
+TEXT_GUARD = "_"
+# Spark lists more folders than this with a job.
+FEW_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
 
 
-@dataclass(frozen=True)
-class Entry:
+class Entry(NamedTuple):
     """One version of one partition. An entry without files says the partition is empty."""
 
     partition: Partition
@@ -68,6 +70,11 @@ class StagedWrite:
     schema: StructType
     entries: tuple[Entry, ...]
 
+    def within(self, prefixes: set[Partition]) -> StagedWrite:
+        """The part of the write whose partition keys start with one of ``prefixes``."""
+        chosen = [entry for entry in self.entries if _starts_with(entry.partition, prefixes)]
+        return replace(self, entries=tuple(chosen))
+
 
 class SchemaMismatchError(ValueError):
     """Rows were refused because their columns differ from the table's."""
@@ -122,7 +129,7 @@ class Table:
     def read(
         self, partitions: Iterable[Partition] | None = None, extra: Sequence[Column] = ()
     ) -> DataFrame:
-        """The published rows, of all partitions or only the given ones.
+        """The published rows: all, or those of some partitions or leading parts of their keys.
 
         ``extra`` columns may use ``published_version()`` and Spark's ``_metadata``.
         """
@@ -131,7 +138,7 @@ class Table:
         wanted = None if partitions is None else set(partitions)
         folders_by_root: dict[str, list[str]] = {}
         for entry in self.entries:
-            if entry.files and (wanted is None or entry.partition in wanted):
+            if entry.files and (wanted is None or _starts_with(entry.partition, wanted)):
                 folders_by_root.setdefault(_split_folder(entry.folder)[0], []).append(entry.folder)
         if not folders_by_root:
             folders_by_root[f"{self.path}/data"] = []
@@ -161,11 +168,7 @@ class Table:
         """
         prefixes = set(covering)
         complete = {prefix for prefix in prefixes if len(prefix) == len(self.partition_by)}
-        covered = complete.union(
-            partition
-            for partition in self.partitions
-            if any(partition[:length] in prefixes for length in range(len(partition)))
-        )
+        covered = complete.union(key for key in self.partitions if _starts_with(key, prefixes))
         emptied = covered.difference(entry.partition for entry in staged.entries)
         empty_entries = [
             Entry(partition, f"{staged.folder}/_empty", 0, self.version + 1, _now())
@@ -213,7 +216,7 @@ class Table:
             for found in self._written(f"{data}/{WRITE_ID}={write_id}", schema)
         }
         self.history = [
-            replace(entry, files=grown[entry.folder].files, version=self.version + 1)
+            entry._replace(files=grown[entry.folder].files, version=self.version + 1)
             if entry.retired is None and entry.files and grown[entry.folder].files > entry.files
             else entry
             for entry in self.history
@@ -226,7 +229,7 @@ class Table:
         wanted = set(partitions)
         self._validate(source.read(()))
         borrowed = [
-            replace(entry, version=self.version + 1, created=_now())
+            entry._replace(version=self.version + 1, created=_now())
             for entry in source.entries
             if entry.partition in wanted
         ]
@@ -249,6 +252,9 @@ class Table:
         problem = find_schema_problem(rows.schema, self.schema or rows.schema, self.partition_by)
         if problem:
             raise SchemaMismatchError(self.name, problem)
+        for key in self._key_schema(rows.schema):
+            if not isinstance(key.dataType, IntegralType | StringType):
+                raise TypeError(f"partition column {key.name} must be a whole number or text")
 
     def _key_schema(self, schema: StructType) -> StructType:
         return StructType([schema[key] for key in self.partition_by])
@@ -261,14 +267,19 @@ class Table:
 
     def _scan(self, root: str, folders: list[str], extra: Sequence[Column]) -> DataFrame:
         schema = StructType([*self.schema.fields, StructField(WRITE_ID, StringType())])
-        # Spark's default is one listing task per folder, which costs more than the listing.
-        tasks = self.spark.sparkContext.defaultParallelism
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        with session_settings(self.spark, listing):
-            reader = self.spark.read.schema(schema)
-            scan = reader.option("basePath", root).parquet(*folders) if folders else reader.parquet()
+        reader = self.spark.read.schema(schema)
+        if folders:
+            # Spark's default is one listing task per folder, which costs more than the listing.
+            tasks = self.spark.sparkContext.defaultParallelism
+            listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+            with session_settings(self.spark, listing if len(folders) > FEW_FOLDERS else {}):
+                scan = reader.option("basePath", root).parquet(*map(escape_glob, folders))
+        else:
+            # The limit tells the optimiser that joins and unions with this table can go.
+            scan = reader.parquet().limit(0)
         for key in self._text_keys(self.schema):
-            scan = scan.withColumn(key, F.when(F.col(key) == EMPTY_FOLDER, "").otherwise(F.col(key)))
+            plain = f"IF(startswith(`{key}`, '{TEXT_GUARD}'), substr(`{key}`, 2), `{key}`)"
+            scan = scan.withColumn(key, F.expr(plain))
         return scan.select(*self.schema.names, *extra)
 
     def _stage(self, rows: DataFrame, schema: StructType, layout: Layout) -> StagedWrite:
@@ -292,10 +303,12 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str, *outer_keys: str) -> None:
         for key in self._text_keys(rows.schema):
-            rows = rows.withColumn(key, F.when(F.col(key) == "", EMPTY_FOLDER).otherwise(F.col(key)))
+            needs_guard = f"left(`{key}`, 1) IN ('', '{TEXT_GUARD}')"
+            guarded = f"IF({needs_guard}, '{TEXT_GUARD}' || `{key}`, `{key}`)"
+            rows = rows.withColumn(key, F.expr(guarded))
         # Many small partitions take time by the file, not by the byte: keep all cores busy.
         fine = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
-        with session_settings(self.spark, fine if len(self.partition_by) else {}):
+        with session_settings(rows.sparkSession, fine if self.partition_by else {}):
             rows.write.mode("append").partitionBy(*outer_keys, *self.partition_by).parquet(folder)
 
     def _written(self, folder: str, schema: StructType) -> list[Entry]:
@@ -315,7 +328,7 @@ class Table:
     def _retiring(self, partitions: set[Partition]) -> list[Entry]:
         now = _now()
         return [
-            replace(e, retired=now) if e.retired is None and e.partition in partitions else e
+            e._replace(retired=now) if e.retired is None and e.partition in partitions else e
             for e in self.history
         ]
 
@@ -329,7 +342,7 @@ class Table:
             "schema": schema.jsonValue(),
             "partition_by": self.partition_by,
             "marks": marks,
-            "entries": [astuple(entry) for entry in history],
+            "entries": history,
         }
         self._journal.commit(self.version + 1, document)
         self.version += 1
@@ -341,6 +354,18 @@ def published_version() -> Column:
     return F.substring_index(WRITE_ID, "-", 1).cast("int")
 
 
+def folder_text(value: int | str | None) -> str:
+    """How a partition value reads in its folder's name, before Spark escapes it."""
+    if value is None:
+        return NULL_FOLDER
+    text = str(value)
+    return TEXT_GUARD + text if text[:1] in ("", TEXT_GUARD) else text
+
+
+def _starts_with(partition: Partition, prefixes: set[Partition]) -> bool:
+    return any(partition[:length] in prefixes for length in range(len(partition) + 1))
+
+
 def _split_folder(folder: str) -> tuple[str, str]:
     """The data root and the write id of a partition folder."""
     root, _, below = folder.rpartition(f"/{WRITE_ID}=")
@@ -351,9 +376,7 @@ def _folder_value(level: str, is_text: bool) -> int | str | None:
     text = unquote(level.partition("=")[2])
     if text == NULL_FOLDER:
         return None
-    if not is_text:
-        return int(text)
-    return "" if text == EMPTY_FOLDER else text
+    return text.removeprefix(TEXT_GUARD) if is_text else int(text)
 
 
 def _now() -> str:

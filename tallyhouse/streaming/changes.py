@@ -12,7 +12,7 @@ from tallyhouse.operators.aggregate import latest
 from tallyhouse.operators.conform import conform
 from tallyhouse.session import materialize
 from tallyhouse.storage.table import Marks, Table
-from tallyhouse.streaming.sink import BUCKET, bucket_of, merge_partitions, merge_stream
+from tallyhouse.streaming.sink import BUCKET, bucket_of, columns_for, merge_partitions, merge_stream
 
 
 def keep_current_versions(
@@ -34,10 +34,11 @@ def keep_current_versions(
 
     def merge(batch: DataFrame, marks: Marks) -> None:
         bucket, layout = bucket_of(dimension, keys, buckets)
-        keyed = conform(batch.dropna(subset=list(keys)).withColumn(BUCKET, bucket), dimension.schema)
+        keyed = conform(batch.withColumn(BUCKET, bucket), dimension.schema)
         merge_partitions(dimension, materialize(newest(keyed)), newest, {**marks, **layout})
 
-    return merge_stream(versions, dimension, merge, every)
+    needed = columns_for(dimension, versions).dropna(subset=list(keys))
+    return merge_stream(needed, dimension, merge, every)
 
 
 def apply_patches(patches: DataFrame, fact: Table, every: str | None = None) -> StreamingQuery:

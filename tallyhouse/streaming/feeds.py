@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.parsing import read_interval
 from tallyhouse.functions.time_ids import date_sid, utc_time_ids
-from tallyhouse.jobs.feed_load import with_metrics
+from tallyhouse.jobs.feed_load import FEED_AMOUNTS, FEED_COUNTERS, delivery_of, with_metrics
 from tallyhouse.jobs.registry import is_ready
 from tallyhouse.operators.conform import conform
+from tallyhouse.operators.lookup import look_up, measure
 from tallyhouse.session import materialize
 from tallyhouse.storage.table import Marks, Table, TableSpec
-from tallyhouse.streaming.sink import merge_partitions, merge_stream, start
+from tallyhouse.streaming.sink import columns_for, merge_partitions, merge_stream, start
 
 DELIVERY_MARKS = TableSpec(
     "delivery_marks",
@@ -38,26 +39,26 @@ def keep_latest_versions(
 ) -> StreamingQuery:
     """Keep in ``fact``, per interval, the rows of the highest ready serial that has delivered any.
 
-    A dataset may come in pieces, and an old version after a new one. The fact needs
-    ``dataset_serial`` and ``utc_timestamp``.
+    A dataset may come in pieces. An old version that comes after a new one rewrites nothing. The
+    fact needs ``dataset_serial`` and ``utc_timestamp``, and is partitioned by UTC time ids.
     """
-    intervals = (
-        datasets.filter((F.col("feed_name") == feed) & is_ready())
-        .select("dataset_serial", F.col("start_timestamp").alias("utc_timestamp"))
-        .withColumns(utc_time_ids(F.col("utc_timestamp")))
-    )
-
-    def winners_only(candidates: DataFrame) -> DataFrame:
-        winners = candidates.groupBy("utc_timestamp").agg(
-            F.max("dataset_serial").alias("dataset_serial")
-        )
-        return candidates.join(winners, ["utc_timestamp", "dataset_serial"], "left_semi")
+    serial = "dataset_serial"
+    ready = datasets.filter((F.col("feed_name") == feed) & is_ready())
+
+    def highest(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("start_timestamp").agg(F.max(serial).alias(serial))
 
     def merge(batch: DataFrame, marks: Marks) -> None:
-        arriving = conform(with_metrics(batch.join(intervals, "dataset_serial")), fact.schema)
-        merge_partitions(fact, materialize(arriving), winners_only, marks)
+        delivered = materialize(highest(ready.join(batch.select(serial).distinct(), serial)))
+        dated = conform(delivered.withColumns(utc_time_ids(F.col("start_timestamp"))), fact.schema)
+        held = fact.read(fact.partitions_of(dated)).select("utc_timestamp", serial)
+        winners = measure(highest(delivered.union(held)).select(serial))
+        delivery = delivery_of(look_up(delivered, winners, [serial]), batch)
+        kept = look_up(fact.read(delivery.partitions(fact)), winners, [serial])
+        arriving = conform(with_metrics(delivery.rows), fact.schema)
+        fact.replace_partitions(kept.union(arriving), marks=marks)
 
-    return merge_stream(rows, fact, merge, every)
+    return merge_stream(columns_for(fact, rows, *FEED_COUNTERS, *FEED_AMOUNTS), fact, merge, every)
 
 
 def track_deliveries(
@@ -73,13 +74,12 @@ def track_deliveries(
 
     def merge(batch: DataFrame, marks: Marks) -> None:
         delivered = (
-            batch.filter("platform_id IS NOT NULL")
-            .select("dataset_serial", "platform_id", "ds_interval")
-            .distinct()
+            batch.distinct()
             .join(feeds, "dataset_serial")
             .withColumn("mark_value", read_interval(F.col("ds_interval")))
             .withColumnRenamed("dataset_serial", "last_serial")
         )
         merge_partitions(state, materialize(highest(delivered)), highest, marks)
 
-    return merge_stream(rows, state, merge, every)
+    needed = rows.select("dataset_serial", "platform_id", "ds_interval")
+    return merge_stream(needed.filter("platform_id IS NOT NULL"), state, merge, every)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.logs import distinct_errors, error_records, is_dated, is_watched, message_of
+from tallyhouse.operators.lookup import look_up
 from tallyhouse.session import materialize
 from tallyhouse.storage.table import Marks, Table, TableSpec
 from tallyhouse.streaming.sink import BUCKET, bucket_of, merge_stream
@@ -28,9 +29,8 @@ def collect_errors(
 ) -> StreamingQuery:
     """Keep each log's distinct errors in ``errors``. A log's lines must arrive in order."""
 
-    def merge(batch: DataFrame, marks: Marks) -> None:
+    def merge(new_lines: DataFrame, marks: Marks) -> None:
         bucket, layout = bucket_of(errors, ["log_name"], buckets)
-        new_lines = materialize(batch.filter(is_watched(F.col("log_name"))))
         touched = errors.partitions_of(new_lines.withColumn(BUCKET, bucket))
         stored = errors.read(touched)
         resumed = (
@@ -44,9 +44,7 @@ def collect_errors(
             .agg(F.max("line_no").alias("last_head"))
         )
         found = materialize(
-            error_records(resumed)
-            .join(last_heads, "log_name")
-            .select(
+            look_up(error_records(resumed), last_heads, ["log_name"]).select(
                 "log_name",
                 "first_line_no",
                 message_of(F.col("record")).alias("message"),
@@ -58,7 +56,7 @@ def collect_errors(
         merged = closed.unionByName(found.filter("open_record IS NOT NULL"), True)
         errors.replace_partitions(merged.withColumn(BUCKET, bucket), touched, {**marks, **layout})
 
-    return merge_stream(lines, errors, merge, every)
+    return merge_stream(lines.filter(is_watched(F.col("log_name"))), errors, merge, every)
 
 
 def reported_errors(errors: Table) -> DataFrame:

@@ -41,6 +41,7 @@ def merge_stream(
     """Call ``merge`` for each batch that ``table`` has not taken yet.
 
     The checkpoint lives in the table's folder, so that batch ids and marks cannot drift apart.
+    Select and filter on ``stream``: what ``merge`` does to a batch does not reach the file scan.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -51,6 +52,12 @@ def merge_stream(
     return start(stream.writeStream.foreachBatch(on_batch), f"{table.path}/stream", every)
 
 
+def columns_for(table: Table, stream: DataFrame, *others: str) -> DataFrame:
+    """The stream with only the columns that ``table`` stores, and ``others``."""
+    wanted = {*table.schema.names, *others}
+    return stream.select(*[name for name in stream.columns if name in wanted])
+
+
 def merge_partitions(
     table: Table,
     changes: DataFrame,

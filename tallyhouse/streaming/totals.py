@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.time_ids import HOUR, sid_of_date
-from tallyhouse.jobs.rollups import LAST_HOUR, UTC_DAY, Period, summarise
+from tallyhouse.jobs.periods import UTC_DAY, Period
+from tallyhouse.jobs.rollups import LAST_HOUR, summarise
 from tallyhouse.operators.aggregate import roll_up
+from tallyhouse.operators.lookup import look_up, measure
 from tallyhouse.session import materialize
 from tallyhouse.storage.table import Marks, Table
-from tallyhouse.streaming.sink import has_taken, merge_partitions, merge_stream
+from tallyhouse.streaming.sink import columns_for, has_taken, merge_partitions, merge_stream
 
 
 def keep_running_totals(facts: DataFrame, days: Table, every: str | None = None) -> StreamingQuery:
@@ -25,7 +27,7 @@ def keep_running_totals(facts: DataFrame, days: Table, every: str | None = None)
 
     def merge(batch: DataFrame, marks: Marks) -> None:
         before = days.time_mark(LAST_HOUR)
-        changes, newest = _sum_batch(batch.withColumn("closed", F.lit(False)), days, UTC_DAY, before)
+        changes, newest = _sum_batch(batch, days, UTC_DAY, before)
         if newest is None:
             return
         first_open = sid_of_date(newest + HOUR)
@@ -37,7 +39,8 @@ def keep_running_totals(facts: DataFrame, days: Table, every: str | None = None)
 
         merge_partitions(days, changes, add, {**marks, LAST_HOUR: newest}, closing)
 
-    return merge_stream(facts, days, merge, every)
+    needed = columns_for(days, facts, "utc_timestamp").withColumn("closed", F.lit(False))
+    return merge_stream(needed, days, merge, every)
 
 
 def publish_ended_periods(
@@ -62,14 +65,15 @@ def publish_ended_periods(
             merge_partitions(published, unpublished.filter(is_over), add, marks)
         waiting.overwrite(add(unpublished.filter(~is_over)), {**marks, LAST_HOUR: newest})
 
-    return merge_stream(facts, waiting, merge, every)
+    return merge_stream(columns_for(published, facts, "utc_timestamp"), waiting, merge, every)
 
 
 def _sum_batch(
     batch: DataFrame, target: Table, period: Period, last_hour: datetime | None
 ) -> tuple[DataFrame, datetime | None]:
     """The batch's totals, and the latest hour of the stream so far."""
-    seen = Observation()
-    watched = batch.observe(seen, F.max("utc_timestamp").alias("newest"))
-    changes = materialize(summarise(period.label(watched), target, period))
-    return changes, max(filter(None, [seen.get["newest"], last_hour]), default=None)
+    hour = ["utc_timestamp", *period.keys[1:]]
+    calendar = measure(period.label(batch.select(*hour).distinct()), newest=F.max("utc_timestamp"))
+    changes = summarise(look_up(batch.drop(period.sid), calendar, hour), target, period)
+    newest = max(filter(None, [calendar.figures["newest"], last_hour]), default=None)
+    return materialize(changes), newest
