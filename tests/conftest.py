@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators.lookup import BROADCAST_SETTING
 from tallyhouse.session import build_session, session_settings
 from tallyhouse.storage.warehouse import Warehouse
 from tests.odd_inputs import write_odd_inputs
@@ -54,5 +55,6 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def without_broadcast(spark: SparkSession) -> Iterator[None]:
     """Every table counts as too large to broadcast."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    limits = {"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_SETTING: -1}
+    with session_settings(spark, limits):
         yield

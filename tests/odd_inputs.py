@@ -23,11 +23,10 @@ from tallyhouse.session import as_schema
 from tallyhouse.sources.inputs import AMOUNTS, COUNTERS, INPUT_SCHEMAS
 
 # Month ends, clock changes, and the days on which the plans' default cut-offs fall.
-DAYS = [
-    datetime(2024, month, day)
-    for month, days in {9: (14, 29, 30), 10: (1, 5, 6, 20, 25, 27, 28, 30, 31), 11: (1, 3, 4)}.items()
-    for day in days
-]
+DAYS_BY_MONTH = {9: (14, 29, 30), 10: (1, 5, 6, 20, 25, 27, 28, 30, 31), 11: (1, 3, 4)}
+DAYS = [datetime(2024, month, day) for month, days in DAYS_BY_MONTH.items() for day in days]
+FEEDS = ("traffic_hourly", "conversion_hourly", "bid_hourly", "billing_daily", "audience_daily")
+DELAYS = (-HOUR, timedelta(0), DAY - timedelta(microseconds=1), DAY, 30 * DAY)
 ZONES = (
     *("America/New_York", "Australia/Lord_Howe", "Asia/Kathmandu", "Pacific/Kiritimati", "UTC"),
     *("", "utc", " UTC", "+05:00", "Zoné 50%/{a}=*", "it's,late", "007"),
@@ -48,10 +47,17 @@ TIME_TEXTS = (
     *("2024-10-31 07:00:60", "2024-1-5", " 2024-10-31", "2024-10-31\n", "2024-10-31T07:00:00"),
     *("2024-10-31_7", "2024-10-31 UTC", "２０２４-10-31", "1582-10-10", "9999-12-31_23"),
 )
-CODE_LISTS = (None, "", ",", "1", "2", "3", "1,2", "2,1", "2,1,3", "1,1,2", ",1", "1,", " 1, 2", "4,,1")
+ISO_TEXTS = (
+    *(None, "", "2024-10-31", "2024-03-10T02:30:00.123+0000", "2024-03-10T02:30:00.123+0100"),
+    *("2024-02-30T02:30:00.123+0000", " 2024-10-31T23:59:59.999+0000\n"),
+)
+CODE_LISTS = (
+    *(None, "", ",", "1", "2", "3", "1,2"),
+    *("2,1", "2,1,3", "1,1,2", ",1", "1,", " 1, 2", "4,,1"),
+)
 FREE_TEXTS = (
     *(None, "", " ", "\0", "plain", " padded ", "a\r\nb\n\rc\td\r\0\ne", '"', '\\"', "ends\\"),
-    *('say "hi", \\n', "\\\\", "#remark", "﻿mark", "null", "😀 é ", "long " * 7000),
+    *('say "hi", \\n', "\\\\", "#remark", "\ufeffmark", "null", "😀 é\u2028", "long " * 7000),
 )
 NUMBER_TEXTS = (
     *MONEY_TEXTS,
@@ -104,7 +110,7 @@ class OddInputs:
             "utc_date_sid": sid_of_date(stamped),
             "utc_hour_sid": stamped.hour,
             "platform_timezone": self.pick(ZONES if row_sid % 8 == 0 else ZONES[:4]),
-            "loaded_at": hour + self.pick((-HOUR, 0 * HOUR, DAY - timedelta(0, 0, 1), DAY, 30 * DAY)),
+            "loaded_at": hour + self.pick(DELAYS),
             **self._keys(),
             **self.drawn(COUNTS, *COUNTERS),
             **self.drawn(MONEY, *AMOUNTS),
@@ -117,7 +123,7 @@ class OddInputs:
         return [self._dataset(serial) for serial in self.serials]
 
     def _dataset(self, serial: int) -> dict:
-        feed = self.pick(("traffic_hourly",) * 2 + ("conversion_hourly", "bid_hourly", "billing_daily"))
+        feed = self.pick((FEEDS[0], *FEEDS))
         start, length, name = self.pick(DAYS), DAY, "%Y-%m-%d"
         if feed.endswith("hourly"):
             start = datetime(2024, 10, 27, 20) + self.pick((*range(8), 27, 96)) * HOUR
@@ -127,12 +133,12 @@ class OddInputs:
             | self.drawn((None, "", "a", "b,c"), "locator")
             for _ in range(self.pick((0, 1, 1, 1, 3)))
         ]
-        may_be_unready = serial > self.serials[-30]
+        is_recent = serial > self.serials[-30]
         return {
             "dataset_serial": serial,
             "feed_name": feed,
             "revision": self.pick((0, 1)),
-            "dataset_status": self.pick(("READY", "READY", "ready", None)[: 4 * may_be_unready or 1]),
+            "dataset_status": self.pick(("READY", "ready", None)) if is_recent else "READY",
             "readable_interval": self.pick((start.strftime(name),) * 9 + ("garbled",)),
             "start_timestamp": start,
             "end_timestamp": start + length * self.pick((1, 1, 1, 1, 2, 0)),
@@ -196,7 +202,7 @@ class OddInputs:
                 | self.drawn(FREE_TEXTS[:-1], "line_item_name")
                 | self.drawn((None, "CPD", "CPD", "CPD", "cpd", "CPM"), "pricing_model_code")
                 | self.drawn((*MONEY, Decimal("999999999999.999999")), "price")
-                | self.drawn((None, date(2024, 3, 10), date(9999, 12, 31)), "start_date", "end_date")
+                | self.drawn((None, date(2024, 3, 10), date.max), "start_date", "end_date")
                 for history_id in range(90)
             ]
         )
@@ -211,7 +217,8 @@ class OddInputs:
 
     def rate_lines(self) -> list[dict]:
         days = ("20240930", "20241005", "20241006", "20241101", "20240231")
-        names = [f"currency_rate-{day}-{base}.csv" for day in days for base in ("USD", "EUR", "JPY")]
+        bases = ("USD", "EUR", "JPY")
+        names = [f"currency_rate-{day}-{base}.csv" for day in days for base in bases]
         names += ["currency_rate-20241027-eur.csv", "currency_rate-20241028-EUR.csv.part", "notes"]
         return [
             {"file_name": name, "line_no": line_no, "line_text": self._rate_line(name[-7:-4])}
@@ -233,7 +240,6 @@ class OddInputs:
     def crm_accounts(self) -> list[dict]:
         ids = ["", " a1", "é\n,", *(f"a{number}" for number in range(120))]
         parts = ("street", "city", "postal_code", "country")
-        iso_times = [f"2024-{day}T02:30:00.123+{zone}" for day in ("03-10", "02-30") for zone in ("0000", "0100")]
         return [
             {"account_id": account_id, "is_active": self.pick((None, True, False))}
             | self.drawn((None, "unknown", self.pick(ids), *[ids[n - 1]] * 12), "parent_id")
@@ -241,7 +247,7 @@ class OddInputs:
             | self.drawn((None,) * 20 + IDS, "advertiser_account_nk")
             | self.drawn(FREE_TEXTS, "account_name", "description")
             | self.drawn(NUMBER_TEXTS, "employees", "annual_revenue", "discount_pct")
-            | self.drawn((*TIME_TEXTS[:5], *iso_times), "created_date")
+            | self.drawn(ISO_TEXTS, "created_date")
             | self.drawn(TIME_TEXTS, "renewal_date", "last_activity")
             for n, account_id in enumerate(ids)
         ]

@@ -3,18 +3,24 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.functions.time_ids import sid_of_date
+from tallyhouse.functions.time_ids import HOUR, sid_of_date
 from tallyhouse.session import as_schema, local_frame
 from tallyhouse.sources.inputs import INPUT_SCHEMAS
 from tallyhouse.storage.table import Table
@@ -50,6 +56,41 @@ def fact(row_sid: int, hour: str, zone: str = "UTC", loaded: str | None = None,
     }
 
 
+def dataset(serial: int, start: str, feed: str = "traffic_hourly", **columns) -> dict:
+    """A record of ``feed_datasets``: by default a ready hour with one file."""
+    return {
+        "dataset_serial": serial,
+        "feed_name": feed,
+        "revision": 1,
+        "dataset_status": "READY",
+        "readable_interval": f"{at(start):%Y-%m-%d_%H}",
+        "start_timestamp": at(start),
+        "end_timestamp": at(start) + HOUR,
+        "date_created": at(start) + HOUR,
+        "record_count": 1,
+        "data_size": 1,
+        "data_files": [{"file_index": 0, "locator": "file"}],
+        **columns,
+    }
+
+
+def write_inputs(folder: Path, **tables: Iterable[Mapping]) -> str:
+    """Add the records of some input tables to a data folder, each table's as a new file."""
+    for name, records in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        rows = pa.Table.from_pylist(list(records), to_arrow_schema(as_schema(INPUT_SCHEMAS[name])))
+        pq.write_table(rows, table / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """All or some columns as tuples, sorted with nulls first."""
     chosen = frame.select(*columns) if columns else frame
@@ -72,16 +113,18 @@ def rewritten_since(before: Mapping[tuple, str], table: Table) -> list[tuple]:
 
 @contextmanager
 def stopping_at_commit(table_name: str, after: int = 0) -> Iterator[None]:
-    """Expect the block to crash when the named table is about to make one more commit."""
+    """Crash the block at a commit of the named table, ``after`` so many have succeeded."""
     commit, allowed = Table._commit, iter(range(after))
+    message = f"stopped before committing {table_name}"
 
     def commit_or_stop(table: Table, *arguments: object) -> None:
         if table.name == table_name and next(allowed, None) is None:
-            raise Stopped(table_name)
+            raise Stopped(message)
         commit(table, *arguments)
 
-    with patch.object(Table, "_commit", commit_or_stop), pytest.raises(Exception, match=table_name):
-        yield
+    with patch.object(Table, "_commit", commit_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match=message):
+            yield
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -89,13 +132,13 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
-            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns and the same rows with their repeats; only doubles may differ by rounding."""
+    """The same columns and rows, repeats included; only doubles may differ by rounding."""
     names, expected = run_sql(sql, data_dir)
     assert sorted(result.columns) == sorted(names)
     kinds = dict(result.dtypes)
