@@ -14,15 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import MONEY
-from tallyhouse.functions.time_ids import DAY, date_sid, sid_of_date, time_literal
+from tallyhouse.functions.time_ids import date_sid, sid_of_date, time_literal
 from tallyhouse.functions.zones import local_date, zone_or_utc
 from tallyhouse.jobs.line_items import COMMIT_ORDER, LINE_ITEM, current_versions
 from tallyhouse.jobs.local_time import day_closings, in_each_zone, zones_in
 from tallyhouse.jobs.patches import update_rows
-from tallyhouse.jobs.periods import LOCAL_DAY
+from tallyhouse.jobs.periods import FILED_UNDER, LOCAL_DAY, calendar_of, facts_in
 from tallyhouse.operators.aggregate import totals
-from tallyhouse.operators.lookup import filter_pruned, look_up, look_up_pruned
-from tallyhouse.session import materialize, materialize_observing
+from tallyhouse.operators.lookup import look_up, look_up_pruned
+from tallyhouse.session import materialize_observing, scratch_table
 from tallyhouse.storage.table import Table
 
 COST_PER_DAY = "tot_network_cpd_revenue"
@@ -43,23 +43,23 @@ def spread_cost_per_day(fact: Table, history: DataFrame, since: date | None = No
         .filter("pricing_model_code = 'CPD' AND price >= 0")
         .select(*LINE_ITEM, (F.col("price") * MICROS).cast("decimal(19,0)").alias("price_micros"))
     )
-    facts = fact.read()
+    calendar = calendar_of(fact.read(), LOCAL_DAY)
     if since:
-        day_before = time_literal(since - DAY)
-        facts = filter_pruned(facts, F.col("utc_timestamp") >= day_before, "utc_date_sid")
-    delivered = facts.filter("tot_impressions > 0").select(
-        *dict.fromkeys([*fact.partition_by, *LINE_ITEM, "utc_timestamp", LOCAL_DAY.zone]),
-        "row_sid",
-        "tot_impressions",
-        F.col(COST_PER_DAY).alias("stored"),
+        calendar = calendar.filter(F.col(LOCAL_DAY.sid) >= sid_of_date(since))
+    delivered = (
+        facts_in(fact.read().filter("tot_impressions > 0"), calendar, LOCAL_DAY)
+        .withColumnsRenamed({FILED_UNDER: "utc_date_sid", COST_PER_DAY: "stored"})
+        .select(
+            *dict.fromkeys([*fact.partition_by, *LINE_ITEM, LOCAL_DAY.sid, "utc_timestamp"]),
+            "row_sid",
+            "tot_impressions",
+            "stored",
+        )
     )
-    billed = LOCAL_DAY.label(look_up(delivered, terms, LINE_ITEM))
-    if since:
-        billed = billed.filter(F.col(LOCAL_DAY.sid) >= sid_of_date(since))
-    billed, seen = materialize_observing(billed, last_hour=F.max("utc_timestamp"))
-    spread = _split_price(billed, [*LINE_ITEM, LOCAL_DAY.sid])
+    billed = scratch_table(look_up(delivered, terms, LINE_ITEM))
+    spread = scratch_table(_split_price(billed, [*LINE_ITEM, LOCAL_DAY.sid]))
     changed = spread.filter(f"stored IS DISTINCT FROM {COST_PER_DAY}")
-    mark = seen["last_hour"] or fact.time_mark(COST_PER_DAY_MARK)
+    mark = spread.agg(F.max("utc_timestamp")).first()[0] or fact.time_mark(COST_PER_DAY_MARK)
     update_rows(fact, changed, [COST_PER_DAY], {COST_PER_DAY_MARK: mark})
     return spread.select("row_sid", "platform_id", "line_item_nk", LOCAL_DAY.sid, COST_PER_DAY)
 
@@ -79,7 +79,7 @@ def _split_price(billed: DataFrame, day: list[str]) -> DataFrame:
     )
     micros = F.expr("CAST(micros + coalesce(remainder, 0) AS decimal(19,0))")
     whole = cut.join(remainders.drop(*day), "row_sid", "left")
-    return materialize(whole.withColumn(COST_PER_DAY, (micros / MICROS).cast(MONEY)))
+    return whole.withColumn(COST_PER_DAY, (micros / MICROS).cast(MONEY))
 
 
 def share_revenue(
@@ -105,8 +105,8 @@ def share_revenue(
     ad_unit = ["platform_id", "ad_unit_nk"]
     if deals is not None:
         settled = look_up(settled, deals.select(*ad_unit).distinct(), ad_unit, "left_semi")
-    settled, day = materialize(settled), [*ad_unit, LOCAL_DAY.sid]
 
+    day = [*ad_unit, LOCAL_DAY.sid]
     share = _share(F.sum("tot_impressions"), scale).alias("publisher_share")
     publisher, network = map(F.col, SHARED_REVENUE)
     new_publisher = ((publisher + network) * F.col("publisher_share")).cast(MONEY)

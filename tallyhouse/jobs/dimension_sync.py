@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.conform import normalise, typed_names
 from tallyhouse.operators.merge import upsert, upsert_with_origin
-from tallyhouse.session import materialize
+from tallyhouse.session import scratch_table
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -132,6 +132,7 @@ def merge_history(target: Table, batch: DataFrame, keys: Sequence[str]) -> DataF
     """
     if not 1 <= len(keys) <= MOST_KEYS:
         raise ValueError(f"a history dimension takes one to {MOST_KEYS} key columns")
-    merged = materialize(upsert_with_origin(target.read(), batch.dropDuplicates(list(keys)), keys))
+    versions = batch.dropDuplicates(list(keys))
+    merged = scratch_table(upsert_with_origin(target.read(), versions, keys))
     target.overwrite(merged.drop("origin"))
     return merged

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH, calendar_of, facts_in
 from tallyhouse.jobs.rollups import roll_up_table, summarise
 from tallyhouse.operators.aggregate import latest
+from tallyhouse.operators.layout import as_is, balanced
 from tallyhouse.operators.lookup import measure
 from tallyhouse.operators.merge import override
 from tallyhouse.session import materialize
@@ -48,7 +49,9 @@ def update_rows(
     touched = fact.partitions_of(measured.rows)
     if touched:
         rewritten = override(fact.read(touched), measured.for_join, "row_sid", columns)
-        fact.replace_partitions(rewritten, marks=marks)
+        # With broadcast updates, every task writes back the files that it read: no shuffle at all.
+        layout = as_is if measured.is_small else balanced
+        fact.replace_partitions(rewritten, marks=marks, layout=layout)
     elif marks:
         fact.set_marks(marks)
 

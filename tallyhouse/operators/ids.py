@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import local_frame, materialize
+from tallyhouse.session import local_frame, scratch_table
 
 # monotonically_increasing_id counts a task's rows in this many low bits.
 OFFSET_BITS = 33
@@ -20,7 +20,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     The rows are range-partitioned and counted within each range, then shifted by the sizes of the
     ranges before. They are stored in between: a second sampling would choose other ranges.
     """
-    ranged = materialize(
+    ranged = scratch_table(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns(

@@ -12,8 +12,28 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import input_bytes
+
 Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+DEFAULT_TASK_BYTES = 64 << 20
+SMALLEST_TASK_BYTES = 8 << 20
+
+
+def write_settings(rows: DataFrame) -> dict[str, int]:
+    """Settings that keep all cores busy in a write too small to give each a full-sized file.
+
+    Small partitions take time by the file, not by the byte, so they are not merged into few tasks.
+    A large one is split sooner, unless the session has chosen the size of a task itself.
+    """
+    spark = rows.sparkSession
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": 8 << 10}
+    per_core = input_bytes(rows) // spark.sparkContext.defaultParallelism
+    if per_core < DEFAULT_TASK_BYTES and spark.conf.get(TASK_SIZE_SETTING, None) is None:
+        settings[TASK_SIZE_SETTING] = max(per_core, SMALLEST_TASK_BYTES)
+    return settings
+
 
 def balanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """One file for a small partition; adaptive execution splits a large one by size."""

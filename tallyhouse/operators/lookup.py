@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from tallyhouse.session import materialize_observing
+from tallyhouse.session import materialize_observing, planned_bytes
 
 BROADCAST_SETTING = "spark.tallyhouse.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
@@ -63,8 +63,7 @@ def look_up(
     Select the columns that are needed beforehand: salting reads all whole-number columns.
     """
     if isinstance(lookup, DataFrame):
-        planned_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        is_small = planned_bytes * UNPACKING <= _broadcast_limit(lookup)
+        is_small = planned_bytes(lookup) * UNPACKING <= _broadcast_limit(lookup)
         lookup = Measured(lookup, True) if is_small else measure(lookup)
     if lookup.is_small:
         joined = rows.join(lookup.for_join, list(keys), how)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from typing import Any
 
 import pyarrow as pa
@@ -33,6 +33,8 @@ LOCAL_SETTINGS = {
     # Hadoop starts a process for every local file that it creates, so do without checksum files.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
+# Spark lists up to this many paths without a job.
+FEW_PATHS = 32
 
 
 def build_session(
@@ -76,6 +78,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` for as many rows as a fact has.
+
+    Parquet takes a moment longer to set up than a checkpoint, but is far quicker to read again,
+    and only in the columns that are needed.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_observing(
     rows: DataFrame, /, **figures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
@@ -101,6 +114,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+def listing_in_few_tasks(spark: SparkSession, paths: int | None = None) -> AbstractContextManager:
+    """For opening many ``paths``: Spark's default of a task each costs more than listing them."""
+    if paths is not None and paths <= FEW_PATHS:
+        return nullcontext()
+    tasks = spark.sparkContext.defaultParallelism
+    return session_settings(
+        spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    )
+
+
+def planned_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the size of ``rows``, which starts from that of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` are computed from."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(sources.apply(n).stats().sizeInBytes() for n in range(sources.size()))
+
+
 def as_schema(schema: StructType | str) -> StructType:
     """Accept a schema either parsed or as DDL text."""
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.session import materialize
+from tallyhouse.operators.lookup import look_up
+from tallyhouse.session import listing_in_few_tasks, scratch_table
 from tallyhouse.storage.files import escape_glob
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_uri``, ``path``, ``file_size`` and text ``name`` of the files below ``folder``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    with listing_in_few_tasks(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     segment_of = F.regexp_extract("path", r"/\w+=([^/]+)/[^/]+\z", 1)
     name = F.when(segment_of == "", F.substring_index("path", "/", -1)).otherwise(
         F.url_decode(F.replace(segment_of, F.lit("+"), F.lit("%2B")))
@@ -36,8 +38,10 @@ def read_lines(files: DataFrame) -> DataFrame:
     """
     spark = files.sparkSession
     paths = [escape_glob(row.path) for row in files.select("path").collect()]
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n").select(
+    with listing_in_few_tasks(spark, len(paths)):
+        text = spark.read.text(paths, lineSep="\n")
+    lines = scratch_table(
+        text.select(
             F.col("_metadata.file_path").alias("file_uri"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_read_order"),
@@ -59,7 +63,7 @@ def read_lines(files: DataFrame) -> DataFrame:
             }
         )
     )
-    return lines.join(splits, ["file_uri", "_split"]).select(
+    return look_up(lines, splits, ["file_uri", "_split"]).select(
         *files.columns,
         (F.col("_read_order") + F.col("_text_shift")).alias("line_no"),
         (F.col("_read_order") + F.col("_file_shift")).alias("file_line_no"),

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from tallyhouse.operators.conform import SchemaProblem, find_schema_problem
-from tallyhouse.operators.layout import Layout, balanced
+from tallyhouse.operators.layout import Layout, balanced, write_settings
 from tallyhouse.operators.merge import join_null_safe
-from tallyhouse.session import as_schema, local_frame, session_settings
+from tallyhouse.session import as_schema, listing_in_few_tasks, local_frame, session_settings
 from tallyhouse.storage.files import Folder, Journal, escape_glob
 
 Partition = tuple[int | str | None, ...]
@@ -38,8 +38,6 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Spark would file empty text, and text that reads like the name above, under null. Such values
 # get this prefix in their folder's name, and so does any value that already starts with it.
 TEXT_GUARD = "_"
-# Spark lists more folders than this with a job.
-FEW_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -269,10 +267,7 @@ class Table:
         schema = StructType([*self.schema.fields, StructField(WRITE_ID, StringType())])
         reader = self.spark.read.schema(schema)
         if folders:
-            # Spark's default is one listing task per folder, which costs more than the listing.
-            tasks = self.spark.sparkContext.defaultParallelism
-            listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-            with session_settings(self.spark, listing if len(folders) > FEW_FOLDERS else {}):
+            with listing_in_few_tasks(self.spark, len(folders)):
                 scan = reader.option("basePath", root).parquet(*map(escape_glob, folders))
         else:
             # The limit tells the optimiser that joins and unions with this table can go.
@@ -306,9 +301,7 @@ class Table:
             needs_guard = f"left(`{key}`, 1) IN ('', '{TEXT_GUARD}')"
             guarded = f"IF({needs_guard}, '{TEXT_GUARD}' || `{key}`, `{key}`)"
             rows = rows.withColumn(key, F.expr(guarded))
-        # Many small partitions take time by the file, not by the byte: keep all cores busy.
-        fine = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
-        with session_settings(rows.sparkSession, fine if self.partition_by else {}):
+        with session_settings(rows.sparkSession, write_settings(rows) if self.partition_by else {}):
             rows.write.mode("append").partitionBy(*outer_keys, *self.partition_by).parquet(folder)
 
     def _written(self, folder: str, schema: StructType) -> list[Entry]:
