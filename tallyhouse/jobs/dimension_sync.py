@@ -1,7 +1,8 @@
 """Keeping dimensions in step with their source.
 
 The source stamps every change with a rising commit counter, its epoch. A sync merges the rows
-from the last epoch it saw onwards, and commits the new table version and mark together.
+from the last epoch it saw onwards, and commits the new table version and mark together. It reads
+the source once, so rows and mark agree even if the source changes meanwhile.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.conform import normalise, typed_names
+from tallyhouse.operators.layout import Layout, as_is, file_count
 from tallyhouse.operators.merge import upsert, upsert_with_origin
-from tallyhouse.session import scratch_table
-from tallyhouse.storage.table import Table
+from tallyhouse.session import materialize_observing, scratch_table
+from tallyhouse.storage.table import WHOLE_TABLE, Table
 from tallyhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -36,7 +38,7 @@ class Dimension:
     """A target table, its source, and how rows are matched.
 
     ``stamp`` names an extra column that tells which version of the table took a row from the
-    source.
+    source. ``files`` fixes the number of files of a table whose size is known.
     """
 
     name: str
@@ -45,6 +47,11 @@ class Dimension:
     full_sync: bool = False
     epoch: str = "epoch"
     stamp: str | None = None
+    files: int | None = None
+
+    @property
+    def layout(self) -> Layout:
+        return file_count(self.files) if self.files else as_is
 
 
 class SyncReport(NamedTuple):
@@ -77,26 +84,34 @@ def sync_dimension(
     if dimension.stamp:
         rows = rows.withColumn(dimension.stamp, F.lit(target.version + 1))
     if dimension.full_sync:
-        target.rebuild(rows)
+        target.rebuild(rows, dimension.layout)
         return "copy"
-
-    highest = rows.agg(F.max(dimension.epoch)).first()[0] or 0
-    marks, mark = {EPOCH_MARK: highest}, target.marks.get(EPOCH_MARK)
+    mark = target.marks.get(EPOCH_MARK)
     if mark is None:
-        target.rebuild(rows, marks)
+        _reload(dimension, rows, target)
         return "copy"
-
     offered, stored = set(typed_names(rows.schema)), set(typed_names(target.schema))
     if offered != stored:
-        target.rebuild(rows, marks)
+        _reload(dimension, rows, target)
         return "add_columns" if stored < offered else "rebuild"
+
+    epoch = F.col(dimension.epoch)
+    changed, seen = materialize_observing(rows.filter(epoch >= mark), highest=F.max(epoch))
+    highest = mark if seen["highest"] is None else seen["highest"]
     if highest == mark and not force:
         return "none"
-    changed = rows.filter(F.col(dimension.epoch) >= mark)
-    target.overwrite(upsert(target.read(), changed, dimension.keys), marks)
+    merged = upsert(target.read(), changed, dimension.keys)
+    target.overwrite(merged, {EPOCH_MARK: highest}, dimension.layout)
     return "merge"
 
 
+def _reload(dimension: Dimension, rows: DataFrame, target: Table) -> None:
+    copied = Observation()
+    watched = dimension.layout(rows, ()).observe(copied, F.max(dimension.epoch).alias("highest"))
+    staged = target.stage(watched, as_is, new_schema=True)
+    target.publish(staged, WHOLE_TABLE, {EPOCH_MARK: copied.get["highest"] or 0})
+
+
 def sync_dimensions(
     dimensions: Sequence[Dimension],
     open_source: Callable[[str], DataFrame],

@@ -23,7 +23,7 @@ from tallyhouse.operators.conform import conform
 from tallyhouse.operators.layout import as_is
 from tallyhouse.operators.lookup import filter_pruned, measure
 from tallyhouse.operators.merge import override, upsert
-from tallyhouse.session import local_frame
+from tallyhouse.session import local_frame, materialize_observing
 from tallyhouse.sources.inputs import declare
 from tallyhouse.storage.table import Partition, Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
@@ -102,24 +102,24 @@ class FactSync:
         self._patches = patches
         self._master = master
 
-    def pending(self) -> list[Row]:
-        """The hours still to sync, earliest first: at most one row per hour of the calendar."""
+    def pending(self) -> DataFrame:
+        """The hours still to sync, with the master's flags and their ``action``."""
         known = hours_of(self._state, "target")
         if self.log.exists:
             synced = latest(self.log.read(), ["rs_utc_hour"], ["round_no"]).select(*known.columns)
             known = upsert(known, synced, ["rs_utc_hour"])
         pending = pending_hours(hours_of(self._state, "master"), known)
         if self._patches is None:
-            pending = pending.withColumn("action", F.lit("reload"))
-        return sorted(pending.collect(), key=lambda hour: hour.rs_utc_hour)
+            return pending.withColumn("action", F.lit("reload"))
+        return pending
 
     def sync_next(self) -> DataFrame:
         """Sync the ten earliest pending hours; return the rows that were reloaded or patched."""
-        pending = self.pending()
-        hours = pending[:HOURS_PER_SYNC]
+        pending, seen = materialize_observing(self.pending(), hours=F.count("*"))
+        hours = pending.orderBy("rs_utc_hour").take(HOURS_PER_SYNC)
         if hours:
             self._write(*_by_action(hours))
-            self._log(hours, len(pending) - len(hours))
+            self._log(hours, seen["hours"] - len(hours))
         return self._changed_rows(*_by_action(hours))
 
     def reload_hour(self, hour: datetime) -> DataFrame:
@@ -133,7 +133,8 @@ class FactSync:
         Hours that only need reloading and have partitions of their own do not depend on each
         other. They are copied from the master in one job and then published ten by ten.
         """
-        pending = self.pending()
+        # One small row per hour of the outage.
+        pending = sorted(self.pending().collect(), key=lambda hour: hour.rs_utc_hour)
         reloads, closing_hours = _by_action(pending)
         copied = None
         if reloads and not closing_hours and not shares_partition(self.target, reloads[0], HOUR):

@@ -1,6 +1,6 @@
 """Feed loads that are written in configuration and SQL, so that a new feed needs no Python.
 
-The packaged ``config.toml`` has an example that uses every setting.
+The packaged ``config.toml`` has an example that shows every setting.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from tallyhouse.jobs.dimension_extend import extend_dimension
 from tallyhouse.jobs.feed_load import FeedJob, with_metrics
 from tallyhouse.jobs.periods import UTC_DAY, UTC_MONTH
 from tallyhouse.jobs.preconditions import Precondition
+from tallyhouse.operators.layout import FileAllowance, balanced
 from tallyhouse.storage.table import TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -28,6 +29,7 @@ SETTINGS = (
     "transform",
     "row_id",
     "falling_ids",
+    "file_allowance",
     "preconditions",
     "dimensions",
     "rollups",
@@ -55,7 +57,7 @@ def job_from_config(
         values = run(dimensions[name]["values"], rows)
         extend_dimension(values, stored[name], dimensions[name]["id"])
 
-    target = section["target"]
+    target, allowance = section["target"], section.get("file_allowance")
     return FeedJob(
         feed,
         TableSpec(target["name"], target["schema"], tuple(target["partition_by"])),
@@ -63,6 +65,7 @@ def job_from_config(
         transform=partial(run, section.get("transform", "SELECT * FROM {rows}")),
         row_id=section.get("row_id"),
         falling_ids=section.get("falling_ids", False),
+        layout=FileAllowance(**allowance).at_most if allowance else balanced,
         rollups=[
             (period.table(**rollups[name]), period)
             for name, period in ROLLUP_PERIODS.items()

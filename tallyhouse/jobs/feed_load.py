@@ -109,6 +109,8 @@ def load_feed(job: FeedJob, datasets: DataFrame, rows: DataFrame, warehouse: War
         newest = max(*delivery.starts, fact.time_mark(LAST_INTERVAL) or datetime.min)
         _load(job, fact, delivery, {LAST_INTERVAL: newest})
     _update_rollups(job, fact, warehouse)
+    if delivery.starts:
+        warehouse.load_state.advance(f"{fact.name}_loaded_through", max(delivery.starts))
     record_datasets(checkpoint, listed.filter("is_new"), delivery.rows)
     return fact
 

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import local_frame, scratch_table
+from tallyhouse.session import scratch_table
 
 # monotonically_increasing_id counts a task's rows in this many low bits.
 OFFSET_BITS = 33
@@ -30,12 +30,10 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
             }
         )
     )
-    sizes = dict(sorted(ranged.groupBy("_range").count().collect()))
-    firsts = zip(sizes, accumulate(sizes.values(), initial=1))
-    one_row_per_task = local_frame(rows.sparkSession, firsts, "_range int, _first bigint")
-    return ranged.join(F.broadcast(one_row_per_task), "_range").select(
-        *rows.columns, (F.col("_first") + F.col("_offset")).alias(name)
-    )
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    firsts = accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=1)
+    first_of_range = f"array({', '.join(f'{first}L' for first in firsts)})[_range]"
+    return ranged.select(*rows.columns, F.expr(f"{first_of_range} + _offset").alias(name))
 
 
 def number_above(rows: DataFrame, order: Sequence[str], name: str, highest: int) -> DataFrame:

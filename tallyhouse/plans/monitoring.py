@@ -84,3 +84,22 @@ def high_water_marks(
     marks = materialize(logs.replay_marks(read_input(spark, data_dir, "job_logs")))
     logs.store_marks(marks, Warehouse(spark, warehouse_dir).table(logs.LOGGED_MARKS))
     return marks
+
+
+def load_state(
+    spark: SparkSession,
+    warehouse_dir: str,
+    mark: str | None = None,
+    move_to: datetime | None = None,
+    force: bool = False,
+) -> DataFrame:
+    """How far the loads have come and when the jobs last ran.
+
+    A ``mark`` is first moved to ``move_to``, but backwards only with ``force``.
+    """
+    state = Warehouse(spark, warehouse_dir).load_state
+    if (mark is None) != (move_to is None):
+        raise ValueError("give both the mark and the time to move it to, or neither")
+    if mark:
+        state.advance(mark, move_to, force)
+    return state.read()

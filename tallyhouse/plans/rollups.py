@@ -11,7 +11,13 @@ from tallyhouse.functions.time_ids import HOUR, time_literal
 from tallyhouse.jobs import local_time
 from tallyhouse.jobs.fact_sync import hours_of
 from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH, UTC_DAY, UTC_MONTH, Period
-from tallyhouse.jobs.rollups import LAST_HOUR, refresh_and_compare, roll_up_hours, roll_up_table
+from tallyhouse.jobs.rollups import (
+    LAST_HOUR,
+    flagged_periods,
+    refresh_and_compare,
+    roll_up_hours,
+    roll_up_table,
+)
 from tallyhouse.operators.layout import Layout, balanced
 from tallyhouse.operators.spine import Spine, totals_per_step
 from tallyhouse.operators.sql_steps import SqlStep, run_steps
@@ -100,12 +106,19 @@ def platform_daily_rollup(
 ) -> DataFrame:
     """One partition per zone and local day that has ended there.
 
-    Every day that is written flags its month for the monthly rollup.
+    Every day that is written flags its month for the monthly rollup; see ``flagged_months``.
     """
     warehouse, layout = Warehouse(spark, warehouse_dir), zone_allowance("day", config).at_most
     return _from_hours(warehouse, data_dir, PLATFORM_DAYS, LOCAL_DAY, rebuild, layout).read()
 
 
+def flagged_months(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The local months whose days have been written since their last monthly rollup."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    days, months = warehouse.table(PLATFORM_DAYS), warehouse.table(PLATFORM_MONTHS)
+    return months.partition_frame(flagged_periods(days, months, LOCAL_MONTH))
+
+
 def platform_monthly_rollup(
     spark: SparkSession,
     data_dir: str,

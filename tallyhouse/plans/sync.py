@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.time_ids import date_sid
 from tallyhouse.jobs.fact_sync import FactSync, action_plan, hours_of, with_fact_rows
+from tallyhouse.jobs.patches import unpatched
 from tallyhouse.operators.lookup import look_up
-from tallyhouse.plans.settings import STORED_FACT, stored_fact
+from tallyhouse.plans.settings import STORED_FACT
 from tallyhouse.sources.inputs import AMOUNTS, read_input
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -32,18 +33,20 @@ def fact_sync(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
+    table: str = STORED_FACT.name,
     hour: datetime | None = None,
 ) -> DataFrame:
-    """Sync the next ten pending hours, or reload one ``hour``; return the rows that this wrote.
+    """Sync the next ten pending hours of ``table``, or reload one ``hour``; return what changed.
 
-    A warehouse without the fact first takes the hours that the target store reports as held.
+    A warehouse without the table first takes the hours that the target store reports as held.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     master = read_input(spark, data_dir, "hourly_fact")
     state = read_input(spark, data_dir, "rollup_state")
     held = hours_of(state, "target").select(F.col("rs_utc_hour").alias("utc_timestamp"))
     dated = master.withColumn("utc_date_sid", date_sid(F.col("utc_timestamp")))
-    target = stored_fact(warehouse, look_up(dated, held, held.columns, "left_semi"))
+    first_rows = unpatched(look_up(dated, held, held.columns, "left_semi"))
+    target = warehouse.imported(replace(STORED_FACT, name=table), first_rows)
     patches = read_input(spark, data_dir, "revenue_patches")
     sync = FactSync(warehouse, target, master, state, patches)
     written = sync.reload_hour(hour) if hour else sync.sync_next()

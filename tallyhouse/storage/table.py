@@ -33,6 +33,8 @@ from tallyhouse.storage.files import Folder, Journal, escape_glob
 Partition = tuple[int | str | None, ...]
 Marks = Mapping[str, Any]
 
+# Every partition key starts with the empty key.
+WHOLE_TABLE: tuple[Partition, ...] = ((),)
 WRITE_ID = "write_id"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Spark would file empty text, and text that reads like the name above, under null. Such values
@@ -151,10 +153,19 @@ class Table:
         """The given partitions as rows. They are as few as manifest entries: safe to broadcast."""
         return local_frame(self.spark, partitions, self._key_schema(self.schema))
 
-    def stage(self, rows: DataFrame, layout: Layout = balanced) -> StagedWrite:
-        """Check ``rows`` against the table's schema and write them without publishing."""
-        self._validate(rows)
-        return self._stage(rows, self.schema or rows.schema, layout)
+    def stage(
+        self, rows: DataFrame, layout: Layout = balanced, new_schema: bool = False
+    ) -> StagedWrite:
+        """Write ``rows`` without publishing them.
+
+        They must fit the table's schema, unless they are to replace the whole table under a
+        ``new_schema``.
+        """
+        schema = rows.schema if new_schema else self.schema or rows.schema
+        self._validate(rows, schema)
+        folder = f"{self.path}/data/{WRITE_ID}={self._new_write_id()}"
+        self._write(layout(rows, self.partition_by), folder)
+        return StagedWrite(folder, schema, tuple(self._written(folder, schema)))
 
     def publish(
         self, staged: StagedWrite, covering: Iterable[Partition] = (), marks: Marks | None = None
@@ -188,19 +199,19 @@ class Table:
         self, rows: DataFrame, marks: Marks | None = None, layout: Layout = balanced
     ) -> None:
         """Replace the whole table."""
-        self.replace_partitions(rows, [()], marks, layout)
+        self.replace_partitions(rows, WHOLE_TABLE, marks, layout)
 
-    def rebuild(self, rows: DataFrame, marks: Marks | None = None) -> None:
+    def rebuild(self, rows: DataFrame, layout: Layout = balanced) -> None:
         """Replace the whole table and its schema. The old one is readable until the switch."""
-        self.publish(self._stage(rows, rows.schema, balanced), [()], marks)
+        self.publish(self.stage(rows, layout, new_schema=True), WHOLE_TABLE)
 
     def append(self, rows: DataFrame) -> None:
         """Add files to each partition's current folder, creating partitions where needed.
 
         Unlike the other writes this one is only as atomic as Spark's own job commit.
         """
-        self._validate(rows)
         schema, data = self.schema or rows.schema, f"{self.path}/data"
+        self._validate(rows, schema)
         held = {entry.partition: entry for entry in self.entries if entry.files}
         if any(_split_folder(entry.folder)[0] != data for entry in held.values()):
             raise ValueError(f"table {self.name} holds partitions attached from another table")
@@ -225,7 +236,7 @@ class Table:
     def attach(self, source: Table, partitions: Iterable[Partition]) -> None:
         """Make partitions of ``source`` part of this table too, without copying their files."""
         wanted = set(partitions)
-        self._validate(source.read(()))
+        self._validate(source.read(()), self.schema or source.schema)
         borrowed = [
             entry._replace(version=self.version + 1, created=_now())
             for entry in source.entries
@@ -246,8 +257,8 @@ class Table:
     def set_marks(self, marks: Marks) -> None:
         self._commit(self.history, self.schema, marks)
 
-    def _validate(self, rows: DataFrame) -> None:
-        problem = find_schema_problem(rows.schema, self.schema or rows.schema, self.partition_by)
+    def _validate(self, rows: DataFrame, schema: StructType) -> None:
+        problem = find_schema_problem(rows.schema, schema, self.partition_by)
         if problem:
             raise SchemaMismatchError(self.name, problem)
         for key in self._key_schema(rows.schema):
@@ -277,11 +288,6 @@ class Table:
             scan = scan.withColumn(key, F.expr(plain))
         return scan.select(*self.schema.names, *extra)
 
-    def _stage(self, rows: DataFrame, schema: StructType, layout: Layout) -> StagedWrite:
-        folder = f"{self.path}/data/{WRITE_ID}={self._new_write_id()}"
-        self._write(layout(rows, self.partition_by), folder)
-        return StagedWrite(folder, schema, tuple(self._written(folder, schema)))
-
     def _route(
         self, rows: DataFrame, schema: StructType, write_ids: Mapping[Partition, str], new_id: str
     ) -> DataFrame:

@@ -30,7 +30,7 @@ from tallyhouse.session import local_frame
 from tallyhouse.storage.table import TableSpec
 from tests.support import at, folders_of, input_frame, rewritten_since, rows_of, stopping_at_commit
 
-ITEMS = Dimension("items", "items", ["id"])
+ITEMS = Dimension("items", "items", ["id"], files=1)
 
 
 @pytest.fixture
@@ -50,6 +50,13 @@ def test_a_sync_merges_from_the_mark_and_deletes_nothing(warehouse, items):
     assert [sync(*changed), sync(*changed)] == ["merge", "none"]
     stored = rows_of(warehouse.table(ITEMS.name).read(), "id", "name")
     assert stored == [(1, "gone"), (2, "old"), (3, "at the mark"), (4, "new")]
+    assert [entry.files for entry in warehouse.table(ITEMS.name).entries] == [1]
+
+
+def test_an_empty_source_gives_an_empty_table_with_mark_zero(warehouse, items):
+    target = warehouse.table(ITEMS.name)
+    assert [sync_dimension(ITEMS, items(), target) for _ in range(2)] == ["copy", "none"]
+    assert (rows_of(target.read()), target.marks) == ([], {EPOCH_MARK: 0})
 
 
 @pytest.mark.parametrize(

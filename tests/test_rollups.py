@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tallyhouse.functions.time_ids import HOUR
 from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH, UTC_DAY, calendar_of, facts_in
-from tallyhouse.jobs.rollups import flagged_periods, roll_up_hours
+from tallyhouse.jobs.rollups import roll_up_hours
 from tallyhouse.plans import rollups
 from tallyhouse.sources.inputs import read_input
 from tests.support import (
@@ -79,8 +79,7 @@ def test_a_late_fact_flags_its_month_and_only_that_is_rebuilt(spark, warehouse,
 
     write_inputs(tmp_path, hourly_fact=[fact(5, "09-02", TOKYO, loaded="11-02", tot_clicks=16)])
     rollups.platform_daily_rollup(spark, inputs, warehouse.path)
-    flagged = flagged_periods(warehouse.table(rollups.PLATFORM_DAYS), months, LOCAL_MONTH)
-    assert list(flagged) == [(20240901, TOKYO)]
+    assert rows_of(rollups.flagged_months(spark, warehouse.path)) == [(20240901, TOKYO)]
     result = rollups.platform_monthly_rollup(spark, inputs, warehouse.path)
     assert rewritten_since(before, months) == [(20240901, TOKYO)]
     assert rows_of(result, *LOCAL_MONTH.keys, "tot_clicks") == [

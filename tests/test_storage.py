@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.layout import FileAllowance, file_count
+from tallyhouse.plans.monitoring import load_state
 from tallyhouse.session import local_frame
 from tallyhouse.storage.catalog import publish_to_catalog
 from tallyhouse.storage.files import ConcurrentWriteError
@@ -130,11 +131,10 @@ def test_the_catalog_leaves_foreign_tables_alone(spark, table):
     assert spark.table("made_by_someone_else").count() == 2
 
 
-def test_a_load_mark_moves_back_only_by_force(warehouse):
-    state = warehouse.load_state
-    state.set("last/hour", "unreadable")
-    assert state.advance("last/hour", at("10-02"))
-    assert not state.advance("last/hour", at("10-01"))
-    assert state.get("last/hour") == "2024-10-02 00:00:00"
-    assert state.advance("last/hour", at("10-01"), force=True)
-    assert rows_of(state.read()) == [("last/hour", "2024-10-01 00:00:00")]
+def test_a_load_mark_moves_back_only_by_force(spark, warehouse):
+    def moved_to(day: str, force: bool = False) -> list[tuple]:
+        return rows_of(load_state(spark, warehouse.path, "last/hour", at(day), force))
+
+    warehouse.load_state.set("last/hour", "unreadable")
+    assert moved_to("10-02") == moved_to("10-01") == [("last/hour", "2024-10-02 00:00:00")]
+    assert moved_to("10-01", force=True) == [("last/hour", "2024-10-01 00:00:00")]

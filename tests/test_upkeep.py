@@ -124,3 +124,12 @@ def test_renewing_one_day_replaces_only_its_sketches(spark, warehouse, tmp_path)
     assert rewritten_since(before, sketches) == [(20241002,)]
     month = estimates.filter("grain = 'month' AND column_name = 'ad_unit_nk'")
     assert rows_of(month, "row_count", "distinct_estimate") == [(3, 2)]
+
+
+def test_late_rows_are_appended_once_however_often_the_job_runs(spark, warehouse, tmp_path):
+    facts = [fact(1, "10-01"), fact(2, "10-01", loaded="10-02")]
+    inputs = write_inputs(tmp_path, hourly_fact=facts)
+    upkeep.append_late_rows(spark, inputs, warehouse.path)
+    write_inputs(tmp_path, hourly_fact=[fact(3, "10-01", loaded="10-09")])
+    days = upkeep.append_late_rows(spark, inputs, warehouse.path)
+    assert rows_of(days, "first_rows", "appended_rows") == [(1, 2)]
