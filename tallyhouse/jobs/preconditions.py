@@ -75,16 +75,19 @@ def rate_evidence(rate_lines: DataFrame) -> Evidence:
 def row_evidence(rows: DataFrame, platforms: DataFrame) -> Evidence:
     """Adds ``arrived_rows``, and ``stray_rows`` whose platform the dimension lacks."""
     listed = platforms.select("platform_id", F.lit(True).alias("listed"))
-    counts = (
-        rows.groupBy("dataset_serial", "platform_id")
-        .count()
-        .join(listed, "platform_id", "left")
-        .groupBy("dataset_serial")
-        .agg(
-            F.sum("count").alias("arrived_rows"),
-            F.expr("sum(IF(platform_id IS NOT NULL AND listed IS NULL, count, 0))").alias(
-                "stray_rows"
-            ),
+    stray = F.expr("sum(IF(platform_id IS NOT NULL AND listed IS NULL, count, 0))")
+
+    def add(datasets: DataFrame) -> DataFrame:
+        # Serials rise with publication, so the scan can skip what was judged in earlier runs.
+        first_serial = datasets.agg(F.min("dataset_serial")).scalar()
+        counts = (
+            rows.filter(F.col("dataset_serial") >= first_serial)
+            .groupBy("dataset_serial", "platform_id")
+            .count()
+            .join(listed, "platform_id", "left")
+            .groupBy("dataset_serial")
+            .agg(F.sum("count").alias("arrived_rows"), stray.alias("stray_rows"))
         )
-    )
-    return lambda datasets: datasets.join(counts, "dataset_serial", "left")
+        return datasets.join(counts, "dataset_serial", "left")
+
+    return add

@@ -64,7 +64,7 @@ def compare_stored_dimension(
     source = settings["dimensions"][dimension].get("source", dimension)
     sides = {
         "master": source_reader(spark, data_dir, settings)(source),
-        "copy": warehouse.table(dimension).read(),
+        "copy": warehouse.existing(dimension).read(),
     }
     return comparison.compare_dimension(dimension, sides, warehouse.table(COMPARISONS))
 

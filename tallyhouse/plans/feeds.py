@@ -118,10 +118,15 @@ def created_before(datasets: DataFrame, time: datetime) -> DataFrame:
 
 
 def hourly_fact_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, gated: bool = False
 ) -> DataFrame:
-    """Load every published hour of the traffic feed once, replacing republished hours."""
+    """Load every published hour of the traffic feed once, replacing republished hours.
+
+    A ``gated`` load waits at the first dataset that fails one of the standard preconditions.
+    """
     job = traffic_job(read_input(spark, data_dir, "platform_dim"))
+    if gated:
+        job = replace(job, preconditions=standard_preconditions(spark, data_dir))
     return load_feed(job, *_feed(spark, data_dir), Warehouse(spark, warehouse_dir)).read()
 
 

@@ -104,13 +104,17 @@ def follow_publisher_days(
 
 
 def follow_line_items(
-    spark: SparkSession, inbox: str, warehouse_dir: str, every: str | None = None
+    spark: SparkSession, inbox: str, warehouse_dir: str, every: str | None = None, buckets: int = 16
 ) -> DataFrame:
-    """Keep the current line item dimension from arriving versions."""
+    """Keep the current line item dimension from arriving versions.
+
+    The first run fixes the number of ``buckets``. A batch rewrites those that it touches.
+    """
     dimension = Warehouse(spark, warehouse_dir).table(LIVE_LINE_ITEMS)
     versions = stream_input(spark, inbox, "line_item_history")
-    query = changes.keep_current_versions(versions, dimension, LINE_ITEM, COMMIT_ORDER, every=every)
-    query.awaitTermination()
+    changes.keep_current_versions(
+        versions, dimension, LINE_ITEM, COMMIT_ORDER, buckets, every
+    ).awaitTermination()
     return dimension.read().drop(BUCKET)
 
 

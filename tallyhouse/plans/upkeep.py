@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -29,6 +30,7 @@ SKETCHED_COLUMNS = (
     "line_item_nk",
     "row_sid",
 )
+REPORTED_METRICS = ("tot_impressions", "tot_spend")
 LATE_AFTER = timedelta(hours=24)
 
 MANIFEST = TableSpec("partition_status")
@@ -41,6 +43,17 @@ def _stored_manifest(warehouse: Warehouse, data_dir: str) -> Table:
     return warehouse.imported(MANIFEST, read_input(warehouse.spark, data_dir, "partition_status"))
 
 
+def _stored_table(warehouse: Warehouse, data_dir: str, name: str) -> Table:
+    """Any table of the warehouse. The hourly fact is copied from the inputs on first use."""
+    if name == STORED_FACT.name:
+        return stored_fact(warehouse, read_input(warehouse.spark, data_dir, name))
+    return warehouse.existing(name)
+
+
+def _present_in(table: Table, columns: Sequence[str]) -> list[str]:
+    return [name for name in columns if name in table.schema.names]
+
+
 def manifest_current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's newest version, and whether the manifest marks it rightly."""
     return manifest.current_versions(read_input(spark, data_dir, "partition_status"))
@@ -127,20 +140,22 @@ def fact_retention_archive(
     warehouse_dir: str | None = None,
     config: str | None = None,
     now: datetime = AS_OF,
+    table: str = STORED_FACT.name,
 ) -> DataFrame:
-    """Drop and archive the stored fact's old dates; return where each date now is."""
+    """Drop and archive a stored fact's old partitions; return where each of them now is."""
+    policy = Policy(**load_config(config)["fact_retention"][table])
     warehouse = Warehouse(spark, warehouse_dir)
-    live = stored_fact(warehouse, read_input(spark, data_dir, "hourly_fact"))
+    live = _stored_table(warehouse, data_dir, table)
     archive = archive_of(warehouse, live)
-    apply_retention(live, archive, Policy(**load_config(config)["fact_retention"]), now)
+    apply_retention(live, archive, policy, now)
 
-    day, metrics = list(live.partition_by), ["tot_impressions", "tot_spend"]
+    keys, metrics = list(live.partition_by), _present_in(live, REPORTED_METRICS)
     found = [
-        totals(table.read(), [*day, F.lit(place).alias("location")], metrics)
-        for place, table in {"live": live, "archive": archive}.items()
+        totals(holder.read(), [*keys, F.lit(place).alias("location")], metrics)
+        for place, holder in {"live": live, "archive": archive}.items()
     ]
     ever_stored = live.partition_frame({entry.partition for entry in live.history})
-    return ever_stored.join(reduce(DataFrame.union, found), day, "left").fillna(
+    return ever_stored.join(reduce(DataFrame.union, found), keys, "left").fillna(
         {"location": "dropped", "row_count": 0}
     )
 
@@ -170,19 +185,21 @@ def append_late_rows(
     return stored.groupBy("utc_date_sid").agg(
         F.count_if(~is_late()).alias("first_rows"),
         F.count_if(is_late()).alias("appended_rows"),
-        *sums(stored, ["tot_impressions", "tot_spend"]),
+        *sums(stored, REPORTED_METRICS),
     )
 
 
 def partition_file_stats(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, table: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    table: str = STORED_FACT.name,
 ) -> DataFrame:
-    """Rows, files and bytes per partition of a stored ``table``; by default of the hourly fact."""
+    """The rows, files and bytes that each partition of a stored table really holds."""
     warehouse = Warehouse(spark, warehouse_dir)
-    stored = warehouse.table(table or STORED_FACT)
-    if not table and not stored.exists:
-        stored = _fact_with_late_rows(warehouse, data_dir)
-    return table_statistics.file_statistics(stored)
+    if table == STORED_FACT.name and not warehouse.table(table).exists:
+        _fact_with_late_rows(warehouse, data_dir)
+    return table_statistics.file_statistics(warehouse.existing(table))
 
 
 def zone_file_layout(
@@ -203,18 +220,21 @@ def zone_file_layout(
 
 
 def catalog_publish(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, name: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    table: str = STORED_FACT.name,
+    name: str | None = None,
 ) -> DataFrame:
-    """Offer the stored fact to SQL users as catalog table ``name``, with planner statistics.
+    """Offer a stored table to SQL users as catalog table ``name``, with planner statistics.
 
-    Returns its totals per date as read through the catalog.
+    Returns its totals per partition as read through the catalog.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    fact = stored_fact(warehouse, read_input(spark, data_dir, "hourly_fact"))
-    name = name or f"{fact.name}_{zlib.crc32(fact.path.encode()):08x}"
-    publish_to_catalog(fact, name)
-    analyse(fact, name, SKETCHED_COLUMNS)
-    return totals(spark.table(name), ["utc_date_sid"], ["tot_impressions", "tot_spend"])
+    stored = _stored_table(Warehouse(spark, warehouse_dir), data_dir, table)
+    name = name or f"{table}_{zlib.crc32(stored.path.encode()):08x}"
+    publish_to_catalog(stored, name)
+    analyse(stored, name, _present_in(stored, SKETCHED_COLUMNS))
+    return totals(spark.table(name), stored.partition_by, _present_in(stored, REPORTED_METRICS))
 
 
 def column_stats(

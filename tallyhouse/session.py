@@ -75,7 +75,8 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, so that they outlive any executor."""
     checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without new column identities, Spark may fail to join the result to its own origin.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:

@@ -67,6 +67,13 @@ class Warehouse:
         spec = TableSpec(spec) if isinstance(spec, str) else spec
         return Table(self.spark, f"{self.path}/tables/{spec.name}", spec)
 
+    def existing(self, name: str) -> Table:
+        """Open a table that must have been written before."""
+        table = self.table(name)
+        if not table.exists:
+            raise LookupError(f"warehouse {self.path} has no table {name}")
+        return table
+
     def tables(self) -> list[Table]:
         """All tables that have been written."""
         opened = map(self.table, Folder(self.spark, f"{self.path}/tables").find("*"))

@@ -17,11 +17,14 @@ from tests.odd_inputs import write_odd_inputs
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """Its time zone is far from UTC, so that any result which depends on the zone goes wrong."""
+    """Retries a task once. Its zone is far from UTC, to expose results that depend on the zone."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            # On so few rows, optimising generated code takes longer than running it.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",

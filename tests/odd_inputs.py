@@ -73,7 +73,7 @@ PARTITIONS = (
     ("zone,utc_date_sid", "''x'',20200101,surplus"),
 )
 LOG_LINES = (
-    *("", "  at step <3>", "\t", "Error: undated", "[2024-10-01 00:00] short stamp"),
+    *("", "  at <3>", "a\rb\r", "\t", "Error: undated", "[2024-10-01 00:00] short stamp"),
     *("{} INFO: fine", "{} ERROR: Error: a < b", "{} ERROR: Error: a < b ", "{}Error: close", "{}"),
     *("{} Error:", "{} ERROR: error: lower", "{} ERROR: KeyError: é😀", "{} Error: " + "<😀" * 1200),
 )
@@ -228,7 +228,7 @@ class OddInputs:
 
     def _rate_line(self, base: str) -> str:
         fields = [
-            self.pick((base, base, base, "", "#", '"EUR', " EUR")),
+            self.pick((*[base] * 6, "", " ", "\t", "\0", "x\r", "#", '"EUR', " EUR", "\ufeff")),
             self.pick(("USD", "USD", "USD", "", 'US"D"', "USD ", "\\")),
             self.pick([text for text in TIME_TEXTS[1:] if "\n" not in text]),
             self.pick(("1.25", "0.007", "3", "0", "", "-1", "1.", "1e2", " 2", "0.1234567891")),

@@ -134,6 +134,19 @@ def test_a_blocked_dataset_holds_the_feed_until_it_is_republished(load, warehous
     assert serials(load([*published, dataset(4, "10-01 01")], job)) == [1, 3, 4]
 
 
+def test_the_gated_load_waits_for_the_days_exchange_rates(spark, warehouse, tmp_path):
+    def loaded_with_rates_of(day: int) -> list[tuple]:
+        write_inputs(tmp_path, rate_lines=[{"file_name": f"currency_rate-{day}-USD.csv"}])
+        loaded = feeds.hourly_fact_load(spark, str(tmp_path), warehouse.path, gated=True)
+        return rows_of(loaded, "dataset_serial")
+
+    published = [dataset(1, "10-01 23"), dataset(2, "10-02 00")]
+    write_inputs(tmp_path, feed_datasets=published, feed_rows=FEED_ROWS, platform_dim=[])
+    assert loaded_with_rates_of(20241001) == [(1,)]
+    assert loaded_with_rates_of(20241002) == [(1,), (2,)]
+    assert warehouse.load_state.get("traffic_fact_loaded_through") == "2024-10-02 00:00:00"
+
+
 def test_reloading_an_hour_leaves_checkpoint_and_mark_alone(spark, warehouse, tmp_path):
     published = [
         dataset(1, "10-01 00"),

@@ -12,7 +12,8 @@ from tallyhouse.operators.lookup import (
     look_up_pruned,
     measure,
 )
-from tallyhouse.session import local_frame, session_settings
+from tallyhouse.session import local_frame, materialize, session_settings
+from tallyhouse.storage.table import TableSpec
 from tests.support import plan_of, rows_of
 
 
@@ -55,6 +56,14 @@ def test_a_small_aggregate_of_a_large_table_is_broadcast(spark):
         assert "BroadcastHashJoin" in plan_of(look_up(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_a_stored_lookup_joins_its_own_origin_without_adaptive_execution(spark, warehouse):
+    nothing_yet = warehouse.table(TableSpec("new", "key bigint")).read()
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        rows = nothing_yet.union(materialize(spark.range(0, 4, 1, 2).selectExpr("id % 2")))
+        counted = look_up(rows, measure(rows.groupBy("key").count()), ["key"])
+        assert rows_of(counted) == [(0, 2), (0, 2), (1, 2), (1, 2)]
+
+
 def test_pruning_leaves_other_partitions_unread(spark, tmp_path):
     spark.range(30).selectExpr("id", "int(id div 10) AS day").write.parquet(
         str(tmp_path / "days"), partitionBy="day"

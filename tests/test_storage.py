@@ -6,6 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.layout import FileAllowance, file_count
@@ -115,6 +116,23 @@ def test_allowances_bound_the_files_of_each_partition(spark, warehouse):
     assert [entry.files for entry in flat.entries] == [3]
 
 
+def test_a_retried_write_loses_and_doubles_no_row(spark, warehouse):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2:
+            raise OSError("lost on purpose")
+
+    def layout(rows, keys):
+        spread = FileAllowance("zone", {"0": 4}).in_full(rows, keys)
+        return spread.mapInArrow(fail_once, rows.schema)
+
+    columns = ("1 AS day", "string(id % 2) AS zone", "int(id % 7) AS amount")
+    rows = spark.range(900, numPartitions=2).selectExpr(*columns)
+    table = warehouse.table(SPEC)
+    table.overwrite(rows.mapInArrow(fail_once, rows.schema), layout=layout)
+    assert rows_of(table.read()) == rows_of(rows)
+
+
 def test_the_catalog_follows_replaced_added_and_dropped_partitions(spark, table, sales):
     publish_to_catalog(table, "sales_by_zone")
     table.replace_partitions(sales((1, "a", 10), (3, "Asia/Tokyo", 30)))

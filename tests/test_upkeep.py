@@ -11,6 +11,7 @@ from tallyhouse.jobs.orphans import DELETION_REQUESTS
 from tallyhouse.jobs.retention import Policy, apply_retention, archive_of, purge_manifest
 from tallyhouse.plans import upkeep
 from tallyhouse.plans.settings import stored_fact
+from tallyhouse.storage.table import TableSpec
 from tests.support import (
     at,
     fact,
@@ -58,6 +59,23 @@ def test_archiving_copies_nothing_and_survives_a_stop(spark, warehouse):
     assert Path(before[(20241004,)].removeprefix("file:")).exists()
 
 
+def test_any_stored_table_can_have_a_retention(spark, warehouse, tmp_path):
+    months = spark.range(8, 11).selectExpr("int(20240001 + id * 100) AS utc_month_sid", "id")
+    warehouse.imported(TableSpec("months", partition_by=("utc_month_sid",)), months)
+    config = tmp_path / "config.toml"
+    config.write_text('[fact_retention.months]\nretention = "2 months"\narchive_after = "1 month"')
+    found = upkeep.fact_retention_archive(spark, "", warehouse.path, str(config), table="months")
+    assert rows_of(found) == [
+        (20240801, "dropped", 0),
+        (20240901, "archive", 1),
+        (20241001, "live", 1),
+    ]
+    archived = upkeep.catalog_publish(spark, "", warehouse.path, "months_archive")
+    assert rows_of(archived) == [(20240901, 1)]
+    with pytest.raises(LookupError, match="misspelt"):
+        upkeep.partition_file_stats(spark, "", warehouse.path, "misspelt")
+
+
 def test_purging_retires_only_the_chosen_table_by_its_own_policy(spark, warehouse):
     entries = [
         entry(n, table_name=table, partition_key="utc_datehour_sid", partition_value=value)
