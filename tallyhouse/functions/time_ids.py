@@ -54,9 +54,9 @@ def month_of_sid(day: Column) -> Column:
 
 
 def midnight_of_sid(day: Column) -> Column:
-    """The first moment of a date or month id."""
-    calendar_day = F.make_date(F.floor(day / 10000), F.floor(day / 100) % 100, day % 100)
-    return calendar_day.cast("timestamp_ntz")
+    """The first moment of a date or month id; null if there is no such date."""
+    parts = (F.floor(day / 10000), F.floor(day / 100) % 100, day % 100)
+    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0))
 
 
 def utc_time_ids(time: Column) -> dict[str, Column]:

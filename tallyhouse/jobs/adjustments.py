@@ -12,6 +12,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.parsing import MONEY
 from tallyhouse.functions.time_ids import date_sid, sid_of_date, time_literal
@@ -20,7 +21,8 @@ from tallyhouse.jobs.line_items import COMMIT_ORDER, LINE_ITEM, current_versions
 from tallyhouse.jobs.local_time import day_closings, in_each_zone, zones_in
 from tallyhouse.jobs.patches import update_rows
 from tallyhouse.jobs.periods import FILED_UNDER, LOCAL_DAY, calendar_of, facts_in
-from tallyhouse.operators.aggregate import totals
+from tallyhouse.operators.aggregate import metric_columns, totals
+from tallyhouse.operators.conform import conform
 from tallyhouse.operators.lookup import look_up, look_up_pruned
 from tallyhouse.session import materialize_observing, scratch_table
 from tallyhouse.storage.table import Table
@@ -158,3 +160,24 @@ def _share(impressions: Column, scale: Mapping[int, Decimal]) -> Column:
     (_, base), *higher = sorted(scale.items())
     reached = [F.when(impressions >= floor, F.lit(share)) for floor, share in reversed(higher)]
     return F.coalesce(*reached, F.lit(base)).cast("decimal(5,4)")
+
+
+def write_amounts(fact: Table, amounts: DataFrame) -> DataFrame:
+    """Store the result of any other rule: ``row_sid`` and new values for some ``tot_`` columns.
+
+    Nothing is written if a fact is listed twice or a value does not fit its column. Returns the
+    new values of the facts that changed.
+    """
+    columns = [name for name in amounts.columns if name != "row_sid"]
+    if not columns or not set(columns) <= set(metric_columns(fact.schema.names)):
+        raise ValueError(f"an adjustment may only set metrics of {fact.name}, not {columns}")
+    schema = StructType([fact.schema[name] for name in ("row_sid", *columns)])
+    new = scratch_table(conform(amounts, schema, count_failures_as="lost"))
+    per_fact = new.groupBy("row_sid").agg(F.expr("count(*) > 1 OR sum(lost) > 0 AS faulty"))
+    if faulty := per_fact.filter("faulty").first():
+        raise ValueError(f"the adjustment of fact {faulty.row_sid} is repeated or does not fit")
+    values = F.struct(*columns)
+    stored = fact.read().select("row_sid", *fact.partition_by, values.alias("stored"))
+    changed = stored.join(new, "row_sid").filter(values != F.col("stored"))
+    update_rows(fact, changed, columns)
+    return changed.select(*schema.names)

@@ -56,6 +56,12 @@ UTC_DAY = Period("utc_date_sid")
 UTC_MONTH = Period("utc_month_sid", monthly=True)
 LOCAL_DAY = Period("instance_date_sid", zone="platform_timezone")
 LOCAL_MONTH = Period("instance_month_sid", monthly=True, zone="platform_timezone")
+PERIODS = {
+    "utc_day": UTC_DAY,
+    "utc_month": UTC_MONTH,
+    "local_day": LOCAL_DAY,
+    "local_month": LOCAL_MONTH,
+}
 
 
 def calendar_of(facts: DataFrame, period: Period) -> DataFrame:

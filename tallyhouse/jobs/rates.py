@@ -15,10 +15,11 @@ from tallyhouse.functions.parsing import (
     DAY_TEXT,
     SECOND_TEXT,
     UNSIGNED_DECIMAL_TEXT,
+    matches,
     read_as,
     read_time,
 )
-from tallyhouse.functions.time_ids import date_sid, sid_of_date
+from tallyhouse.functions.time_ids import date_sid, midnight_of_sid, sid_of_date
 from tallyhouse.operators.aggregate import latest
 from tallyhouse.operators.layout import one_file_per_partition
 from tallyhouse.operators.running import as_of
@@ -26,7 +27,7 @@ from tallyhouse.sources.landing import text_schema
 from tallyhouse.storage.table import Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
-FILE_NAME = r"\Acurrency_rate-(\d{4})(\d\d)(\d\d)-([A-Z]{3})\.csv\z"
+FILE_NAME = r"currency_rate-(?!0000)\d{8}-[A-Z]{3}\.csv"
 FIELDS = ("base", "currency", "last_updated", "exchange_rate", "ask")
 # The files know no quoting, so the quote is set to a code point that text never contains.
 UNQUOTED_CSV = {"quote": "\uffff", "escape": "\uffff"}
@@ -41,12 +42,12 @@ CURRENCY_RATES = TableSpec(
 
 def _with_file_facts(rows: DataFrame) -> DataFrame:
     """The rows of well-named files, with ``rate_date``, ``date_sid`` and ``file_base``."""
-    named = rows.filter(F.col("file_name").rlike(FILE_NAME))
-    day = read_time(F.regexp_replace("file_name", FILE_NAME, "$1-$2-$3"), DAY_TEXT)
+    day = F.substring("file_name", len("currency_rate-") + 1, len("YYYYMMDD")).try_cast("int")
     return (
-        named.withColumns({"rate_date": day, "file_base": F.substring("file_name", -7, 3)})
+        rows.filter(matches(F.col("file_name"), FILE_NAME))
+        .withColumns({"date_sid": day, "file_base": F.substring("file_name", -len("USD.csv"), 3)})
+        .withColumn("rate_date", midnight_of_sid(F.col("date_sid")))
         .filter("rate_date IS NOT NULL")
-        .withColumn("date_sid", date_sid(F.col("rate_date")))
     )
 
 

@@ -40,6 +40,7 @@ def roll_up_hours(
     period: Period,
     *,
     layout: Layout = balanced,
+    where: str | None = None,
     unfinished: bool = False,
     rebuild: bool = False,
 ) -> None:
@@ -47,7 +48,8 @@ def roll_up_hours(
 
     A period is written once the fact's latest hour completes it, or at once with ``unfinished``.
     Later runs resume from the table's marks and replace only the periods that have ended since
-    or have gained rows, as told by ``loaded_at``. ``rebuild`` ignores the marks.
+    or have gained rows, as told by ``loaded_at``. ``rebuild`` ignores the marks. Only facts that
+    meet the SQL condition ``where`` are summed, but any fact can complete a period.
     """
     calendar, seen = materialize_observing(
         calendar_of(facts, period), newest=F.max("utc_timestamp"), loaded=F.max("loaded_at")
@@ -66,8 +68,9 @@ def roll_up_hours(
         calendar = calendar.join(calendar.filter(is_due), list(period.keys), "left_semi")
     if not unfinished:
         calendar = calendar.filter(period.is_over(newest + HOUR))
+    summed = facts.filter(where) if where else facts
     target.replace_partitions(
-        summarise(facts_in(facts, calendar, period), target, period),
+        summarise(facts_in(summed, calendar, period), target, period),
         marks={LAST_HOUR: newest, LOADED_THROUGH: seen["loaded"]},
         layout=layout,
     )

@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from tallyhouse.session import materialize_observing, planned_bytes
 
@@ -44,15 +44,21 @@ class Measured:
 
 
 def measure(lookup: DataFrame, **figures: Column) -> Measured:
-    """Compute a lookup of flat columns once, taking its size and the aggregates ``figures``."""
-    texts = [
-        f"coalesce(octet_length(`{column.name}`), 0)"
-        for column in lookup.schema
-        if isinstance(column.dataType, StringType)
+    """Compute a lookup once, taking its size and the aggregates ``figures``.
+
+    Nested columns are not measured, so a lookup that has one never counts as small.
+    """
+    kinds = {column.name: column.dataType for column in lookup.schema}
+    is_flat = all(isinstance(kind, AtomicType) for kind in kinds.values())
+    lengths = [
+        f"coalesce(octet_length(`{name}`), 0)"
+        for name, kind in kinds.items()
+        if isinstance(kind, StringType | BinaryType)
     ]
-    row_bytes = " + ".join([f"{FIELD_BYTES * (len(lookup.columns) + 1)}L", *texts])
+    row_bytes = " + ".join([f"{FIELD_BYTES * (len(kinds) + 1)}L", *lengths])
     rows, seen = materialize_observing(lookup, _bytes=F.expr(f"sum({row_bytes})"), **figures)
-    return Measured(rows, (seen.pop("_bytes") or 0) <= _broadcast_limit(lookup), seen)
+    fits = (seen.pop("_bytes") or 0) <= _broadcast_limit(lookup)
+    return Measured(rows, is_flat and fits, seen)
 
 
 def look_up(

@@ -7,14 +7,15 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.adjustments import share_revenue, spread_cost_per_day
+from tallyhouse.jobs.adjustments import share_revenue, spread_cost_per_day, write_amounts
 from tallyhouse.jobs.crm import spend_by_root_account
 from tallyhouse.jobs.fact_sync import hours_of
 from tallyhouse.jobs.line_items import with_version_in_force
 from tallyhouse.jobs.patches import patch_stored_fact, restate
 from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH
 from tallyhouse.jobs.rates import converted_spend
-from tallyhouse.plans.settings import TOTAL, load_config, stored_fact
+from tallyhouse.operators.sql_steps import SqlStep, run_steps
+from tallyhouse.plans.settings import TOTAL, inputs_named_in, load_config, stored_fact
 from tallyhouse.sources.inputs import AMOUNTS, read_input
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -85,6 +86,27 @@ def revshare_revenue_adjustment(
     )
 
 
+def configured_adjustment(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    config: str,
+    name: str,
+    first_day: int,
+    last_day: int,
+) -> DataFrame:
+    """Adjust the stored fact by a configured chain of SQL steps; return the amounts that changed.
+
+    The steps read it as ``{fact}``. The last one gives ``row_sid`` and the new amounts.
+    """
+    fact = stored_fact(Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "hourly_fact"))
+    section = load_config(config)["adjustments"][name]
+    steps = [SqlStep(**step) for step in section]
+    inputs = {**inputs_named_in(spark, data_dir, section), "fact": fact.read()}
+    results = run_steps(spark, steps, inputs, {"first_day": first_day, "last_day": last_day})
+    return write_amounts(fact, results[steps[-1].name])
+
+
 def usd_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per day and platform in US dollars, with the facts that found no rate."""
     return converted_spend(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.time_ids import HOUR, time_literal
 from tallyhouse.jobs import local_time
 from tallyhouse.jobs.fact_sync import hours_of
-from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH, UTC_DAY, UTC_MONTH, Period
+from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH, PERIODS, UTC_DAY, UTC_MONTH, Period
 from tallyhouse.jobs.rollups import (
     LAST_HOUR,
     flagged_periods,
@@ -140,6 +140,23 @@ def platform_monthly_rollup(
     return _from_days(days, warehouse.table(PLATFORM_MONTHS), LOCAL_MONTH, layout)
 
 
+def configured_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    config: str | None = None,
+    name: str = "line_item_month",
+    rebuild: bool = False,
+) -> DataFrame:
+    """Bring a rollup table of the configuration up to date; as packaged, line items per month."""
+    section = load_config(config)["rollups"][name]
+    period = PERIODS[section["period"]]
+    table = Warehouse(spark, warehouse_dir).table(period.table(name, section["schema"]))
+    facts = read_input(spark, data_dir, "hourly_fact")
+    roll_up_hours(facts, table, period, where=section.get("filter"), rebuild=rebuild)
+    return table.read()
+
+
 def late_row_rollup_refresh(
     spark: SparkSession,
     data_dir: str,

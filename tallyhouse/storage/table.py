@@ -20,7 +20,7 @@ from functools import reduce
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
@@ -217,16 +217,19 @@ class Table:
             raise ValueError(f"table {self.name} holds partitions attached from another table")
         new_id = self._new_write_id()
         write_ids = {key: _split_folder(entry.folder)[1] for key, entry in held.items()}
-        self._write(self._route(rows, schema, write_ids, new_id), data, WRITE_ID)
+        routed, written = self._route(rows, schema, write_ids, new_id), Observation()
+        self._write(routed.observe(written, F.collect_set(WRITE_ID).alias("ids")), data, WRITE_ID)
 
+        files_before = {entry.folder: entry.files for entry in self.history}
         grown = {
             found.folder: found
-            for write_id in {new_id, *write_ids.values()}
+            for write_id in written.get["ids"]
             for found in self._written(f"{data}/{WRITE_ID}={write_id}", schema)
+            if found.files > files_before.get(found.folder, 0)
         }
         self.history = [
-            entry._replace(files=grown[entry.folder].files, version=self.version + 1)
-            if entry.retired is None and entry.files and grown[entry.folder].files > entry.files
+            grown[entry.folder]._replace(created=entry.created)
+            if entry.retired is None and entry.folder in grown
             else entry
             for entry in self.history
         ]

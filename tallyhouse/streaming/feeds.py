@@ -51,8 +51,9 @@ def keep_latest_versions(
     def merge(batch: DataFrame, marks: Marks) -> None:
         delivered = materialize(highest(ready.join(batch.select(serial).distinct(), serial)))
         dated = conform(delivered.withColumns(utc_time_ids(F.col("start_timestamp"))), fact.schema)
-        held = fact.read(fact.partitions_of(dated)).select("utc_timestamp", serial)
-        winners = measure(highest(delivered.union(held)).select(serial))
+        stored = fact.read(fact.partitions_of(dated))
+        held = stored.selectExpr("utc_timestamp AS start_timestamp", serial)
+        winners = measure(highest(delivered.unionByName(held)).select(serial))
         delivery = delivery_of(look_up(delivered, winners, [serial]), batch)
         kept = look_up(fact.read(delivery.partitions(fact)), winners, [serial])
         arriving = conform(with_metrics(delivery.rows), fact.schema)

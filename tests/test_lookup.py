@@ -47,6 +47,7 @@ def test_size_is_measured_in_bytes_not_rows(spark):
         assert measure(local_frame(spark, [("short",)] * 3, "text string")).is_small
         assert not measure(local_frame(spark, [("é" * 600,)], "text string")).is_small
         assert measure(local_frame(spark, [], "text string")).is_small
+        assert not measure(local_frame(spark, [([1] * 600,)], "list array<int>")).is_small
 
 
 def test_a_small_aggregate_of_a_large_table_is_broadcast(spark):

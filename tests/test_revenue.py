@@ -5,12 +5,15 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
+import pytest
+
 from tallyhouse.jobs.adjustments import (
     COST_PER_DAY,
     COST_PER_DAY_MARK,
     SHARED_REVENUE,
     share_revenue,
     spread_cost_per_day,
+    write_amounts,
 )
 from tallyhouse.jobs.patches import patch_stored_fact
 from tallyhouse.plans import revenue
@@ -125,3 +128,41 @@ def test_revenue_is_shared_once_a_day_ends_and_again_when_flagged(spark, warehou
     assert [settled_days(flag) for flag in (0, 0, 1)] == [2, 0, 2]
     shared = rows_of(table.read(), "row_sid", *SHARED_REVENUE)
     assert shared == [(1, 8, 2), (2, 1, None), (3, 5, 5), (4, 1, 9), (5, 1, 9)]
+
+
+def test_configured_steps_change_only_the_facts_that_differ(spark, warehouse, tmp_path):
+    spend = {1: -5, 2: -5, 3: None, 4: 7}
+    facts = [fact(n, f"10-0{n}", tot_spend=amount) for n, amount in spend.items()]
+    table, inputs = store(warehouse, facts), write_inputs(tmp_path, hourly_fact=facts)
+    before, config = folders_of(table), tmp_path / "config.toml"
+    config.write_text(
+        """
+        [[adjustments.floor]]
+        name = "chosen"
+        statement = "SELECT * FROM {fact} WHERE utc_date_sid BETWEEN :first_day AND :last_day"
+        [[adjustments.floor]]
+        name = "floored"
+        statement = "SELECT row_sid, greatest(tot_spend, 0) AS tot_spend FROM {chosen}"
+        """
+    )
+    changed = revenue.configured_adjustment(
+        spark, inputs, warehouse.path, str(config), "floor", 20241002, 20241031
+    )
+    assert rows_of(changed) == [(2, 0), (3, 0)]
+    assert rewritten_since(before, table) == [(20241002,), (20241003,)]
+    assert rows_of(table.read(), "row_sid", "tot_spend") == [(1, -5), (2, 0), (3, 0), (4, 7)]
+
+
+@pytest.mark.parametrize(
+    "values",
+    [
+        "(1, 2), (1, 3) AS t(row_sid, tot_spend)",
+        "(1, 1e20) AS t(row_sid, tot_spend)",
+        "(1, 20241002) AS t(row_sid, utc_date_sid)",
+    ],
+)
+def test_a_faulty_adjustment_writes_nothing(spark, warehouse, values):
+    table = store(warehouse, [fact(1, "10-01", tot_spend=1)])
+    with pytest.raises(ValueError, match="adjustment"):
+        write_amounts(table, spark.sql(f"VALUES {values}"))
+    assert warehouse.table(table.name).version == 1

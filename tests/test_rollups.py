@@ -64,6 +64,12 @@ def test_a_fact_filed_under_a_wrong_date_counts_on_the_day_of_its_time(warehouse
     assert rows_of(roll_up_days(warehouse, facts).read()) == [(20241001, "UTC", 2)]
 
 
+def test_a_fact_that_is_filtered_out_still_ends_the_day(warehouse):
+    facts = [fact(1, "10-01 05", line_item_nk=1), fact(2, "10-01 23")]
+    days = roll_up_days(warehouse, facts, where="line_item_nk IS NOT NULL")
+    assert rows_of(days.read()) == [(20241001, "UTC", 1)]
+
+
 def test_a_late_fact_flags_its_month_and_only_that_is_rebuilt(spark, warehouse, tmp_path):
     facts = [
         fact(1, "09-30 14", TOKYO, tot_clicks=1),
