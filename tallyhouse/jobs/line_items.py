@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregate import latest
+from tallyhouse.operators.lookup import join_salted
 from tallyhouse.operators.running import as_of
 
 LINE_ITEM = ("line_item_nk", "platform_id")
@@ -25,7 +26,7 @@ def with_version_in_force(
     """Every fact with ``history_id``, ``version_no`` and ``attributes`` as they were at its hour.
 
     ``outcome`` is 'matched', or says why not: 'no_key', 'unknown' line item, or 'not_yet'. The
-    lookup runs on the distinct (line item, hour) pairs, and the facts take part in one equi-join.
+    lookup runs on the distinct (line item, hour) pairs, and the facts take part in one salted join.
     """
     point = [*LINE_ITEM, "utc_timestamp"]
     hours = facts.select(*point).dropna().distinct()
@@ -45,5 +46,5 @@ def with_version_in_force(
         .when(F.col("line_item_nk").isNull() | F.col("platform_id").isNull(), "no_key")
         .otherwise("unknown")
     )
-    enriched = facts.join(in_force.withColumn("_known", F.lit(True)), point, "left")
+    enriched = join_salted(facts, in_force.withColumn("_known", F.lit(True)), point, "left")
     return enriched.withColumn("outcome", outcome).drop("_known")

@@ -19,6 +19,8 @@ from tallyhouse.storage.warehouse import Warehouse
 AGE_TEXT = re.compile(r"(\d+)\s+(day|month)s?", re.ASCII)
 DAYS_PER_UNIT = {"day": 1, "month": 31}
 ANY_TABLE = "*"
+# The mark that holds the latest time id of which a table has given up partitions.
+DETACHED_THROUGH = "detached_through"
 
 
 def parse_age(text: str) -> timedelta:
@@ -129,7 +131,12 @@ def apply_retention(live: Table, archive: Table, policy: Policy, now: datetime)
 
     for table in (live, archive):
         if expired := due(table, "drop"):
-            table.drop_partitions(expired)
+            _detach(table, expired)
     if ageing := due(live, "archive"):
         archive.attach(live, ageing)
-        live.drop_partitions(ageing)
+        _detach(live, ageing)
+
+
+def _detach(table: Table, partitions: list[Partition]) -> None:
+    latest = max(table.marks.get(DETACHED_THROUGH, 0), *[key[0] for key in partitions])
+    table.drop_partitions(partitions, {DETACHED_THROUGH: latest})

@@ -6,6 +6,7 @@ A rollup table's schema says what to compute: its ``tot_`` columns are summed pe
 
 from __future__ import annotations
 
+import logging
 from copy import copy
 from datetime import datetime
 
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import time_ids
 from tallyhouse.functions.time_ids import HOUR, time_literal
 from tallyhouse.jobs.periods import Period, calendar_of, facts_in
+from tallyhouse.jobs.retention import DETACHED_THROUGH
 from tallyhouse.operators.aggregate import METRIC_PREFIX, metric_columns, roll_up
 from tallyhouse.operators.layout import Layout, balanced
 from tallyhouse.operators.merge import join_null_safe
 from tallyhouse.session import materialize_observing
 from tallyhouse.storage.table import Partition, Table
 
+logger = logging.getLogger(__name__)
+
 LAST_HOUR = "last_hour"
 LOADED_THROUGH = "loaded_through"
 SOURCE_VERSION = "source_version"
@@ -102,6 +106,15 @@ def _period_sid(key: str, value: int, period: Period) -> int:
     return day - day % 100 + 1 if period.monthly else day
 
 
+def _still_whole(periods: list[Partition], source: Table, period: Period) -> list[Partition]:
+    if DETACHED_THROUGH not in source.marks:
+        return periods
+    last_thinned = _period_sid(source.partition_by[0], source.marks[DETACHED_THROUGH], period)
+    if thinned := [key for key in periods if key[0] <= last_thinned]:
+        logger.error("not rolling up %s: %s no longer holds all of it", thinned, source.name)
+    return [key for key in periods if key[0] > last_thinned]
+
+
 def roll_up_table(
     source: Table,
     target: Table,
@@ -111,10 +124,11 @@ def roll_up_table(
 ) -> None:
     """Bring ``target`` up to date with a finer table that is partitioned by date or hour first.
 
-    Only flagged periods are read and replaced; with a ``frontier``, only those that are over.
+    Only flagged periods are read and replaced; with a ``frontier``, only those that are over. A
+    period that retention has thinned out in ``source`` is reported and left as it is.
     """
     flagged = flagged_periods(source, target, period)
-    due = list(flagged)
+    due = _still_whole(list(flagged), source, period)
     if frontier and due:
         over = target.partition_frame(due).filter(period.is_over(frontier))
         due = [tuple(row) for row in over.collect()]

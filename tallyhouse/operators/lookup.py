@@ -74,7 +74,7 @@ def look_up(
     if lookup.is_small:
         joined = rows.join(lookup.for_join, list(keys), how)
     else:
-        joined = _join_salted(rows, lookup.rows, keys, how)
+        joined = join_salted(rows, lookup.rows, keys, how)
     return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 
@@ -99,13 +99,10 @@ def filter_pruned(rows: DataFrame, condition: Column, prune_on: str) -> DataFram
     return rows.filter(F.col(prune_on).isin(values) & condition)
 
 
-def _broadcast_limit(lookup: DataFrame) -> int:
-    return int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-
-
-def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread each frequent key's rows over all tasks, and copy its lookup rows to match.
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The join for a lookup that is too large to broadcast.
 
+    Each frequent key's rows are spread over all tasks, and its lookup rows are copied to match.
     The salt hashes a row's numbers and its input partition. A retried task therefore salts alike,
     and exact copies of one row are spread as widely as they were stored.
     """
@@ -119,3 +116,7 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *numbers), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _broadcast_limit(lookup: DataFrame) -> int:
+    return int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))

@@ -15,7 +15,7 @@ from tallyhouse.sources.landing import configured_schemas, read_landed
 from tallyhouse.storage.warehouse import Warehouse
 
 
-def _checks(
+def _configured(
     spark: SparkSession, data_dir: str, config: str | None
 ) -> tuple[list[Check], dict[str, DataFrame]]:
     section = load_config(config)["checks"]
@@ -30,7 +30,7 @@ def quality_check_run(
     now: datetime = AS_OF,
 ) -> DataFrame:
     """Run the configured checks, keep their history and report the failures."""
-    checks, tables = _checks(spark, data_dir, config)
+    checks, tables = _configured(spark, data_dir, config)
     results = quality.run_checks(checks, tables, Warehouse(spark, warehouse_dir), now)
     return results.select("check_id", "priority", "bad_count", "failed")
 
@@ -39,7 +39,7 @@ def quality_check_details(
     spark: SparkSession, data_dir: str, config: str | None = None
 ) -> DataFrame:
     """Every finding of the configured checks, with the ids by which it can be looked up."""
-    return quality.findings(spark, *_checks(spark, data_dir, config))
+    return quality.findings(spark, *_configured(spark, data_dir, config))
 
 
 def unknown_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.jobs.adjustments import share_revenue, spread_cost_per_day, write_amounts
 from tallyhouse.jobs.crm import spend_by_root_account
 from tallyhouse.jobs.fact_sync import hours_of
-from tallyhouse.jobs.line_items import with_version_in_force
+from tallyhouse.jobs.line_items import LINE_ITEM, with_version_in_force
 from tallyhouse.jobs.patches import patch_stored_fact, restate
 from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH
 from tallyhouse.jobs.rates import converted_spend
@@ -124,8 +124,9 @@ def account_hierarchy_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact with the pricing terms that its line item had at that hour."""
     terms = ["pricing_model_code", "price"]
+    facts = read_input(spark, data_dir, "hourly_fact")
     enriched = with_version_in_force(
-        read_input(spark, data_dir, "hourly_fact"),
+        facts.select("row_sid", *LINE_ITEM, "utc_timestamp"),
         read_input(spark, data_dir, "line_item_history"),
         terms,
     )

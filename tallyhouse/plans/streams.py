@@ -138,6 +138,7 @@ def follow_log_errors(
 ) -> DataFrame:
     """Collect every distinct error of each log from arriving log lines."""
     errors = Warehouse(spark, warehouse_dir).table(logs.LOG_ERRORS)
-    lines = stream_input(spark, inbox, "job_logs")
+    # Files that arrive together need not be in line order, so they must share a batch.
+    lines = stream_input(spark, inbox, "job_logs", batch_bytes=None)
     logs.collect_errors(lines, errors, every=every).awaitTermination()
     return logs.reported_errors(errors)

@@ -1,4 +1,4 @@
-"""Session settings, shared scratch space and small frames built from Python values."""
+"""Session settings, shared scratch space, size estimates and frames built from Python values."""
 
 from __future__ import annotations
 

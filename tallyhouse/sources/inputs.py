@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES = 500 << 30
+
 AMOUNTS = (
     "tot_publisher_revenue",
     "tot_network_revenue",
@@ -97,10 +99,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_input(
-    spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, name: str, batch_bytes: int | None = BATCH_BYTES
 ) -> DataFrame:
-    """The rows of an input table as its Parquet files arrive in ``inbox``."""
+    """The rows of an input table as its Parquet files arrive in ``inbox``.
+
+    A backlog is worked off in batches of ``batch_bytes``, so that a failure repeats only one.
+    """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(inbox)

@@ -247,9 +247,9 @@ class Table:
         ]
         self._switch(borrowed, self.schema or source.schema, None)
 
-    def drop_partitions(self, partitions: Iterable[Partition]) -> None:
+    def drop_partitions(self, partitions: Iterable[Partition], marks: Marks | None = None) -> None:
         """Retire partitions. Their files stay on disk."""
-        self._commit(self._retiring(set(partitions)), self.schema, None)
+        self._commit(self._retiring(set(partitions)), self.schema, marks)
 
     def forget(self, folders: Iterable[str]) -> None:
         """Take the retired entries of these folders out of the manifest."""

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from tallyhouse.functions.time_ids import HOUR
 from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH, UTC_DAY, calendar_of, facts_in
-from tallyhouse.jobs.rollups import roll_up_hours
+from tallyhouse.jobs.retention import Policy, apply_retention, archive_of
+from tallyhouse.jobs.rollups import roll_up_hours, roll_up_table
 from tallyhouse.plans import rollups
 from tallyhouse.sources.inputs import read_input
 from tests.support import (
@@ -20,6 +21,7 @@ from tests.support import (
 
 NEW_YORK, TOKYO, SYDNEY = "America/New_York", "Asia/Tokyo", "Australia/Sydney"
 DAYS = LOCAL_DAY.table("days", "instance_date_sid int, platform_timezone string, tot_rows bigint")
+MONTHS = LOCAL_MONTH.table("months", DAYS.schema.replace("date", "month"))
 
 
 def roll_up_days(warehouse, facts: list[dict], **options):
@@ -95,6 +97,20 @@ def test_a_late_fact_flags_its_month_and_only_that_is_rebuilt(spark, warehouse,
     ]
 
 
+def test_a_month_is_not_rebuilt_from_days_that_retention_has_thinned_out(warehouse, caplog):
+    facts = [fact(n, hour) for n, hour in enumerate(("09-02", "09-20", "10-31 23"))]
+    months = warehouse.table(MONTHS)
+    days = roll_up_days(warehouse, facts)
+    roll_up_table(days, months, LOCAL_MONTH)
+    apply_retention(days, archive_of(warehouse, days), Policy("2 months"), at("11-05"))
+
+    facts += [fact(8, "09-20", loaded="11-05"), fact(9, "10-20", loaded="11-05")]
+    roll_up_table(roll_up_days(warehouse, facts), months, LOCAL_MONTH)
+    assert rows_of(months.read()) == [(20240901, "UTC", 2), (20241001, "UTC", 2)]
+    assert [entry.version for entry in sorted(months.entries)] == [1, 2]
+    assert "20240901" in caplog.text
+
+
 def test_the_dates_of_the_chosen_hours_reach_the_scan(spark, sample_dir):
     facts = read_input(spark, sample_dir, "hourly_fact")
     one_day = calendar_of(facts, UTC_DAY).filter("utc_date_sid = 20241015")

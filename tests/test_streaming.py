@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans import streams
+from tallyhouse.sources.inputs import stream_input
 from tallyhouse.streaming import totals
 from tests.support import (
     Stopped,
@@ -78,6 +79,15 @@ def test_days_close_without_new_facts_and_still_take_late_ones(follower):
     assert rows_of(late, *columns) == [(20241001, True, 2), (20241002, False, 1)]
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, warehouse, tmp_path):
+    for row_sid in range(3):
+        write_inputs(tmp_path, hourly_fact=[fact(row_sid, "10-01")])
+    facts = stream_input(spark, f"{tmp_path}/hourly_fact.parquet", "hourly_fact", batch_bytes=1)
+    days = warehouse.table(streams.LIVE_DAYS)
+    totals.keep_running_totals(facts, days).awaitTermination()
+    assert (days.version, rows_of(days.read(), "tot_rows")) == (3, [(3,)])
+
+
 def test_a_batch_that_is_replayed_after_its_commit_counts_once(follower):
     deliver = follower(streams.follow_day_totals, "hourly_fact")
     merge = totals.merge_partitions
