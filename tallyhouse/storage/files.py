@@ -49,12 +49,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Make a file appear whole or not at all; fail if it is already there."""
         final, draft = self._child(name), self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
