@@ -8,14 +8,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.decontamination import contamination
 from tallyhouse.llm.inputs import read_corpus_table
 from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.positional_index import PositionalIndex
 from tallyhouse.llm.quality_rules import fit_quality_rules, judge_quality
+from tallyhouse.llm.repeats import RepeatRule, remove_repeats
 from tallyhouse.llm.secret_scan import BASE_KINDS, LIVE, SecretScan
 from tallyhouse.llm.token_store import TokenStore
 from tallyhouse.llm.tokens import Vocabulary, vocabulary_file
+from tallyhouse.llm.url_templates import ALLOW, BLOCK, UrlRule, judge_urls, label_by_content
 from tallyhouse.session import scratch_folder
 
+URL_RULES = (
+    UrlRule(ALLOW, "org", "/"),
+    UrlRule(BLOCK, "example.org", "/es/"),
+    UrlRule(BLOCK, "example.org", "/en/1"),
+    UrlRule(ALLOW, "com", "/fr/"),
+    UrlRule(BLOCK, "com", "/de/"),
+)
+
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and read each one's place and checksum back."""
@@ -66,3 +78,37 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, packing_vocabulary(spark), carry=F.crc32)
     return pieces.withColumnRenamed("ids", "ids_crc32")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document quotes the benchmark, and whether that contaminates it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    index = PositionalIndex.build(docs, scratch_folder(spark))
+    return contamination(index, read_corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by ``URL_RULES``, else by the spam under its template."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages, label_by_content(pages), URL_RULES)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without any occurrence of a repeated 400-byte string."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    n_removed = F.col("n_bytes") - F.octet_length("kept")
+    return remove_repeats(docs, RepeatRule(length=400, keep_first=False)).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
