@@ -23,11 +23,20 @@ from tallyhouse.storage.files import Folder
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library without having it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let executors import this library without having it installed, and keep their batches small.
+
+    A batch is copied several times on its way to Python, all outside the JVM's heap. A size that
+    the session has chosen itself is left alone.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied:
         return
     package, archive = Path(tallyhouse.__file__).parent, io.BytesIO()
@@ -46,7 +55,7 @@ def map_batches(
     rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a ``step`` that yields its columns by name, in any castable type."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     parsed = as_schema(schema)
     arrow_schema = to_arrow_schema(parsed)
 
@@ -64,7 +73,7 @@ def text_function(
     block_bytes: int = BLOCK_BYTES,
 ) -> Callable[[Column | str], Column]:
     """A column function that applies ``compute`` to blocks of whole texts, null as empty."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(block) for _, block in blocks_of(texts, block_bytes)])
