@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import contamination
+from tallyhouse.llm.grading import fit_grades, grade_documents, rate_by_labels
 from tallyhouse.llm.inputs import read_corpus_table
+from tallyhouse.llm.near_duplicates import near_duplicate_classes
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.positional_index import PositionalIndex
 from tallyhouse.llm.quality_rules import fit_quality_rules, judge_quality
@@ -17,9 +19,11 @@ from tallyhouse.llm.repeats import RepeatRule, remove_repeats
 from tallyhouse.llm.secret_scan import BASE_KINDS, LIVE, SecretScan
 from tallyhouse.llm.token_store import TokenStore
 from tallyhouse.llm.tokens import Vocabulary, vocabulary_file
+from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tallyhouse.llm.url_templates import ALLOW, BLOCK, UrlRule, judge_urls, label_by_content
 from tallyhouse.session import scratch_folder
 
+FOLDS = 5
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -112,3 +116,24 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document, named by the smallest id among its exact and near copies."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected grade of every document; it is kept if it is likely neither junk nor toxic."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_grades(docs, rate_by_labels(read_corpus_table(spark, data_dir, "labels")))
+    return grade_documents(docs, model, at_least=2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document. The labels of one fold are held out, to measure it by."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    machine = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").filter(~held_out))
+    scored = score_toxicity(docs, machine)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -33,10 +33,15 @@ def is_in(raw: bytes, members: bytes) -> np.ndarray:
     return np.frombuffer(raw.translate(members), bool)
 
 
-def blocks_of(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[slice, pa.Array]]:
-    """Runs of whole texts with about ``limit`` bytes, and their rows. Null becomes empty."""
+def blocks_of(
+    texts: pa.Array, limit: int = BLOCK_BYTES, overhead: int = 64
+) -> Iterator[tuple[slice, pa.Array]]:
+    """Runs of whole texts, and their rows. Null becomes empty.
+
+    A run has at most ``limit`` bytes, counting ``overhead`` more for each text, or a single text.
+    """
     texts = texts.fill_null("")
-    for rows in slices_of(pc.binary_length(texts).to_numpy() + 1, limit):
+    for rows in slices_of(pc.binary_length(texts).to_numpy() + overhead, limit):
         yield rows, texts[rows]
 
 
