@@ -109,7 +109,7 @@ def _repeated_spans(segments: DataFrame, rule: RepeatRule, is_sliced: bool) -> D
         .agg(F.min(F.struct(*PLACE)).alias("first"))
         .select("group", "slices", "bytes", "first.*")
         .repartition("group")
-        .sortWithinPartitions("group", *PLACE)
+        .sortWithinPartitions("group")
     )
     findings = map_batches(distinct, partial(_factorise, rule=rule), FINDING)
     spans = _copies(segments, "digest", rule)
@@ -175,6 +175,7 @@ def _factorise(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[
 
 def _findings(segments: pa.Table, rule: RepeatRule) -> Iterator[Columns]:
     """The repeated runs in whole groups of segments, then the windows that other slices need."""
+    segments = segments.sort_by([(name, "ascending") for name in PLACE], null_placement="at_start")
     data, bounds = unpack_binary(segments["bytes"], np.uint8)
     counts = np.diff(bounds) - rule.length + 1
     windows, owners = ranges(bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
