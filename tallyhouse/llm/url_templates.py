@@ -111,7 +111,8 @@ def learn_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     place = ["host", "depth", "segment"]
     common = _totals(steps, *place).filter(F.greatest("urls", "labels") >= tree.min_support)
     literal = common.select(*place, F.col("segment").alias("literal"))
-    step = F.struct("depth", F.coalesce("literal", F.lit(WILDCARD)).alias("segment"))
+    otherwise = F.when(F.col("depth") == 0, "").otherwise(WILDCARD)
+    step = F.struct("depth", F.coalesce("literal", otherwise).alias("segment"))
     routes = materialize(
         look_up(steps, measure(literal), place, "left")
         .groupBy(*shapes.columns)
