@@ -34,8 +34,10 @@ def words_of(text: Column | str) -> Column:
 
 def term_of(word: Column) -> Column:
     """Null for no word. ``lower`` is far quicker than ``translate``, but right only for ASCII."""
-    folded = F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(
-        F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    folded = (
+        F.when(F.length(word) == F.octet_length(word), F.lower(word))
+        .when(word.rlike("[A-Z]"), F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
+        .otherwise(word)
     )
     return F.when(word.isNotNull(), F.xxhash64(folded))
 
@@ -59,13 +61,15 @@ class PositionalIndex:
         is_end = F.col("word").isNull()
         entries = (
             identified_texts(docs)
-            .withColumns({"doc": F.monotonically_increasing_id(), "check": text_check()})
-            .select("doc", "doc_id", "check", F.posexplode(closed).alias("position", "word"))
+            .withColumn("doc", F.monotonically_increasing_id())
+            .select("*", F.posexplode(closed).alias("position", "word"))
             .select(
                 term_of(F.col("word")).alias("term"),
                 "doc",
                 "position",
-                *[F.when(is_end, F.col(name)).alias(name) for name in ("doc_id", "check")],
+                F.when(is_end, F.col("doc_id")).alias("doc_id"),
+                # Taken before the explode, generated code would hash the text again for each word.
+                F.when(is_end, text_check()).alias("check"),
             )
         )
         entries.sortWithinPartitions("term").write.parquet(folder)
