@@ -28,12 +28,14 @@ class Segments(NamedTuple):
     recurs: np.ndarray
 
 
-def segments_of(data: np.ndarray, bounds: np.ndarray, length: int) -> Segments:
-    """Every window of ``length`` bytes within a text lies in exactly one segment."""
+def segments_of(data: np.ndarray, bounds: np.ndarray, length: int, width: int) -> Segments:
+    """Every window of ``length`` bytes within a text lies in exactly one segment.
+
+    Anchors are strings of ``width`` bytes. Wider ones are less often shared by unequal windows,
+    but make more and shorter segments.
+    """
     if len(data) < length:
         return Segments(*[np.empty(0, np.int64)] * 4, np.empty(0, bool))
-    # Longer strings are less often shared by chance, but make more and shorter segments.
-    width = 1 << max(length // 3, 1).bit_length() - 1
     hashes = _string_hashes(data, width)
     anchors = _sliding_minima(hashes, length - width + 1)
 
@@ -61,14 +63,15 @@ def segments_of(data: np.ndarray, bounds: np.ndarray, length: int) -> Segments:
 
 
 def _string_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """The hash of every string of ``width`` bytes, a power of two."""
+    """The hash of every string of ``width`` bytes."""
     covered = min(width, 8)
     hashes = mix((octets_at(data)[: len(data) - covered + 1] & LOW_BYTES[covered]) + GOLDEN)
     while covered < width:
-        longer = hashes[:-covered] * GOLDEN
+        step = min(covered, width - covered)
+        longer = hashes[:-step] * GOLDEN
         longer ^= longer >> 29
-        longer += hashes[covered:]
-        hashes, covered = longer, 2 * covered
+        longer += hashes[step:]
+        hashes, covered = longer, covered + step
     return hashes
 
 

@@ -8,8 +8,9 @@ out by content, so that all those that could match meet in one small suffix arra
 2. Of equal segments only the first is passed on, so a million copies cost as much as two.
 3. The segments of an anchor are laid out in corpus order, together with those of other anchors,
    and their suffix array gives each window's longest previous factor.
-4. An anchor with too many segments is dealt over several slices. Windows that are the first of
-   their slice are then compared across slices by their 128-bit hashes.
+4. An anchor with too many segments is dealt over several slices. The windows that are the first
+   of their slice go through these steps again under wider anchors. At the widest, an anchor is a
+   whole window, and step 2 leaves it one segment.
 
 The corpus is ordered by ``doc_id``, nulls first; rows that share an id follow one another.
 """
@@ -28,20 +29,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import ranges, row_sums, run_heads, slices_of, unpack_binary
+from tallyhouse.llm.arrays import bounds_of, ranges, row_sums, run_heads, slices_of, unpack_binary
 from tallyhouse.llm.frames import Columns, identified_texts, map_batches, whole_groups
-from tallyhouse.llm.minimizers import segments_of
+from tallyhouse.llm.minimizers import Segments, segments_of
 from tallyhouse.llm.suffix_array import SuffixArray
 from tallyhouse.llm.text import blocks_of
-from tallyhouse.operators.lookup import look_up, measure
+from tallyhouse.operators.lookup import Measured, look_up, measure
 from tallyhouse.session import scratch_table
 
 HASHED_BLOCK_BYTES = 1 << 16
-SUFFIX_ARRAY_BYTES = 1 << 17
+SUFFIX_ARRAY_BYTES = 1 << 16
 PLACE = ("doc_id", "row", "start")
-SPAN = "doc_id long, row long, start long, end long"
-SEGMENT = f"{SPAN}, anchor long, slices int, digest binary, bytes binary"
-FINDING = f"{SPAN}, window binary"
+SEGMENT = """doc_id long, row long, start long, end long,
+             anchor long, seen int, digest binary, bytes binary"""
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,10 @@ class RepeatRule:
     keep_first: bool = True
     slice_segments: int = 1024
 
+    @property
+    def anchor_widths(self) -> list[int]:
+        return [max(self.length // 3, 1), self.length - self.length // 12, self.length]
+
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the ``removed`` runs of bytes, and the ``kept`` bytes.
@@ -67,21 +71,15 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     texts = identified_texts(docs).select(
         "doc_id", F.xxhash64("text").alias("key"), F.col("text").cast("binary")
     )
+    first_step = {"length": rule.length, "width": rule.anchor_widths[0]}
     anchors = scratch_table(
-        map_batches(texts, partial(_anchors, rule=rule), "key long, anchor long, seen int")
-    )
-    slices = F.ceil(F.sum("seen") / rule.slice_segments).cast("int").alias("slices")
-    shared = measure(
-        anchors.groupBy("anchor")
-        .agg(F.sum("seen").alias("seen"), slices)
-        .filter("seen > 1")
-        .drop("seen"),
-        most_slices=F.max("slices"),
+        map_batches(texts, partial(_anchors, **first_step), "key long, anchor long, seen int")
     )
+    shared = _shared_anchors(anchors, rule)
     suspects = scratch_table(
         look_up(anchors, shared, ["anchor"])
         .groupBy("key")
-        .agg(F.collect_set(F.struct("anchor", "slices")).alias("shared"))
+        .agg(F.collect_set("anchor").alias("shared"))
     )
     keys = measure(suspects.select("key")).for_join
     touched = scratch_table(
@@ -89,116 +87,151 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
         .join(suspects.hint("merge"), "key")
         .withColumn("row", F.monotonically_increasing_id())
     )
-    segments = scratch_table(map_batches(touched, partial(_shared_segments, rule=rule), SEGMENT))
-    spans = _repeated_spans(segments, rule, (shared.figures["most_slices"] or 0) > 1)
+    segments = scratch_table(map_batches(touched, partial(_shared_segments, **first_step), SEGMENT))
+    spans = _repeated_spans(segments, shared, rule, rule.anchor_widths[1:])
 
     removed = "array<struct<start: long, end: long>>"
     cut = F.arrow_udf(_cut_out, f"struct<removed: {removed}, kept: binary>")("text", "edges")
-    edges = spans.groupBy("row").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("edges"))
+    edges = spans.groupBy("row").agg(F.expr("flatten(collect_list(array(start, end))) AS edges"))
     sizes = ["doc_id", F.octet_length("text").cast("long").alias("n_bytes")]
     shortened = touched.join(edges, "row", "left").select(*sizes, cut.alias("cut"))
     whole = texts.join(keys, "key", "anti").select(*sizes, F.array().cast(removed), "text")
     return shortened.select("doc_id", "n_bytes", "cut.*").union(whole)
 
 
-def _repeated_spans(segments: DataFrame, rule: RepeatRule, is_sliced: bool) -> DataFrame:
-    """Spans of ``row``, ``start`` and ``end`` that together cover all that is to be removed."""
-    group = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), F.col("slices"))).alias("group")
-    distinct = (
-        segments.groupBy(group, "slices", "bytes")
-        .agg(F.min(F.struct(*PLACE)).alias("first"))
-        .select("group", "slices", "bytes", "first.*")
-        .repartition("group")
-        .sortWithinPartitions("group")
-    )
-    findings = map_batches(distinct, partial(_factorise, rule=rule), FINDING)
-    spans = _copies(segments, "digest", rule)
-    if is_sliced:
-        findings = scratch_table(findings)
-        spans = spans.union(_copies(findings.filter("window IS NOT NULL"), "window", rule))
-    return spans.union(findings.filter("window IS NULL").select(*spans.columns))
+def _shared_anchors(segments: DataFrame, rule: RepeatRule) -> Measured:
+    """The anchors that are seen more than once, each with its number of ``slices``."""
+    seen = segments.groupBy("anchor").agg(F.sum("seen").alias("seen")).filter("seen > 1")
+    slices = F.ceil(F.col("seen") / rule.slice_segments).alias("slices")
+    return measure(seen.select("anchor", slices), is_sliced=F.max("slices") > 1)
 
 
-def _copies(strings: DataFrame, digest: str, rule: RepeatRule) -> DataFrame:
-    """The spans of the ``strings`` that go because another one has the same ``digest``."""
-    firsts = (
-        strings.groupBy(digest)
+def _repeated_spans(
+    segments: DataFrame, shared: Measured, rule: RepeatRule, wider: list[int]
+) -> DataFrame:
+    """Spans of ``row``, ``start`` and ``end`` that together cover all that is to be removed."""
+    copied = measure(
+        segments.groupBy("digest")
         .agg(F.count("*").alias("copies"), F.min(F.struct(*PLACE)).alias("first"))
         .filter("copies > 1")
-        .selectExpr(digest, "first.row AS first_row", "first.start AS first_start")
+        .selectExpr("digest", "first.row AS first_row", "first.start AS first_start")
+    )
+    span, is_later = ["row", "start", "end"], F.expr("row != first_row OR start != first_start")
+    copies = look_up(segments.select("digest", *span), copied, ["digest"])
+    spans = (copies.filter(is_later) if rule.keep_first else copies).select(*span)
+
+    distinct = look_up(segments, copied, ["digest"], "left").filter(~is_later.eqNullSafe(True))
+    goes_on = bool(wider and shared.figures["is_sliced"])
+    if goes_on:
+        distinct = look_up(distinct, measure(shared.rows.filter("slices > 1")), ["anchor"], "left")
+    slices = F.col("slices") if goes_on else F.lit(None).cast("long")
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), slices)).alias("group")
+    grouped = (
+        distinct.select(group, slices.isNotNull().alias("is_slice"), *PLACE, "seen", "bytes")
+        .repartition("group")
+        .sortWithinPartitions("group")
     )
-    copied = look_up(strings.select(digest, "row", "start", "end"), measure(firsts), [digest])
-    if rule.keep_first:
-        copied = copied.filter("row != first_row OR start != first_start")
-    return copied.select("row", "start", "end")
+    findings = map_batches(grouped, partial(_factorise, rule=rule, wider=wider), SEGMENT)
+    if goes_on:
+        findings = scratch_table(findings)
+        undecided = findings.filter("anchor IS NOT NULL")
+        shared = _shared_anchors(undecided, rule)
+        undecided = look_up(undecided, shared, ["anchor"], "semi")
+        spans = spans.union(_repeated_spans(undecided, shared, rule, wider[1:]))
+    return spans.union(findings.filter("anchor IS NULL").select(*span))
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[Columns]:
+def _anchors(batches: Iterator[pa.RecordBatch], length: int, width: int) -> Iterator[Columns]:
     for batch in batches:
         keys, parts = batch["key"].to_numpy(), []
         for rows, texts in blocks_of(batch["text"], HASHED_BLOCK_BYTES):
-            found = segments_of(*unpack_binary(texts, np.uint8), rule.length)
+            found = segments_of(*unpack_binary(texts, np.uint8), length, width)
             parts.append((keys[rows][found.rows], found.anchors, 1 + found.recurs))
         yield dict(zip(("key", "anchor", "seen"), map(np.concatenate, zip(*parts))))
 
 
-def _shared_segments(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[Columns]:
+def _shared_segments(
+    batches: Iterator[pa.RecordBatch], length: int, width: int
+) -> Iterator[Columns]:
     for batch in batches:
         for rows, texts in blocks_of(batch["text"]):
             data, bounds = unpack_binary(texts, np.uint8)
-            found, block = segments_of(data, bounds, rule.length), batch[rows]
-            anchors, slices = block["shared"].flatten().flatten()
-            listed = pc.index_in(pa.array(found.anchors), value_set=anchors)
-            chosen = np.flatnonzero(listed.is_valid().to_numpy(zero_copy_only=False))
-            owners, starts = found.rows[chosen], found.starts[chosen]
-            sizes, raw = found.windows[chosen] + rule.length - 1, data.tobytes()
-            firsts = (bounds[owners] + starts).tolist()
-            strings = [raw[first : first + size] for first, size in zip(firsts, sizes.tolist())]
-            yield {
-                "doc_id": block["doc_id"].take(owners),
-                "row": block["row"].take(owners),
-                "start": starts,
-                "end": starts + sizes,
-                "anchor": found.anchors[chosen],
-                "slices": slices.take(listed.drop_null()),
-                "digest": list(map(xxhash.xxh3_128_digest, strings)),
-                "bytes": strings,
-            }
-
-
-def _factorise(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[Columns]:
+            found = segments_of(data, bounds, length, width)
+            is_shared = np.isin(found.anchors, batch["shared"][rows].flatten())
+            chosen = Segments(*[column[is_shared] for column in found])
+            yield _described(chosen, data, bounds, batch[rows], np.zeros(len(texts), int), length)
+
+
+def _described(
+    found: Segments,
+    data: np.ndarray,
+    bounds: np.ndarray,
+    owners: Columns | pa.RecordBatch,
+    offsets: np.ndarray,
+    length: int,
+) -> Columns:
+    """Rows for the segments of some stretches, which begin at ``offsets`` in their ``owners``."""
+    sizes, raw = found.windows + length - 1, data.tobytes()
+    firsts, starts = bounds[found.rows] + found.starts, offsets[found.rows] + found.starts
+    strings = [raw[first : first + size] for first, size in zip(firsts.tolist(), sizes.tolist())]
+    return {
+        "doc_id": owners["doc_id"].take(found.rows),
+        "row": owners["row"].take(found.rows),
+        "start": starts,
+        "end": starts + sizes,
+        "anchor": found.anchors,
+        "seen": 1 + found.recurs,
+        "digest": list(map(xxhash.xxh3_128_digest, strings)),
+        "bytes": strings,
+    }
+
+
+def _factorise(
+    batches: Iterator[pa.RecordBatch], rule: RepeatRule, wider: list[int]
+) -> Iterator[Columns]:
     for table, bounds in whole_groups(batches, "group"):
+        # Without its copies, a segment may be alone under its anchor and then matches nothing.
+        can_match = row_sums(table["seen"].to_numpy() + table["is_slice"].to_numpy(), bounds) > 1
+        table = table.filter(np.repeat(can_match, np.diff(bounds)))
+        bounds = bounds_of(np.diff(bounds)[can_match])
         sizes = row_sums(pc.binary_length(table["bytes"]).to_numpy(), bounds)
         for groups in slices_of(sizes, SUFFIX_ARRAY_BYTES):
-            yield from _findings(table[bounds[groups.start] : bounds[groups.stop]], rule)
+            yield from _findings(table[bounds[groups.start] : bounds[groups.stop]], rule, wider)
 
 
-def _findings(segments: pa.Table, rule: RepeatRule) -> Iterator[Columns]:
-    """The repeated runs in whole groups of segments, then the windows that other slices need."""
+def _findings(segments: pa.Table, rule: RepeatRule, wider: list[int]) -> Iterator[Columns]:
+    """The repeated runs in whole groups, without anchors; then the segments that slices pass on."""
     segments = segments.sort_by([(name, "ascending") for name in PLACE], null_placement="at_start")
     data, bounds = unpack_binary(segments["bytes"], np.uint8)
     counts = np.diff(bounds) - rule.length + 1
     windows, owners = ranges(bounds[:-1], counts), np.repeat(np.arange(len(counts)), counts)
-    starts = windows + (segments["start"].to_numpy() - bounds[:-1])[owners]
-
-    def spans(firsts: np.ndarray, lasts: np.ndarray, digests: list | pa.Array) -> Columns:
-        ids = {name: segments[name].take(owners[firsts]) for name in ("doc_id", "row")}
-        ends = starts[lasts] + rule.length
-        return {**ids, "start": starts[firsts], "end": ends, "window": digests}
+    shifts = segments["start"].to_numpy() - bounds[:-1]
+
+    def runs_of(is_chosen: np.ndarray) -> tuple[Columns, np.ndarray]:
+        """Runs of chosen windows as spans of their documents, and where they begin in ``data``."""
+        chosen = np.flatnonzero(is_chosen)
+        opens = run_heads(chosen - np.arange(len(chosen))) | run_heads(owners[chosen])
+        firsts, lasts = windows[chosen[opens]], windows[chosen[np.roll(opens, -1)]]
+        own = owners[chosen[opens]]
+        ids = {name: segments[name].take(own) for name in ("doc_id", "row")}
+        places = {"start": firsts + shifts[own], "end": lasts + shifts[own] + rule.length}
+        return ids | places, firsts
 
     suffixes = SuffixArray(data, windows, rule.length)
     goes = stood_before = suffixes.longest_previous_factors() == rule.length
     if not rule.keep_first:
         goes = stood_before | (suffixes.longest_next_factors() == rule.length)
-    going = np.flatnonzero(goes)
-    opens = run_heads(going - np.arange(len(going))) | run_heads(owners[going])
-    yield spans(going[opens], going[np.roll(opens, -1)], pa.nulls(opens.sum()))
-
-    new = np.flatnonzero(~stood_before & (segments["slices"].to_numpy() > 1)[owners])
-    if len(new):
-        raw, length = data.tobytes(), rule.length
-        digests = [xxhash.xxh3_128_digest(raw[at : at + length]) for at in windows[new].tolist()]
-        yield spans(new, new, digests)
+    going, firsts = runs_of(goes)
+    yield going | dict.fromkeys(("anchor", "seen", "digest", "bytes"), pa.nulls(len(firsts)))
+
+    new, firsts = runs_of(~stood_before & segments["is_slice"].to_numpy()[owners])
+    if len(firsts):
+        sizes = new["end"] - new["start"]
+        data, bounds = data[ranges(firsts, sizes)], bounds_of(sizes)
+        found = segments_of(data, bounds, rule.length, wider[0])
+        for part in slices_of(found.windows + rule.length, SUFFIX_ARRAY_BYTES):
+            some = Segments(*[column[part] for column in found])
+            yield _described(some, data, bounds, new, new["start"], rule.length)
 
 
 def _cut_out(texts: pa.Array, edges: pa.Array) -> pa.Array:

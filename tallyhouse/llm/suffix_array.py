@@ -27,7 +27,8 @@ class SuffixArray:
         self._ranks = {1: data}
         width = min(FIRST_WIDTH, limit)
         leading = octets_at(data)[:-1].byteswap()
-        self._ranks |= {n: (leading >> 64 - 8 * n).astype(np.uint32) for n in (2, width) if n <= width}
+        for short in (min(2, width), width):
+            self._ranks[short] = (leading >> 64 - 8 * short).astype(np.uint32)
         ranks = _dense_ranks(self._ranks[width].astype(np.uint64))
         while width < limit:
             step = min(width, limit - width)
@@ -50,7 +51,8 @@ class SuffixArray:
         factors = np.zeros(len(turns), np.int64)
         for neighbours in (previous_smaller(turns), last - previous_smaller(turns[::-1])[::-1]):
             entries = np.flatnonzero((neighbours >= 0) & (neighbours <= last))
-            shared = self._common_prefix(self.positions[entries], self.positions[neighbours[entries]])
+            own, nearest = self.positions[entries], self.positions[neighbours[entries]]
+            shared = self._common_prefix(own, nearest)
             np.maximum.at(factors, self.order[entries], shared)
         return factors
 
@@ -62,7 +64,8 @@ class SuffixArray:
         first, second = first[differing], second[differing]
         shared = np.zeros(len(differing), np.int64)
         for width, ranks in sorted(self._ranks.items(), reverse=True)[1:]:
-            agree = ranks.take(first + shared, mode="clip") == ranks.take(second + shared, mode="clip")
+            here, there = (ranks.take(start + shared, mode="clip") for start in (first, second))
+            agree = here == there
             shared += width * (agree & (shared + width <= self._limit))
         lengths[differing] = shared
         return lengths
@@ -102,5 +105,5 @@ def _sorted_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _dense_ranks(keys: np.ndarray) -> np.ndarray:
     order, ordered = _sorted_order(keys)
     ranks = np.empty(len(keys), np.uint32)
-    ranks[order] = np.cumsum(run_heads(ordered), dtype=np.uint32)
+    ranks[order] = np.cumsum(run_heads(ordered).astype(np.uint32), dtype=np.uint32)
     return ranks

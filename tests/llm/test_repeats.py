@@ -34,11 +34,12 @@ def test_factor_arrays_equal_comparing_all_suffixes(text, limit, stride):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("ab", max_size=60), min_size=1, max_size=5), st.integers(1, 14))
-def test_equal_windows_get_one_anchor_that_is_seen_twice(texts, length):
+@given(st.lists(st.text("ab", max_size=60), min_size=1, max_size=5), st.integers(1, 14), st.data())
+def test_equal_windows_get_one_anchor_that_is_seen_twice(texts, length, more):
+    bounds, width = bounds_of(list(map(len, texts))), more.draw(st.integers(1, length))
     data = np.frombuffer("".join(texts).encode(), np.uint8)
     seen, anchors = Counter(), {}
-    for row, first, count, anchor, recurs in zip(*segments_of(data, bounds_of(list(map(len, texts))), length)):
+    for row, first, count, anchor, recurs in zip(*segments_of(data, bounds, length, width)):
         seen[anchor] += 1 + recurs
         for start in range(first, first + count):
             anchors.setdefault(texts[row][start : start + length], []).append(anchor)
@@ -76,7 +77,8 @@ def plain_removal(rows, rule: RepeatRule) -> Counter:
 def test_removal_equals_counting_all_strings(spark, rule):
     chance, passage = random.Random(0), prose("passage", 150)
     exact = "".join(chance.choices("abcdefgh", k=400))
-    rows = [*odd_rows(), (50, f"1{exact}2"), (51, f"3{exact}4"), (52, exact[:399]), (53, exact[399:])]
+    rows = [*odd_rows(), (50, f"1{exact}2"), (51, f"3{exact}4")]
+    rows += [(52, exact[:399]), (53, exact[399:])]
     rows += [(54, f"{prose(54)}|{prose(55)}|{prose(54)}"), (55, "y" * 401), (56, "z" * 400)]
     rows += [(n, prose(n, 70) + passage[n % 3 * 50 :] + prose(-n, n)) for n in range(40)]
     result = remove_repeats(documents(spark, rows), rule).collect()
