@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tallyhouse.operators.ids import id_range, number_above
 from tallyhouse.operators.merge import override
 from tallyhouse.session import local_frame, materialize
 from tallyhouse.sources.inputs import INPUT_SCHEMAS
-from tallyhouse.storage.table import Entry, Table
+from tallyhouse.storage.table import Table
 
 PARTITION = ("table_name", "partition_key", "partition_value")
 NUMBER_TEXT = r"\d{1,18}"
@@ -30,26 +31,28 @@ NO_STATISTICS = -1
 
 def manifest_of(spark: SparkSession, tables: Sequence[Table]) -> DataFrame:
     """The history of stored tables as a manifest, so that every report here applies to them."""
+    schema = INPUT_SCHEMAS["partition_status"]
 
-    def describe(table: Table, entry: Entry) -> tuple:
-        values = [f"'{key}'" if isinstance(key, str) else str(key) for key in entry.partition]
-        return (
-            table.name,
-            ",".join(table.partition_by) or None,
-            ",".join(values) or None,
-            entry.folder,
-            int(entry.retired is None),
-            entry.files,
-            None,
-            NO_STATISTICS,
-            None,
-            datetime.fromisoformat(entry.created),
-            datetime.fromisoformat(entry.retired or entry.created),
-        )
-
-    entries = [describe(table, entry) for table in tables for entry in table.history]
-    numbered = [(status_id, *entry) for status_id, entry in enumerate(entries, start=1)]
-    return local_frame(spark, numbered, INPUT_SCHEMAS["partition_status"])
+    def describe(table: Table) -> DataFrame:
+        keys = table.partition_by
+        typed = {
+            f"key_{n}": F.col("partition")[n].cast(table.schema[key].dataType)
+            for n, key in enumerate(keys)
+        }
+        entries = table.history().withColumns(typed)
+        columns = {
+            "status_id": F.xxhash64(F.lit(table.name), "partition", "folder", "retired"),
+            "table_name": F.lit(table.name),
+            "partition_key": F.lit(",".join(keys) or None),
+            "partition_value": partition_value(entries, list(typed)) if keys else F.lit(None),
+            "is_active": F.col("retired").isNull(),
+            "row_count": F.lit(NO_STATISTICS),
+            "modified_datetime": F.coalesce("retired", "created"),
+        }
+        renamed = {"folder": "file_path", "files": "number_of_files", "created": "created_datetime"}
+        return conform(entries.withColumns(columns), schema, renamed)
+
+    return reduce(DataFrame.union, map(describe, tables), local_frame(spark, [], schema))
 
 
 def partition_value(rows: DataFrame, keys: Sequence[str]) -> Column:

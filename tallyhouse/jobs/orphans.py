@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.time_ids import time_literal
 from tallyhouse.operators.lookup import look_up
-from tallyhouse.session import local_frame, materialize
+from tallyhouse.session import materialize
+from tallyhouse.sources.text_files import list_files
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.table import Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
@@ -24,6 +25,7 @@ DELETION_REQUESTS = TableSpec(
     """file_path string, table_name string, entries bigint, file_size bigint,
        retired_at timestamp_ntz""",
 )
+DELETED_FOLDERS = TableSpec("deleted_folders", "file_path string")
 
 
 def find_orphans(
@@ -49,27 +51,50 @@ def find_orphans(
     )
 
 
+def not_yet_deleted(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The history of the warehouse's own tables without the folders that were seen to be gone."""
+    return entries.join(warehouse.table(DELETED_FOLDERS).read(), "file_path", "left_anti")
+
+
 def request_deletion(
-    orphans: DataFrame, warehouse: Warehouse, manifest: Table | None = None
+    orphans: DataFrame, warehouse: Warehouse, root: str | None, manifest: Table | None = None
 ) -> None:
-    """Replace the deletion requests by the orphans that still exist, and forget the others.
+    """Replace the deletion requests by the orphans that are not known to be gone.
 
-    Their entries leave the stored ``manifest``, or else those of the warehouse's own tables.
+    A folder is gone if it lies below ``root``, which must exist, and a listing of that finds no
+    file in it. Its entries then leave the stored ``manifest``, or else the warehouse's own history.
     """
-    spark, orphans = warehouse.spark, materialize(orphans)
-    paths = orphans.select("file_path").toLocalIterator()
-    gone = {path for (path,) in paths if not Folder(spark, path).exists()}
+    orphans = materialize(orphans)
+    gone = materialize(_missing_below(orphans, root)) if root else orphans.limit(0)
 
     def without_gone(rows: DataFrame) -> DataFrame:
-        listed = local_frame(spark, zip(gone), "file_path string")
-        return look_up(rows, listed, listed.columns, "left_anti")
+        return look_up(rows, gone.select("file_path"), ["file_path"], "left_anti")
 
     warehouse.table(DELETION_REQUESTS).overwrite(without_gone(orphans))
-    if not gone:
+    if gone.isEmpty():
         return
     if manifest:
         manifest.overwrite(without_gone(manifest.read()))
-        return
-    for table in warehouse.tables():
-        if any(entry.folder in gone for entry in table.history):
-            table.forget(gone)
+    else:
+        warehouse.table(DELETED_FOLDERS).append(gone)
+
+
+def _missing_below(orphans: DataFrame, root: str) -> DataFrame:
+    top = Folder(orphans.sparkSession, root)
+    if not top.exists():
+        raise FileNotFoundError(f"{root} cannot be reached, so nothing below it can count as gone")
+
+    def below(path: str, *tops: str) -> Column:
+        starts = [name.rstrip("/") + "/" for name in tops]
+        rests = [
+            F.when(F.col(path).startswith(start), F.substr(path, F.lit(len(start) + 1)))
+            for start in starts
+        ]
+        return F.btrim(F.coalesce(*rests), F.lit("/"))
+
+    file = below("path", top.path)
+    levels = F.sequence(F.lit(1), F.size(F.split(file, "/")))
+    ancestors = F.transform(levels, lambda n: F.array_join(F.slice(F.split(file, "/"), 1, n), "/"))
+    present = list_files(orphans.sparkSession, root).select(F.explode(ancestors).alias("relative"))
+    listed = orphans.select("file_path", below("file_path", top.path, root).alias("relative"))
+    return listed.dropna().join(present.distinct(), "relative", "left_anti").select("file_path")

@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import read_as
 from tallyhouse.functions.time_ids import sid_of_date, time_literal
 from tallyhouse.jobs.manifest import NUMBER_TEXT, PARTITION, live_partitions
-from tallyhouse.storage.table import Partition, Table, TableSpec
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.table import ARCHIVED_THROUGH, DROPPED_THROUGH, Partition, Table
 
 AGE_TEXT = re.compile(r"(\d+)\s+(day|month)s?", re.ASCII)
 DAYS_PER_UNIT = {"day": 1, "month": 31}
 ANY_TABLE = "*"
-# The mark that holds the latest time id of which a table has given up partitions.
-DETACHED_THROUGH = "detached_through"
 
 
 def parse_age(text: str) -> timedelta:
@@ -104,19 +101,20 @@ def _action(policies: Mapping[str, Policy], now: datetime) -> Column:
     return F.coalesce(unsupported, *named, decide(policies.get(ANY_TABLE, Policy())))
 
 
-def archive_of(warehouse: Warehouse, live: Table) -> Table:
+def archive_of(live: Table) -> Table:
     """The table that takes the old partitions of ``live``, created with its schema if need be."""
-    archive = warehouse.table(TableSpec(f"{live.name}_archive", partition_by=live.partition_by))
+    archive = live.archive()
     if not archive.exists:
         archive.attach(live, ())
     return archive
 
 
-def apply_retention(live: Table, archive: Table, policy: Policy, now: datetime) -> None:
-    """Drop expired partitions from both tables and move ageing ones to the archive.
+def apply_retention(live: Table, policy: Policy, now: datetime) -> None:
+    """Drop expired partitions from a table and its archive, and move ageing ones to the archive.
 
     Only manifests change. A partition is attached to the archive before it leaves the live table,
-    so a stop in between loses nothing and the next run finishes the move.
+    so a stop in between loses nothing and the next run finishes the move. The live table notes how
+    far both have come, so that later writes to such dates go to the archive or are not published.
     """
     cutoffs = policy.cutoffs(now)
     ending = next((end for end in _key_cutoffs(now) if live.partition_by[0].endswith(end)), None)
@@ -129,14 +127,16 @@ def apply_retention(live: Table, archive: Table, policy: Policy, now: datetime)
         limit = cutoffs[action][ending]
         return [key for key in table.partitions if key[0] is not None and key[0] < limit]
 
-    for table in (live, archive):
-        if expired := due(table, "drop"):
-            _detach(table, expired)
+    def detach(partitions: list[Partition], mark: str) -> None:
+        latest = max(live.marks.get(mark, partitions[0][0]), *[key[0] for key in partitions])
+        live.drop_partitions(partitions, {mark: latest})
+
+    archive = archive_of(live)
+    if expired := [*due(live, "drop"), *due(archive, "drop")]:
+        detach(expired, DROPPED_THROUGH)
+    # A partition that is still live may have been written again since a move was cut short.
+    if leaving := {*due(archive, "drop"), *set(archive.partitions).intersection(live.partitions)}:
+        archive.drop_partitions(leaving)
     if ageing := due(live, "archive"):
         archive.attach(live, ageing)
-        _detach(live, ageing)
-
-
-def _detach(table: Table, partitions: list[Partition]) -> None:
-    latest = max(table.marks.get(DETACHED_THROUGH, 0), *[key[0] for key in partitions])
-    table.drop_partitions(partitions, {DETACHED_THROUGH: latest})
+        detach(ageing, ARCHIVED_THROUGH)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
 from tallyhouse.functions.time_ids import month_of_sid
 from tallyhouse.jobs.manifest import partition_value
@@ -16,7 +14,6 @@ from tallyhouse.operators.ids import number_rows
 from tallyhouse.operators.lookup import look_up_pruned
 from tallyhouse.operators.merge import join_null_safe
 from tallyhouse.operators.statistics import column_profile, column_sketches, combine_sketches
-from tallyhouse.session import local_frame
 from tallyhouse.storage.table import Table, TableSpec, published_version
 
 COLUMN_STATISTICS = TableSpec(
@@ -47,15 +44,11 @@ def file_statistics(table: Table, metrics: Sequence[str] = ()) -> DataFrame:
 def partition_versions(table: Table, metrics: Sequence[str] = ()) -> DataFrame:
     """Per partition, the write that supplies it, how many have published it, and its totals."""
     keys = list(table.partition_by)
-    published = Counter(entry.partition for entry in table.history)
-    one_row_per_partition = local_frame(
-        table.spark,
-        [(*partition, times) for partition, times in published.items()],
-        StructType([table.schema[key] for key in keys]).add("published_versions", IntegerType()),
-    )
+    times = F.count("*").cast("int").alias("published_versions")
+    published = table.ever_published().groupBy(*keys).agg(times)
     rows = table.read(extra=[published_version().alias("write_no")])
     summed = totals(rows, [*keys, "write_no"], metrics)
-    return join_null_safe(summed, one_row_per_partition, keys, "inner").select(
+    return join_null_safe(summed, published, keys, "inner").select(
         *keys, "write_no", "published_versions", "row_count", *metrics
     )
 
@@ -95,10 +88,20 @@ def fill_missing_statistics(
     return statistics.read([(run_no,)]).drop("run_no")
 
 
-def store_day_sketches(rows: DataFrame, columns: Sequence[str], sketches: Table) -> None:
-    """Replace the summaries of the days in ``rows``. ``sketches`` is partitioned by date id."""
+def store_day_sketches(
+    rows: DataFrame, columns: Sequence[str], sketches: Table, only: int | None = None
+) -> None:
+    """Replace the summaries of the days whose number of rows has changed, or of ``only`` one.
+
+    ``sketches`` is partitioned by date id.
+    """
     (day,) = sketches.partition_by
-    sketches.replace_partitions(column_sketches(rows, day, columns))
+    if only:
+        rows = rows.filter(F.col(day) == only)
+    elif sketches.exists:
+        changed = totals(rows, [day], []).join(sketches.read(), [day, "row_count"], "left_anti")
+        rows = look_up_pruned(rows.select(day, *columns), changed.select(day), [day], day)
+    sketches.replace_partitions(column_sketches(rows, [day], columns))
 
 
 def estimates_by_grain(sketches: Table) -> DataFrame:

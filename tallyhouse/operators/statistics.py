@@ -51,8 +51,8 @@ def _profile(rows: DataFrame, names: Sequence[str], carrier: str) -> DataFrame:
     return profile.fillna(0, ["distinct_count", "null_count"])
 
 
-def column_sketches(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per ``key`` and column: the row and null counts and a HyperLogLog ``sketch``."""
+def column_sketches(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per ``keys`` and column: the row and null counts and a HyperLogLog ``sketch``."""
 
     def summary(name: str) -> Column:
         integral = isinstance(rows.schema[name].dataType, IntegralType)
@@ -64,8 +64,8 @@ def column_sketches(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFr
             F.hll_sketch_agg(value, SKETCH_BITS).alias("sketch"),
         )
 
-    summaries = rows.groupBy(key).agg(F.array(*map(summary, columns)).alias("summaries"))
-    return summaries.select(key, F.inline("summaries"))
+    summaries = rows.groupBy(*keys).agg(F.array(*map(summary, columns)).alias("summaries"))
+    return summaries.select(*keys, F.inline("summaries"))
 
 
 def combine_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:

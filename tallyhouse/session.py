@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.storage.files import ScratchFolder
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,6 +38,8 @@ LOCAL_SETTINGS = {
 # Spark lists up to this many paths without a job.
 FEW_PATHS = 32
 
+_scratch_roots: dict[str, str] = {}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -68,8 +72,11 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path on shared storage that nothing has used yet."""
-    return f"{checkpoint_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    """A path on shared storage that nothing has used yet. It goes when the application ends."""
+    shared = checkpoint_folder(spark)
+    if shared not in _scratch_roots:
+        _scratch_roots[shared] = ScratchFolder(spark, shared).path
+    return f"{_scratch_roots[shared]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,42 +5,61 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from tallyhouse.storage.table import NULL_FOLDER, Table, folder_text
+from pyspark.sql.types import StringType
+
+from tallyhouse.storage.table import NULL_FOLDER, Table, folder_text, unguarded
 
 SYNCED_VERSION = "tallyhouse.version"
 
 
 def publish_to_catalog(table: Table, name: str) -> None:
-    """Point the external table ``name`` at the active folders of ``table``, creating it if need be.
+    """Make catalog name ``name`` read the active folders of ``table``, creating it if need be.
 
     Only partitions that changed since the last call are touched. The catalog switches them one by
     one, so each is always whole, but several may be seen from different versions for a moment.
+    A catalog cannot hold every text as a partition value, so with text keys ``name`` is a view that
+    gives the true values of the external table ``<name>_partitions``.
     """
-    spark = table.spark
-    if spark.catalog.tableExists(name):
-        if SYNCED_VERSION not in _properties(table, name):
-            raise ValueError(f"catalog table {name} exists and was not made by this function")
-        if spark.table(name).dtypes != _wanted_columns(table):
-            spark.sql(f"DROP TABLE {name}")
-    columns = ", ".join(f"`{column}` {kind}" for column, kind in _wanted_columns(table))
+    spark, external = table.spark, _external_name(table, name)
+    for taken in filter(spark.catalog.tableExists, {name, external}):
+        if SYNCED_VERSION not in _properties(table, taken):
+            raise ValueError(f"catalog table {taken} exists and was not made by this function")
+    wanted = _wanted_columns(table)
+    if spark.catalog.tableExists(external) and spark.table(external).dtypes != wanted:
+        spark.sql(f"DROP TABLE {external}")
+    columns = ", ".join(f"`{column}` {kind}" for column, kind in wanted)
     keys = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+    unsynced = f"TBLPROPERTIES ('{SYNCED_VERSION}' = '0')"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {keys} "
-        f"LOCATION {_text(table.path + '/catalog')} TBLPROPERTIES ('{SYNCED_VERSION}' = '0')"
+        f"CREATE TABLE IF NOT EXISTS {external} ({columns}) USING parquet {keys} "
+        f"LOCATION {_text(table.path + '/catalog')} {unsynced}"
     )
     if table.partition_by:
-        _sync_partitions(table, name)
+        _sync_partitions(table, external)
     else:
         for entry in table.entries:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(entry.folder)}")
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SYNCED_VERSION}' = '{table.version}')")
-    spark.catalog.refreshTable(name)
+            spark.sql(f"ALTER TABLE {external} SET LOCATION {_text(entry.folder)}")
+    newest = max((entry.version for entry in table.entries), default=0)
+    spark.sql(f"ALTER TABLE {external} SET TBLPROPERTIES ('{SYNCED_VERSION}' = '{newest}')")
+    spark.catalog.refreshTable(external)
+    if external != name:
+        true_values = {key: f"{unguarded(key)} AS " for key in _text_keys(table)}
+        shown = ", ".join(f"{true_values.get(column, '')}`{column}`" for column, _ in wanted)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} {unsynced} AS SELECT {shown} FROM {external}")
 
 
 def analyse(table: Table, name: str, columns: Sequence[str] = ()) -> None:
     """Give the query planner the size of catalog table ``name`` and statistics of ``columns``."""
     for_columns = f"FOR COLUMNS {', '.join(columns)}" if columns else ""
-    table.spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS {for_columns}")
+    table.spark.sql(f"ANALYZE TABLE {_external_name(table, name)} COMPUTE STATISTICS {for_columns}")
+
+
+def _text_keys(table: Table) -> list[str]:
+    return [key for key in table.partition_by if isinstance(table.schema[key].dataType, StringType)]
+
+
+def _external_name(table: Table, name: str) -> str:
+    return f"{name}_partitions" if _text_keys(table) else name
 
 
 def _wanted_columns(table: Table) -> list[tuple[str, str]]:

@@ -32,9 +32,12 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._as_path(self.path))
 
+    def has(self, pattern: str) -> bool:
+        return bool(self._glob(pattern))
+
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
-        statuses = self._system.globStatus(self._as_path(f"{escape_glob(self.path)}/{pattern}"))
+        statuses = self._glob(pattern)
         if not statuses:
             return []
         # Joined in the JVM: fetching the paths one by one costs a round trip each.
@@ -60,16 +63,39 @@ class Folder:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise ConcurrentWriteError(f"{self.path}/{name} was written by another run")
 
+    def _glob(self, pattern: str) -> Any:
+        return self._system.globStatus(self._as_path(f"{escape_glob(self.path)}/{pattern}"))
+
     def _child(self, name: str) -> Any:
         return self._as_path(f"{self.path}/{name}")
 
 
+class ScratchFolder(Folder):
+    """A new folder below ``parent``, removed after its ``with`` block or else when the JVM ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._as_path(self.path))
+        self._system.deleteOnExit(self._as_path(self.path))
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error: object) -> None:
+        self._system.delete(self._as_path(self.path), True)
+
+
 class Journal:
     """Numbered JSON documents of which the highest is current. Adding one is the commit."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
 
+    @property
+    def pattern(self) -> str:
+        """A glob pattern of all documents."""
+        return f"{escape_glob(self._folder.path)}/[0-9]*.json"
+
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The current number and document; 0 and an empty one before the first commit."""
         names = self._folder.find("[0-9]*.json")

@@ -6,14 +6,18 @@ only, a failed job leaves the table as it was, and a job may read the partitions
 replaces. Marks, such as the last hour loaded, are committed together with the rows they
 describe. Retired versions stay on disk; see ``jobs.orphans``.
 
-The manifest has one entry per partition version, so its size follows the calendar, not the rows.
+A commit lists the active entries, one per partition, and only those that it retires itself. So its
+size follows the calendar, and neither the rows nor the number of earlier writes.
+
+Retention (see ``jobs.retention``) leaves two marks on the first partition key. Writes respect
+them: an archived partition is replaced in the archive, and a dropped one is not brought back.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import reduce
@@ -28,7 +32,7 @@ from tallyhouse.operators.conform import SchemaProblem, find_schema_problem
 from tallyhouse.operators.layout import Layout, balanced, write_settings
 from tallyhouse.operators.merge import join_null_safe
 from tallyhouse.session import as_schema, listing_in_few_tasks, local_frame, session_settings
-from tallyhouse.storage.files import Folder, Journal, escape_glob
+from tallyhouse.storage.files import ConcurrentWriteError, Folder, Journal, escape_glob
 
 Partition = tuple[int | str | None, ...]
 Marks = Mapping[str, Any]
@@ -40,6 +44,9 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Spark would file empty text, and text that reads like the name above, under null. Such values
 # get this prefix in their folder's name, and so does any value that already starts with it.
 TEXT_GUARD = "_"
+ARCHIVED_THROUGH = "archived_through"
+DROPPED_THROUGH = "dropped_through"
+HISTORY = "partition array<string>, folder string, files int, created string, retired string"
 
 
 @dataclass(frozen=True)
@@ -59,7 +66,6 @@ class Entry(NamedTuple):
     files: int
     version: int
     created: str
-    retired: str | None = None
 
 
 @dataclass(frozen=True)
@@ -88,7 +94,7 @@ class Table:
     """A table as it was when opened, plus this object's own writes.
 
     A commit fails with ``ConcurrentWriteError`` if another run has written in the meantime, so
-    jobs need no locks.
+    jobs need no locks. The functions in ``after_commit`` are called after each of its commits.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
@@ -97,6 +103,7 @@ class Table:
         self.path = Folder(spark, path).path
         self.partition_by = spec.partition_by
         self.schema: StructType | None = as_schema(spec.schema) if spec.schema else None
+        self.after_commit: list[Callable[[Table], object]] = []
         self._journal = Journal(spark, f"{self.path}/manifest")
         self.refresh()
 
@@ -104,7 +111,7 @@ class Table:
         """Move on to the latest committed version."""
         self.version, stored = self._journal.latest()
         self.marks: dict[str, Any] = stored.get("marks", {})
-        self.history = [Entry(tuple(key), *rest) for key, *rest in stored.get("entries", [])]
+        self.entries = [Entry(tuple(key), *rest) for key, *rest in stored.get("entries", [])]
         if stored:
             self.schema = StructType.fromJson(stored["schema"])
             self.partition_by = tuple(stored["partition_by"])
@@ -113,15 +120,34 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
-    @property
-    def entries(self) -> list[Entry]:
-        """The active entries: exactly one per partition."""
-        return [entry for entry in self.history if entry.retired is None]
-
     @property
     def partitions(self) -> list[Partition]:
         return [entry.partition for entry in self.entries]
 
+    def archive(self) -> Table:
+        """The table that takes this one's old partitions; it need not exist yet."""
+        spec = TableSpec(f"{self.name}_archive", partition_by=self.partition_by)
+        return Table(self.spark, f"{self.path}_archive", spec)
+
+    def companion(self, spec: TableSpec) -> Table:
+        """A table in this one's folder, in which a job keeps what it knows about it."""
+        own = replace(spec, name=f"{self.name}/{spec.name}")
+        return Table(self.spark, f"{self.path}/{spec.name}", own)
+
+    def retained(self, written_after: int = 0) -> list[Entry]:
+        """The live and the archived entries: all, or those newer than a version of this table."""
+        archived = self.archive().entries if ARCHIVED_THROUGH in self.marks else []
+        moved = [entry for entry in archived if self._is_past(ARCHIVED_THROUGH, entry.partition)]
+        return [entry for entry in [*moved, *self.entries] if entry.version > written_after]
+
+    def history(self) -> DataFrame:
+        """Every version of every partition, with its key values as text and when it ``retired``."""
+        active = local_frame(self.spark, [_as_history(entry) for entry in self.entries], HISTORY)
+        if not self.exists:
+            return active
+        commits = self.spark.read.json(self._journal.pattern, f"retired array<struct<{HISTORY}>>")
+        return commits.select(F.inline("retired")).union(active)
+
     def time_mark(self, name: str) -> datetime | None:
         value = self.marks.get(name)
         return None if value is None else datetime.fromisoformat(str(value))
@@ -131,13 +157,14 @@ class Table:
     ) -> DataFrame:
         """The published rows: all, or those of some partitions or leading parts of their keys.
 
+        Partitions that are asked for, also as ``WHOLE_TABLE``, are found in the archive too.
         ``extra`` columns may use ``published_version()`` and Spark's ``_metadata``.
         """
         if self.schema is None:
             raise ValueError(f"table {self.name} has neither rows nor a declared schema")
         wanted = None if partitions is None else set(partitions)
         folders_by_root: dict[str, list[str]] = {}
-        for entry in self.entries:
+        for entry in self.entries if wanted is None else self.retained():
             if entry.files and (wanted is None or _starts_with(entry.partition, wanted)):
                 folders_by_root.setdefault(_split_folder(entry.folder)[0], []).append(entry.folder)
         if not folders_by_root:
@@ -153,6 +180,12 @@ class Table:
         """The given partitions as rows. They are as few as manifest entries: safe to broadcast."""
         return local_frame(self.spark, partitions, self._key_schema(self.schema))
 
+    def ever_published(self) -> DataFrame:
+        """The partition columns of every entry of ``history``."""
+        keys = enumerate(self._key_schema(self.schema))
+        typed = [F.col("partition")[n].cast(key.dataType).alias(key.name) for n, key in keys]
+        return self.history().select(*typed)
+
     def stage(
         self, rows: DataFrame, layout: Layout = balanced, new_schema: bool = False
     ) -> StagedWrite:
@@ -177,7 +210,8 @@ class Table:
         """
         prefixes = set(covering)
         complete = {prefix for prefix in prefixes if len(prefix) == len(self.partition_by)}
-        covered = complete.union(key for key in self.partitions if _starts_with(key, prefixes))
+        held = (entry.partition for entry in self.retained())
+        covered = complete.union(key for key in held if _starts_with(key, prefixes))
         emptied = covered.difference(entry.partition for entry in staged.entries)
         empty_entries = [
             Entry(partition, f"{staged.folder}/_empty", 0, self.version + 1, _now())
@@ -212,7 +246,7 @@ class Table:
         """
         schema, data = self.schema or rows.schema, f"{self.path}/data"
         self._validate(rows, schema)
-        held = {entry.partition: entry for entry in self.entries if entry.files}
+        held = {entry.partition: entry for entry in self.retained() if entry.files}
         if any(_split_folder(entry.folder)[0] != data for entry in held.values()):
             raise ValueError(f"table {self.name} holds partitions attached from another table")
         new_id = self._new_write_id()
@@ -220,45 +254,35 @@ class Table:
         routed, written = self._route(rows, schema, write_ids, new_id), Observation()
         self._write(routed.observe(written, F.collect_set(WRITE_ID).alias("ids")), data, WRITE_ID)
 
-        files_before = {entry.folder: entry.files for entry in self.history}
-        grown = {
-            found.folder: found
+        files_before = {entry.folder: entry.files for entry in held.values()}
+        grown = [
+            found
             for write_id in written.get["ids"]
             for found in self._written(f"{data}/{WRITE_ID}={write_id}", schema)
-            if found.files > files_before.get(found.folder, 0)
-        }
-        self.history = [
-            grown[entry.folder]._replace(created=entry.created)
-            if entry.retired is None and entry.folder in grown
-            else entry
-            for entry in self.history
+            if write_id == new_id or found.files > files_before.get(found.folder, found.files)
         ]
-        created = [found for found in grown.values() if _split_folder(found.folder)[1] == new_id]
-        self._switch(created, schema, None)
+        self._switch(grown, schema, None)
 
     def attach(self, source: Table, partitions: Iterable[Partition]) -> None:
-        """Make partitions of ``source`` part of this table too, without copying their files."""
-        wanted = set(partitions)
+        """Make partitions of ``source`` part of this table too, without copying their files.
+
+        They keep their versions. A partition that is already held in another folder is refused.
+        """
+        wanted, held = set(partitions), {entry.partition: entry.folder for entry in self.entries}
         self._validate(source.read(()), self.schema or source.schema)
-        borrowed = [
-            entry._replace(version=self.version + 1, created=_now())
-            for entry in source.entries
-            if entry.partition in wanted
-        ]
-        self._switch(borrowed, self.schema or source.schema, None)
+        borrowed = [entry for entry in source.entries if entry.partition in wanted]
+        clashes = [e.partition for e in borrowed if held.get(e.partition, e.folder) != e.folder]
+        if clashes:
+            raise ValueError(f"table {self.name} already holds other rows for {clashes[0]}")
+        self._commit(self._with(borrowed), self.schema or source.schema, None)
 
     def drop_partitions(self, partitions: Iterable[Partition], marks: Marks | None = None) -> None:
         """Retire partitions. Their files stay on disk."""
-        self._commit(self._retiring(set(partitions)), self.schema, marks)
-
-    def forget(self, folders: Iterable[str]) -> None:
-        """Take the retired entries of these folders out of the manifest."""
-        gone = set(folders)
-        kept = [e for e in self.history if e.retired is None or e.folder not in gone]
-        self._commit(kept, self.schema, None)
+        dropped = set(partitions)
+        self._commit([e for e in self.entries if e.partition not in dropped], self.schema, marks)
 
     def set_marks(self, marks: Marks) -> None:
-        self._commit(self.history, self.schema, marks)
+        self._commit(self.entries, self.schema, marks)
 
     def _validate(self, rows: DataFrame, schema: StructType) -> None:
         problem = find_schema_problem(rows.schema, schema, self.partition_by)
@@ -287,8 +311,7 @@ class Table:
             # The limit tells the optimiser that joins and unions with this table can go.
             scan = reader.parquet().limit(0)
         for key in self._text_keys(self.schema):
-            plain = f"IF(startswith(`{key}`, '{TEXT_GUARD}'), substr(`{key}`, 2), `{key}`)"
-            scan = scan.withColumn(key, F.expr(plain))
+            scan = scan.withColumn(key, F.expr(unguarded(key)))
         return scan.select(*self.schema.names, *extra)
 
     def _route(
@@ -302,7 +325,7 @@ class Table:
             [(*partition, write_id) for partition, write_id in write_ids.items()],
             self._key_schema(schema).add(WRITE_ID, StringType()),
         )
-        routed = join_null_safe(rows, F.broadcast(one_row_per_partition), self.partition_by, "left")
+        routed = join_null_safe(rows, one_row_per_partition, self.partition_by, "left")
         return balanced(routed.fillna({WRITE_ID: new_id}), self.partition_by)
 
     def _write(self, rows: DataFrame, folder: str, *outer_keys: str) -> None:
@@ -327,28 +350,51 @@ class Table:
             entries.append(Entry(partition, path, count, self.version + 1, created))
         return entries
 
-    def _retiring(self, partitions: set[Partition]) -> list[Entry]:
-        now = _now()
-        return [
-            e._replace(retired=now) if e.retired is None and e.partition in partitions else e
-            for e in self.history
-        ]
+    def _is_past(self, mark: str, partition: Partition) -> bool:
+        return mark in self.marks and partition[0] is not None and partition[0] <= self.marks[mark]
 
-    def _switch(self, entries: Sequence[Entry], schema: StructType, marks: Marks | None) -> None:
-        retired = self._retiring({entry.partition for entry in entries})
-        self._commit([*retired, *entries], schema, marks)
+    def _with(self, entries: Iterable[Entry]) -> list[Entry]:
+        return list({entry.partition: entry for entry in [*self.entries, *entries]}.values())
 
-    def _commit(self, history: list[Entry], schema: StructType, marks: Marks | None) -> None:
-        marks = {**self.marks, **(marks or {})}
+    def _switch(self, entries: Sequence[Entry], schema: StructType, marks: Marks | None) -> None:
+        live, archived, expired = [], [], []
+        for entry in entries:
+            if self._is_past(DROPPED_THROUGH, entry.partition):
+                place = expired
+            else:
+                place = archived if self._is_past(ARCHIVED_THROUGH, entry.partition) else live
+            place.append(entry._replace(version=self.version + 1))
+        if archived:
+            if self._journal.latest()[0] != self.version:
+                raise ConcurrentWriteError(f"table {self.name} was written by another run")
+            archive = self.archive()
+            archive._commit(archive._with(archived), schema, None)
+        self._commit(self._with(live), schema, marks, expired)
+
+    def _commit(
+        self,
+        entries: list[Entry],
+        schema: StructType,
+        marks: Marks | None,
+        never_published: Sequence[Entry] = (),
+    ) -> None:
+        marks, now = {**self.marks, **(marks or {})}, _now()
+        staying = {(entry.partition, entry.folder) for entry in entries}
+        leaving = [e for e in self.entries if (e.partition, e.folder) not in staying]
+        leaving += never_published
+        fields = as_schema(HISTORY).names
         document = {
             "schema": schema.jsonValue(),
             "partition_by": self.partition_by,
             "marks": marks,
-            "entries": history,
+            "entries": entries,
+            "retired": [dict(zip(fields, _as_history(entry, now))) for entry in leaving],
         }
         self._journal.commit(self.version + 1, document)
         self.version += 1
-        self.history, self.schema, self.marks = history, schema, marks
+        self.entries, self.schema, self.marks = entries, schema, marks
+        for follow in self.after_commit:
+            follow(self)
 
 
 def published_version() -> Column:
@@ -364,6 +410,16 @@ def folder_text(value: int | str | None) -> str:
     return TEXT_GUARD + text if text[:1] in ("", TEXT_GUARD) else text
 
 
+def unguarded(key: str) -> str:
+    """SQL for the true value of a text partition column that was read from folder names."""
+    return f"IF(startswith(`{key}`, '{TEXT_GUARD}'), substr(`{key}`, 2), `{key}`)"
+
+
+def _as_history(entry: Entry, retired: str | None = None) -> tuple:
+    values = [None if value is None else str(value) for value in entry.partition]
+    return values, entry.folder, entry.files, entry.created, retired
+
+
 def _starts_with(partition: Partition, prefixes: set[Partition]) -> bool:
     return any(partition[:length] in prefixes for length in range(len(partition) + 1))
 

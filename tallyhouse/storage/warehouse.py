@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.session import local_frame, scratch_folder
 from tallyhouse.storage.files import Folder, Journal
 from tallyhouse.storage.table import Table, TableSpec
+from tallyhouse.storage.upkeep import follow_write
 
 MARK_FORMAT = "%Y-%m-%d %H:%M:%S"
 
@@ -62,10 +64,16 @@ class Warehouse:
     def load_state(self) -> LoadState:
         return LoadState(self.spark, f"{self.path}/load_state")
 
-    def table(self, spec: TableSpec | str) -> Table:
-        """Open a table at its current version; it need not exist yet."""
+    def table(self, spec: TableSpec | str, measured: bool = True) -> Table:
+        """Open a table at its current version; it need not exist yet.
+
+        Once a table has been enrolled for upkeep, each write brings its catalog entry up to date,
+        and its partition statistics unless they are not to be ``measured`` this time.
+        """
         spec = TableSpec(spec) if isinstance(spec, str) else spec
-        return Table(self.spark, f"{self.path}/tables/{spec.name}", spec)
+        table = Table(self.spark, f"{self.path}/tables/{spec.name}", spec)
+        table.after_commit.append(partial(follow_write, measured=measured))
+        return table
 
     def existing(self, name: str) -> Table:
         """Open a table that must have been written before."""
@@ -74,9 +82,11 @@ class Warehouse:
             raise LookupError(f"warehouse {self.path} has no table {name}")
         return table
 
-    def tables(self) -> list[Table]:
-        """All tables that have been written."""
-        opened = map(self.table, Folder(self.spark, f"{self.path}/tables").find("*"))
+    def tables(self, with_companions: bool = False) -> list[Table]:
+        """All tables that have been written, and if asked also those in their folders."""
+        folder = Folder(self.spark, f"{self.path}/tables")
+        found = folder.find("*/manifest") + (folder.find("*/*/manifest") if with_companions else [])
+        opened = [self.table(name.removesuffix("/manifest")) for name in found]
         return [table for table in opened if table.exists]
 
     def imported(self, spec: TableSpec, rows: DataFrame) -> Table:

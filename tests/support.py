@@ -56,6 +56,12 @@ def fact(row_sid: int, hour: str, zone: str = "UTC", loaded: str | None = None,
     }
 
 
+def correction(patch_id: int, row_sid: int, adjusted: str, spend: int | None) -> dict:
+    """A record of ``revenue_patches``."""
+    ids = {"patch_id": patch_id, "row_sid": row_sid}
+    return {**ids, "adjusted_at": at(adjusted), "tot_spend": spend}
+
+
 def dataset(serial: int, start: str, feed: str = "traffic_hourly", **columns) -> dict:
     """A record of ``feed_datasets``: by default a ready hour with one file."""
     return {
@@ -127,6 +133,20 @@ def stopping_at_commit(table_name: str, after: int = 0) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def opened_partitions(table_name: str) -> Iterator[set[tuple]]:
+    """Collects the partitions of the named table whose folders the block opens."""
+    scan, opened = Table._scan, set()
+
+    def noting_scan(table: Table, root: str, folders: list[str], extra: list) -> DataFrame:
+        if table.name == table_name:
+            opened.update(entry.partition for entry in table.retained() if entry.folder in folders)
+        return scan(table, root, folders, extra)
+
+    with patch.object(Table, "_scan", noting_scan):
+        yield opened
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the inputs in ``data_dir``."""
     with duckdb.connect() as connection:

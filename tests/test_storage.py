@@ -39,7 +39,7 @@ def test_only_the_written_partitions_are_replaced(warehouse, table, sales):
     table.replace_partitions(sales((1, "a", 10), (3, "a", 30)))
     assert rows_of(warehouse.table(SPEC).read(), "amount") == [(2,), (3,), (10,), (30,)]
     assert rewritten_since(before, table) == [(1, "a"), (3, "a")]
-    assert [entry.partition for entry in table.history if entry.retired] == [(1, "a")]
+    assert rows_of(table.history().dropna(), "partition") == [(["1", "a"],)]
     assert old_files < files_of(table)
     assert rows_of(old_reader.read(), "amount") == [(1,), (2,), (3,)]
 
@@ -142,6 +142,30 @@ def test_the_catalog_follows_replaced_added_and_dropped_partitions(spark, table,
     assert len(files_of(table)) == 5
 
 
+def test_the_catalog_follows_a_write_that_is_published_in_parts_with_any_text(spark, table, sales):
+    staged = table.stage(sales(*[(1, zone, 7) for zone in ("a", "b", "", "_x", NULL_FOLDER, None)]))
+    for entry in staged.entries:
+        table.publish(staged.within({entry.partition}))
+        publish_to_catalog(table, "sales_in_parts")
+        assert rows_of(spark.table("sales_in_parts"), *table.schema.names) == rows_of(table.read())
+
+
+def test_a_commit_does_not_grow_with_the_retired_versions(table, sales):
+    for _ in range(6):
+        table.replace_partitions(sales((1, "a", 1)))
+    commits = sorted(Path(table.path.removeprefix("file:"), "manifest").glob("*.json"))
+    assert commits[-1].stat().st_size <= commits[1].stat().st_size + 20
+    assert table.history().count() == 3 + 6
+
+
+def test_attaching_never_replaces_other_rows(table, sales):
+    archive = table.archive()
+    archive.attach(table, [(1, "a")])
+    table.replace_partitions(sales((1, "a", 10)))
+    with pytest.raises(ValueError, match="already holds"):
+        archive.attach(table, [(1, "a")])
+
+
 def test_the_catalog_leaves_foreign_tables_alone(spark, table):
     spark.range(2).write.saveAsTable("made_by_someone_else")
     with pytest.raises(ValueError, match="not made by"):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
+from os.path import getsize
 from pathlib import Path
 
 import pytest
@@ -12,11 +14,13 @@ from tallyhouse.jobs.retention import Policy, apply_retention, archive_of, purge
 from tallyhouse.plans import upkeep
 from tallyhouse.plans.settings import stored_fact
 from tallyhouse.storage.table import TableSpec
+from tallyhouse.storage.upkeep import PARTITION_STATUS, catalog_name
 from tests.support import (
     at,
     fact,
     folders_of,
     input_frame,
+    opened_partitions,
     rewritten_since,
     rows_of,
     stopping_at_commit,
@@ -43,20 +47,20 @@ def test_a_policy_must_be_days_or_months(age):
 def test_archiving_copies_nothing_and_survives_a_stop(spark, warehouse):
     facts = [fact(n, day) for n, day in enumerate(("10-04", "10-05", "10-21", "10-22"))]
     live = stored_fact(warehouse, input_frame(spark, "hourly_fact", facts))
-    archive, before = archive_of(warehouse, live), folders_of(live)
+    archive, before = archive_of(live), folders_of(live)
     policy = Policy("1 month", "14 days")
     with stopping_at_commit(live.name, after=1):
-        apply_retention(live, archive, policy, at("11-05"))
+        apply_retention(live, policy, at("11-05"))
     assert days_of(live) == [1005, 1021, 1022]
-    apply_retention(live, archive, policy, at("11-05"))
+    apply_retention(live, policy, at("11-05"))
     assert (days_of(archive), days_of(live)) == ([1005, 1021], [1022])
     assert rewritten_since(before, archive) == []
 
     # Only the dropped date is an orphan: the archive still uses the folders that it took over.
     later = datetime.now() + timedelta(days=9)
     orphans = upkeep.retired_versions(spark, warehouse.path, now=later, ask_to_delete=True)
-    assert rows_of(orphans, "file_path") == [(before[(20241004,)],)]
-    assert Path(before[(20241004,)].removeprefix("file:")).exists()
+    assert rows_of(orphans, "file_path") == [(before[(20241004, 0)],)]
+    assert Path(before[(20241004, 0)].removeprefix("file:")).exists()
 
 
 def test_any_stored_table_can_have_a_retention(spark, warehouse, tmp_path):
@@ -64,7 +68,8 @@ def test_any_stored_table_can_have_a_retention(spark, warehouse, tmp_path):
     warehouse.imported(TableSpec("months", partition_by=("utc_month_sid",)), months)
     config = tmp_path / "config.toml"
     config.write_text('[fact_retention.months]\nretention = "2 months"\narchive_after = "1 month"')
-    found = upkeep.fact_retention_archive(spark, "", warehouse.path, str(config), table="months")
+    settings = (warehouse.path, str(config), at("11-05"))
+    found = upkeep.fact_retention_archive(spark, "", *settings, table="months")
     assert rows_of(found) == [
         (20240801, "dropped", 0),
         (20240901, "archive", 1),
@@ -95,6 +100,7 @@ def test_purging_retires_only_the_chosen_table_by_its_own_policy(spark, warehous
 def test_entries_are_forgotten_only_once_their_folder_is_gone(spark, warehouse, tmp_path):
     present, gone = tmp_path / "present", tmp_path / "gone"
     present.mkdir()
+    (present / "part-0").write_text("rows")
     retired = {"is_active": 0, "modified_datetime": at("01-01")}
     entries = [
         entry(1, file_path=str(present), **retired),
@@ -103,7 +109,11 @@ def test_entries_are_forgotten_only_once_their_folder_is_gone(spark, warehouse,
         entry(4, table_name="other"),
     ]
     inputs = write_inputs(tmp_path, partition_status=entries)
-    found = upkeep.orphan_file_cleanup(spark, inputs, warehouse.path, only="t", ask_to_delete=True)
+    folders = (inputs, warehouse.path)
+    clean_up = partial(upkeep.orphan_file_cleanup, spark, *folders, ask_to_delete=True)
+    with pytest.raises(FileNotFoundError):
+        clean_up(root=str(tmp_path / "unmounted"))
+    found = clean_up(only="t", root=str(tmp_path))
     assert rows_of(found, "file_path") == [(str(gone),), (str(present),)]
     assert rows_of(warehouse.table(DELETION_REQUESTS).read(), "file_path") == [(str(present),)]
     assert rows_of(warehouse.table(upkeep.MANIFEST).read(), "status_id") == [(1,), (3,), (4,)]
@@ -151,3 +161,26 @@ def test_late_rows_are_appended_once_however_often_the_job_runs(spark, warehouse
     write_inputs(tmp_path, hourly_fact=[fact(3, "10-01", loaded="10-09")])
     days = upkeep.append_late_rows(spark, inputs, warehouse.path)
     assert rows_of(days, "first_rows", "appended_rows") == [(1, 2)]
+
+
+def test_writes_and_sweeps_measure_only_their_own_partitions(spark, warehouse):
+    def day(number: int):
+        return spark.range(3).selectExpr(f"{number} AS day", "nullif(id, 0) AS value")
+
+    def sweep() -> list[tuple]:
+        found = upkeep.keep_tables_current(spark, warehouse.path).filter("column_name = 'value'")
+        return rows_of(found, "partition_value", "action", "row_count", "null_count")
+
+    warehouse.imported(TableSpec("any", partition_by=("day",)), day(1))
+    assert sweep() == [("1", "insert", 3, 1)]
+    with opened_partitions("any") as opened:
+        warehouse.table("any").replace_partitions(day(2))
+        assert sweep() == [("1", "keep", 3, 1), ("2", "keep", 3, 1)]
+        table = warehouse.table("any", measured=False)
+        table.append(day(2))
+        assert spark.table(catalog_name(table)).count() == 9
+        assert sweep() == [("1", "keep", 3, 1), ("2", "update", 6, 2)]
+    assert opened == {(2,)}
+    for status in table.companion(PARTITION_STATUS).read().collect():
+        files = list(Path(status.file_path.removeprefix("file:")).glob("*.parquet"))
+        assert (status.file_count, status.file_bytes) == (len(files), sum(map(getsize, files)))
