@@ -6,64 +6,121 @@ a large share of the facts stays spread over many tasks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import date
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.parsing import MONEY
-from tallyhouse.functions.time_ids import date_sid, sid_of_date, time_literal
+from tallyhouse.functions.time_ids import date_sid, midnight_of_sid, sid_of_date, time_literal
 from tallyhouse.functions.zones import local_date, zone_or_utc
 from tallyhouse.jobs.line_items import COMMIT_ORDER, LINE_ITEM, current_versions
 from tallyhouse.jobs.local_time import day_closings, in_each_zone, zones_in
 from tallyhouse.jobs.patches import update_rows
-from tallyhouse.jobs.periods import FILED_UNDER, LOCAL_DAY, calendar_of, facts_in
+from tallyhouse.jobs.periods import (
+    LOCAL_DAY,
+    as_mark,
+    calendar_of,
+    checksums_of,
+    facts_in,
+    from_mark,
+)
+from tallyhouse.jobs.stored_facts import (
+    FILED_UNDER,
+    inventory_of,
+    partitions_holding,
+    partitions_in,
+)
 from tallyhouse.operators.aggregate import metric_columns, totals
 from tallyhouse.operators.conform import conform
-from tallyhouse.operators.lookup import look_up, look_up_pruned
-from tallyhouse.session import materialize_observing, scratch_table
-from tallyhouse.storage.table import Table
+from tallyhouse.operators.lookup import look_up
+from tallyhouse.session import materialize, materialize_observing, scratch_table
+from tallyhouse.storage.table import DROPPED_THROUGH, WHOLE_TABLE, Marks, Table, TableSpec
 
 COST_PER_DAY = "tot_network_cpd_revenue"
 SHARED_REVENUE = ("tot_publisher_revenue", "tot_network_revenue")
 COST_PER_DAY_MARK = "cost_per_day_hour"
 REVENUE_SHARE_MARK = "revenue_share_hour"
+SPREAD_CHECKSUMS = "cost_per_day_checksums"
 MICROS = 1_000_000
+WHOLE_SHARE_BPS = 10_000
+AD_UNIT = ("platform_id", "ad_unit_nk")
+
+SPREAD_TERMS = TableSpec(
+    "cost_per_day_terms", "line_item_nk bigint, platform_id bigint, price_micros decimal(19,0)"
+)
+
+
+def cost_per_day_items(history: DataFrame) -> DataFrame:
+    """The line items that are now sold by the day, with their ``price``."""
+    versions = history.select(*LINE_ITEM, *COMMIT_ORDER, "pricing_model_code", "price")
+    return current_versions(versions).filter("pricing_model_code = 'CPD'")
 
 
 def spread_cost_per_day(fact: Table, history: DataFrame, since: date | None = None) -> DataFrame:
     """Spread each cost-per-day price over the line item's facts of a local day, by impressions.
 
-    ``since`` leaves earlier local days as they are, unread. Returns the facts that carry a share,
-    with their ``tot_network_cpd_revenue``.
+    Only the days are read whose facts have changed since they were last spread, or that may hold a
+    line item with a new price; none before ``since``. Returns all facts that carry a share, with
+    their ``tot_network_cpd_revenue``.
     """
-    terms = (
-        current_versions(history.select(*LINE_ITEM, *COMMIT_ORDER, "pricing_model_code", "price"))
-        .filter("pricing_model_code = 'CPD' AND price >= 0")
-        .select(*LINE_ITEM, (F.col("price") * MICROS).cast("decimal(19,0)").alias("price_micros"))
-    )
-    calendar = calendar_of(fact.read(), LOCAL_DAY)
-    if since:
-        calendar = calendar.filter(F.col(LOCAL_DAY.sid) >= sid_of_date(since))
+    terms, applied = materialize(_terms(history)), fact.companion(SPREAD_TERMS)
+    day, calendar = F.col(LOCAL_DAY.sid), calendar_of(fact, LOCAL_DAY)
+    known = from_mark(fact.marks.get(SPREAD_CHECKSUMS, ()))
+    if known:
+        (oldest,) = terms.subtract(applied.read()).agg(F.min("line_item_nk")).first()
+        repriced = checksums_of(calendar.filter(F.col("highest_line_item") >= oldest), [day])
+        known = {key: checksum for key, checksum in known.items() if key not in repriced}
+    first = sid_of_date(since) if since else 0
+    current = checksums_of(calendar.filter(day >= first), [day])
+    is_due = day.isin([key[0] for key in current if current[key] != known.get(key)])
+    if not current.items() <= known.items():
+        spread_over_days(fact, history, calendar.filter(is_due))
+        known |= checksums_of(calendar_of(fact, LOCAL_DAY).filter(is_due), [day])
+    if known != from_mark(fact.marks.get(SPREAD_CHECKSUMS, ())):
+        fact.set_marks({SPREAD_CHECKSUMS: as_mark(known)})
+    applied.overwrite(terms)
+
+    billed = look_up(fact.read(WHOLE_TABLE).filter("tot_impressions > 0"), terms, LINE_ITEM)
+    shares = LOCAL_DAY.label(billed).filter(day >= first)
+    return shares.select("row_sid", "platform_id", "line_item_nk", day, COST_PER_DAY)
+
+
+def spread_over_days(
+    fact: Table, history: DataFrame, calendar: DataFrame, only: DataFrame | None = None
+) -> None:
+    """Spread the prices over the whole local dates of ``calendar``.
+
+    With ``only``, just the facts of those local days and zones are changed. A date that may have
+    lost facts to retention is left as it is, since the rest would be given its whole price.
+    """
+    if DROPPED_THROUGH in fact.marks:
+        first_kept = F.date_add(midnight_of_sid(F.lit(fact.marks[DROPPED_THROUGH])).cast("date"), 1)
+        calendar = calendar.filter(F.col(LOCAL_DAY.sid) > date_sid(first_kept))
     delivered = (
-        facts_in(fact.read().filter("tot_impressions > 0"), calendar, LOCAL_DAY)
+        facts_in(fact, calendar, LOCAL_DAY, "tot_impressions > 0")
         .withColumnsRenamed({FILED_UNDER: "utc_date_sid", COST_PER_DAY: "stored"})
         .select(
-            *dict.fromkeys([*fact.partition_by, *LINE_ITEM, LOCAL_DAY.sid, "utc_timestamp"]),
+            *dict.fromkeys([*fact.partition_by, *LINE_ITEM, *LOCAL_DAY.keys, "utc_timestamp"]),
             "row_sid",
             "tot_impressions",
             "stored",
         )
     )
-    billed = scratch_table(look_up(delivered, terms, LINE_ITEM))
-    spread = scratch_table(_split_price(billed, [*LINE_ITEM, LOCAL_DAY.sid]))
+    billed = scratch_table(look_up(delivered, _terms(history), LINE_ITEM))
+    spread = _split_price(billed, [*LINE_ITEM, LOCAL_DAY.sid])
+    if only is not None:
+        billed, spread = (look_up(rows, only, LOCAL_DAY.keys, "semi") for rows in (billed, spread))
+    hours = [billed.agg(F.max("utc_timestamp")).first()[0], fact.time_mark(COST_PER_DAY_MARK)]
+    marks = {COST_PER_DAY_MARK: max(filter(None, hours), default=None)}
     changed = spread.filter(f"stored IS DISTINCT FROM {COST_PER_DAY}")
-    mark = spread.agg(F.max("utc_timestamp")).first()[0] or fact.time_mark(COST_PER_DAY_MARK)
-    update_rows(fact, changed, [COST_PER_DAY], {COST_PER_DAY_MARK: mark})
-    return spread.select("row_sid", "platform_id", "line_item_nk", LOCAL_DAY.sid, COST_PER_DAY)
+    update_rows(fact, changed, [COST_PER_DAY], marks)
+
+
+def _terms(history: DataFrame) -> DataFrame:
+    micros = (F.col("price") * MICROS).cast("decimal(19,0)").alias("price_micros")
+    return cost_per_day_items(history).filter("price >= 0").select(*LINE_ITEM, micros)
 
 
 def _split_price(billed: DataFrame, day: list[str]) -> DataFrame:
@@ -85,62 +142,81 @@ def _split_price(billed: DataFrame, day: list[str]) -> DataFrame:
 
 
 def share_revenue(
-    fact: Table,
-    platforms: DataFrame,
-    hours: DataFrame,
-    scale: Mapping[int, Decimal],
-    deals: DataFrame | None = None,
+    fact: Table, platforms: DataFrame, hours: DataFrame, deals: DataFrame
 ) -> DataFrame:
-    """Split each ad unit's revenue anew once its platform's day has ended.
-
-    ``scale`` gives the publisher's share from a number of impressions per local day upwards.
-    ``deals`` lists the (platform_id, ad_unit_nk) on that scale; without it, all are. ``hours`` is
-    the master's state. A day is due if its last hour came in after the last run, or if one of its
-    hours has ``needs_rs_run`` set. Publisher plus network revenue of a fact never changes, so
-    running again changes nothing; a fact that lacks either amount is left as it is. Returns one
-    row per settled ad unit and day.
+    """``settle_deals`` for each ad unit once its platform's day has ended.
+
+    ``hours`` is the master's state. A day is due if its last hour came in after the last run, or if
+    one of its hours has ``needs_rs_run`` set.
     """
-    due, seen = materialize_observing(
-        _due_days(fact, hours, zones_in(platforms, "timezone")), last_hour=F.max("rs_utc_hour")
+    zones = zones_in(platforms, "timezone")
+    due, seen = materialize_observing(_due_days(fact, hours, zones), hour=F.max("rs_utc_hour"))
+    calendar = materialize(
+        in_each_zone(inventory_of(fact).select("partition", "utc_timestamp").distinct(), zones)
+        .withColumn("local_date", local_date(F.col("utc_timestamp"), F.col("zone")))
+        .join(due, ["zone", "local_date"], "left_semi")
+        .withColumn(LOCAL_DAY.sid, date_sid(F.col("local_date")))
     )
-    settled = _facts_of_days(fact, platforms, due)
-    ad_unit = ["platform_id", "ad_unit_nk"]
-    if deals is not None:
-        settled = look_up(settled, deals.select(*ad_unit).distinct(), ad_unit, "left_semi")
+    clocks = platforms.select("platform_id", zone_or_utc("timezone").alias("zone"))
+    hour = ["utc_timestamp", "zone"]
+    zoned = look_up(fact.read(partitions_in(calendar)), clocks, ["platform_id"])
+    labelled = look_up(zoned, calendar.select(*hour, LOCAL_DAY.sid).distinct(), hour)
+    mark = max(filter(None, [seen["hour"], fact.time_mark(REVENUE_SHARE_MARK)]), default=None)
+    return settle_deals(fact, labelled, deals, {REVENUE_SHARE_MARK: mark})
+
 
-    day = [*ad_unit, LOCAL_DAY.sid]
-    share = _share(F.sum("tot_impressions"), scale).alias("publisher_share")
+def settle_deals(
+    fact: Table, labelled: DataFrame, deals: DataFrame, marks: Marks | None = None
+) -> DataFrame:
+    """Split anew the revenue of some whole local days of ``fact``, by ``publisher_shares``.
+
+    Publisher plus network revenue of a fact never changes, so running again changes nothing; a
+    fact that lacks either amount is left as it is. Returns one row per settled ad unit and day.
+    """
+    day = [*AD_UNIT, LOCAL_DAY.sid]
+    needed = dict.fromkeys([*fact.partition_by, *day, "row_sid", "tot_impressions"])
+    facts = labelled.select(*needed, *SHARED_REVENUE)
+    volumes = facts.groupBy(*day).agg(F.expr("coalesce(sum(tot_impressions), 0) AS volume"))
     publisher, network = map(F.col, SHARED_REVENUE)
     new_publisher = ((publisher + network) * F.col("publisher_share")).cast(MONEY)
     new_network = (publisher + network - new_publisher).cast(MONEY)
-    split = look_up(settled, settled.groupBy(*day).agg(share), day).withColumns(
+    split = look_up(facts, publisher_shares(volumes, deals), day).withColumns(
         {
             "old_publisher_revenue": publisher,
             "tot_publisher_revenue": F.coalesce(new_publisher, publisher),
             "tot_network_revenue": F.coalesce(new_network, network),
         }
     )
-    mark = max(filter(None, [seen["last_hour"], fact.time_mark(REVENUE_SHARE_MARK)]), default=None)
     changed = split.filter("tot_publisher_revenue != old_publisher_revenue")
-    update_rows(fact, changed, SHARED_REVENUE, {REVENUE_SHARE_MARK: mark})
+    update_rows(fact, changed, SHARED_REVENUE, marks)
     reported = ["tot_impressions", "old_publisher_revenue", *SHARED_REVENUE]
     return totals(split, [*day, "publisher_share"], reported)
 
 
-def _facts_of_days(fact: Table, platforms: DataFrame, days: DataFrame) -> DataFrame:
-    """The ad units' facts whose date in their platform's current zone is among ``days``."""
-    facts, hour = fact.read(), ["utc_date_sid", "utc_timestamp", "platform_id"]
-    calendar = (
-        facts.select(*hour)
-        .distinct()
-        .join(platforms.select("platform_id", zone_or_utc("timezone").alias("zone")), "platform_id")
-        .withColumn("local_date", local_date(F.col("utc_timestamp"), F.col("zone")))
-        .join(days, ["zone", "local_date"], "left_semi")
-        .select(*hour, date_sid(F.col("local_date")).alias(LOCAL_DAY.sid))
+def publisher_shares(volumes: DataFrame, deals: DataFrame) -> DataFrame:
+    """The ``publisher_share`` of each ad unit and local day that is on a variable deal.
+
+    Of the versions valid on that day, the highest counts, then the highest ``deal_id``. Its share
+    is that of the highest tier which the day's ``volume`` reaches, the better one of tied tiers.
+    Tiers with a missing field or an impossible share are passed over. Without a tier, the day is
+    not settled.
+    """
+    day = midnight_of_sid(F.col(LOCAL_DAY.sid)).cast("date")
+    is_valid = day.between(F.coalesce("valid_from", day), F.coalesce("valid_to", day))
+    usable = F.filter(
+        "tiers",
+        lambda tier: (tier["min_impressions"] <= F.col("volume"))
+        & tier["share_bps"].between(0, WHOLE_SHARE_BPS),
+    )
+    bps = F.when(F.upper(F.trim("deal_type")) == "VARIABLE", F.array_max(usable)["share_bps"])
+    in_force = F.max_by(bps, F.struct("version_no", "deal_id")).cast("decimal(5,0)")
+    return (
+        volumes.join(deals, list(AD_UNIT))
+        .filter(is_valid)
+        .groupBy(*AD_UNIT, LOCAL_DAY.sid)
+        .agg((in_force / WHOLE_SHARE_BPS).cast("decimal(5,4)").alias("publisher_share"))
+        .dropna()
     )
-    columns = [*fact.partition_by, *hour, "row_sid", "ad_unit_nk", "tot_impressions"]
-    needed = facts.dropna(subset="ad_unit_nk").select(*dict.fromkeys(columns), *SHARED_REVENUE)
-    return look_up_pruned(needed, calendar, hour, "utc_date_sid")
 
 
 def _due_days(fact: Table, hours: DataFrame, zones: list[str]) -> DataFrame:
@@ -155,13 +231,6 @@ def _due_days(fact: Table, hours: DataFrame, zones: list[str]) -> DataFrame:
     return closings.filter(F.col("rs_utc_hour") > time_literal(mark)).unionByName(reopened)
 
 
-def _share(impressions: Column, scale: Mapping[int, Decimal]) -> Column:
-    """The share of the highest step reached; the lowest step also covers everything below it."""
-    (_, base), *higher = sorted(scale.items())
-    reached = [F.when(impressions >= floor, F.lit(share)) for floor, share in reversed(higher)]
-    return F.coalesce(*reached, F.lit(base)).cast("decimal(5,4)")
-
-
 def write_amounts(fact: Table, amounts: DataFrame) -> DataFrame:
     """Store the result of any other rule: ``row_sid`` and new values for some ``tot_`` columns.
 
@@ -177,7 +246,8 @@ def write_amounts(fact: Table, amounts: DataFrame) -> DataFrame:
     if faulty := per_fact.filter("faulty").first():
         raise ValueError(f"the adjustment of fact {faulty.row_sid} is repeated or does not fit")
     values = F.struct(*columns)
-    stored = fact.read().select("row_sid", *fact.partition_by, values.alias("stored"))
+    holding = fact.read(partitions_holding(fact, new))
+    stored = holding.select("row_sid", *fact.partition_by, values.alias("stored"))
     changed = stored.join(new, "row_sid").filter(values != F.col("stored"))
     update_rows(fact, changed, columns)
     return changed.select(*schema.names)

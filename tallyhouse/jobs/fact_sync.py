@@ -63,10 +63,10 @@ def with_fact_rows(hours: DataFrame, facts: DataFrame) -> DataFrame:
     return hours.join(counts, "rs_utc_hour", "left").fillna({"fact_rows": 0})
 
 
-def action_plan(state: DataFrame, facts: DataFrame) -> DataFrame:
+def action_plan(state: DataFrame, facts: DataFrame, hours: int = HOURS_PER_SYNC) -> DataFrame:
     """What a sync would do with each pending hour, and whether the next one takes it."""
     pending = pending_hours(hours_of(state, "master"), hours_of(state, "target"))
-    earliest = pending.select("rs_utc_hour").orderBy("rs_utc_hour").limit(HOURS_PER_SYNC)
+    earliest = pending.select("rs_utc_hour").orderBy("rs_utc_hour").limit(hours)
     return (
         with_fact_rows(pending.select("rs_utc_hour", "action"), facts)
         .join(earliest.withColumn("next_run", F.lit(True)), "rs_utc_hour", "left")
@@ -74,6 +74,13 @@ def action_plan(state: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
+def sync_log_of(warehouse: Warehouse, target: Table) -> Table:
+    """The hours of ``target`` that have been synced, with the flags that they took over."""
+    schema = f"""rs_utc_hour timestamp_ntz, {declare(FLAGS, "int")}, action string,
+                 was_known boolean, pending_after bigint, round_no int"""
+    return warehouse.table(TableSpec(f"{target.name}_sync_log", schema, ("round_no",)))
+
+
 class FactSync:
     """Syncs ``target``, whose first partition keys are UTC time ids of its ``utc_timestamp``.
 
@@ -88,16 +95,11 @@ class FactSync:
         master: DataFrame,
         state: DataFrame,
         patches: DataFrame | None = None,
+        hours_per_sync: int = HOURS_PER_SYNC,
     ) -> None:
         self.target = target
-        self.log = warehouse.table(
-            TableSpec(
-                f"{target.name}_sync_log",
-                f"""rs_utc_hour timestamp_ntz, {declare(FLAGS, "int")}, action string,
-                    was_known boolean, pending_after bigint, round_no int""",
-                ("round_no",),
-            )
-        )
+        self.log = sync_log_of(warehouse, target)
+        self._hours_per_sync = hours_per_sync
         self._state = state
         self._patches = patches
         self._master = master
@@ -114,9 +116,9 @@ class FactSync:
         return pending
 
     def sync_next(self) -> DataFrame:
-        """Sync the ten earliest pending hours; return the rows that were reloaded or patched."""
+        """Sync the earliest pending hours; return the rows that were reloaded or patched."""
         pending, seen = materialize_observing(self.pending(), hours=F.count("*"))
-        hours = pending.orderBy("rs_utc_hour").take(HOURS_PER_SYNC)
+        hours = pending.orderBy("rs_utc_hour").take(self._hours_per_sync)
         if hours:
             self._write(*_by_action(hours))
             self._log(hours, seen["hours"] - len(hours))
@@ -128,10 +130,10 @@ class FactSync:
         return self._changed_rows([hour], [])
 
     def drain(self) -> None:
-        """Sync ten hours at a time until nothing is pending, storing the state after each ten.
+        """Sync until nothing is pending, storing the state after each ``hours_per_sync``.
 
         Hours that only need reloading and have partitions of their own do not depend on each
-        other. They are copied from the master in one job and then published ten by ten.
+        other. They are copied from the master in one job and then published in turn.
         """
         # One small row per hour of the outage.
         pending = sorted(self.pending().collect(), key=lambda hour: hour.rs_utc_hour)
@@ -140,7 +142,7 @@ class FactSync:
         if reloads and not closing_hours and not shares_partition(self.target, reloads[0], HOUR):
             copied = self.target.stage(self._reloaded(reloads)(self._partitions(reloads)))
         remaining = len(pending)
-        for hours in batched(pending, HOURS_PER_SYNC):
+        for hours in batched(pending, self._hours_per_sync):
             reloads, closing_hours = _by_action(hours)
             if copied:
                 due = self._partitions(reloads)
@@ -170,7 +172,7 @@ class FactSync:
             nearby = read(affected | self._partitions_of_days(closing_hours))
             due = self._in_closed_day(nearby, closing_hours).filter("in_closed_day")
             keys = due.select("row_sid", *self.target.partition_by)
-            updates = measure(keys.join(latest_patches(self._patches), "row_sid"))
+            updates = measure(latest_patches(keys.join(self._patches, "row_sid")))
             affected.update(self.target.partitions_of(updates.rows))
             rows = override(read(affected), updates.for_join, "row_sid", PATCHED_COLUMNS)
         else:
@@ -189,14 +191,14 @@ class FactSync:
         )
 
     def _in_closed_day(self, rows: DataFrame, closing_hours: list[datetime]) -> DataFrame:
-        """Flag the rows whose local day ends with one of at most ten hours."""
+        """Flag the rows whose local day ends with one of a single sync's hours."""
         hours = local_frame(rows.sparkSession, zip(closing_hours), "hour timestamp_ntz")
         day = ["zone", "local_date"]
-        ten_days_per_zone = day_closings(hours, "hour", iana_zones()).select(*day).distinct()
+        few_days_per_zone = day_closings(hours, "hour", iana_zones()).select(*day).distinct()
         return (
             rows.withColumn("zone", zone_or_utc("platform_timezone"))
             .withColumn("local_date", local_date(F.col("utc_timestamp"), F.col("zone")))
-            .join(F.broadcast(ten_days_per_zone.withColumn("closed", F.lit(True))), day, "left")
+            .join(F.broadcast(few_days_per_zone.withColumn("closed", F.lit(True))), day, "left")
             .select(*rows.columns, F.col("closed").isNotNull().alias("in_closed_day"))
         )
 

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH, calendar_of, facts_in
-from tallyhouse.jobs.rollups import roll_up_table, summarise
+from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH, Period, calendar_of
+from tallyhouse.jobs.rollups import roll_up_hours, roll_up_table, summarise
+from tallyhouse.jobs.stored_facts import partitions_holding
 from tallyhouse.operators.aggregate import latest
-from tallyhouse.operators.layout import as_is, balanced
-from tallyhouse.operators.lookup import measure
+from tallyhouse.operators.lookup import Measured, measure
 from tallyhouse.operators.merge import override
-from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import AMOUNTS
-from tallyhouse.storage.table import Marks, Table
+from tallyhouse.storage.table import Marks, Partition, Table, TableSpec
 
+PATCHED_VERSION = "patched_version"
+SEEN_PATCHES = TableSpec("seen_patches", "patch_id bigint")
 PATCH_ORDER = ("adjusted_at", "patch_id")
 PATCHED_COLUMNS = (*AMOUNTS, *PATCH_ORDER)
 
@@ -49,9 +50,7 @@ def update_rows(
     touched = fact.partitions_of(measured.rows)
     if touched:
         rewritten = override(fact.read(touched), measured.for_join, "row_sid", columns)
-        # With broadcast updates, every task writes back the files that it read: no shuffle at all.
-        layout = as_is if measured.is_small else balanced
-        fact.replace_partitions(rewritten, marks=marks, layout=layout)
+        fact.replace_partitions(rewritten, marks=marks)
     elif marks:
         fact.set_marks(marks)
 
@@ -59,39 +58,74 @@ def update_rows(
 def patch_stored_fact(fact: Table, patches: DataFrame, marks: Marks | None = None) -> None:
     """Apply those patches that are newer than what their facts already carry.
 
-    Patches may therefore come late, twice or out of order.
+    Patches may therefore come late, twice or out of order. Only the partitions whose id ranges
+    could hold their facts are opened.
     """
-    rank = F.struct(*PATCH_ORDER)
-    carried = fact.read().select("row_sid", *fact.partition_by, rank.alias("carried_rank"))
-    newer = carried.join(latest_patches(patches), "row_sid").filter(rank > F.col("carried_rank"))
-    update_rows(fact, newer, PATCHED_COLUMNS, marks)
+    _patch_partitions(fact, partitions_holding(fact, patches), patches, marks)
+
+
+def apply_new_patches(fact: Table, patches: DataFrame) -> None:
+    """``patch_stored_fact`` for a list of all patches so far.
+
+    It looks at the partitions that unseen patches point to, and at those written since the last
+    run, since a fact may arrive after its patch.
+    """
+    seen = fact.companion(SEEN_PATCHES)
+    unseen = _unseen(patches, seen)
+    due = {entry.partition for entry in fact.retained(fact.marks.get(PATCHED_VERSION, 0))}
+    if unseen.figures["patches"] and PATCHED_VERSION in fact.marks:
+        due |= partitions_holding(fact, unseen.rows)
+    if due:
+        _patch_partitions(fact, due, patches, {PATCHED_VERSION: fact.version + 1})
+    if unseen.figures["patches"]:
+        seen.append(unseen.rows.select("patch_id"))
+
+
+def _unseen(patches: DataFrame, seen: Table) -> Measured:
+    return measure(
+        patches.select("patch_id", "row_sid").join(seen.read(), "patch_id", "left_anti"),
+        patches=F.count("*"),
+        lowest=F.min("row_sid"),
+        highest=F.max("row_sid"),
+    )
 
 
-def restate(
-    facts: DataFrame,
-    patches: DataFrame,
-    days: Table,
-    months: Table,
-    new_patches: DataFrame | None = None,
+def _patch_partitions(
+    fact: Table, partitions: Iterable[Partition], patches: DataFrame, marks: Marks | None
 ) -> None:
-    """Recompute the local days that hold a patched fact, then their months from the day table.
+    rank = F.struct(*PATCH_ORDER)
+    carried = fact.read(partitions).select("row_sid", *fact.partition_by, rank.alias("carried"))
+    newer = carried.join(patches, "row_sid").filter(rank > F.col("carried")).drop("carried")
+    update_rows(fact, latest_patches(newer), PATCHED_COLUMNS, marks)
+
+
+def restate(facts: DataFrame, patches: DataFrame, days: Table, months: Table) -> None:
+    """Recompute the local days that gained a fact or a patch, then their months from the days.
 
-    Tables that do not exist yet are first built from the facts as booked. ``new_patches`` limits
-    the days to those that it touches. Besides amounts, the tables may have the metrics
-    ``tot_patched_rows``, ``tot_patched_days`` and ``tot_old_publisher_revenue``. Rewritten days
-    flag their months, so a run that stopped halfway is completed by the next.
+    Tables that do not exist yet are first built from the facts as booked. Besides amounts, the
+    tables may have the metrics ``tot_patched_rows``, ``tot_patched_days`` and
+    ``tot_old_publisher_revenue``. Rewritten days flag their months, so a run that stopped halfway
+    is completed by the next.
     """
+
+    def refresh(corrections: DataFrame, touched: Iterable[Partition] = ()) -> None:
+        def summary(labelled: DataFrame, target: Table, period: Period) -> DataFrame:
+            return _day_totals(patched(labelled, corrections), target)
+
+        roll_up_hours(booked, days, LOCAL_DAY, unfinished=True, also=set(touched), summary=summary)
+
     booked = facts.withColumn("tot_old_publisher_revenue", F.col("tot_publisher_revenue"))
-    calendar = materialize(calendar_of(facts, LOCAL_DAY))
     if not days.exists:
-        days.overwrite(_day_totals(unpatched(facts_in(booked, calendar, LOCAL_DAY)), days))
+        refresh(patches.limit(0))
         roll_up_table(days, months, LOCAL_MONTH)
 
-    ids = (patches if new_patches is None else new_patches).select("row_sid").distinct()
-    corrected = calendar_of(facts.join(ids, "row_sid", "left_semi"), LOCAL_DAY)
-    touched = calendar.join(corrected, list(LOCAL_DAY.keys), "left_semi")
-    affected = patched(facts_in(booked, touched, LOCAL_DAY), patches)
-    days.replace_partitions(_day_totals(affected, days))
+    seen = days.companion(SEEN_PATCHES)
+    unseen = _unseen(patches, seen)
+    nearby = F.col("row_sid").between(unseen.figures["lowest"], unseen.figures["highest"])
+    corrected = facts.filter(nearby).join(unseen.for_join, "row_sid", "left_semi")
+    refresh(patches, days.partitions_of(calendar_of(corrected, LOCAL_DAY)))
+    if unseen.figures["patches"]:
+        seen.append(unseen.rows.select("patch_id"))
     roll_up_table(days, months, LOCAL_MONTH)
 
 

@@ -7,6 +7,7 @@ chosen on those few rows, and the facts then look up their hour.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.time_ids import date_sid, month_sid, time_literal
 from tallyhouse.functions.zones import local_date, zone_or_utc
+from tallyhouse.jobs.stored_facts import FILED_UNDER, inventory_of, partitions_in
 from tallyhouse.operators.lookup import look_up_pruned
-from tallyhouse.storage.table import TableSpec
+from tallyhouse.storage.table import Partition, Table, TableSpec
 
-# The date id stored on a fact. It says where to find the fact, but only its time says its period.
-FILED_UNDER = "filed_under"
+# Hourly facts, as any rows or as a stored fact. The calendar of the latter costs no scan.
+Facts = DataFrame | Table
 
 
 @dataclass(frozen=True)
@@ -64,18 +66,41 @@ PERIODS = {
 }
 
 
-def calendar_of(facts: DataFrame, period: Period) -> DataFrame:
-    """The hours that have facts, each with its period and its latest ``loaded_at``."""
-    filed = facts.withColumnRenamed("utc_date_sid", FILED_UNDER)
-    hours = filed.groupBy(*_hour_keys(period)).agg(F.max("loaded_at").alias("loaded_at"))
-    return period.label(hours)
+def calendar_of(facts: Facts, period: Period) -> DataFrame:
+    """The hours that have facts, each with its period and a ``checksum`` of its facts.
 
+    For a stored fact that covers all values; for other rows, their number and latest arrival.
+    """
+    if isinstance(facts, Table):
+        return period.label(inventory_of(facts))
+    keys, filed = _hour_keys(period), facts.withColumnRenamed("utc_date_sid", FILED_UNDER)
+    checksum = F.xxhash64(*keys, F.count("*"), F.max("loaded_at")).alias("checksum")
+    return period.label(filed.groupBy(*keys).agg(checksum))
 
-def facts_in(facts: DataFrame, calendar: DataFrame, period: Period) -> DataFrame:
-    """The facts of some rows of their calendar, labelled. Other dates are not read."""
+
+def facts_in(
+    facts: Facts, calendar: DataFrame, period: Period, where: str | None = None
+) -> DataFrame:
+    """The facts of some whole periods of their calendar, labelled. Other dates are not read."""
     keys = _hour_keys(period)
-    filed = facts.withColumnRenamed("utc_date_sid", FILED_UNDER)
-    return look_up_pruned(filed, calendar.select(*keys, period.sid), keys, FILED_UNDER)
+    hours = calendar.select(*keys, period.sid)
+    if isinstance(facts, Table):
+        facts, hours = facts.read(partitions_in(calendar)), hours.distinct()
+    filed = facts.filter(where or "true").withColumnRenamed("utc_date_sid", FILED_UNDER)
+    return look_up_pruned(filed, hours, keys, FILED_UNDER)
+
+
+def checksums_of(calendar: DataFrame, keys: Sequence[str | Column]) -> dict[Partition, int]:
+    """One number per period, which changes when its facts do."""
+    return from_mark(calendar.groupBy(*keys).agg(F.bit_xor("checksum")).collect())
+
+
+def as_mark(checksums: Mapping[Partition, int]) -> list[list]:
+    return [[*key, checksum] for key, checksum in checksums.items()]
+
+
+def from_mark(listed: Iterable[Sequence]) -> dict[Partition, int]:
+    return {tuple(key): checksum for *key, checksum in listed}
 
 
 def _hour_keys(period: Period) -> list[str]:

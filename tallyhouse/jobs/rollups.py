@@ -6,7 +6,7 @@ A rollup table's schema says what to compute: its ``tot_`` columns are summed pe
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable, Collection, Iterable
 from copy import copy
 from datetime import datetime
 
@@ -14,22 +14,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import time_ids
-from tallyhouse.functions.time_ids import HOUR, time_literal
-from tallyhouse.jobs.periods import Period, calendar_of, facts_in
-from tallyhouse.jobs.retention import DETACHED_THROUGH
+from tallyhouse.functions.time_ids import HOUR
+from tallyhouse.jobs.periods import (
+    Facts,
+    Period,
+    as_mark,
+    calendar_of,
+    checksums_of,
+    facts_in,
+    from_mark,
+)
+from tallyhouse.jobs.stored_facts import FILED_UNDER
 from tallyhouse.operators.aggregate import METRIC_PREFIX, metric_columns, roll_up
 from tallyhouse.operators.layout import Layout, balanced
 from tallyhouse.operators.merge import join_null_safe
 from tallyhouse.session import materialize_observing
-from tallyhouse.storage.table import Partition, Table
-
-logger = logging.getLogger(__name__)
+from tallyhouse.storage.table import DROPPED_THROUGH, Partition, Table
 
 LAST_HOUR = "last_hour"
-LOADED_THROUGH = "loaded_through"
+SOURCE_CHECKSUMS = "source_checksums"
 SOURCE_VERSION = "source_version"
 
 
+class IncompletePeriodError(RuntimeError):
+    """Periods are due of which retention has dropped a part. All others have been written."""
+
+    def __init__(self, target: Table, periods: Iterable[Partition]) -> None:
+        super().__init__(f"{target.name} cannot be built for {sorted(periods)}: rows have expired")
+
+
 def summarise(labelled: DataFrame, target: Table, period: Period) -> DataFrame:
     """Labelled rows summed into the shape of ``target``."""
     derived = {"utc_rollup_date": time_ids.midnight_of_sid(F.col(period.sid))}
@@ -39,7 +52,7 @@ def summarise(labelled: DataFrame, target: Table, period: Period) -> DataFrame:
 
 
 def roll_up_hours(
-    facts: DataFrame,
+    facts: Facts,
     target: Table,
     period: Period,
     *,
@@ -47,37 +60,55 @@ def roll_up_hours(
     where: str | None = None,
     unfinished: bool = False,
     rebuild: bool = False,
+    also: Collection[Partition] = (),
+    summary: Callable[[DataFrame, Table, Period], DataFrame] = summarise,
 ) -> None:
     """Bring ``target`` up to date with an hourly fact.
 
     A period is written once the fact's latest hour completes it, or at once with ``unfinished``.
-    Later runs resume from the table's marks and replace only the periods that have ended since
-    or have gained rows, as told by ``loaded_at``. ``rebuild`` ignores the marks. Only facts that
-    meet the SQL condition ``where`` are summed, but any fact can complete a period.
+    The table remembers a checksum of each period's facts, and later runs replace only the periods
+    whose checksum is new, and those of ``also``. ``rebuild`` replaces all. Only facts that meet the
+    SQL condition ``where`` are summed, but any fact can complete a period.
     """
-    calendar, seen = materialize_observing(
-        calendar_of(facts, period), newest=F.max("utc_timestamp"), loaded=F.max("loaded_at")
-    )
-    newest = seen["newest"]
+    calendar, seen = materialize_observing(calendar_of(facts, period), hour=F.max("utc_timestamp"))
+    newest = max(filter(None, [seen["hour"], target.time_mark(LAST_HOUR)]), default=None)
     if newest is None:
         return
-    last_hour, loaded_through = target.time_mark(LAST_HOUR), target.time_mark(LOADED_THROUGH)
-    if last_hour and not rebuild:
-        if seen["loaded"] <= loaded_through and newest <= last_hour:
-            return
-        newest = max(newest, last_hour)
-        is_due = F.col("loaded_at") > time_literal(loaded_through)
-        if not unfinished:
-            is_due |= ~period.is_over(last_hour + HOUR)
-        calendar = calendar.join(calendar.filter(is_due), list(period.keys), "left_semi")
     if not unfinished:
         calendar = calendar.filter(period.is_over(newest + HOUR))
-    summed = facts.filter(where) if where else facts
-    target.replace_partitions(
-        summarise(facts_in(summed, calendar, period), target, period),
-        marks={LAST_HOUR: newest, LOADED_THROUGH: seen["loaded"]},
-        layout=layout,
-    )
+    known = from_mark(target.marks.get(SOURCE_CHECKSUMS, ()))
+    current = checksums_of(calendar, period.keys)
+    due = {key for key in current if rebuild or key in also or current[key] != known.get(key)}
+    lost: set[Partition] = set()
+    if isinstance(facts, Table):
+        due |= known.keys() - current.keys()
+        if thinned := _thinned_out(due, facts, target, period):
+            left = calendar.filter(F.col(FILED_UNDER) > facts.marks[DROPPED_THROUGH])
+            due, lost = due - thinned, thinned.intersection(target.partitions_of(left))
+
+    checksums = {key: checksum for key, checksum in known.items() if key not in due}
+    checksums |= {key: current[key] for key in due.intersection(current)}
+    marks = {LAST_HOUR: newest, SOURCE_CHECKSUMS: as_mark(checksums)}
+    if due:
+        if not due.issuperset(current):
+            calendar = calendar.join(target.partition_frame(due), list(period.keys), "left_semi")
+        labelled = facts_in(facts, calendar, period, where)
+        target.replace_partitions(summary(labelled, target, period), due, marks, layout)
+    elif newest != target.time_mark(LAST_HOUR):
+        target.set_marks(marks)
+    if lost:
+        raise IncompletePeriodError(target, lost)
+
+
+def _thinned_out(
+    periods: set[Partition], fact: Table, target: Table, period: Period
+) -> set[Partition]:
+    """The periods that reach back into the dates which ``fact`` has dropped."""
+    if not periods or DROPPED_THROUGH not in fact.marks:
+        return set()
+    last_hour = time_ids.midnight_of_sid(F.lit(fact.marks[DROPPED_THROUGH])) + F.lit(23 * HOUR)
+    reaching = F.col(period.sid) <= period.sid_at(last_hour)
+    return set(target.partitions_of(target.partition_frame(periods).filter(reaching)))
 
 
 def flagged_periods(
@@ -86,17 +117,19 @@ def flagged_periods(
     """The periods that ``target`` lacks or holds out of date, each with its source partitions.
 
     Writing a source partition flags its period, because the manifest records the version that
-    wrote it and ``target`` records the version it last saw. Retention flags nothing.
+    wrote it and ``target`` records the version it last saw. Archived partitions count like live
+    ones, and retention flags nothing.
     """
-    seen, written = target.marks.get(SOURCE_VERSION, 0), set(target.partitions)
+    seen, expired = target.marks.get(SOURCE_VERSION, 0), target.marks.get(DROPPED_THROUGH, 0)
+    written = {entry.partition for entry in target.retained()}
     members: dict[Partition, list[Partition]] = {}
     flagged = set()
-    for entry in source.entries:
+    for entry in source.retained():
         keys = dict(zip(source.partition_by, entry.partition))
         sid = _period_sid(source.partition_by[0], entry.partition[0], period)
         partition = (sid, keys[period.zone]) if period.zone else (sid,)
         members.setdefault(partition, []).append(entry.partition)
-        if entry.version > seen or partition not in written:
+        if sid > expired and (entry.version > seen or partition not in written):
             flagged.add(partition)
     return {partition: members[partition] for partition in flagged}
 
@@ -106,15 +139,6 @@ def _period_sid(key: str, value: int, period: Period) -> int:
     return day - day % 100 + 1 if period.monthly else day
 
 
-def _still_whole(periods: list[Partition], source: Table, period: Period) -> list[Partition]:
-    if DETACHED_THROUGH not in source.marks:
-        return periods
-    last_thinned = _period_sid(source.partition_by[0], source.marks[DETACHED_THROUGH], period)
-    if thinned := [key for key in periods if key[0] <= last_thinned]:
-        logger.error("not rolling up %s: %s no longer holds all of it", thinned, source.name)
-    return [key for key in periods if key[0] > last_thinned]
-
-
 def roll_up_table(
     source: Table,
     target: Table,
@@ -124,17 +148,30 @@ def roll_up_table(
 ) -> None:
     """Bring ``target`` up to date with a finer table that is partitioned by date or hour first.
 
-    Only flagged periods are read and replaced; with a ``frontier``, only those that are over. A
-    period that retention has thinned out in ``source`` is reported and left as it is.
+    Only flagged periods are read and replaced; with a ``frontier``, only those that are over. If
+    retention has dropped a part of one, the others are written and ``IncompletePeriodError`` is
+    raised.
     """
     flagged = flagged_periods(source, target, period)
-    due = _still_whole(list(flagged), source, period)
+    due = list(flagged)
     if frontier and due:
         over = target.partition_frame(due).filter(period.is_over(frontier))
         due = [tuple(row) for row in over.collect()]
-    if not due:
-        return
-    rows = source.read(member for partition in due for member in flagged[partition])
+    thinned = _period_sid(source.partition_by[0], source.marks.get(DROPPED_THROUGH, 0), period)
+    if whole := {key: flagged[key] for key in due if key[0] > thinned}:
+        _replace_periods(source, target, period, whole, layout)
+    if lost := set(due).difference(whole):
+        raise IncompletePeriodError(target, lost)
+
+
+def _replace_periods(
+    source: Table,
+    target: Table,
+    period: Period,
+    due: dict[Partition, list[Partition]],
+    layout: Layout,
+) -> None:
+    rows = source.read(member for members in due.values() for member in members)
     day = F.col(source.partition_by[0])
     if source.partition_by[0].endswith("datehour_sid"):
         day = F.floor(day / 100).cast("int")
@@ -144,7 +181,7 @@ def roll_up_table(
     )
 
 
-def refresh_and_compare(facts: DataFrame, target: Table, period: Period) -> DataFrame:
+def refresh_and_compare(facts: Facts, target: Table, period: Period) -> DataFrame:
     """Take late facts into ``target`` and show the periods that this changed, before and after.
 
     Every metric ``tot_x`` comes with ``old_x``. The old values are read from the retired version.

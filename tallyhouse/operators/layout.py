@@ -19,6 +19,7 @@ Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
 TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 DEFAULT_TASK_BYTES = 64 << 20
 SMALLEST_TASK_BYTES = 8 << 20
+MOST_FILES = 1 << 20
 
 
 def write_settings(rows: DataFrame) -> dict[str, int]:
@@ -73,8 +74,9 @@ class FileAllowance:
         return F.coalesce(*named, F.lit(self.default))
 
     def at_most(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-        """Layout in which a partition takes only as much of its allowance as its size needs."""
-        return rows.repartitionByRange(*partition_by, self._salt(rows))
+        """Layout that uses the allowances only as far as the size of the whole write needs."""
+        needed = min(input_bytes(rows) // DEFAULT_TASK_BYTES, MOST_FILES) + 1
+        return rows.repartition(*partition_by, self._salt(rows) % needed)
 
     def in_full(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
         """Layout in which every allowed file is written, each by a task of its own."""

@@ -25,7 +25,8 @@ FIELD_BYTES = 8
 
 # The sample only chooses which keys to salt. Every row is joined, whatever it finds.
 SAMPLED_SHARE = 0.01
-SALTED_KEYS = 100
+# A key is salted from this share of one task's rows, so there are at most four such keys a task.
+SALTED_FROM = 0.25
 # Salts are hashed to tasks, so one per task would give some tasks three and others none.
 SALTS_PER_TASK = 8
 
@@ -109,7 +110,9 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
     counts = rows.select(key.alias("key")).sample(SAMPLED_SHARE, seed=0).groupBy("key").count()
-    frequent = [row.key for row in counts.orderBy(F.desc("count")).take(SALTED_KEYS)]
+    counts, seen = materialize_observing(counts, rows=F.sum("count"))
+    least = SALTED_FROM * (seen["rows"] or 0) / tasks
+    frequent = [row.key for row in counts.filter(F.col("count") >= least).collect()]
     salts = F.when(key.isin(frequent), tasks * SALTS_PER_TASK).otherwise(1)
 
     numbers = [column.name for column in rows.schema if isinstance(column.dataType, IntegralType)]

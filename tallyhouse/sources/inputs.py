@@ -71,6 +71,11 @@ INPUT_SCHEMAS = {
         advertiser_account_nk bigint, advertiser_timezone string, line_item_name string,
         pricing_model_code string, price decimal(18,6), start_date date, end_date date,
         modified_datetime timestamp_ntz""",
+    # Every version of each ad unit's revenue-share deal; null dates are unbounded.
+    "ad_unit_deals": """
+        deal_id bigint, platform_id bigint, ad_unit_nk bigint, version_no int, deal_type string,
+        valid_from date, valid_to date,
+        tiers array<struct<min_impressions: bigint, share_bps: int>>""",
     "carrier_dim": """
         carrier_sid bigint, carrier_name string, carrier_codes string,
         created_datetime timestamp_ntz, modified_datetime timestamp_ntz""",

@@ -22,7 +22,7 @@ from tallyhouse.jobs.feed_load import FEED_AMOUNTS, FEED_COUNTERS
 from tallyhouse.session import as_schema
 from tallyhouse.sources.inputs import AMOUNTS, COUNTERS, INPUT_SCHEMAS
 
-# Month ends, clock changes, and the days on which the plans' default cut-offs fall.
+# Month ends, clock changes, and the days on which the tests' cut-offs fall.
 DAYS_BY_MONTH = {9: (14, 29, 30), 10: (1, 5, 6, 20, 25, 27, 28, 30, 31), 11: (1, 3, 4)}
 DAYS = [datetime(2024, month, day) for month, days in DAYS_BY_MONTH.items() for day in days]
 FEEDS = ("traffic_hourly", "conversion_hourly", "bid_hourly", "billing_daily", "audience_daily")
@@ -272,6 +272,23 @@ class OddInputs:
             for status_id in range(-5, 200)
         ]
 
+    def ad_unit_deals(self) -> list[dict]:
+        def tier() -> dict:
+            shares = (None, -1, 0, 3333, 7000, 10_000, 10_001)
+            return self.drawn(COUNTS, "min_impressions") | self.drawn(shares, "share_bps")
+
+        days = (*[None] * len(DAYS), *[day.date() for day in DAYS])
+        return self.with_repeats(
+            [
+                {"deal_id": n, "tiers": [tier() for _ in range(n % 7)] if n % 11 else None}
+                | self.drawn(IDS, "platform_id", "ad_unit_nk")
+                | self.drawn((1, 2, 3), "version_no")
+                | self.drawn((None, "FIXED", " variable", *["VARIABLE"] * 4), "deal_type")
+                | self.drawn(days, "valid_from", "valid_to")
+                for n in range(200)
+            ]
+        )
+
     def job_logs(self) -> list[dict]:
         names = ("a.log", "_b é+%.log", "c=[1]:/d.log", ".hidden.log", "a.log.1", "")
         return [

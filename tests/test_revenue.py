@@ -18,9 +18,9 @@ from tallyhouse.jobs.adjustments import (
 from tallyhouse.jobs.patches import patch_stored_fact
 from tallyhouse.plans import revenue
 from tallyhouse.plans.settings import stored_fact
-from tallyhouse.session import local_frame
 from tests.support import (
     at,
+    correction,
     fact,
     folders_of,
     input_frame,
@@ -31,30 +31,21 @@ from tests.support import (
 )
 
 LINE_ITEM = {"platform_id": 1, "line_item_nk": 1}
-SCALE = {0: Decimal("0.5"), 100: Decimal("0.8")}
 
 
 def store(warehouse, facts: list[dict]):
     return stored_fact(warehouse, input_frame(warehouse.spark, "hourly_fact", facts))
 
 
-def patch(patch_id: int, row_sid: int, adjusted: str, spend: int | None) -> dict:
-    return {
-        "patch_id": patch_id,
-        "row_sid": row_sid,
-        "adjusted_at": at(adjusted),
-        "tot_spend": spend,
-    }
-
-
 def test_an_older_or_repeated_patch_changes_nothing(spark, warehouse):
     table = store(warehouse, [fact(n, f"10-0{n}", tot_spend=1) for n in (1, 2, 3)])
     before = folders_of(table)
-    first = [patch(1, 1, "10-09", 10), patch(2, 1, "10-09", 20), patch(3, 2, "10-09", None)]
+    first = [correction(n, n // 3 + 1, "10-09", spend) for n, spend in enumerate((10, 20, None), 1)]
     patch_stored_fact(table, input_frame(spark, "revenue_patches", first))
-    assert rewritten_since(before, table) == [(20241001,), (20241002,)]
+    assert rewritten_since(before, table) == [(20241001, 0), (20241002, 0)]
 
-    version, later = table.version, [*first, patch(9, 1, "10-08", 90), patch(8, 99, "10-10", 80)]
+    version = table.version
+    later = [*first, correction(9, 1, "10-08", 90), correction(8, 99, "10-10", 80)]
     patch_stored_fact(table, input_frame(spark, "revenue_patches", later))
     assert table.version == version
     assert rows_of(table.read(), "row_sid", "tot_spend") == [(1, 20), (2, None), (3, 1)]
@@ -62,7 +53,8 @@ def test_an_older_or_repeated_patch_changes_nothing(spark, warehouse):
 
 def test_a_restart_finishes_months_whose_days_were_restated(spark, warehouse, tmp_path):
     facts = [fact(n, day, tot_spend=1) for n, day in enumerate(("09-30", "10-01", "10-02"))]
-    inputs = write_inputs(tmp_path, hourly_fact=facts, revenue_patches=[patch(1, 1, "10-09", 10)])
+    patches = [correction(1, 1, "10-09", 10)]
+    inputs = write_inputs(tmp_path, hourly_fact=facts, revenue_patches=patches)
     with stopping_at_commit(revenue.REVENUE_MONTHS.name, after=1):
         revenue.revenue_restatement_cascade(spark, inputs, warehouse.path)
     days, months = map(warehouse.table, (revenue.REVENUE_DAYS, revenue.REVENUE_MONTHS))
@@ -71,10 +63,22 @@ def test_a_restart_finishes_months_whose_days_were_restated(spark, warehouse, tm
     result = revenue.revenue_restatement_cascade(spark, inputs, warehouse.path)
     totals = rows_of(result, "instance_month_sid", "patched_days", "tot_spend")
     assert totals == [(20240901, 0, 1), (20241001, 1, 11)]
-    assert rewritten_since(days_before, days) == [(20241001, "UTC")]
+    assert rewritten_since(days_before, days) == []
     assert rewritten_since(months_before, months) == [(20241001, "UTC")]
 
 
+def test_the_cascade_takes_new_facts_and_redoes_no_old_patch(spark, warehouse, tmp_path):
+    patches, facts = [correction(1, 1, "10-09", 2)], [fact(1, "10-01", tot_spend=1)]
+    inputs = write_inputs(tmp_path, hourly_fact=facts, revenue_patches=patches)
+    revenue.revenue_restatement_cascade(spark, inputs, warehouse.path)
+    days = warehouse.table(revenue.REVENUE_DAYS)
+    before = folders_of(days)
+    write_inputs(tmp_path, hourly_fact=[fact(2, "10-02", tot_spend=100)])
+    result = revenue.revenue_restatement_cascade(spark, inputs, warehouse.path)
+    assert rows_of(result, "tot_spend") == [(102,)]
+    assert rewritten_since(before, days) == [(20241002, "UTC")]
+
+
 def test_a_daily_price_is_spread_exactly(spark, warehouse):
     impressions = [("10-01 15", 1), ("10-02 01", 1), ("10-02 14", 1), ("10-02 13", 0), ("10-05", 7)]
     facts = [
@@ -86,7 +90,7 @@ def test_a_daily_price_is_spread_exactly(spark, warehouse):
     history, before = input_frame(spark, "line_item_history", terms), folders_of(table)
 
     spread_cost_per_day(table, history, since=date(2024, 10, 3))
-    assert rewritten_since(before, table) == [(20241005,)]
+    assert rewritten_since(before, table) == [(20241005, 0)]
     spread_cost_per_day(table, history)
     assert rows_of(table.read(), "row_sid", COST_PER_DAY) == [
         (0, Decimal("33.333334")),
@@ -101,6 +105,10 @@ def test_a_daily_price_is_spread_exactly(spark, warehouse):
     spread_cost_per_day(table, history)
     assert rewritten_since(before, table) == []
 
+    terms.append({**terms[0], "history_id": 2, "price": 30})
+    repriced = spread_cost_per_day(table, input_frame(spark, "line_item_history", terms))
+    assert rows_of(repriced, "row_sid", COST_PER_DAY) == [(0, 10), (1, 10), (2, 10), (4, 30)]
+
 
 def test_revenue_is_shared_once_a_day_ends_and_again_when_flagged(spark, warehouse):
     def booked(row_sid: int, hour: str, ad_unit: int, network: int | None = 9) -> dict:
@@ -118,12 +126,22 @@ def test_revenue_is_shared_once_a_day_ends_and_again_when_flagged(spark, warehou
         ],
     )
     platforms = input_frame(spark, "platform_dim", [{"platform_id": 1, "timezone": "Asia/Tokyo"}])
-    deals = local_frame(spark, [(1, 1), (1, 2)], "platform_id bigint, ad_unit_nk bigint")
+    tiers = [dict(min_impressions=n, share_bps=bps) for n, bps in [(100, 8000), (0, 5000), (9, -1)]]
+    versions = [
+        (1, 1, "VARIABLE", None),
+        (1, 2, "FIXED", date(2024, 10, 2)),
+        (2, 1, "variable", date(2024, 10, 1)),
+        (3, 1, "VARIABLE", None),
+        (3, 2, "HOUSE", None),
+    ]
+    names = ("ad_unit_nk", "version_no", "deal_type", "valid_from")
+    records = [dict(zip(names, version), platform_id=1, tiers=tiers) for version in versions]
+    deals = input_frame(spark, "ad_unit_deals", records)
 
     def settled_days(needs_rs_run: int) -> int:
         state = [{"rs_utc_hour": at("10-01 14"), "needs_rs_run": needs_rs_run}]
         hours = input_frame(spark, "rollup_state", state)
-        return share_revenue(table, platforms, hours, SCALE, deals).count()
+        return share_revenue(table, platforms, hours, deals).count()
 
     assert [settled_days(flag) for flag in (0, 0, 1)] == [2, 0, 2]
     shared = rows_of(table.read(), "row_sid", *SHARED_REVENUE)
@@ -149,7 +167,7 @@ def test_configured_steps_change_only_the_facts_that_differ(spark, warehouse, tm
         spark, inputs, warehouse.path, str(config), "floor", 20241002, 20241031
     )
     assert rows_of(changed) == [(2, 0), (3, 0)]
-    assert rewritten_since(before, table) == [(20241002,), (20241003,)]
+    assert rewritten_since(before, table) == [(20241002, 0), (20241003, 0)]
     assert rows_of(table.read(), "row_sid", "tot_spend") == [(1, -5), (2, 0), (3, 0), (4, 7)]
 
 

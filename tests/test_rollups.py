@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tallyhouse.functions.time_ids import HOUR
 from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH, UTC_DAY, calendar_of, facts_in
-from tallyhouse.jobs.retention import Policy, apply_retention, archive_of
-from tallyhouse.jobs.rollups import roll_up_hours, roll_up_table
+from tallyhouse.jobs.retention import Policy, apply_retention
+from tallyhouse.jobs.rollups import IncompletePeriodError, roll_up_hours, roll_up_table
 from tallyhouse.plans import rollups
 from tallyhouse.sources.inputs import read_input
 from tests.support import (
@@ -97,18 +99,36 @@ def test_a_late_fact_flags_its_month_and_only_that_is_rebuilt(spark, warehouse,
     ]
 
 
-def test_a_month_is_not_rebuilt_from_days_that_retention_has_thinned_out(warehouse, caplog):
+def test_a_month_is_not_rebuilt_from_days_that_retention_has_thinned_out(warehouse):
     facts = [fact(n, hour) for n, hour in enumerate(("09-02", "09-20", "10-31 23"))]
     months = warehouse.table(MONTHS)
     days = roll_up_days(warehouse, facts)
     roll_up_table(days, months, LOCAL_MONTH)
-    apply_retention(days, archive_of(warehouse, days), Policy("2 months"), at("11-05"))
+    apply_retention(days, Policy("2 months"), at("11-05"))
 
     facts += [fact(8, "09-20", loaded="11-05"), fact(9, "10-20", loaded="11-05")]
-    roll_up_table(roll_up_days(warehouse, facts), months, LOCAL_MONTH)
+    with pytest.raises(IncompletePeriodError, match="20240901"):
+        roll_up_table(roll_up_days(warehouse, facts), months, LOCAL_MONTH)
     assert rows_of(months.read()) == [(20240901, "UTC", 2), (20241001, "UTC", 2)]
     assert [entry.version for entry in sorted(months.entries)] == [1, 2]
-    assert "20240901" in caplog.text
+
+
+def test_a_month_is_built_from_archived_days_too(warehouse):
+    facts = [fact(n, hour) for n, hour in enumerate(("10-02", "10-20 23"))]
+    apply_retention(roll_up_days(warehouse, facts), Policy(archive_after="14 days"), at("10-21"))
+    months = warehouse.table(MONTHS)
+    for later in (fact(2, "10-31 23"), fact(3, "10-02")):
+        facts.append(later)
+        roll_up_table(roll_up_days(warehouse, facts), months, LOCAL_MONTH)
+        assert rows_of(months.read()) == [(20241001, "UTC", len(facts))]
+
+
+def test_a_late_fact_counts_however_early_it_was_stamped(warehouse):
+    facts = [fact(1, "10-01 23", loaded="10-05")]
+    for loaded in ("10-05", "10-02"):
+        roll_up_days(warehouse, facts)
+        facts.append(fact(len(facts) + 1, "10-01 23", loaded=loaded))
+        assert rows_of(roll_up_days(warehouse, facts).read()) == [(20241001, "UTC", len(facts))]
 
 
 def test_the_dates_of_the_chosen_hours_reach_the_scan(spark, sample_dir):
