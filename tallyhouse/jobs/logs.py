@@ -7,15 +7,18 @@ into one task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import read_time
 from tallyhouse.functions.text import escape_angle_brackets, strip_white_space
+from tallyhouse.operators.lookup import look_up, measure
 from tallyhouse.operators.merge import upsert
 from tallyhouse.operators.running import block_of, running
-from tallyhouse.session import materialize
-from tallyhouse.sources.text_files import list_files, read_lines
+from tallyhouse.session import local_frame, materialize
+from tallyhouse.sources.text_files import list_files, read_lines, unlisted_files
 from tallyhouse.storage.table import Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -23,21 +26,31 @@ STAMP = r"\A\[\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\]"
 STAMP_LENGTH = len("[yyyy-MM-dd HH:mm:ss]")
 MARK_UPDATE = rf"(?s){STAMP} INFO: (Set|Forced) mark ([^ ]+) to (.*)\z"
 
-DIGEST_ERRORS = 5
-DIGEST_MESSAGE_LENGTH = 2000
+UNREADABLE = "<pre>Error: a log whose name starts with an underscore cannot be read</pre><br />"
 
 ERROR_DIGESTS = TableSpec(
     "log_error_digests",
     "log_name string, error_count bigint, distinct_errors bigint, digest string, run_no int",
     ("run_no",),
 )
-READ_POSITIONS = TableSpec("log_read_positions", "file_uri string, bytes bigint, lines bigint")
+# Per file: its size, its whole lines, and the error with which those of its log end, if any.
+READ_POSITIONS = TableSpec(
+    "log_read_positions", "file_uri string, bytes bigint, lines bigint, open_error string"
+)
 LOGGED_MARKS = TableSpec("logged_marks", "log_name string, mark_name string, mark_value string")
 
 
+@dataclass(frozen=True)
+class DigestSize:
+    """A digest shows a log's last so many distinct errors, each cut to so many characters."""
+
+    errors: int = 5
+    message_length: int = 2000
+
+
 def is_watched(log_name: Column) -> Column:
     """Live logs only: neither rotated nor hidden."""
-    return log_name.endswith(".log") & ~log_name.startswith(".")
+    return log_name.endswith(".log") & ~log_name.rlike(r"(\A|/)\.")
 
 
 def is_dated(line: Column) -> Column:
@@ -50,7 +63,7 @@ def message_of(record: Column) -> Column:
 
 
 def error_records(lines: DataFrame) -> DataFrame:
-    """``log_name``, ``first_line_no`` and whole ``record`` of every error."""
+    """``log_name``, ``first_line_no``, ``last_line_no`` and whole ``record`` of every error."""
     text = F.col("line_text")
     is_error = F.substr(text, F.lit(STAMP_LENGTH + 2)).contains("Error:")
     # Other dated lines only end the record before them; their text need not be shuffled.
@@ -73,7 +86,10 @@ def error_records(lines: DataFrame) -> DataFrame:
     return (
         headed.filter("head.is_error")
         .groupBy("log_name", F.col("head.line_no").alias("first_line_no"))
-        .agg(F.array_join(in_order["line_text"], "\n").alias("record"))
+        .agg(
+            F.max("line_no").alias("last_line_no"),
+            F.array_join(in_order["line_text"], "\n").alias("record"),
+        )
     )
 
 
@@ -88,56 +104,116 @@ def distinct_errors(errors: DataFrame) -> DataFrame:
     )
 
 
-def error_digests(lines: DataFrame) -> DataFrame:
-    """Per log with errors, their counts and the last five distinct ones as HTML."""
+def error_digests(records: DataFrame, size: DigestSize = DigestSize()) -> DataFrame:
+    """Per log of some ``error_records``, their counts and the last distinct ones as HTML."""
     errors = distinct_errors(
-        error_records(lines).withColumns(
-            {"message": message_of(F.col("record")), "occurrences": F.lit(1)}
-        )
+        records.withColumns({"message": message_of(F.col("record")), "occurrences": F.lit(1)})
     )
     counts = errors.groupBy("log_name").agg(
         F.sum("occurrences").alias("error_count"), F.count("*").alias("distinct_errors")
     )
-    shown = escape_angle_brackets(F.substring("message", 1, DIGEST_MESSAGE_LENGTH))
+    shown = escape_angle_brackets(F.substring("message", 1, size.message_length))
     html = F.concat(F.lit("<pre>"), shown, F.lit("</pre><br />")).alias("html")
-    # Spark applies a limit on row_number before the shuffle, so each task sends five rows a log.
+    # Spark applies a limit on row_number before the shuffle, so each task sends few rows a log.
     last_first = Window.partitionBy("log_name").orderBy(F.desc("first_line_no"))
     in_order = F.sort_array(F.collect_list(F.struct("first_line_no", html)))
     digests = (
         errors.withColumn("from_the_end", F.row_number().over(last_first))
-        .filter(F.col("from_the_end") <= DIGEST_ERRORS)
+        .filter(F.col("from_the_end") <= size.errors)
         .groupBy("log_name")
         .agg(F.array_join(in_order["html"], "").alias("digest"))
     )
     return counts.join(digests, "log_name")
 
 
-def digest_new_errors(folder: str, warehouse: Warehouse) -> DataFrame:
+def digest_new_errors(
+    folder: str, warehouse: Warehouse, size: DigestSize = DigestSize()
+) -> DataFrame:
     """Digest what the logs in ``folder`` have gained since the last run; store and return that.
 
-    Unchanged files are not opened, and a file that shrank is read from its start. The digests are
-    stored before the positions and under the positions' version, so a run that stops in between
-    is repeated in place.
+    Unchanged files are not opened, and a file that shrank is read from its start. An error at the
+    end of a log is reported as it stands, and again, whole, if it goes on. The digests are stored
+    before the positions and under the positions' version, so a run that stops in between is
+    repeated in place.
     """
+    spark = warehouse.spark
     digests, positions = warehouse.table(ERROR_DIGESTS), warehouse.table(READ_POSITIONS)
+    left_open = F.max(F.expr("IF(file_size >= bytes, open_error, NULL)"))
     files = materialize(
-        list_files(warehouse.spark, folder)
+        list_files(spark, folder)
         .filter(is_watched(F.col("name")))
         .join(positions.read(), "file_uri", "left")
+        .withColumn("open_error", left_open.over(Window.partitionBy("name")))
     )
     changed = files.filter("file_size IS DISTINCT FROM bytes")
-    lines = read_lines(changed)
-    unread = lines.filter("file_line_no > IF(file_size > bytes, lines, 0)")
-    run = (positions.version + 1,)
-    found = error_digests(unread.withColumnRenamed("name", "log_name"))
-    digests.replace_partitions(found.withColumn("run_no", F.lit(run[0])), [run])
+    lines = read_lines(changed.drop("open_error")).withColumnRenamed("name", "log_name")
+    ends = materialize(_file_ends(lines))
+    errors = materialize(_resumed_errors(lines, changed, ends))
 
-    reached = lines.groupBy("file_uri", "file_size").agg(F.max("file_line_no"))
-    unchanged = files.filter("file_size = bytes").select(*positions.schema.names)
-    positions.overwrite(unchanged.union(reached))
+    run = (positions.version + 1,)
+    unreadable = [(name, 1, 1, UNREADABLE, *run) for name in unlisted_files(spark, folder, ".log")]
+    found = error_digests(errors.filter("last_line_no > 0"), size).withColumn("run_no", F.lit(*run))
+    digests.replace_partitions(found.union(local_frame(spark, unreadable, digests.schema)), [run])
+
+    now_open = errors.filter("still_open IS NOT NULL").selectExpr("log_name AS name", "still_open")
+    is_resumed = F.bool_or(F.isnotnull("whole_lines")).over(Window.partitionBy("name"))
+    positions.overwrite(
+        files.join(ends, "file_uri", "left")
+        .join(now_open, "name", "left")
+        .select(
+            "file_uri",
+            F.col("file_size").alias("bytes"),
+            F.expr("coalesce(whole_lines, IF(file_size = bytes, lines, 0)) AS lines"),
+            F.when(is_resumed, F.col("still_open"))
+            .otherwise(F.col("open_error"))
+            .alias("open_error"),
+        )
+    )
     return digests.read([run]).drop("run_no")
 
 
+def _file_ends(lines: DataFrame) -> DataFrame:
+    """Per file: its ``last_line`` in the log, whether that ``is_cut``, and its ``whole_lines``."""
+    # Without its line feed the file is one byte short, or two over if it has a byte order mark.
+    is_cut = "max(file_size) - sum(octet_length(line_text) + 1) IN (-1, 2)"
+    return lines.groupBy("log_name", "file_uri").agg(
+        F.max("line_no").alias("last_line"),
+        F.expr(f"{is_cut} AS is_cut"),
+        F.expr(f"max(file_line_no) - int({is_cut}) AS whole_lines"),
+    )
+
+
+def _resumed_errors(lines: DataFrame, files: DataFrame, ends: DataFrame) -> DataFrame:
+    """The errors in the unread lines, with the one that the last run left open as line 0.
+
+    ``still_open`` is an error's whole lines, if more of it may follow.
+    """
+    log_ends = measure(
+        ends.groupBy("log_name").agg(
+            F.max("last_line").alias("last_line"), F.max_by("is_cut", "last_line").alias("is_cut")
+        )
+    )
+    # A line that was cut inside its stamp would look like a part of the record above it.
+    is_undecided = F.expr(
+        f"""is_cut AND line_no = last_line
+            AND startswith(line_text, '[') AND length(line_text) < {STAMP_LENGTH}"""
+    )
+    unread = lines.filter("file_line_no > IF(file_size > bytes, lines, 0)")
+    carried = files.selectExpr("name", "0L", "open_error").dropna().distinct()
+    records = error_records(
+        look_up(unread, log_ends, ["log_name"])
+        .filter(~is_undecided)
+        .select("log_name", "line_no", "line_text")
+        .union(carried)
+    )
+    last_line_length = r"length(substring_index(record, '\n', -1))"
+    without_last_line = f"left(record, length(record) - {last_line_length} - 1)"
+    still_open = f"""CASE WHEN last_line_no = last_line - int(is_cut) THEN record
+                          WHEN last_line_no = last_line AND first_line_no < last_line
+                          THEN {without_last_line} END"""
+    return look_up(records, log_ends, ["log_name"]).withColumn("still_open", F.expr(still_open))
+
+
 def replay_marks(lines: DataFrame) -> DataFrame:
     """Per log and mark: its final value, and how many updates were applied, stale or unreadable.
 

@@ -11,16 +11,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import look_up
 from tallyhouse.session import listing_in_few_tasks, scratch_table
-from tallyhouse.storage.files import escape_glob
+from tallyhouse.storage.files import Folder, escape_glob
+
+SEGMENT = r"\A(.*/)?\w+=([^/]+)/[^/]+\z"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_uri``, ``path``, ``file_size`` and text ``name`` of the files below ``folder``."""
+    """``file_uri``, ``path``, ``file_size`` and text ``name`` of the files below ``folder``.
+
+    A text is named by its path below the folder.
+    """
     with listing_in_few_tasks(spark):
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    segment_of = F.regexp_extract("path", r"/\w+=([^/]+)/[^/]+\z", 1)
-    name = F.when(segment_of == "", F.substring_index("path", "/", -1)).otherwise(
-        F.url_decode(F.replace(segment_of, F.lit("+"), F.lit("%2B")))
+    below = F.substr("path", F.lit(len(Folder(spark, folder).path) + 2))
+    outer, segment_of = (F.regexp_extract(below, SEGMENT, group) for group in (1, 2))
+    name = F.when(segment_of == "", below).otherwise(
+        F.concat(outer, F.url_decode(F.replace(segment_of, F.lit("+"), F.lit("%2B"))))
     )
     return files.select(
         F.col("_metadata.file_path").alias("file_uri"),
@@ -30,6 +36,15 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def unlisted_files(spark: SparkSession, folder: str, ending: str) -> list[str]:
+    """The files with this ending that Spark will not open, as their names start with '_'."""
+    top, found, level = Folder(spark, folder), [], ""
+    while top.has(f"{level}*"):
+        found += top.find(f"{level}_*{ending}")
+        level += "*/"
+    return [name for name in found if "=" not in name.rpartition("/")[2]]
+
+
 def read_lines(files: DataFrame) -> DataFrame:
     """The lines of listed files with the listing's columns.
 
