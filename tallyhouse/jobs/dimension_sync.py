@@ -140,13 +140,15 @@ def sync_dimensions(
     return [future.result() for future in running]
 
 
-def merge_history(target: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_history(
+    target: Table, batch: DataFrame, keys: Sequence[str], most_keys: int = MOST_KEYS
+) -> DataFrame:
     """Merge a batch of versions into a history dimension; return it with each row's ``origin``.
 
     The batch may overlap the table and repeat itself. Rows that share its key must be copies.
     """
-    if not 1 <= len(keys) <= MOST_KEYS:
-        raise ValueError(f"a history dimension takes one to {MOST_KEYS} key columns")
+    if not 1 <= len(keys) <= most_keys:
+        raise ValueError(f"a history dimension takes one to {most_keys} key columns")
     versions = batch.dropDuplicates(list(keys))
     merged = scratch_table(upsert_with_origin(target.read(), versions, keys))
     target.overwrite(merged.drop("origin"))

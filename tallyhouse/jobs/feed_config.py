@@ -25,7 +25,9 @@ INTERVALS = {"hour": HOUR, "day": DAY}
 ROLLUP_PERIODS = {"day": UTC_DAY, "month": UTC_MONTH}
 SETTINGS = (
     "interval",
+    "source",
     "target",
+    "optional",
     "transform",
     "row_id",
     "falling_ids",
@@ -33,6 +35,7 @@ SETTINGS = (
     "preconditions",
     "dimensions",
     "rollups",
+    "after_load",
 )
 
 
@@ -53,6 +56,9 @@ def job_from_config(
         tables = {**inputs, **{name: table.read() for name, table in stored.items()}}
         return warehouse.spark.sql(statement, rows=with_metrics(rows), **tables)
 
+    def execute(statement: str, rows: DataFrame) -> None:
+        run(statement, rows).write.format("noop").mode("overwrite").save()
+
     def extend(name: str, rows: DataFrame) -> None:
         values = run(dimensions[name]["values"], rows)
         extend_dimension(values, stored[name], dimensions[name]["id"])
@@ -63,6 +69,7 @@ def job_from_config(
         TableSpec(target["name"], target["schema"], tuple(target["partition_by"])),
         INTERVALS[section.get("interval", "hour")],
         transform=partial(run, section.get("transform", "SELECT * FROM {rows}")),
+        optional=section.get("optional", ()),
         row_id=section.get("row_id"),
         falling_ids=section.get("falling_ids", False),
         layout=FileAllowance(**allowance).at_most if allowance else balanced,
@@ -73,4 +80,5 @@ def job_from_config(
         ],
         preconditions=[Precondition(*named) for named in section.get("preconditions", {}).items()],
         before_load=[partial(extend, name) for name in dimensions],
+        after_load=[partial(execute, statement) for statement in section.get("after_load", ())],
     )

@@ -24,12 +24,19 @@ from tallyhouse.jobs.periods import Period
 from tallyhouse.jobs.preconditions import BLOCKED_DATASETS, Precondition, gate
 from tallyhouse.jobs.rollups import roll_up_table
 from tallyhouse.operators.aggregate import METRIC_PREFIX, latest
-from tallyhouse.operators.conform import conform
+from tallyhouse.operators.conform import SchemaProblem, conform, missing_columns
 from tallyhouse.operators.ids import id_range, unique_id_beyond
 from tallyhouse.operators.layout import Layout, as_is, balanced
 from tallyhouse.operators.lookup import look_up, measure
 from tallyhouse.session import materialize_observing
-from tallyhouse.storage.table import Marks, Partition, StagedWrite, Table, TableSpec
+from tallyhouse.storage.table import (
+    Marks,
+    Partition,
+    SchemaMismatchError,
+    StagedWrite,
+    Table,
+    TableSpec,
+)
 from tallyhouse.storage.warehouse import Warehouse
 
 FEED_COUNTERS = ("requests", "impressions", "clicks", "view_conversions", "click_conversions")
@@ -54,7 +61,8 @@ class Delivery(NamedTuple):
 def with_metrics(rows: DataFrame) -> DataFrame:
     """Feed rows with the fact's metric names and amounts read from their text."""
     counters = {name: METRIC_PREFIX + name for name in FEED_COUNTERS}
-    amounts = {METRIC_PREFIX + name: read_money(F.col(name)) for name in FEED_AMOUNTS}
+    given = [name for name in FEED_AMOUNTS if name in rows.columns]
+    amounts = {METRIC_PREFIX + name: read_money(F.col(name).cast("string")) for name in given}
     return rows.withColumnsRenamed(counters).withColumns(amounts)
 
 
@@ -69,16 +77,17 @@ class FeedJob:
     """How one feed becomes one fact.
 
     The target's partition keys start with the UTC time ids of an interval; further keys come from
-    the rows. ``transform`` sees feed rows with ``utc_timestamp`` and those ids, and its result is
-    conformed to the target. Column ``row_id`` gets new positive ids, or negative ones with
-    ``falling_ids``. Each rollup is built from the table before it in the list. Steps in
-    ``before_load`` and ``after_load`` get the feed rows of the run.
+    the rows. ``transform`` sees feed rows with ``utc_timestamp`` and those ids, and must give
+    every column of the target that is not ``optional``. Column ``row_id`` gets new positive ids, or
+    negative ones with ``falling_ids``. Each rollup is built from the table before it in the list.
+    Steps in ``before_load`` and ``after_load`` get the feed rows of the run.
     """
 
     feed: str
     target: TableSpec
     interval: timedelta = HOUR
     transform: Callable[[DataFrame], DataFrame] = with_metrics
+    optional: Sequence[str] = ()
     row_id: str | None = None
     falling_ids: bool = False
     layout: Layout = balanced
@@ -209,7 +218,10 @@ def _winners_to_load(listed: DataFrame, fact: Table) -> DataFrame:
 def _load(job: FeedJob, fact: Table, delivery: Delivery, marks: Marks) -> None:
     for step in job.before_load:
         step(delivery.rows)
-    facts = job.layout(conform(job.transform(delivery.rows), fact.schema), fact.partition_by)
+    transformed = job.transform(delivery.rows)
+    if missing := missing_columns(transformed, fact.schema, [*job.optional, job.row_id or ""]):
+        raise SchemaMismatchError(fact.name, SchemaProblem("name", missing[0]))
+    facts = job.layout(conform(transformed, fact.schema), fact.partition_by)
     if job.row_id:
         staged, id_marks = _stage_with_ids(job, fact, facts)
     else:

@@ -1,14 +1,14 @@
 """Exchange rates: loading the downloaded files, finding holes, and converting spend.
 
-The files arrive as ``file_name``, ``line_no`` and ``line_text``, the shape that
-``sources.text_files.read_lines`` gives them. Each holds one base currency's rates for one date.
+The files lie in a folder, or arrive as rows of ``file_name``, ``line_no`` and ``line_text``. Each
+holds one base currency's rates for one date.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import (
@@ -24,6 +24,7 @@ from tallyhouse.operators.aggregate import latest
 from tallyhouse.operators.layout import one_file_per_partition
 from tallyhouse.operators.running import as_of
 from tallyhouse.sources.landing import text_schema
+from tallyhouse.sources.text_files import list_files
 from tallyhouse.storage.table import Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -64,9 +65,17 @@ def quotes_as_text(lines: DataFrame) -> DataFrame:
     return quoted.withColumn("fields", fields).select("*", "fields.*").drop("fields")
 
 
-def typed_rates(lines: DataFrame) -> DataFrame:
+def read_rate_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The names of the CSV files below ``folder``, and their quotes like ``quotes_as_text``."""
+    names = list_files(spark, folder).select(F.substring_index("path", "/", -1).alias("file_name"))
+    reader = spark.read.options(**UNQUOTED_CSV, header=True, recursiveFileLookup=True)
+    quotes = reader.csv(folder, text_schema(FIELDS)).select("*", "_metadata.file_name")
+    return names, _with_file_facts(quotes)
+
+
+def typed_rates(files: DataFrame, quotes: DataFrame) -> DataFrame:
     """All quotes, plus the rate 1 that each file's base has against itself."""
-    quoted = quotes_as_text(lines).select(
+    quoted = quotes.select(
         "date_sid",
         "rate_date",
         "base",
@@ -74,19 +83,24 @@ def typed_rates(lines: DataFrame) -> DataFrame:
         read_as(F.col("exchange_rate"), UNSIGNED_DECIMAL_TEXT, "float").alias("exchange_rate"),
         read_time(F.col("last_updated"), f"{SECOND_TEXT}|{DAY_TEXT}").alias("last_updated"),
     )
-    identities = _with_file_facts(lines.select("file_name").distinct()).select(
+    identities = files.select(
         "date_sid", "rate_date", "file_base", "file_base", F.lit(1).cast("float"), "rate_date"
     )
     return quoted.union(identities)
 
 
 def load_rates(
-    lines: DataFrame, warehouse: Warehouse, start: date | None = None, end: date | None = None
+    names: DataFrame,
+    quotes: DataFrame,
+    warehouse: Warehouse,
+    start: date | None = None,
+    end: date | None = None,
 ) -> Table:
     """Load the dates from ``start`` to ``end`` into the rate table, one file each.
 
-    Without ``start`` the load resumes after the latest stored date. Dates that are stored in full
-    are skipped, unless both dates are given.
+    ``names`` has the ``file_name`` of every file, also of those without ``quotes``. Without
+    ``start`` the load resumes after the latest stored date. Dates that are stored in full are
+    skipped, unless both dates are given.
     """
     rates = warehouse.table(CURRENCY_RATES)
     stored_dates = [day for (day,) in rates.partitions]
@@ -94,9 +108,10 @@ def load_rates(
     wanted = F.col("date_sid") >= first
     if end:
         wanted &= F.col("date_sid") <= sid_of_date(end)
-    rows = typed_rates(lines).filter(wanted)
+    files = _with_file_facts(names.select("file_name").distinct())
+    rows = typed_rates(files, quotes).filter(wanted)
     if not (start and end) and any(day >= first for day in stored_dates):
-        currencies = rate_files(lines).agg(F.count_distinct("file_base")).first()[0]
+        currencies = files.agg(F.count_distinct("file_base")).first()[0]
         counts = rates.read().filter(wanted).groupBy("date_sid").count()
         rows = rows.join(counts.filter(F.col("count") == currencies**2), "date_sid", "left_anti")
     rates.replace_partitions(rows, layout=one_file_per_partition)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,16 +21,16 @@ def conform(
 ) -> DataFrame:
     """Select exactly the target's columns, in its order and with its types.
 
-    ``sources`` maps a source column to the target column it fills; others are matched by name.
-    A column that the source lacks is null, and so is a value that cannot be read or does not
-    fit. ``count_failures_as`` names an extra column that counts each row's lost values.
+    ``sources`` maps a source column to the target column it fills; others are matched by name,
+    in any case. A column that the source lacks is null, and so is a value that cannot be read or
+    does not fit. ``count_failures_as`` names an extra column that counts each row's lost values.
     """
     source_of = {wanted: source for source, wanted in (sources or {}).items()}
-    source_types = {field.name: field.dataType for field in rows.schema}
+    source_types = {field.name.lower(): field.dataType for field in rows.schema}
     columns: list[str | Column] = []
     converted: list[tuple[str, Column]] = []
     for field in as_schema(target):
-        source = source_of.get(field.name, field.name)
+        source = source_of.get(field.name, field.name).lower()
         if source not in source_types:
             columns.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif source_types[source] == field.dataType:
@@ -45,6 +45,12 @@ def conform(
     return rows.select(*columns)
 
 
+def missing_columns(rows: DataFrame, target: StructType, optional: Iterable[str] = ()) -> list[str]:
+    """The columns that ``conform`` would fill with nulls although they are not ``optional``."""
+    given = {name.lower() for name in [*rows.columns, *optional]}
+    return [name for name in target.names if name.lower() not in given]
+
+
 def _convert(value: Column, source: DataType, target: DataType) -> Column:
     if isinstance(source, StringType) and isinstance(target, DecimalType):
         return read_as(value, DECIMAL_TEXT, target)

@@ -33,7 +33,8 @@ def run_steps(
     """The result of every step by name.
 
     Arguments are bound as values. Results stay lazy, so Catalyst optimises across steps, and
-    they are not left behind as views of the session.
+    they are not left behind as views of the session. A step that no later one reads can only be a
+    guard, so it is evaluated in its turn.
     """
     results: dict[str, DataFrame] = {}
     for number, step in enumerate(steps, start=1):
@@ -41,6 +42,9 @@ def run_steps(
             results[step.name] = spark.sql(
                 step.statement, args=dict(arguments or {}), **{**inputs, **results}
             )
+            later = [following.statement for following in steps[number:]]
+            if later and not any(f"{{{step.name}}}" in statement for statement in later):
+                results[step.name].write.format("noop").mode("overwrite").save()
         except (PySparkException, KeyError) as error:
             raise StepError(f"step {number} ({step.name}) failed: {error}") from error
     return results

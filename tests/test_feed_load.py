@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from operator import methodcaller
 
 import pytest
 
@@ -14,7 +15,7 @@ from tallyhouse.jobs.periods import UTC_DAY, UTC_MONTH
 from tallyhouse.jobs.preconditions import BLOCKED_DATASETS, Precondition
 from tallyhouse.jobs.shared_fact import load_shared_fact
 from tallyhouse.plans import feeds
-from tallyhouse.storage.table import TableSpec
+from tallyhouse.storage.table import SchemaMismatchError, TableSpec
 from tests.support import (
     at,
     dataset,
@@ -199,6 +200,47 @@ def test_a_configured_load_extends_its_dimension_first(load, warehouse):
         job_from_config(JOB.feed, {**section, "row_ids": "typo"}, {}, warehouse)
 
 
+def test_an_empty_warehouse_has_loaded_nothing(spark, warehouse, tmp_path):
+    inputs = write_inputs(tmp_path, feed_datasets=[dataset(n, f"10-01 0{n}") for n in (1, 2)])
+    assert rows_of(feeds.unloaded_datasets(spark, inputs), "dataset_serial") == [(1,), (2,)]
+
+
+def test_a_misspelt_column_is_refused_before_anything_is_written(load, warehouse, tmp_path):
+    def naming(name: str, **settings) -> FeedJob:
+        renamed = methodcaller("withColumnRenamed", "clicks", name)
+        return replace(JOB, transform=renamed, **settings)
+
+    published = [dataset(3, "10-01 00"), dataset(4, "10-01 01")]
+    with pytest.raises(SchemaMismatchError, match="tot_clicks"):
+        load(published, naming("tot_cliks"))
+    assert not (tmp_path / "warehouse").exists()
+    load(published[:1], naming("TOT_Clicks"))
+    fact = load(published, naming("unused", optional=["tot_clicks"]))
+    assert rows_of(fact.read(), "dataset_serial", "tot_clicks") == [(3, 3), (4, None)]
+
+
+def test_a_feed_loads_from_its_own_folders_across_schema_versions(spark, warehouse, tmp_path):
+    versions = {
+        "v1": "1L AS dataset_serial, 5 AS plays",
+        "v2": "2L AS dataset_serial, 6L AS plays, 'tv' AS screen",
+    }
+    for name, columns in versions.items():
+        spark.sql(f"SELECT {columns}").write.parquet(str(tmp_path / name))
+    spark.sql("CREATE TABLE video_audit (loaded bigint) USING parquet")
+    target = {"name": "video", "schema": "utc_datehour_sid int, plays bigint, screen string"}
+    section = {
+        "source": [str(tmp_path / name) for name in versions],
+        "target": {**target, "partition_by": ["utc_datehour_sid"]},
+        "after_load": ["INSERT INTO video_audit SELECT count(*) FROM {rows}"],
+    }
+    published = [dataset(n, f"10-01 0{n}", "video") for n in (1, 2)]
+    inputs = write_inputs(tmp_path, feed_datasets=published)
+    config = {"feeds": {"video": section}}
+    fact = feeds.configured_feed_load(spark, inputs, warehouse.path, config, "video")
+    assert rows_of(fact) == [(2024100101, 5, None), (2024100102, 6, "tv")]
+    assert rows_of(spark.table("video_audit")) == [(2,)]
+
+
 def test_the_shared_fact_equals_applying_datasets_one_by_one(spark, warehouse):
     pick = random.Random(3).choice
     published = [

@@ -190,6 +190,9 @@ def test_sql_steps_bind_arguments_and_stop_at_a_failure(spark):
     assert rows_of(run_steps(spark, steps, inputs, arguments)["last"]) == [(2, "x' OR '1")]
     with pytest.raises(StepError, match=r"step 1 \(last\)"):
         run_steps(spark, steps[::-1], inputs, arguments)
+    guard = SqlStep("guard", "SELECT assert_true(id < 2) FROM {numbers}")
+    with pytest.raises(StepError, match=r"step 1 \(guard\)"):
+        run_steps(spark, [guard, *steps], inputs, arguments)
 
 
 def test_profile_counts_code_points_and_minus_signs(spark):
@@ -204,7 +207,7 @@ def test_profile_counts_code_points_and_minus_signs(spark):
 
 def test_sketches_count_a_value_once_across_days(spark):
     rows = spark.range(300_000).selectExpr("id % 7 AS day", "id % 100000 AS n", "int(NULL) AS none")
-    combined = combine_sketches(column_sketches(rows, "day", ["n", "none"]), [])
+    combined = combine_sketches(column_sketches(rows, ["day"], ["n", "none"]), [])
     assert rows_of(combined) == [
         ("n", 300_000, 0, pytest.approx(100_000, rel=0.05)),
         ("none", 300_000, 300_000, 0),
