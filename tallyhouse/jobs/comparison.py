@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyhouse.functions.parsing import read_iso_time
 from tallyhouse.functions.time_ids import date_sid
@@ -22,7 +24,7 @@ from tallyhouse.operators.compare import (
 )
 from tallyhouse.operators.conform import conform
 from tallyhouse.operators.lookup import look_up_pruned
-from tallyhouse.session import materialize_observing
+from tallyhouse.session import materialize, materialize_observing
 from tallyhouse.storage.table import Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -32,6 +34,11 @@ COMPARISONS = TableSpec(
         metric_value {METRIC_VALUE}, source_name string, run_no int""",
     ("run_no",),
 )
+TEXT_DIFFERENCES = replace(
+    COMPARISONS,
+    name="text_differences",
+    schema=COMPARISONS.schema.replace("bigint", "string").replace(METRIC_VALUE, "string"),
+)
 SLICE = ("table_name", "partition_key", "partition_value", "metric")
 # The endings of time ids, from fine to coarse.
 TIME_ID_ENDINGS = ("datehour_sid", "date_sid", "month_sid")
@@ -52,7 +59,7 @@ def snapshot_facts(
     snapshots = [
         _new_totals(rows, comparisons, name, source_name) for name, rows in chosen.items()
     ]
-    _record(comparisons, reduce(DataFrame.union, snapshots))
+    record(comparisons, reduce(DataFrame.union, snapshots))
     warehouse.load_state.record_run(f"fact_snapshot_{source_name}")
     return comparisons
 
@@ -83,6 +90,54 @@ def _new_totals(facts: DataFrame, comparisons: Table, table: str, source: str) -
     return summed.withColumns({column: F.lit(value) for column, value in labels.items()})
 
 
+def record_local_hours(
+    table: str,
+    source: str,
+    facts: DataFrame,
+    clocks: Mapping[str, Callable[[DataFrame], DataFrame]],
+    comparisons: Table,
+) -> None:
+    """Record a fact's totals per local hour. Each clock adds the hour id by which it is named.
+
+    A local day whose recorded row counts still add up to its facts stays as it is, and only its
+    unrecorded hours are added. Any other is recorded anew. Metrics are read for those hours alone.
+    """
+    metrics, hour = metric_columns(facts.columns), ["partition_key", "partition_value"]
+    day, date_of_hour = ["partition_key", "day"], {"day": F.expr("partition_value div 100")}
+    local = {
+        name: clock(facts).withColumn("partition_value", F.col(name).cast("bigint"))
+        for name, clock in clocks.items()
+    }
+
+    def on_all_clocks(step: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+        parts = [step(n, rows).withColumn("partition_key", F.lit(n)) for n, rows in local.items()]
+        return reduce(DataFrame.union, parts)
+
+    filed = ["utc_date_sid", "partition_value"]
+    counts = materialize(
+        on_all_clocks(lambda _, rows: rows.groupBy(*filed).count()).withColumns(date_of_hour)
+    )
+    is_own = (F.col("table_name") == table) & (F.col("source_name") == source)
+    recorded = (
+        comparisons.read()
+        .filter(is_own & F.col("partition_key").isin(*clocks) & (F.col("metric") == "rowcount"))
+        .withColumns(date_of_hour)
+    )
+    balance = counts.select(*day, "count").union(recorded.select(*day, -F.col("metric_value")))
+    stale = balance.groupBy(*day).agg(F.sum("count").alias("gap")).filter("gap != 0")
+    discarded = materialize(recorded.join(stale, day, "left_semi").select(*hour, "run_no"))
+    due = counts.join(recorded.join(discarded, hour, "left_anti"), hour, "left_anti")
+
+    def totals_due(name: str, rows: DataFrame) -> DataFrame:
+        hours = due.filter(F.col("partition_key") == name).select(*filed)
+        chosen = look_up_pruned(rows.select(*filed, *metrics), hours, filed, filed[0])
+        return long_totals(chosen, F.col("partition_value"), "partition_value", metrics)
+
+    labels = {"table_name": F.lit(table), "source_name": F.lit(source)}
+    added = on_all_clocks(totals_due)
+    record(comparisons, added.withColumns(labels), discarded.withColumns(labels))
+
+
 def reconcile(recorded: DataFrame, first: str, second: str) -> DataFrame:
     """Pair two sources' recorded totals as ``<first>_value`` and ``<second>_value``.
 
@@ -109,12 +164,19 @@ def reconcile(recorded: DataFrame, first: str, second: str) -> DataFrame:
     )
 
 
-def _record(comparisons: Table, rows: DataFrame) -> int:
-    """Add ``rows`` as the next run and return its number."""
+def record(comparisons: Table, rows: DataFrame, discarded: DataFrame | None = None) -> int:
+    """Add ``rows`` as the next run and return its number.
+
+    The same commit removes the earlier rows that equal a ``discarded`` one in all of its columns,
+    of which ``run_no`` is one.
+    """
     run_no = comparisons.version + 1
-    comparisons.replace_partitions(
-        conform(rows.withColumn("run_no", F.lit(run_no)), comparisons.schema)
-    )
+    rows, earlier = conform(rows.withColumn("run_no", F.lit(run_no)), comparisons.schema), []
+    if discarded is not None:
+        earlier = comparisons.partitions_of(discarded)
+        kept = comparisons.read(earlier).join(discarded, discarded.columns, "left_anti")
+        rows = rows.unionByName(kept)
+    comparisons.replace_partitions(rows, earlier)
     return run_no
 
 
@@ -124,29 +186,36 @@ def compare_dimension(
     comparisons: Table,
     partition_key: str | None = None,
     excluding: Sequence[str] = (),
+    keys: Sequence[str] = (),
+    too_many: int = TOO_MANY_DIFFERENCES,
 ) -> DataFrame:
     """The key counts in which two named copies of a dimension differ, in long form.
 
-    The keys are chosen by ``key_columns``; the first, or ``partition_key``, labels the rows, with
-    -1 for null. All differences are returned, and ``recorded`` says which were also stored.
+    Without ``keys`` they are chosen by ``key_columns``. The first, or ``partition_key``, labels the
+    rows, with -1 for null. All differences are returned, and ``recorded`` says which were also
+    stored. If any key is no whole number, all values are text and are stored in a companion table.
     """
-    keys = key_columns(next(iter(sides.values())).columns, excluding)
+    schema = next(iter(sides.values())).schema
+    keys = keys or key_columns(schema.names, excluding)
     partition_key = partition_key or keys[0]
     others = [key for key in keys if key != partition_key]
+    kind = "bigint"
+    if not all(isinstance(schema[key].dataType, IntegralType) for key in [partition_key, *others]):
+        kind, comparisons = "string", comparisons.companion(TEXT_DIFFERENCES)
     labelled = count_differences(dict(sides), [partition_key, *others]).withColumns(
         {
             "partition_key": F.lit(partition_key),
-            "partition_value": F.coalesce(partition_key, F.lit(-1)).cast("bigint"),
+            "partition_value": F.coalesce(F.col(partition_key).cast(kind), F.lit(-1).cast(kind)),
         }
     )
     labels = ["source_name", "partition_key", "partition_value"]
     differences, sizes = materialize_observing(
-        long_form(labelled, labels, [*others, "rowcount"], "bigint"),
+        long_form(labelled, labels, [*others, "rowcount"], kind),
         **{side: F.count_if(F.col("source_name") == side) for side in sides},
     )
-    few = [side for side, size in sizes.items() if size < TOO_MANY_DIFFERENCES]
+    few = [side for side, size in sizes.items() if size < too_many]
     judged = differences.withColumn("recorded", F.col("source_name").isin(few))
-    _record(comparisons, judged.filter("recorded").withColumn("table_name", F.lit(table_name)))
+    record(comparisons, judged.filter("recorded").withColumn("table_name", F.lit(table_name)))
     return judged
 
 
@@ -171,7 +240,7 @@ def compare_with_store(
         for name, (rows, time) in sides.items()
     ]
     labels = {"table_name": F.lit(table_name), "partition_key": F.lit("utc_date_sid")}
-    run_no = _record(comparisons, reduce(DataFrame.union, daily).withColumns(labels))
+    run_no = record(comparisons, reduce(DataFrame.union, daily).withColumns(labels))
     paired = reconcile(comparisons.read([(run_no,)]), *sides)
     day = F.col("partition_value").cast("int").alias("utc_date_sid")
     return paired.select(day, "metric", "warehouse_value", "store_value", "difference", "outcome")

@@ -43,14 +43,27 @@ def with_advertiser_time(facts: DataFrame, history: DataFrame) -> DataFrame:
     """
     versions = history.select(*ADVERTISER, "advertiser_timezone", "epoch", "history_id")
     current = latest(versions, ADVERTISER, ["epoch", "history_id"])
-    advertisers = measure(
-        current.select(*ADVERTISER, zone_or_utc("advertiser_timezone").alias("zone")),
-        zones=F.collect_set("zone"),
-    )
-    hours = in_each_zone(facts.select("utc_timestamp").distinct(), advertisers.figures["zones"])
+    clocks = current.select(*ADVERTISER, zone_or_utc("advertiser_timezone").alias("zone"))
+    return _with_local_time(facts, clocks, ADVERTISER, "advt")
+
+
+def with_platform_time(facts: DataFrame, platforms: DataFrame) -> DataFrame:
+    """The facts of listed platforms with ``instance_date_sid`` and ``instance_datehour_sid``."""
+    clocks = platforms.select("platform_id", zone_or_utc("timezone").alias("zone"))
+    return _with_local_time(facts, clocks, ["platform_id"], "instance")
+
+
+def _with_local_time(
+    facts: DataFrame, clocks: DataFrame, keys: Sequence[str], prefix: str
+) -> DataFrame:
+    owners = measure(clocks, zones=F.collect_set("zone"))
+    hours = in_each_zone(facts.select("utc_timestamp").distinct(), owners.figures["zones"])
     local = local_time(F.col("utc_timestamp"), F.col("zone"))
-    ids = {"advt_date_sid": date_sid(local), "advt_datehour_sid": datehour_sid(local).cast("int")}
-    zoned = look_up(facts, advertisers, ADVERTISER)
+    ids = {
+        f"{prefix}_date_sid": date_sid(local),
+        f"{prefix}_datehour_sid": datehour_sid(local).cast("int"),
+    }
+    zoned = look_up(facts, owners, keys)
     return look_up(zoned, measure(hours.withColumns(ids)), hours.columns).drop("zone")
 
 

@@ -28,8 +28,10 @@ def long_totals(rows: DataFrame, key: Column, name: str, metrics: Sequence[str])
     return long_form(summed, [name], [*metrics, "rowcount"])
 
 
-def key_columns(columns: Iterable[str], excluding: Sequence[str] = ()) -> list[str]:
-    """Up to three columns that look like keys, or else the first column.
+def key_columns(
+    columns: Iterable[str], excluding: Sequence[str] = (), most: int = MOST_KEYS
+) -> list[str]:
+    """At ``most`` so many columns that look like keys, or else the first column.
 
     Names that contain a word of ``excluding`` are passed over.
     """
@@ -39,7 +41,7 @@ def key_columns(columns: Iterable[str], excluding: Sequence[str] = ()) -> list[s
         for name in columns
         if name.endswith(KEY_ENDINGS) and not any(word in name for word in excluding)
     ]
-    return keys[:MOST_KEYS] or columns[:1]
+    return keys[:most] or columns[:1]
 
 
 def count_differences(sides: dict[str, DataFrame], keys: Sequence[str]) -> DataFrame:

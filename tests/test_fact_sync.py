@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from itertools import product
 
 from tallyhouse.functions.time_ids import HOUR
@@ -70,7 +71,7 @@ def test_a_closing_hour_patches_its_local_day_and_loses_no_row(spark, warehouse,
     written = sync.fact_sync(spark, inputs, warehouse.path)
     changes = rows_of(written, "row_sid", "reloaded", "patched")
     assert changes == [(1, False, True), (4, True, False)]
-    assert rewritten_since(before, target) == [(20241001,), (20241005,)]
+    assert rewritten_since(before, target) == [(20241001, 15), (20241005, 0)]
     assert rows_of(target.read(), "row_sid", "tot_spend") == [(1, 9), (2, 1), (3, 1), (4, 1)]
     assert sync.fact_sync(spark, inputs, warehouse.path).isEmpty()
 
@@ -94,3 +95,27 @@ def test_draining_goes_on_from_the_stored_state(spark, warehouse, tmp_path):
         (hour, n // 10 + 1, False, min(n, 1), (13, 3, 0)[n // 10]) for n, hour in enumerate(hours)
     ]
     assert warehouse.table(sync.REPLICA).time_mark(LAST_RELOADED) == hours[-1]
+
+
+def test_a_configured_master_is_synced_and_its_drift_repaired(spark, warehouse, tmp_path):
+    def master(name: str, spend: dict[int, Decimal | int]) -> dict:
+        facts = [fact(n, f"10-01 0{n}", tot_spend=amount) for n, amount in spend.items()]
+        rows = input_frame(spark, "hourly_fact", facts)
+        rows.toDF(*map(str.upper, rows.columns)).write.orc(str(tmp_path / name))
+        source = {"path": str(tmp_path / name), "format": "orc"}
+        return {"masters": {"copy": "export"}, "sources": {"export": source}}
+
+    states = [state("master", at(f"10-01 0{n}"), UNSETTLED) for n in (1, 2, 3)]
+    inputs = write_inputs(tmp_path, rollup_state=states, revenue_patches=[])
+    sync.fact_sync(spark, inputs, warehouse.path, "copy", config=master("old", {1: 1, 2: 2, 3: 3}))
+    copy, config = warehouse.table("copy"), master("new", {1: Decimal("1.0001"), 2: 20, 4: 4})
+    before = folders_of(copy)
+    with stopping_at_commit("copy"):
+        sync.repair_fact_drift(spark, inputs, warehouse.path, config, "copy")
+    assert rewritten_since(before, copy) == []
+
+    for actions in (["keep", "reload", "load"], ["keep"] * 3):
+        done = sync.repair_fact_drift(spark, inputs, warehouse.path, config, "copy")
+        assert [action for _, action in rows_of(done, "utc_timestamp", "action")] == actions
+        assert rewritten_since(before, copy) == [(20241001, hour) for hour in (2, 3, 4)]
+        assert rows_of(copy.read(), "row_sid", "tot_spend") == [(1, 1), (2, 20), (4, 4)]

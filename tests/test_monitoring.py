@@ -40,7 +40,7 @@ def test_snapshots_of_two_sources_show_where_they_differ(spark, warehouse, tmp_p
     for source in ("warehouse", "master"):
         recorded = comparisons.fact_compare_snapshot(spark, inputs, warehouse.path, source=source)
     days = recorded.filter("table_name = 'utc_day' AND metric = 'tot_spend'")
-    assert rows_of(days, "partition_key", "metric_value") == [("utc_date_sid", 3)]
+    assert rows_of(days, "partition_key", "metric_value") == [("utc_date_sid", Decimal("3.0003"))]
 
     paired = comparisons.reconcile_snapshots(spark, warehouse.path)
     differing = paired.filter("table_name = 'hourly_fact' AND outcome != 'match'")
@@ -48,6 +48,17 @@ def test_snapshots_of_two_sources_show_where_they_differ(spark, warehouse, tmp_p
     assert found == [(2024100122, "tot_spend", Decimal("0.0002"))]
 
 
+def test_text_keys_are_compared_as_text(spark, warehouse):
+    master = input_frame(spark, "crm_accounts", [{"account_id": k, "parent_id": "p"} for k in "ab"])
+    sides = {"master": master, "copy": master.filter("account_id = 'a'")}
+    found = compare_dimension("crm", sides, warehouse.table(COMPARISONS))
+    assert rows_of(found, "source_name", "partition_value", "metric", "metric_value") == [
+        ("master", "b", "advertiser_account_nk", None),
+        ("master", "b", "parent_id", "p"),
+        ("master", "b", "rowcount", "1"),
+    ]
+
+
 def test_a_late_fact_shows_against_stored_days_and_an_export(spark, warehouse, tmp_path):
     inputs = write_inputs(tmp_path, hourly_fact=[fact(1, "10-01 23", tot_clicks=1)])
     rollups.utc_daily_rollup(spark, inputs, warehouse.path)
@@ -102,6 +113,30 @@ def test_digests_cover_new_lines_and_restart_after_a_log_shrinks(spark, warehous
     assert warehouse.table(logs.ERROR_DIGESTS).read().count() == 3
 
 
+def test_a_log_cut_at_any_byte_yields_every_error_whole(spark, warehouse, tmp_path):
+    errors = ["Error: é one\n  at a\n[  at b", "Error: two"]
+    log = f"{STAMP} {errors[0]}\n{STAMP} INFO: fine\n  on\n{STAMP} {errors[1]}\n".encode()
+    folders = [tmp_path / "logs" / str(cut) for cut in range(len(log) + 1)]
+    digests = dict.fromkeys((f"{folder.name}/job.log" for folder in folders), "")
+    for more in (0, 9, len(log)):
+        for cut, folder in enumerate(folders):
+            folder.mkdir(parents=True, exist_ok=True)
+            (folder / "job.log").write_bytes(log[: cut + more])
+        found = monitoring.digest_log_folder(spark, str(tmp_path / "logs"), warehouse.path)
+        for name, digest in rows_of(found, "log_name", "digest"):
+            digests[name] += digest
+    for name, digest in digests.items():
+        assert all(f"<pre>{error}</pre>" in digest for error in errors), name
+        assert "  on" not in digest, name
+
+
+def test_a_log_that_cannot_be_opened_is_reported(spark, warehouse, tmp_path):
+    (tmp_path / "logs" / "a").mkdir(parents=True)
+    (tmp_path / "logs" / "a" / "_w.log").write_text(f"{STAMP} Error: hidden\n")
+    found = monitoring.digest_log_folder(spark, str(tmp_path / "logs"), warehouse.path)
+    assert rows_of(found, "log_name", "digest") == [("a/_w.log", logs.UNREADABLE)]
+
+
 def test_a_forced_update_moves_a_logged_mark_back(spark):
     updates = [
         ("Set", "2024-10-05"),
