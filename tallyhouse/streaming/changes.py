@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.patches import patch_stored_fact
@@ -26,7 +27,7 @@ def keep_current_versions(
     """Keep the last version by ``order`` of each key; versions with a null key are left out.
 
     The dimension is partitioned by a hash ``bucket`` of the key, so that a small batch rewrites a
-    small part of it.
+    small part of it, and none at all for versions that are known or superseded.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -35,7 +36,14 @@ def keep_current_versions(
     def merge(batch: DataFrame, marks: Marks) -> None:
         bucket, layout = bucket_of(dimension, keys, buckets)
         keyed = conform(batch.withColumn(BUCKET, bucket), dimension.schema)
-        merge_partitions(dimension, materialize(newest(keyed)), newest, {**marks, **layout})
+        offered = materialize(newest(keyed))
+        if dimension.exists:
+            held = dimension.read(dimension.partitions_of(offered))
+            ranks = held.select(*keys, F.struct(*order).alias("_held"))
+            wins = F.isnull("_held") | (F.struct(*order) > F.col("_held"))
+            compared = offered.join(ranks, list(keys), "left")
+            offered = materialize(compared.filter(wins).drop("_held"))
+        merge_partitions(dimension, offered, newest, {**marks, **layout})
 
     needed = columns_for(dimension, versions).dropna(subset=list(keys))
     return merge_stream(needed, dimension, merge, every)

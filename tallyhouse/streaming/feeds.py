@@ -23,14 +23,20 @@ DELIVERY_MARKS = TableSpec(
 )
 
 
-def stage_by_date(rows: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def stage_by_date(
+    rows: DataFrame, folder: str, every: str | None = None, files_per_date: int | None = None
+) -> StreamingQuery:
     """Append feed rows to ``folder/rows`` by the date of their interval.
 
     Rows with an unreadable interval are kept in the partition for null. Spark's file sink makes
-    this exactly once, provided that the folder is read through Spark.
+    this exactly once, provided that the folder is read through Spark. A batch writes at most
+    ``files_per_date``, by default as many as there are cores, so one date can still use them all.
     """
     dated = rows.withColumn("utc_date_sid", date_sid(read_interval(F.col("ds_interval"))))
-    writer = dated.writeStream.format("parquet").partitionBy("utc_date_sid")
+    files = files_per_date or rows.sparkSession.sparkContext.defaultParallelism
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(files))
+    spread = dated.repartition("utc_date_sid", salt)
+    writer = spread.writeStream.format("parquet").partitionBy("utc_date_sid")
     return start(writer.option("path", f"{folder}/rows"), f"{folder}/stream", every)
 
 

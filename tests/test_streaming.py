@@ -120,15 +120,18 @@ def test_delivery_marks_never_move_back(follower):
     assert rows_of(deliver(*rows[1:])) == [("traffic_hourly", 1, at("10-02 05"), 3)]
 
 
-def test_an_older_line_item_version_changes_nothing(follower):
+def test_an_older_line_item_version_changes_nothing(follower, warehouse):
     def version(history_id: int, epoch: int, name: str | None, platform: int | None = 1) -> dict:
         key = {"line_item_nk": 1, "platform_id": platform}
         return {**key, "history_id": history_id, "epoch": epoch, "line_item_name": name}
 
     deliver = follower(streams.follow_line_items, "line_item_history")
     deliver(version(2, 5, None), version(1, 5, "tied"))
+    dimension = warehouse.table(streams.LIVE_LINE_ITEMS)
+    before = folders_of(dimension)
     current = deliver(version(3, 4, "older"), version(4, 9, "keyless", platform=None))
     assert rows_of(current, "history_id", "line_item_name") == [(2, None)]
+    assert rewritten_since(before, dimension) == []
 
 
 def test_patches_may_come_out_of_order(follower):
