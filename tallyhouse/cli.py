@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from importlib import import_module
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -73,15 +73,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
     elif kind in READERS:
         read, metavar = READERS[kind]
         required = parameter.default is parameter.empty
-        # A scheduled run works once, on the inputs as they are, at the present time.
-        live = {"now": datetime.now(UTC).replace(tzinfo=None), "replay_at": (), "runs": 1}
         command.add_argument(
             flag,
             type=read,
             metavar=metavar,
             nargs="*" if get_origin(hint) is Sequence else None,
             required=required,
-            default=live.get(parameter.name, parameter.default),
+            default=parameter.default,
             help=None if required else "default: %(default)s",
         )
 

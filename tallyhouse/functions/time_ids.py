@@ -6,7 +6,7 @@ All times are ``timestamp_ntz``, so no result depends on the session's time zone
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ DAY = timedelta(days=1)
 UTC_TIME_IDS = ("utc_date_sid", "utc_hour_sid", "utc_datehour_sid", "utc_month_sid")
 
 
+def utc_now() -> datetime:
+    """The clock, without a zone like all times here."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def time_literal(value: datetime | None) -> Column:
     """``value`` as it reads; ``F.lit`` would shift it by the machine's zone."""
     return F.lit(value.isoformat() if value else None).cast("timestamp_ntz")

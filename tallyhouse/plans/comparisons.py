@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import comparison
 from tallyhouse.jobs.comparison import COMPARISONS
+from tallyhouse.jobs.local_time import with_advertiser_time, with_platform_time
 from tallyhouse.jobs.periods import LOCAL_DAY, UTC_DAY
 from tallyhouse.operators.aggregate import metric_columns
 from tallyhouse.plans.rollups import PLATFORM_DAYS, UTC_DAYS, loaded_before
-from tallyhouse.plans.settings import ALL_METRICS, load_config, source_reader
+from tallyhouse.plans.settings import ALL_METRICS, Config, current_facts, load_config, source_reader
 from tallyhouse.sources.inputs import AMOUNTS, COUNTERS, read_input
+from tallyhouse.storage.table import WHOLE_TABLE, Table
 from tallyhouse.storage.warehouse import Warehouse
 
 
@@ -21,10 +24,10 @@ def fact_compare_snapshot(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    config: str | None = None,
+    config: Config = None,
     source: str = "master",
     only: str | None = None,
-    replay_at: Sequence[datetime] = (datetime(2024, 10, 20),),
+    replay_at: Sequence[datetime] = (),
 ) -> DataFrame:
     """Record the totals of each hour or day once, for later comparison with another source.
 
@@ -44,6 +47,43 @@ def fact_compare_snapshot(
     return comparison.snapshot_facts(source, facts, warehouse, only).read()
 
 
+def local_hour_compare_run(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    config: Config = None,
+    source: str = "master",
+    only: str | None = None,
+    replay_at: Sequence[datetime] = (),
+) -> DataFrame:
+    """Record totals per platform hour and advertiser hour, and anew for days that gained facts.
+
+    It takes the configured facts, or ``only`` one: for the ``source`` 'warehouse' its stored tables
+    of those names. A new warehouse first records them as they stood at each time of ``replay_at``.
+    """
+    warehouse, settings = Warehouse(spark, warehouse_dir), load_config(config)
+    read, comparisons = source_reader(spark, data_dir, settings), warehouse.table(COMPARISONS)
+    clocks = {
+        "instance_datehour_sid": partial(with_platform_time, platforms=read("platform_dim")),
+        "advt_datehour_sid": partial(with_advertiser_time, history=read("line_item_history")),
+    }
+    tables = [only] if only else settings["comparison"]["facts"]
+    earlier = () if comparisons.exists else replay_at
+    for table in tables:
+        is_stored = source == "warehouse"
+        facts = warehouse.existing(table).read(WHOLE_TABLE) if is_stored else read(table)
+        for seen in [*[loaded_before(facts, time) for time in earlier], facts]:
+            comparison.record_local_hours(table, source, seen, clocks, comparisons)
+    warehouse.load_state.record_run(f"local_hour_snapshot_{source}")
+    recorded = comparisons.read()
+    own = recorded.filter(
+        (recorded.source_name == source)
+        & recorded.table_name.isin(tables)
+        & recorded.partition_key.isin(*clocks)
+    ).drop("source_name")
+    return own.drop("table_name") if len(tables) == 1 else own
+
+
 def reconcile_snapshots(
     spark: SparkSession, warehouse_dir: str, first: str = "master", second: str = "warehouse"
 ) -> DataFrame:
@@ -57,16 +97,17 @@ def compare_stored_dimension(
     data_dir: str,
     warehouse_dir: str,
     dimension: str,
-    config: str | None = None,
+    config: Config = None,
 ) -> DataFrame:
     """The key counts in which a configured dimension differs from its source."""
     warehouse, settings = Warehouse(spark, warehouse_dir), load_config(config)
-    source = settings["dimensions"][dimension].get("source", dimension)
+    section = settings["dimensions"][dimension]
     sides = {
-        "master": source_reader(spark, data_dir, settings)(source),
+        "master": source_reader(spark, data_dir, settings)(section.get("source", dimension)),
         "copy": warehouse.existing(dimension).read(),
     }
-    return comparison.compare_dimension(dimension, sides, warehouse.table(COMPARISONS))
+    keys = section.get("keys", ())
+    return comparison.compare_dimension(dimension, sides, warehouse.table(COMPARISONS), keys=keys)
 
 
 def compare_stored_days(spark: SparkSession, data_dir: str, warehouse_dir: str) -> DataFrame:
@@ -76,7 +117,8 @@ def compare_stored_days(spark: SparkSession, data_dir: str, warehouse_dir: str)
         "utc": (UTC_DAY, warehouse.table(UTC_DAYS).read()),
         "platform": (LOCAL_DAY, warehouse.table(PLATFORM_DAYS).read()),
     }
-    facts = read_input(spark, data_dir, "hourly_fact")
+    facts = current_facts(warehouse, data_dir)
+    facts = facts.read(WHOLE_TABLE) if isinstance(facts, Table) else facts
     return comparison.compare_hours_with_days(facts, day_tables, [*COUNTERS, *AMOUNTS])
 
 

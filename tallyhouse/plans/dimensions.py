@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import read_time, time_form
+from tallyhouse.functions.time_ids import utc_now
 from tallyhouse.jobs import rates
 from tallyhouse.jobs.crm import Field, load_records
 from tallyhouse.jobs.dimension_extend import (
@@ -30,11 +31,10 @@ from tallyhouse.jobs.dimension_sync import (
 from tallyhouse.jobs.line_items import LINE_ITEM, current_versions
 from tallyhouse.operators.lookup import look_up
 from tallyhouse.plans.feeds import created_before
-from tallyhouse.plans.settings import AS_OF, load_config, source_reader
+from tallyhouse.plans.settings import Config, load_config, source_reader
 from tallyhouse.session import local_frame
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.text_files import list_files, read_lines
 from tallyhouse.storage.warehouse import Warehouse
 
 LINE_ITEM_DIM = Dimension("line_item_dim", "line_item_history", LINE_ITEM, stamp="sync_run")
@@ -64,7 +64,7 @@ def dimension_sync(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    replay_at: Sequence[int] = (7000,),
+    replay_at: Sequence[int] = (),
 ) -> DataFrame:
     """Keep the line item dimension in step with the latest versions of its history.
 
@@ -83,15 +83,15 @@ def dimension_batch_sync(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    config: str | None = None,
+    config: Config = None,
     only: str | None = None,
-    replay_at: Sequence[int] = (7000,),
-    runs: int = 2,
+    replay_at: Sequence[int] = (),
+    runs: int = 1,
 ) -> DataFrame:
     """Sync all configured dimensions, or ``only`` one, and report each run's outcomes.
 
     A new warehouse is first synced at each epoch of ``replay_at``. Of the ``runs`` that follow,
-    the second shows whether the first left anything behind. Sources are read from the
+    a second shows whether the first left anything behind. Sources are read from the
     configuration's ``database`` if it has one, else from ``data_dir``.
     """
     settings, warehouse = load_config(config), Warehouse(spark, warehouse_dir)
@@ -112,7 +112,7 @@ def dimension_batch_sync(
 
 
 def copy_source_table(
-    spark: SparkSession, data_dir: str, warehouse_dir: str, table: str, config: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str, table: str, config: Config = None
 ) -> DataFrame:
     """Replace a stored table by the whole source table of that name, which must still fit it."""
     target = Warehouse(spark, warehouse_dir).table(table)
@@ -131,19 +131,22 @@ def extract_from_database(
 
 
 def carrier_dim_extend(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Add the feed's unseen carrier code lists to the dimension; return the added rows."""
     known = read_input(spark, data_dir, "carrier_dim")
     carriers = Warehouse(spark, warehouse_dir).imported(CARRIERS, known)
-    return extend_carriers(read_input(spark, data_dir, "feed_rows"), carriers, now)
+    return extend_carriers(read_input(spark, data_dir, "feed_rows"), carriers, now or utc_now())
 
 
 def topic_group_dim_extend(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    replay_at: Sequence[datetime] = (datetime(2024, 9, 15),),
+    replay_at: Sequence[datetime] = (),
 ) -> DataFrame:
     """Give the feed's topic lists group ids; return the bridge from groups to topics.
 
@@ -173,8 +176,8 @@ def currency_rate_load(
     end: date | None = None,
 ) -> DataFrame:
     """Load the downloaded rate files into the typed daily rate table."""
-    lines = read_input(spark, data_dir, "rate_lines")
-    return rates.load_rates(lines, Warehouse(spark, warehouse_dir), start, end).read()
+    lines, warehouse = read_input(spark, data_dir, "rate_lines"), Warehouse(spark, warehouse_dir)
+    return rates.load_rates(lines, rates.quotes_as_text(lines), warehouse, start, end).read()
 
 
 def load_rate_folder(
@@ -185,8 +188,8 @@ def load_rate_folder(
     end: date | None = None,
 ) -> DataFrame:
     """Load the daily rate table straight from a folder of downloaded CSV files."""
-    lines = read_lines(list_files(spark, folder)).withColumnRenamed("name", "file_name")
-    return rates.load_rates(lines, Warehouse(spark, warehouse_dir), start, end).read()
+    files, quotes = rates.read_rate_files(spark, folder)
+    return rates.load_rates(files, quotes, Warehouse(spark, warehouse_dir), start, end).read()
 
 
 def rate_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +198,7 @@ def rate_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_account_load(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, config: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, config: Config = None
 ) -> DataFrame:
     """Land, type and store the CRM's accounts."""
     fields = [Field(**field) for field in load_config(config)["crm"]["account_fields"]]

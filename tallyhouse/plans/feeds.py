@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import read_interval
-from tallyhouse.functions.time_ids import DAY, time_literal, utc_time_ids
+from tallyhouse.functions.time_ids import DAY, time_literal, utc_now, utc_time_ids
 from tallyhouse.jobs import registry
 from tallyhouse.jobs.checkpoint import all_checkpoints, checkpoint_spec, record_datasets
 from tallyhouse.jobs.dimension_extend import (
@@ -44,8 +44,9 @@ from tallyhouse.operators.conform import conform
 from tallyhouse.operators.ids import id_range, number_rows
 from tallyhouse.operators.lookup import look_up
 from tallyhouse.operators.merge import upsert
-from tallyhouse.plans.settings import AS_OF, TOTAL, inputs_named_in, load_config
+from tallyhouse.plans.settings import TOTAL, Config, inputs_named_in, load_config
 from tallyhouse.sources.inputs import COUNTERS, declare, read_input
+from tallyhouse.sources.versions import read_as_latest
 from tallyhouse.storage.table import TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -112,8 +113,8 @@ def _feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "feed_datasets"), read_input(spark, data_dir, "feed_rows")
 
 
-def created_before(datasets: DataFrame, time: datetime) -> DataFrame:
-    """The registry as it stood at ``time``."""
+def created_before(datasets: DataFrame, time: datetime | None) -> DataFrame:
+    """The registry as it stood at ``time``; empty for no time."""
     return datasets.filter(F.col("date_created") < time_literal(time))
 
 
@@ -143,7 +144,7 @@ def feed_load_with_rollup(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    replay_at: Sequence[datetime] = (datetime(2024, 10, 31),),
+    replay_at: Sequence[datetime] = (),
 ) -> DataFrame:
     """Load the traffic feed and roll up each day when it closes or changes; return the days.
 
@@ -173,7 +174,7 @@ def configured_feed_load(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    config: str | None = None,
+    config: Config = None,
     feed: str = "audience_daily",
     interval: str | None = None,
 ) -> DataFrame:
@@ -183,10 +184,15 @@ def configured_feed_load(
     """
     warehouse, section = Warehouse(spark, warehouse_dir), load_config(config)["feeds"][feed]
     job = job_from_config(feed, section, inputs_named_in(spark, data_dir, section), warehouse)
+    datasets = read_input(spark, data_dir, "feed_datasets")
+    if "source" in section:
+        rows = read_as_latest(spark, section["source"])
+    else:
+        rows = read_input(spark, data_dir, "feed_rows")
     if interval:
-        reload_interval(job, interval, *_feed(spark, data_dir), warehouse)
+        reload_interval(job, interval, datasets, rows, warehouse)
     else:
-        load_feed(job, *_feed(spark, data_dir), warehouse)
+        load_feed(job, datasets, rows, warehouse)
     return warehouse.table(job.rollups[-1][0] if job.rollups else job.target).read()
 
 
@@ -200,7 +206,10 @@ def shared_fact_republish(
 
 
 def bid_load_with_dimensions(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Load the bid feed after extending the carrier and topic dimensions from its rows.
 
@@ -213,7 +222,7 @@ def bid_load_with_dimensions(
         "bid_hourly",
         BID_FACT,
         before_load=[
-            partial(extend_carriers, carriers=carriers, now=now),
+            partial(extend_carriers, carriers=carriers, now=now or utc_now()),
             partial(extend_topic_groups, groups=groups, bridge=bridge),
         ],
         transform=lambda rows: with_dimension_ids(with_metrics(rows), carriers, groups),
@@ -242,11 +251,12 @@ def unloaded_datasets(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    stopped_at: datetime = datetime(2024, 11, 1),
+    stopped_at: datetime | None = None,
 ) -> DataFrame:
     """What the loads have to handle when they restart, and in which order.
 
-    A warehouse without checkpoints is taken to have been current until ``stopped_at``.
+    A warehouse without checkpoints has loaded nothing, unless it takes over from loads that were
+    current until ``stopped_at``.
     """
     datasets = read_input(spark, data_dir, "feed_datasets")
     checkpoint = all_checkpoints(Warehouse(spark, warehouse_dir))
@@ -259,18 +269,20 @@ def feed_status_report(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    stopped_at: datetime = datetime(2024, 10, 28),
-    now: datetime = AS_OF,
+    stopped_at: datetime | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Store and return how many intervals each feed has waiting after its checkpoint.
 
-    A warehouse without checkpoints is taken to have been current until ``stopped_at``.
+    A warehouse without checkpoints has loaded nothing, unless it takes over from loads that were
+    current until ``stopped_at``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     datasets, checkpoint = read_input(spark, data_dir, "feed_datasets"), all_checkpoints(warehouse)
     if checkpoint is None:
         checkpoint = created_before(datasets.filter(registry.is_ready()), stopped_at)
-    backlog, status = registry.backlog(datasets, checkpoint, now), warehouse.table("feed_status")
+    backlog = registry.backlog(datasets, checkpoint, now or utc_now())
+    status = warehouse.table("feed_status")
     status.overwrite(upsert(status.read(), backlog, ["feed_name"]) if status.exists else backlog)
     return status.read()
 
@@ -278,9 +290,9 @@ def feed_status_report(
 def checkpoint_upsert(
     spark: SparkSession,
     data_dir: str,
+    first_run_until: datetime,
+    second_run_from: datetime,
     warehouse_dir: str | None = None,
-    first_run_until: datetime = datetime(2024, 11, 1),
-    second_run_from: datetime = datetime(2024, 10, 30),
 ) -> DataFrame:
     """Build a checkpoint of all ready datasets from two runs whose creation times may overlap."""
     datasets, rows = _feed(spark, data_dir)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.time_ids import utc_now
 from tallyhouse.jobs import logs, quality
 from tallyhouse.jobs.quality import Check, ForeignKey
-from tallyhouse.plans.settings import AS_OF, inputs_named_in, load_config
+from tallyhouse.plans.settings import Config, inputs_named_in, load_config
 from tallyhouse.session import materialize
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.landing import configured_schemas, read_landed
@@ -26,17 +27,17 @@ def quality_check_run(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    config: str | None = None,
-    now: datetime = AS_OF,
+    config: Config = None,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Run the configured checks, keep their history and report the failures."""
     checks, tables = _configured(spark, data_dir, config)
-    results = quality.run_checks(checks, tables, Warehouse(spark, warehouse_dir), now)
+    results = quality.run_checks(checks, tables, Warehouse(spark, warehouse_dir), now or utc_now())
     return results.select("check_id", "priority", "bad_count", "failed")
 
 
 def quality_check_details(
-    spark: SparkSession, data_dir: str, config: str | None = None
+    spark: SparkSession, data_dir: str, config: Config = None
 ) -> DataFrame:
     """Every finding of the configured checks, with the ids by which it can be looked up."""
     return quality.findings(spark, *_configured(spark, data_dir, config))
@@ -54,27 +55,29 @@ def unknown_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_landed_files(
-    spark: SparkSession, data_dir: str, schema: str = "traffic", config: str | None = None
+    spark: SparkSession, data_dir: str, schema: str = "traffic", config: Config = None
 ) -> DataFrame:
     """Whether the CSV files in ``data_dir`` fill all fields of a configured landing schema."""
     fields = configured_schemas(load_config(config)["landing"])[schema]
     return quality.check_required(read_landed(spark, data_dir, fields))
 
 
-def freshness_gauges(
-    spark: SparkSession, data_dir: str, now: datetime = AS_OF + timedelta(minutes=30)
-) -> DataFrame:
+def freshness_gauges(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """By how many whole hours each platform's newest fact lags behind ``now``."""
-    return quality.freshness(
-        read_input(spark, data_dir, "hourly_fact"), read_input(spark, data_dir, "platform_dim"), now
-    )
+    facts = read_input(spark, data_dir, "hourly_fact")
+    return quality.freshness(facts, read_input(spark, data_dir, "platform_dim"), now or utc_now())
 
 
 def digest_log_folder(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    errors: int = logs.DigestSize.errors,
+    message_length: int = logs.DigestSize.message_length,
 ) -> DataFrame:
     """Digest the errors that the log files in ``data_dir`` have gained since the last run."""
-    return logs.digest_new_errors(data_dir, Warehouse(spark, warehouse_dir))
+    size = logs.DigestSize(errors, message_length)
+    return logs.digest_new_errors(data_dir, Warehouse(spark, warehouse_dir), size)
 
 
 def high_water_marks(

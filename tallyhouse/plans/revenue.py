@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.jobs.adjustment_queue import ADJUSTMENT_STATE, adjust_pending_hours
 from tallyhouse.jobs.adjustments import share_revenue, spread_cost_per_day, write_amounts
 from tallyhouse.jobs.crm import spend_by_root_account
 from tallyhouse.jobs.fact_sync import hours_of
 from tallyhouse.jobs.line_items import LINE_ITEM, with_version_in_force
-from tallyhouse.jobs.patches import patch_stored_fact, restate
+from tallyhouse.jobs.patches import apply_new_patches, restate
 from tallyhouse.jobs.periods import LOCAL_DAY, LOCAL_MONTH
 from tallyhouse.jobs.rates import converted_spend
+from tallyhouse.jobs.rollups import roll_up_hours
 from tallyhouse.operators.sql_steps import SqlStep, run_steps
+from tallyhouse.plans.rollups import UTC_DAYS, months_from_days
 from tallyhouse.plans.settings import TOTAL, inputs_named_in, load_config, stored_fact
-from tallyhouse.sources.inputs import AMOUNTS, read_input
+from tallyhouse.sources.inputs import AMOUNTS, declare, read_input
+from tallyhouse.storage.table import WHOLE_TABLE
 from tallyhouse.storage.warehouse import Warehouse
 
 REVENUE_COLUMNS = f"""
@@ -26,14 +30,20 @@ REVENUE_COLUMNS = f"""
 REVENUE_DAYS = LOCAL_DAY.table("revenue_day", f"instance_date_sid int, {REVENUE_COLUMNS}")
 REVENUE_MONTHS = LOCAL_MONTH.table("revenue_month", f"instance_month_sid int, {REVENUE_COLUMNS}")
 
+ADJUSTED_COLUMNS = f"""
+    platform_timezone string, platform_id bigint, publisher_account_nk bigint, currency string,
+    tot_impressions bigint, {declare(AMOUNTS, TOTAL)}"""
+ADJUSTED_DAYS = LOCAL_DAY.table("adjusted_day", f"instance_date_sid int, {ADJUSTED_COLUMNS}")
+ADJUSTED_MONTHS = LOCAL_MONTH.table("adjusted_month", f"instance_month_sid int, {ADJUSTED_COLUMNS}")
+
 
 def fact_revenue_patch(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Give every stored fact the amounts of its latest correction."""
     fact = stored_fact(Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "hourly_fact"))
-    patch_stored_fact(fact, read_input(spark, data_dir, "revenue_patches"))
-    return fact.read().select(
+    apply_new_patches(fact, read_input(spark, data_dir, "revenue_patches"))
+    return fact.read(WHOLE_TABLE).select(
         "row_sid",
         "patch_id",
         "utc_date_sid",
@@ -73,19 +83,61 @@ def cpd_revenue_adjustment(
 
 
 def revshare_revenue_adjustment(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, config: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Settle each ad unit's ended days on the configured sliding scale of revenue shares."""
+    """Settle the ended days of the ad units on variable deals, each on its own sliding scale."""
     fact = stored_fact(Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "hourly_fact"))
-    steps = load_config(config)["revenue_share"]
     return share_revenue(
         fact,
         read_input(spark, data_dir, "platform_dim"),
         hours_of(read_input(spark, data_dir, "rollup_state"), "master"),
-        {int(impressions): Decimal(share) for impressions, share in steps.items()},
+        read_input(spark, data_dir, "ad_unit_deals"),
+    )
+
+
+def adjust_flagged_hours(
+    spark: SparkSession, data_dir: str, warehouse_dir: str, max_days_behind: int = 1
+) -> DataFrame:
+    """Adjust the hours that await it, in order, as far as the UTC day table has kept up."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    return adjust_pending_hours(
+        stored_fact(warehouse, read_input(spark, data_dir, "hourly_fact")),
+        warehouse.table(UTC_DAYS),
+        warehouse.table(ADJUSTMENT_STATE),
+        hours_of(read_input(spark, data_dir, "rollup_state"), "master"),
+        read_input(spark, data_dir, "line_item_history"),
+        read_input(spark, data_dir, "ad_unit_deals"),
+        max_days_behind,
     )
 
 
+def adjusted_rollups(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load, patch and adjust the stored fact, and roll it up to ended local days and months."""
+    names = ("hourly_fact", "revenue_patches", "line_item_history")
+    inputs = [read_input(spark, data_dir, name) for name in names]
+    return adjust_and_roll_up(Warehouse(spark, warehouse_dir), *inputs)
+
+
+def adjust_and_roll_up(
+    warehouse: Warehouse, facts: DataFrame, patches: DataFrame, history: DataFrame
+) -> DataFrame:
+    """``adjusted_rollups`` for any inputs.
+
+    Each stage finds its own work from what is stored, so a run may stop between any two.
+    """
+    fact = stored_fact(warehouse, facts)
+    apply_new_patches(fact, patches)
+    spread_cost_per_day(fact, history)
+    days = warehouse.table(ADJUSTED_DAYS)
+    roll_up_hours(fact, days, LOCAL_DAY)
+    months = months_from_days(days, warehouse.table(ADJUSTED_MONTHS), LOCAL_MONTH)
+    daily = days.read().select(F.lit("day").alias("grain"), "*")
+    both = daily.union(months.select(F.lit("month"), "*"))
+    return both.withColumnRenamed(LOCAL_DAY.sid, "period_sid")
+
+
 def configured_adjustment(
     spark: SparkSession,
     data_dir: str,
@@ -102,7 +154,7 @@ def configured_adjustment(
     fact = stored_fact(Warehouse(spark, warehouse_dir), read_input(spark, data_dir, "hourly_fact"))
     section = load_config(config)["adjustments"][name]
     steps = [SqlStep(**step) for step in section]
-    inputs = {**inputs_named_in(spark, data_dir, section), "fact": fact.read()}
+    inputs = {**inputs_named_in(spark, data_dir, section), "fact": fact.read(WHOLE_TABLE)}
     results = run_steps(spark, steps, inputs, {"first_day": first_day, "last_day": last_day})
     return write_amounts(fact, results[steps[-1].name])
 

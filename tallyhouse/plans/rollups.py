@@ -23,8 +23,9 @@ from tallyhouse.operators.spine import Spine, totals_per_step
 from tallyhouse.operators.sql_steps import SqlStep, run_steps
 from tallyhouse.plans.settings import (
     ALL_METRICS,
-    AS_OF,
     TOTAL,
+    Config,
+    current_facts,
     inputs_named_in,
     load_config,
     zone_allowance,
@@ -69,12 +70,14 @@ def _from_hours(
     layout: Layout = balanced,
 ) -> Table:
     table = warehouse.table(spec)
-    facts = read_input(warehouse.spark, data_dir, "hourly_fact")
-    roll_up_hours(facts, table, period, layout=layout, rebuild=rebuild)
+    roll_up_hours(current_facts(warehouse, data_dir), table, period, layout=layout, rebuild=rebuild)
     return table
 
 
-def _from_days(days: Table, months: Table, period: Period, layout: Layout = balanced) -> DataFrame:
+def months_from_days(
+    days: Table, months: Table, period: Period, layout: Layout = balanced
+) -> DataFrame:
+    """The ended months, after rebuilding those that ``days`` has flagged."""
     if days.exists:
         roll_up_table(days, months, period, days.time_mark(LAST_HOUR) + HOUR, layout)
     return months.read()
@@ -94,14 +97,14 @@ def utc_monthly_rollup(
     """One partition per closed UTC month, built from the day table once that is current."""
     warehouse = Warehouse(spark, warehouse_dir)
     days = _from_hours(warehouse, data_dir, UTC_DAYS, UTC_DAY, rebuild)
-    return _from_days(days, warehouse.table(UTC_MONTHS), UTC_MONTH)
+    return months_from_days(days, warehouse.table(UTC_MONTHS), UTC_MONTH)
 
 
 def platform_daily_rollup(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    config: str | None = None,
+    config: Config = None,
     rebuild: bool = False,
 ) -> DataFrame:
     """One partition per zone and local day that has ended there.
@@ -123,7 +126,7 @@ def platform_monthly_rollup(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    config: str | None = None,
+    config: Config = None,
     rebuild: bool = False,
 ) -> DataFrame:
     """One partition per zone and local month that has ended there.
@@ -137,22 +140,23 @@ def platform_monthly_rollup(
         return months.read()
     day_layout = zone_allowance("day", config).at_most
     days = _from_hours(warehouse, data_dir, PLATFORM_DAYS, LOCAL_DAY, rebuild, day_layout)
-    return _from_days(days, warehouse.table(PLATFORM_MONTHS), LOCAL_MONTH, layout)
+    return months_from_days(days, warehouse.table(PLATFORM_MONTHS), LOCAL_MONTH, layout)
 
 
 def configured_rollup(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    config: str | None = None,
+    config: Config = None,
     name: str = "line_item_month",
     rebuild: bool = False,
 ) -> DataFrame:
     """Bring a rollup table of the configuration up to date; as packaged, line items per month."""
     section = load_config(config)["rollups"][name]
     period = PERIODS[section["period"]]
-    table = Warehouse(spark, warehouse_dir).table(period.table(name, section["schema"]))
-    facts = read_input(spark, data_dir, "hourly_fact")
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = warehouse.table(period.table(name, section["schema"]))
+    facts = current_facts(warehouse, data_dir)
     roll_up_hours(facts, table, period, where=section.get("filter"), rebuild=rebuild)
     return table.read()
 
@@ -161,17 +165,18 @@ def late_row_rollup_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    built_at: datetime = datetime(2024, 10, 25),
+    built_at: datetime | None = None,
 ) -> DataFrame:
     """Recompute the local days that late facts touch, and show how their totals changed.
 
-    A warehouse without the day table first builds it as it stood at ``built_at``.
+    With ``built_at``, a warehouse without the day table first builds it as it stood then.
     """
-    facts = read_input(spark, data_dir, "hourly_fact")
-    days = Warehouse(spark, warehouse_dir).table(PLATFORM_DAY_TOTALS)
-    if not days.exists:
-        roll_up_hours(loaded_before(facts, built_at), days, LOCAL_DAY, unfinished=True)
-    return refresh_and_compare(facts, days, LOCAL_DAY).selectExpr(
+    warehouse = Warehouse(spark, warehouse_dir)
+    days = warehouse.table(PLATFORM_DAY_TOTALS)
+    if built_at and not days.exists:
+        earlier = loaded_before(read_input(spark, data_dir, "hourly_fact"), built_at)
+        roll_up_hours(earlier, days, LOCAL_DAY, unfinished=True)
+    return refresh_and_compare(current_facts(warehouse, data_dir), days, LOCAL_DAY).selectExpr(
         *LOCAL_DAY.keys,
         "platform_id",
         "tot_rows - coalesce(old_rows, 0) AS new_rows",
@@ -225,8 +230,8 @@ def month_end_utc_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def interval_spine_totals(
     spark: SparkSession,
     data_dir: str,
-    begin: datetime = datetime(2024, 9, 29),
-    end: datetime = AS_OF,
+    begin: datetime,
+    end: datetime,
     step: timedelta = timedelta(days=3),
 ) -> DataFrame:
     """Each platform's totals per step of a time range, empty steps included."""
@@ -242,9 +247,9 @@ def interval_spine_totals(
 def staged_sql_steps(
     spark: SparkSession,
     data_dir: str,
-    config: str | None = None,
-    first_day: int = 20241001,
-    last_day: int = 20241031,
+    first_day: int,
+    last_day: int,
+    config: Config = None,
 ) -> DataFrame:
     """The last of the configured SQL steps; as packaged, each publisher's share of spend."""
     section = load_config(config)["sql_steps"]

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Callable, Mapping
-from datetime import datetime
-from functools import partial
+from dataclasses import replace
 from importlib.resources import files
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.jobs.fact_sync import sync_log_of
 from tallyhouse.jobs.patches import unpatched
+from tallyhouse.jobs.periods import Facts
+from tallyhouse.jobs.stored_facts import add_missing_facts
 from tallyhouse.operators.layout import FileAllowance
-from tallyhouse.sources.database import Database
+from tallyhouse.sources.database import Database, lower_case
 from tallyhouse.sources.inputs import AMOUNTS, COUNTERS, INPUT_SCHEMAS, declare, read_input
 from tallyhouse.storage.table import Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
-# Plans never read the clock, so that a run can be repeated. This is their default ``now``.
-AS_OF = datetime(2024, 11, 5)
+# The path of a TOML file, or its sections.
+Config = str | Mapping[str, Any] | None
 
 TOTAL = "decimal(28,6)"
 ALL_METRICS = f"{declare(COUNTERS, 'bigint')}, {declare(AMOUNTS, TOTAL)}"
@@ -28,23 +30,32 @@ ALL_METRICS = f"{declare(COUNTERS, 'bigint')}, {declare(AMOUNTS, TOTAL)}"
 STORED_FACT = TableSpec(
     "hourly_fact",
     f"{INPUT_SCHEMAS['hourly_fact']}, patch_id bigint, adjusted_at timestamp_ntz",
-    ("utc_date_sid",),
+    ("utc_date_sid", "utc_hour_sid"),
 )
+# Upkeep that finds no stored fact makes one by date. All jobs work with either layout.
+FACT_BY_DATE = replace(STORED_FACT, partition_by=("utc_date_sid",))
 
 
-def load_config(path: str | None = None) -> dict[str, Any]:
-    """The packaged settings, with the sections of the TOML file at ``path`` laid over them."""
+def load_config(config: Config = None) -> dict[str, Any]:
+    """The packaged settings, with the sections of ``config`` laid over them."""
     defaults = tomllib.loads(files(__package__).joinpath("config.toml").read_text())
-    return {**defaults, **(tomllib.loads(Path(path).read_text()) if path else {})}
+    own = tomllib.loads(Path(config).read_text()) if isinstance(config, str) else config
+    return {**defaults, **(own or {})}
 
 
 def source_reader(
     spark: SparkSession, data_dir: str, settings: Mapping[str, Any]
 ) -> Callable[[str], DataFrame]:
-    """Opens source tables by name: in the configured ``database``, or else in ``data_dir``."""
-    if "database" in settings:
-        return partial(Database.from_config(settings["database"]).read, spark)
-    return partial(read_input, spark, data_dir)
+    """Opens a source table: from its ``sources`` section, the ``database``, or ``data_dir``."""
+
+    def read(name: str) -> DataFrame:
+        if name in settings.get("sources", {}):
+            return lower_case(spark.read.load(**{"format": "parquet", **settings["sources"][name]}))
+        if "database" in settings:
+            return Database.from_config(settings["database"]).read(spark, name)
+        return read_input(spark, data_dir, name)
+
+    return read
 
 
 def inputs_named_in(spark: SparkSession, data_dir: str, section: object) -> dict[str, DataFrame]:
@@ -53,11 +64,25 @@ def inputs_named_in(spark: SparkSession, data_dir: str, section: object) -> dict
     return {name: read_input(spark, data_dir, name) for name in named}
 
 
-def zone_allowance(grain: str, config: str | None = None) -> FileAllowance:
-    """The configured files per time zone for 'day' or 'month' partitions."""
+def zone_allowance(grain: str, config: Config = None) -> FileAllowance:
+    """The configured files per time zone for 'day', 'month' or whole 'zone' partitions."""
     return FileAllowance("platform_timezone", **load_config(config)["file_allowances"][grain])
 
 
 def stored_fact(warehouse: Warehouse, facts: DataFrame) -> Table:
-    """The warehouse's own copy of the hourly fact, taken from ``facts`` on first use."""
-    return warehouse.imported(STORED_FACT, unpatched(facts))
+    """The warehouse's own hourly fact, after loading those of ``facts`` that it lacks.
+
+    A fact that is kept by a sync gets its rows from that alone.
+    """
+    fact = warehouse.table(STORED_FACT)
+    if not fact.exists:
+        fact.overwrite(unpatched(facts))
+    elif not sync_log_of(warehouse, fact).exists:
+        add_missing_facts(fact, unpatched(facts))
+    return fact
+
+
+def current_facts(warehouse: Warehouse, data_dir: str) -> Facts:
+    """What rollups are made of: the stored fact with its corrections, or else the input."""
+    facts = read_input(warehouse.spark, data_dir, "hourly_fact")
+    return stored_fact(warehouse, facts) if warehouse.table(STORED_FACT).exists else facts

@@ -8,16 +8,27 @@ WITH zones AS (
     FROM rollup_state, zones
     WHERE store_name = 'master'
       AND timezone(zone, timezone('UTC', rs_utc_hour + INTERVAL 1 HOUR))::DATE > day
-), settled AS (
-    SELECT f.*, day, tot_publisher_revenue + tot_network_revenue AS gross,
-           sum(tot_impressions) OVER (PARTITION BY f.platform_id, ad_unit_nk, day) AS volume,
-           CASE WHEN volume >= 100000 THEN 0.80 WHEN volume >= 10000 THEN 0.75
-                WHEN volume >= 1000 THEN 0.70 ELSE 0.60 END::DECIMAL(5,4) AS publisher_share,
-           round(gross::DECIMAL(30,6) * publisher_share, 6) AS publisher_part
-    FROM hourly_fact f
+), due AS (
+    SELECT f.*, day FROM hourly_fact f
     JOIN ended e ON e.platform_id = f.platform_id
                 AND day = timezone(zone, timezone('UTC', utc_timestamp))::DATE
-    WHERE ad_unit_nk IS NOT NULL
+), in_force AS (
+    SELECT * FROM (SELECT platform_id, ad_unit_nk, day, coalesce(sum(tot_impressions), 0) AS volume
+                   FROM due GROUP BY ALL)
+    JOIN ad_unit_deals USING (platform_id, ad_unit_nk)
+    WHERE (valid_from IS NULL OR valid_from <= day) AND (valid_to IS NULL OR day <= valid_to)
+    QUALIFY row_number() OVER (
+        PARTITION BY platform_id, ad_unit_nk, day ORDER BY version_no DESC, deal_id DESC) = 1
+), shares AS (
+    SELECT platform_id, ad_unit_nk, day, (tier.share_bps * 0.0001)::DECIMAL(5,4) AS publisher_share
+    FROM (SELECT *, unnest(tiers) AS tier FROM in_force WHERE upper(trim(deal_type)) = 'VARIABLE')
+    WHERE tier.min_impressions <= volume AND tier.share_bps BETWEEN 0 AND 10000
+    QUALIFY row_number() OVER (PARTITION BY platform_id, ad_unit_nk, day
+                               ORDER BY tier.min_impressions DESC, tier.share_bps DESC) = 1
+), settled AS (
+    SELECT *, tot_publisher_revenue + tot_network_revenue AS gross,
+           round(gross::DECIMAL(30,6) * publisher_share, 6) AS publisher_part
+    FROM due JOIN shares USING (platform_id, ad_unit_nk, day)
 )
 SELECT platform_id, ad_unit_nk, strftime(day, '%Y%m%d')::INT AS instance_date_sid, publisher_share,
        count(*) AS row_count, sum(tot_impressions)::BIGINT AS tot_impressions,

@@ -8,25 +8,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.time_ids import date_sid
-from tallyhouse.jobs.fact_sync import FactSync, action_plan, hours_of, with_fact_rows
-from tallyhouse.jobs.patches import unpatched
+from tallyhouse.functions.time_ids import utc_time_ids
+from tallyhouse.jobs.comparison import COMPARISONS
+from tallyhouse.jobs.drift import repair_drift
+from tallyhouse.jobs.fact_sync import (
+    HOURS_PER_SYNC,
+    FactSync,
+    action_plan,
+    hours_of,
+    with_fact_rows,
+)
+from tallyhouse.operators.conform import conform
 from tallyhouse.operators.lookup import look_up
-from tallyhouse.plans.settings import STORED_FACT
+from tallyhouse.plans.settings import STORED_FACT, Config, load_config, source_reader
 from tallyhouse.sources.inputs import AMOUNTS, read_input
 from tallyhouse.storage.warehouse import Warehouse
 
-# A copy as booked, without corrections. Its hours are replaced without reading anything back.
-REPLICA = replace(
-    STORED_FACT, name="hourly_fact_replica", partition_by=("utc_date_sid", "utc_hour_sid")
-)
+# A copy of the master as it is, to which this warehouse applies no corrections of its own.
+REPLICA = replace(STORED_FACT, name="hourly_fact_replica")
+
+
+def _master_of(table: str, spark: SparkSession, data_dir: str, config: Config) -> DataFrame:
+    settings = load_config(config)
+    return source_reader(spark, data_dir, settings)(settings["masters"][table])
 
 
-def sync_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_action_plan(spark: SparkSession, data_dir: str, hours: int = HOURS_PER_SYNC) -> DataFrame:
     """What syncing would do with each hour on which master and target disagree."""
-    return action_plan(
-        read_input(spark, data_dir, "rollup_state"), read_input(spark, data_dir, "hourly_fact")
-    )
+    state = read_input(spark, data_dir, "rollup_state")
+    return action_plan(state, read_input(spark, data_dir, "hourly_fact"), hours)
 
 
 def fact_sync(
@@ -35,20 +45,23 @@ def fact_sync(
     warehouse_dir: str | None = None,
     table: str = STORED_FACT.name,
     hour: datetime | None = None,
+    config: Config = None,
+    hours: int = HOURS_PER_SYNC,
 ) -> DataFrame:
-    """Sync the next ten pending hours of ``table``, or reload one ``hour``; return what changed.
+    """Sync the next pending ``hours`` of ``table``, or reload one ``hour``; return what changed.
 
-    A warehouse without the table first takes the hours that the target store reports as held.
+    The configuration names the table's master. A warehouse without the table first takes the hours
+    that the target store reports as held.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    master = read_input(spark, data_dir, "hourly_fact")
+    master = _master_of(table, spark, data_dir, config)
     state = read_input(spark, data_dir, "rollup_state")
     held = hours_of(state, "target").select(F.col("rs_utc_hour").alias("utc_timestamp"))
-    dated = master.withColumn("utc_date_sid", date_sid(F.col("utc_timestamp")))
-    first_rows = unpatched(look_up(dated, held, held.columns, "left_semi"))
+    dated = master.withColumns(utc_time_ids(F.col("utc_timestamp")))
+    first_rows = conform(look_up(dated, held, held.columns, "left_semi"), STORED_FACT.schema)
     target = warehouse.imported(replace(STORED_FACT, name=table), first_rows)
     patches = read_input(spark, data_dir, "revenue_patches")
-    sync = FactSync(warehouse, target, master, state, patches)
+    sync = FactSync(warehouse, target, master, state, patches, hours)
     written = sync.reload_hour(hour) if hour else sync.sync_next()
     return written.select(
         "row_sid", "utc_timestamp", "platform_timezone", "reloaded", "patched", *AMOUNTS
@@ -56,17 +69,46 @@ def fact_sync(
 
 
 def fact_sync_until_drained(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    config: Config = None,
+    hours: int = HOURS_PER_SYNC,
 ) -> DataFrame:
-    """Catch the replica up after an outage, ten hours at a time; return the log of its syncs."""
+    """Catch the replica up after an outage, ``hours`` at a time; return the log of its syncs."""
     warehouse = Warehouse(spark, warehouse_dir)
     sync = FactSync(
         warehouse,
         warehouse.table(REPLICA),
-        read_input(spark, data_dir, "hourly_fact"),
+        _master_of(REPLICA.name, spark, data_dir, config),
         read_input(spark, data_dir, "rollup_state"),
+        hours_per_sync=hours,
     )
     sync.drain()
     return with_fact_rows(sync.log.read(), sync.target.read()).select(
         "rs_utc_hour", "round_no", "was_known", "fact_rows", "pending_after"
     )
+
+
+def repair_fact_drift(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str,
+    config: Config = None,
+    table: str = REPLICA.name,
+) -> DataFrame:
+    """Reload the hours of ``table`` whose totals differ from those of its configured master."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    copy = warehouse.table(replace(STORED_FACT, name=table))
+    master = _master_of(table, spark, data_dir, config)
+    return repair_drift(master, copy, warehouse.table(COMPARISONS)).select(
+        "utc_timestamp",
+        "action",
+        "differing_metrics",
+        "old_rows",
+        "row_count",
+        "tot_impressions",
+        "tot_publisher_revenue",
+        "tot_network_revenue",
+        "tot_spend",
+    )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
@@ -10,15 +9,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.time_ids import utc_now
 from tallyhouse.jobs import manifest, table_statistics
-from tallyhouse.jobs.orphans import find_orphans, request_deletion
+from tallyhouse.jobs.orphans import find_orphans, not_yet_deleted, request_deletion
 from tallyhouse.jobs.patches import unpatched
-from tallyhouse.jobs.retention import Policy, apply_retention, archive_of, purge_manifest
+from tallyhouse.jobs.retention import Policy, apply_retention, purge_manifest
+from tallyhouse.jobs.stored_facts import missing_facts
 from tallyhouse.operators.aggregate import sums, totals
-from tallyhouse.plans.settings import AS_OF, STORED_FACT, load_config, stored_fact, zone_allowance
+from tallyhouse.plans.settings import FACT_BY_DATE, STORED_FACT, Config, load_config, zone_allowance
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.storage.catalog import analyse, publish_to_catalog
-from tallyhouse.storage.table import Table, TableSpec
+from tallyhouse.storage.table import WHOLE_TABLE, Table, TableSpec
+from tallyhouse.storage.upkeep import catalog_name, enrol, measure_partitions
 from tallyhouse.storage.warehouse import Warehouse
 
 FACT_NAME = "mart.hourly_fact"
@@ -45,8 +47,8 @@ def _stored_manifest(warehouse: Warehouse, data_dir: str) -> Table:
 
 def _stored_table(warehouse: Warehouse, data_dir: str, name: str) -> Table:
     """Any table of the warehouse. The hourly fact is copied from the inputs on first use."""
-    if name == STORED_FACT.name:
-        return stored_fact(warehouse, read_input(warehouse.spark, data_dir, name))
+    if name == STORED_FACT.name and not warehouse.table(name).exists:
+        warehouse.imported(FACT_BY_DATE, unpatched(read_input(warehouse.spark, data_dir, name)))
     return warehouse.existing(name)
 
 
@@ -65,13 +67,16 @@ def partition_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_refresh(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, now: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Reconcile the manifest with the partitions that the hourly fact really has."""
     warehouse = Warehouse(spark, warehouse_dir)
     facts = read_input(spark, data_dir, "hourly_fact")
     actions = manifest.refresh_manifest(
-        _stored_manifest(warehouse, data_dir), FACT_NAME, facts, FACT_KEYS, now
+        _stored_manifest(warehouse, data_dir), FACT_NAME, facts, FACT_KEYS, now or utc_now()
     )
     warehouse.load_state.record_run("manifest_refresh")
     return actions
@@ -81,13 +86,13 @@ def partition_purge(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    config: str | None = None,
-    now: datetime = AS_OF,
+    config: Config = None,
+    now: datetime | None = None,
     only: str | None = None,
 ) -> DataFrame:
     """Apply the configured retention to the manifest's tables, or to ``only`` one."""
     policies = {table: Policy(**ages) for table, ages in load_config(config)["retention"].items()}
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse, now = Warehouse(spark, warehouse_dir), now or utc_now()
     actions = purge_manifest(_stored_manifest(warehouse, data_dir), policies, now, only)
     warehouse.load_state.record_run("partition_purge")
     return actions
@@ -98,21 +103,23 @@ def orphan_file_cleanup(
     data_dir: str,
     warehouse_dir: str | None = None,
     grace: timedelta = timedelta(hours=72),
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     only: str | None = None,
     ask_to_delete: bool = False,
+    root: str | None = None,
 ) -> DataFrame:
     """The manifest's folders that only long-retired versions use.
 
-    ``ask_to_delete`` also stores them as deletion requests, and forgets those that are gone.
+    ``ask_to_delete`` also stores them as deletion requests, and forgets those that lay below the
+    folder ``root`` and are gone.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse, now = Warehouse(spark, warehouse_dir), now or utc_now()
     if not (ask_to_delete or warehouse.table(MANIFEST).exists):
         return find_orphans(read_input(spark, data_dir, "partition_status"), now, grace, only)
     stored = _stored_manifest(warehouse, data_dir)
     orphans = find_orphans(stored.read(), now, grace, only)
     if ask_to_delete:
-        request_deletion(orphans, warehouse, stored)
+        request_deletion(orphans, warehouse, root, stored)
     return orphans
 
 
@@ -120,7 +127,7 @@ def retired_versions(
     spark: SparkSession,
     warehouse_dir: str,
     grace: timedelta = timedelta(hours=72),
-    now: datetime = AS_OF,
+    now: datetime | None = None,
     ask_to_delete: bool = False,
 ) -> DataFrame:
     """The folders of the warehouse's own tables that no reader has used for ``grace``.
@@ -128,9 +135,11 @@ def retired_versions(
     ``ask_to_delete`` also stores them as deletion requests, and forgets those that are gone.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    orphans = find_orphans(manifest.manifest_of(spark, warehouse.tables()), now, grace)
+    tables = warehouse.tables(with_companions=True)
+    entries = not_yet_deleted(manifest.manifest_of(spark, tables), warehouse)
+    orphans = find_orphans(entries, now or utc_now(), grace)
     if ask_to_delete:
-        request_deletion(orphans, warehouse)
+        request_deletion(orphans, warehouse, warehouse.path)
     return orphans
 
 
@@ -138,23 +147,23 @@ def fact_retention_archive(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    config: str | None = None,
-    now: datetime = AS_OF,
+    config: Config = None,
+    now: datetime | None = None,
     table: str = STORED_FACT.name,
 ) -> DataFrame:
     """Drop and archive a stored fact's old partitions; return where each of them now is."""
     policy = Policy(**load_config(config)["fact_retention"][table])
     warehouse = Warehouse(spark, warehouse_dir)
     live = _stored_table(warehouse, data_dir, table)
-    archive = archive_of(warehouse, live)
-    apply_retention(live, archive, policy, now)
+    apply_retention(live, policy, now or utc_now())
+    archive = live.archive()
 
     keys, metrics = list(live.partition_by), _present_in(live, REPORTED_METRICS)
     found = [
         totals(holder.read(), [*keys, F.lit(place).alias("location")], metrics)
         for place, holder in {"live": live, "archive": archive}.items()
     ]
-    ever_stored = live.partition_frame({entry.partition for entry in live.history})
+    ever_stored = live.ever_published().union(archive.ever_published()).distinct()
     return ever_stored.join(reduce(DataFrame.union, found), keys, "left").fillna(
         {"location": "dropped", "row_count": 0}
     )
@@ -166,14 +175,13 @@ def is_late() -> Column:
 
 def _fact_with_late_rows(warehouse: Warehouse, data_dir: str) -> Table:
     """The stored fact; a new one gets its punctual facts first and the late ones appended."""
-    fact = warehouse.table(STORED_FACT)
-    facts = read_input(warehouse.spark, data_dir, "hourly_fact")
-    late = unpatched(facts.filter(is_late()))
-    if fact.exists:
-        late = late.join(fact.read().filter(is_late()), "row_sid", "left_anti")
-    else:
-        fact.overwrite(unpatched(facts.filter(~is_late())))
-    fact.append(late)
+    fact = warehouse.table(FACT_BY_DATE)
+    facts = unpatched(read_input(warehouse.spark, data_dir, "hourly_fact"))
+    if not fact.exists:
+        fact.overwrite(facts.filter(~is_late()))
+        fact.append(facts.filter(is_late()))
+    elif (missing := missing_facts(fact, facts)) is not None:
+        fact.append(missing.filter(is_late()))
     return fact
 
 
@@ -181,7 +189,7 @@ def append_late_rows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Append the late facts that the stored fact lacks; return its make-up per date."""
-    stored = _fact_with_late_rows(Warehouse(spark, warehouse_dir), data_dir).read()
+    stored = _fact_with_late_rows(Warehouse(spark, warehouse_dir), data_dir).read(WHOLE_TABLE)
     return stored.groupBy("utc_date_sid").agg(
         F.count_if(~is_late()).alias("first_rows"),
         F.count_if(is_late()).alias("appended_rows"),
@@ -203,10 +211,10 @@ def partition_file_stats(
 
 
 def zone_file_layout(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, config: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, config: Config = None
 ) -> DataFrame:
     """Store the fact by zone, each in as many files as it is allowed; return what was written."""
-    allowance = zone_allowance("day", config)
+    allowance = zone_allowance("zone", config)
     table = Warehouse(spark, warehouse_dir).table(FACT_BY_ZONE)
     table.overwrite(read_input(spark, data_dir, "hourly_fact"), layout=allowance.in_full)
     files = table_statistics.file_statistics(table, ["tot_impressions"])
@@ -231,12 +239,42 @@ def catalog_publish(
     Returns its totals per partition as read through the catalog.
     """
     stored = _stored_table(Warehouse(spark, warehouse_dir), data_dir, table)
-    name = name or f"{table}_{zlib.crc32(stored.path.encode()):08x}"
+    name = name or catalog_name(stored)
     publish_to_catalog(stored, name)
     analyse(stored, name, _present_in(stored, SKETCHED_COLUMNS))
     return totals(spark.table(name), stored.partition_by, _present_in(stored, REPORTED_METRICS))
 
 
+def keep_tables_current(
+    spark: SparkSession, warehouse_dir: str, tables: Sequence[str] = ()
+) -> DataFrame:
+    """Measure the partitions of some or all stored tables whose statistics are not current.
+
+    The tables are also enrolled, so that from now on each write keeps their catalog entries and
+    statistics itself. Returns the statistics per partition and column, and what this sweep did.
+    """
+    warehouse, found = Warehouse(spark, warehouse_dir), []
+    for stored in map(warehouse.existing, tables) if tables else warehouse.tables():
+        table = warehouse.table(stored.name, measured=False)
+        enrol(table)
+        found.append(measure_partitions(table).withColumn("table_name", F.lit(table.name)))
+    if not found:
+        raise LookupError(f"warehouse {warehouse_dir} has no tables")
+    warehouse.load_state.record_run("keep_tables_current")
+    per_column = reduce(DataFrame.union, found).select("*", F.inline("columns"))
+    return per_column.select(
+        "table_name",
+        "partition_value",
+        "column_name",
+        "action",
+        "row_count",
+        "null_count",
+        "distinct_estimate",
+        "file_count",
+        "file_bytes",
+    )
+
+
 def column_stats(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, table: str = "feed_rows"
 ) -> DataFrame:
@@ -272,8 +310,6 @@ def approx_incremental_stats(
 ) -> DataFrame:
     """Distinct counts per day, month and table from stored sketches; ``day`` renews only one."""
     facts = read_input(spark, data_dir, "hourly_fact")
-    if day:
-        facts = facts.filter(F.col("utc_date_sid") == day)
     sketches = Warehouse(spark, warehouse_dir).table(DAY_SKETCHES)
-    table_statistics.store_day_sketches(facts, SKETCHED_COLUMNS, sketches)
+    table_statistics.store_day_sketches(facts, SKETCHED_COLUMNS, sketches, day)
     return table_statistics.estimates_by_grain(sketches)

@@ -35,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder with the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 

@@ -9,7 +9,6 @@ import pytest
 
 from tallyhouse.cli import build_parser, main
 from tallyhouse.plans import expected_sql
-from tallyhouse.plans.settings import AS_OF
 from tallyhouse.session import checkpoint_folder
 from tests.support import assert_matches_sql, at
 
@@ -23,7 +22,7 @@ def test_options_are_read_as_the_types_of_the_plans_parameters():
 
 def test_a_scheduled_run_uses_the_clock_and_replays_nothing():
     parser = build_parser()
-    assert parser.parse_args(["partition_purge", "--data-dir", "d"]).now > AS_OF
+    assert parser.parse_args(["partition_purge", "--data-dir", "d"]).now is None
     assert parser.parse_args(["dimension_sync", "--data-dir", "d"]).replay_at == ()
 
 

@@ -11,9 +11,32 @@ import pytest
 from tallyhouse.cli import plans
 from tallyhouse.plans import expected_sql, feeds, upkeep
 from tallyhouse.plans.settings import STORED_FACT
-from tests.support import assert_matches_sql, plan_of, rows_of, run_sql
+from tests.support import assert_matches_sql, at, plan_of, rows_of, run_sql
 
 STATED = [name for name in plans() if (files("tallyhouse.plans") / "sql" / f"{name}.sql").is_file()]
+# The times and cut-offs for which the SQL states each result.
+ARGUMENTS = {
+    "bid_load_with_dimensions": {"now": at("11-05")},
+    "carrier_dim_extend": {"now": at("11-05")},
+    "checkpoint_upsert": {"first_run_until": at("11-01"), "second_run_from": at("10-30")},
+    "dimension_batch_sync": {"replay_at": [7000], "runs": 2},
+    "dimension_sync": {"replay_at": [7000]},
+    "fact_compare_snapshot": {"replay_at": [at("10-20")]},
+    "fact_retention_archive": {"now": at("11-05")},
+    "feed_load_with_rollup": {"replay_at": [at("10-31")]},
+    "feed_status_report": {"stopped_at": at("10-28"), "now": at("11-05")},
+    "freshness_gauges": {"now": at("11-05 00:30")},
+    "interval_spine_totals": {"begin": at("09-29"), "end": at("11-05")},
+    "late_row_rollup_refresh": {"built_at": at("10-25")},
+    "local_hour_compare_run": {"replay_at": [at("10-20")]},
+    "manifest_refresh": {"now": at("11-05")},
+    "orphan_file_cleanup": {"now": at("11-05")},
+    "partition_purge": {"now": at("11-05")},
+    "quality_check_run": {"now": at("11-05")},
+    "staged_sql_steps": {"first_day": 20241001, "last_day": 20241031},
+    "topic_group_dim_extend": {"replay_at": [at("09-15")]},
+    "unloaded_datasets": {"stopped_at": at("11-01")},
+}
 WITH_LOOKUPS = (
     "advertiser_daily_rollup",
     "account_hierarchy_spend",
@@ -27,7 +50,7 @@ WITH_LOOKUPS = (
 
 @pytest.mark.parametrize("name", STATED)
 def test_plan_matches_its_sql(spark, data_dir, name):
-    result = plans()[name](spark, data_dir)
+    result = plans()[name](spark, data_dir, **ARGUMENTS.get(name, {}))
     assert_matches_sql(result, expected_sql(name), data_dir)
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
         assert slow_operator not in plan_of(result)
@@ -36,7 +59,8 @@ def test_plan_matches_its_sql(spark, data_dir, name):
 @pytest.mark.usefixtures("without_broadcast")
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_plan_gives_the_same_when_nothing_can_be_broadcast(spark, sample_dir, name):
-    assert_matches_sql(plans()[name](spark, sample_dir), expected_sql(name), sample_dir)
+    result = plans()[name](spark, sample_dir, **ARGUMENTS.get(name, {}))
+    assert_matches_sql(result, expected_sql(name), sample_dir)
 
 
 def test_hourly_load_has_every_winning_row_under_a_unique_positive_id(spark, data_dir):
