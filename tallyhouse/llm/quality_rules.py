@@ -56,7 +56,6 @@ FEATURES = (
     ("n_words", "n_lines", 0),
     ("n_short_words", "n_words", 0),
     ("n_full_stops", "n_words", 0),
-    ("n_distinct_words", "n_words", 0),
     ("n_punctuation", "word_chars", 0),
     ("n_symbols", "n_words", -1),
     ("n_capitals", "word_chars", -1),
@@ -138,7 +137,6 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_words": np.diff(bounds),
         "word_chars": row_sums(lengths, bounds) - words.count_bytes(CONTINUATION_BYTES),
         "n_short_words": row_sums(lengths <= SHORT_WORD_BYTES, bounds),
-        "n_distinct_words": _distinct_counts(hashes, bounds),
         "n_stutters": row_sums(~run_heads(hashes), bounds),
         "n_repeat_words": row_sums(_in_repeated_window(hashes, bounds), bounds),
         "n_lines": n_lines,
