@@ -124,10 +124,10 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected grade of every document; it is kept if it is likely neither junk nor toxic."""
+    """The expected grade of every document; it is kept if it is likely better than junk."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model = fit_grades(docs, rate_by_labels(read_corpus_table(spark, data_dir, "labels")))
-    return grade_documents(docs, model, at_least=2)
+    return grade_documents(docs, model, at_least=1)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
