@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.frames import is_same_document
 from tallyhouse.llm.positional_index import PositionalIndex, term_of, words_of
 from tallyhouse.operators.lookup import look_up, measure
-from tallyhouse.session import materialize, scratch_folder
+from tallyhouse.session import checkpoint_folder, materialize
+from tallyhouse.storage.files import ScratchFolder
 
 
 @dataclass(frozen=True)
@@ -70,13 +71,14 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
     """The rows that are not contaminated, with all their columns."""
-    index = PositionalIndex.build(docs, scratch_folder(docs.sparkSession))
-    found = (
-        contamination(index, benchmark, rule)
-        .filter("contaminated")
-        .select(F.col("doc_id").alias("found_id"), F.col("check").alias("found_check"))
-    )
-    findings = measure(found.distinct()).for_join
+    spark = docs.sparkSession
+    with ScratchFolder(spark, checkpoint_folder(spark)) as folder:
+        found = (
+            contamination(PositionalIndex.build(docs, f"{folder}/index"), benchmark, rule)
+            .filter("contaminated")
+            .select(F.col("doc_id").alias("found_id"), F.col("check").alias("found_check"))
+        )
+        findings = measure(found.distinct()).for_join
     return docs.join(findings, is_same_document(docs, findings), "anti")
 
 
