@@ -150,6 +150,7 @@ def _cuts(column: np.ndarray, bins: int) -> np.ndarray:
     ordered, distinct = np.sort(column), np.unique(column)
     if len(distinct) <= bins:
         return (distinct[:-1] + distinct[1:]) / 2
-    places = np.unique(np.searchsorted(distinct, ordered[np.arange(1, bins) * len(ordered) // bins]))
+    quantiles = ordered[np.arange(1, bins) * len(ordered) // bins]
+    places = np.unique(np.searchsorted(distinct, quantiles))
     places = places[places < len(distinct) - 1]
     return (distinct[places] + distinct[places + 1]) / 2

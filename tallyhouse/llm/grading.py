@@ -63,7 +63,8 @@ class OrdinalModel:
             squeeze = 1 / np.expm1(upper - lower)
             by_lower, by_upper = sigmoid(lower - score) + squeeze, -sigmoid(score - upper) - squeeze
             weights.step(batch.terms, -(by_lower + by_upper)[rows_of(batch.bounds)])
-            by_edge = np.bincount(np.append(level, level + 1), np.append(by_lower, by_upper), len(edges))
+            by_edge = np.bincount(level, by_lower, len(edges))
+            by_edge += np.bincount(level + 1, by_upper, len(edges))
             onwards = np.cumsum(by_edge[-2:0:-1])[::-1]
             spacing.step(np.arange(len(onwards)), onwards * np.append(1, np.exp(spacing.table[1:])))
         return cls(lexicon, weights.table, grades, _thresholds(spacing.table))

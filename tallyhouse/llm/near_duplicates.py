@@ -103,7 +103,9 @@ def _roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _candidates(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The texts that share a bucket, with their ``shared`` buckets and those buckets' ``heads``."""
     seats = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    heads = seats.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
+    heads = seats.groupBy("bucket").agg(
+        F.min("doc_id").alias("head"), F.max("doc_id").alias("last")
+    )
     sharing = materialize(
         look_up(seats, measure(heads.filter("head < last").drop("last")), ["bucket"])
         .groupBy("doc_id")
@@ -113,7 +115,8 @@ def _candidates(sketches: DataFrame, texts: DataFrame) -> DataFrame:
     return scratch_table(
         texts.join(ids, "doc_id", "semi")
         .distinct()
-        .join(sketches.join(ids, "doc_id", "semi").distinct().join(sharing, "doc_id"), ["doc_id", "digest"])
+        .join(sketches.join(ids, "doc_id", "semi").distinct(), ["doc_id", "digest"])
+        .join(sharing, "doc_id")
         .select(
             "doc_id",
             "text",
@@ -127,20 +130,22 @@ def _candidates(sketches: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    members = _sliced(candidates.select("doc_id", "size", "heads", "shared", "anchor"), "anchor", similarity)
+    members = _sliced(candidates.drop("text", "buckets"), "anchor", similarity)
     members = members.withColumn("cell", F.xxhash64("anchor", "slice"))
-    guests = members.select("cell", F.explode(F.array_append("heads", F.col("doc_id"))).alias("doc_id"))
+    with_heads = F.explode(F.array_append("heads", F.col("doc_id")))
+    guests = members.select("cell", with_heads.alias("doc_id"))
     first_links = materialize(_verify(guests, candidates, similarity))
 
     # In a split group, the texts with its main label need not meet again; all others might.
     is_split = F.col("slices") > 1
-    in_core = is_split & F.col("is_main")
+    core = F.when(is_split & F.col("is_main"), F.xxhash64("label", F.lit("core")))
+    party = core.otherwise(F.xxhash64("anchor"))
     labelled = members.join(first_links, ["cell", "doc_id"], "left").select(
         "doc_id",
         "size",
         "shared",
         F.coalesce("label", "doc_id").alias("label"),
-        F.when(in_core, F.xxhash64("label", F.lit(1))).otherwise(F.xxhash64("anchor")).alias("party"),
+        party.alias("party"),
         is_split.alias("is_split"),
     )
     parties = _sliced(materialize(labelled), "party", similarity)
@@ -212,7 +217,8 @@ def _link_cells(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
         firsts = np.arange(len(ids))
         for start, end in pairwise(bounds):
             shingles = Shingles.of(texts[start:end], similarity.shingle_words)
-            firsts[start:end] = start + link_texts(shingles, buckets[start:end], similarity.threshold)
+            found = link_texts(shingles, buckets[start:end], similarity.threshold)
+            firsts[start:end] = start + found
         is_main = 2 * np.bincount(firsts)[firsts] > np.repeat(np.diff(bounds), np.diff(bounds))
         linked = np.flatnonzero(ids[firsts] < ids)
         yield {

@@ -56,7 +56,8 @@ class TermSets:
         found = [(rows, hashes), (rows, stems)]
         if with_style:
             found += _style_terms(Words.of(texts, LETTERS_AND_DIGITS), hashes)
-        keys = np.concatenate([r << TERM_BITS | (h >> 64 - TERM_BITS).view(np.int64) for r, h in found])
+        rows, hashes = map(np.concatenate, zip(*found))
+        keys = rows << TERM_BITS | (hashes >> 64 - TERM_BITS).view(np.int64)
         keys.sort()
         keys = keys[run_heads(keys)]
         bounds = np.searchsorted(keys, np.arange(len(texts) + 1) << TERM_BITS)
@@ -181,5 +182,6 @@ def _style_terms(words: Words, hashes: np.ndarray) -> list[tuple[np.ndarray, np.
     for kind, traits in enumerate((gaps, ends_upper, is_repeat, stutters), 1):
         keys, counts = np.unique(rows << 32 | traits.astype(np.int64), return_counts=True)
         rarity = np.frexp(sizes[keys >> 32] // counts)[1].astype(np.int64)
-        found.append((keys >> 32, mix((kind << 40 | rarity << 32 | keys & 0xFFFFFFFF).view(np.uint64))))
+        described = kind << 40 | rarity << 32 | keys & 0xFFFFFFFF
+        found.append((keys >> 32, mix(described.view(np.uint64))))
     return found

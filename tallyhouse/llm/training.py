@@ -51,7 +51,7 @@ def labelled_sample(
         .groupBy(order[0].alias("turn"), "label")
         .agg(F.min("features").alias("features"))
     )
-    sizes = sample.select("turn", F.octet_length("features").alias("size")).toArrow().sort_by("turn")
+    sizes = sample.selectExpr("turn", "octet_length(features) AS size").toArrow().sort_by("turn")
     fitting = np.searchsorted(np.cumsum(sizes["size"].to_numpy()), bound.feature_bytes, "right")
     if fitting < len(sizes):
         sample = sample.filter(F.col("turn") < sizes["turn"][fitting].as_py())

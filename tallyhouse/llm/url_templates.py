@@ -127,7 +127,8 @@ def learn_templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     shares = look_up(_totals(merged, "host", "template"), measure(hosts), ["host"]).select(
         "host", "template", smoothed(F.col("prior")).alias("bad_share")
     )
-    return look_up(merged.select("host", "shape", "template"), measure(shares), ["host", "template"])
+    templates = merged.select("host", "shape", "template")
+    return look_up(templates, measure(shares), ["host", "template"])
 
 
 def _merge_similar_branches(routes: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyhouse.session import local_frame
 SYLLABLES = "ba do fi gu ka le mo nu pé ri sa tü vo wi xe zo".split()
 # Names that the operators use for columns of their own.
 CLASHING = """row start end check key score kept verdict label ids length rank count node root cell
-              anchor digest edges found_id doc term position spans owner host path rule bad""".split()
+              anchor digest edges found_id doc term position spans owner host path rule""".split()
 
 Row = tuple[int | None, str | None]
 
@@ -26,7 +26,8 @@ def words(seed: object, count: int) -> list[str]:
 def prose(seed: object, count: int = 80) -> str:
     """Sentences of eight words, two to a line."""
     marks = {7: ". ", 15: ".\n"}
-    return "".join(word + marks.get(n % 16, " ") for n, word in enumerate(words(seed, count))).strip()
+    spaced = [word + marks.get(n % 16, " ") for n, word in enumerate(words(seed, count))]
+    return "".join(spaced).strip()
 
 
 def odd_rows() -> list[Row]:

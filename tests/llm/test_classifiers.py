@@ -37,7 +37,8 @@ def test_pairs_are_learnt_that_no_sum_of_weights_can_tell_apart():
 def test_unseen_forms_of_an_insult_are_found_at_the_end_of_a_text(spark):
     rows = [(n, prose(n, 30 + n % 200) + f" Grubble{n}" * (n % 7 == 0)) for n in range(1000)]
     docs = documents(spark, rows + odd_rows())
-    known = [(None, 1), (1, None), (9001, 0), (9005, 0), *[(n, int(n % 7 == 0)) for n in range(700)]]
+    known = [(n, int(n % 7 == 0)) for n in range(700)]
+    known += [(None, 1), (1, None), (9001, 0), (9005, 0)]
     scored = score_toxicity(docs, fit_toxicity(docs, labels(spark, known, "toxic"))).collect()
     assert Counter(row.doc_id for row in scored) == Counter(row[0] for row in rows + odd_rows())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)

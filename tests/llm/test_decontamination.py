@@ -43,14 +43,19 @@ def test_hits_equal_a_sliding_comparison(spark, tmp_path, request, broadcasts):
     chance = random.Random(1)
 
     def babble(count: int) -> str:
-        return "".join(chance.choice("aAbÉé") + chance.choice([" ", ", ", "_"]) for _ in range(count))
+        gaps = [" ", ", ", "_"]
+        return "".join(chance.choice("aAbÉé") + chance.choice(gaps) for _ in range(count))
 
     items = [(n, babble(n)) for n in range(2, 14)]
-    items += [items[5], (20, items[6][1]), (21, None), (22, "?!"), (None, "漢字\u00a0😀"), (23, "b " * 9)]
+    items += [items[5], (20, items[6][1]), (21, None), (22, "?!"), (23, "b " * 9)]
+    items += [(None, "漢字 😀")]
     rows = [*odd_rows(), (100, "B " * 40), *[(n, babble(n)) for n in range(80)]]
     index = PositionalIndex.build(documents(spark, rows), str(tmp_path / "index"))
     result = contamination(index, benchmark(spark, items), ContaminationRule(window=5))
-    found = [(r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.contaminated) for r in result.collect()]
+    found = [
+        (row.doc_id, row.n_words, row.n_hit, tuple(row["items"]), row.contaminated)
+        for row in result.collect()
+    ]
     assert Counter(found) == Counter((doc_id, *slide(text, items, 5)) for doc_id, text in rows)
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 

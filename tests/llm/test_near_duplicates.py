@@ -90,7 +90,8 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
 
 
 def test_odd_rows_have_a_class_and_one_of_each_stays(spark, without_broadcast):
-    rows = [*odd_rows(), (9007, prose("two texts")), (9008, prose("long", 59_000)), (9009, prose("no id"))]
+    rows = [(9007, prose("two texts")), (9008, prose("long", 59_000)), (9009, prose("no id"))]
+    rows += odd_rows()
     docs = documents(spark, rows)
     moved = {9002: 9001, 9003: 9001, 9007: 9006, 9008: 9004}
     expected = Counter((doc_id, moved.get(doc_id, doc_id)) for doc_id, _ in rows)

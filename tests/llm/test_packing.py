@@ -45,7 +45,7 @@ def test_lengths_that_fit_badly_are_cut_finer():
     assert plan.cut < 2048 and plan.sequences * 2048 < 1.011 * 1100 * 5000
 
 
-@pytest.mark.parametrize("packing", [Packing(), Packing(capacity=96, size_classes=8, max_padding=0.2)])
+@pytest.mark.parametrize("packing", [Packing(), Packing(96, size_classes=8, max_padding=0.2)])
 def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, vocabulary, ids_of, packing):
     hot = [(n, prose("hot", 30)) for n in range(200, 300)]
     rows = [*odd_rows(), *hot, *[(n, prose(n, n * 13 % 400)) for n in range(200)]]
@@ -55,7 +55,8 @@ def test_every_id_lies_in_one_piece_and_sequences_have_no_gaps(spark, vocabulary
     for piece in sorted(pieces.collect(), key=lambda piece: piece.offset):
         ids = np.frombuffer(piece.ids, TOKEN_ID).tolist()
         assert len(ids) == piece.length > 0
-        found.update((piece.doc_id, piece.doc_tokens, *pair) for pair in enumerate(ids, piece.start))
+        for position, token in enumerate(ids, piece.start):
+            found[piece.doc_id, piece.doc_tokens, position, token] += 1
         sequences[piece.sequence_id].append(piece)
     encoded = [(doc_id, ids_of(text)) for doc_id, text in rows]
     assert found == Counter((d, len(ids), *pair) for d, ids in encoded for pair in enumerate(ids))

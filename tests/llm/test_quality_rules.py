@@ -31,7 +31,7 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
     return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
-FRAGMENTS = st.sampled_from(["a ", "a ", "a b ", "é", "\n", "\r\n", "\u00a0", "#", "\x00", "\x1c", "ninebytes"])
+FRAGMENTS = st.sampled_from(["a ", "a ", "a b ", "\r\n", "ninebytes", *"é\n #\x00\x1c"])
 
 
 @settings(max_examples=300, deadline=None, database=None)

@@ -14,8 +14,9 @@ from tests.support import rows_of
 OWN = "ghp_q7Zt3LmW9xB2cV5nK8dR1sY4"
 COPIED = "ghp_Hj6Pw0Ua8Ne3Ti5Ro2Lk9Mz7"
 HEX = "9f86d081884c7d659a2feaa0c55ad015"
+ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN = [
-    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    ("assign", ASSIGN, 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 ]

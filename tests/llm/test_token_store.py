@@ -48,7 +48,8 @@ def test_the_files_hold_every_row_in_id_order(spark, vocabulary, ids_of, tmp_pat
     ids = [np.frombuffer(row.ids, TOKEN_ID).tolist() for row in stored]
     found = Counter((row.doc_id, *own) for row, own in zip(stored, ids))
     assert found == Counter((doc_id, *ids_of(text)) for doc_id, text in rows)
-    assert [row.doc_id for row in stored] == [None, None, *sorted(r[0] for r in rows if r[0] is not None)]
+    known_ids = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [row.doc_id for row in stored] == [None, None, *known_ids]
     assert [row.start + row.n_tokens for row in stored] == list(accumulate(map(len, ids)))
 
     stream = sum(ids, [])
