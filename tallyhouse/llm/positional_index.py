@@ -11,8 +11,8 @@ case. A term is the 64-bit hash of a word.
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def term_of(word: Column) -> Column:
     """Null for no word. ``lower`` is far quicker than ``translate``, but right only for ASCII."""
     folded = (
         F.when(F.length(word) == F.octet_length(word), F.lower(word))
-        .when(word.rlike("[A-Z]"), F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
+        .when(word.rlike("[A-Z]"), F.translate(word, ascii_uppercase, ascii_lowercase))
         .otherwise(word)
     )
     return F.when(word.isNotNull(), F.xxhash64(folded))
@@ -96,14 +96,18 @@ class PositionalIndex:
         exact match.
         """
         terms = materialize(self._by_rarity(phrases))
+        alignments = materialize(self._alignments(terms, slop))
         expected = (
-            look_up(self._alignments(terms, slop), measure(terms.drop("rarity")), ["phrase"])
+            look_up(alignments, measure(terms.drop("rarity")), ["phrase"])
             .withColumn("place", F.col("start") + F.col("offset"))
             .withColumn("stretch", _stretches_around(F.col("place"), slop))
         )
-        postings = self.postings().withColumn("stretch", _stretch(F.col("position")))
+        aligned_docs = measure(alignments.select("doc").distinct())
         return (
-            look_up(postings, measure(expected), ["doc", "term", "stretch"])
+            self.postings()
+            .join(aligned_docs.for_join, "doc", "semi")
+            .withColumn("stretch", _stretch(F.col("position")))
+            .join(expected, ["doc", "term", "stretch"])
             .withColumn("distance", F.abs(F.col("position") - F.col("place")))
             .filter(F.col("distance") <= slop)
             .groupBy("phrase", "doc", "start", "length", "offset")
