@@ -15,16 +15,18 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import cutting_stock
 from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.frames import identified_texts, text_function
 from tallyhouse.llm.tokens import ENCODED_BLOCK_BYTES, TOKEN_ID, Vocabulary
-from tallyhouse.operators.ids import number_rows
+from tallyhouse.operators.running import block_of, running
 from tallyhouse.session import local_frame, scratch_table
 
+PIECES_PER_LOT = 256
+
 
 class Slot(NamedTuple):
     """Pieces of one length and consecutive ranks that go to consecutive sequences."""
@@ -52,7 +54,7 @@ class Packing:
 
     The linear program has at most ``size_classes`` rows: beyond that, the lengths that lose least
     by it are planned as the next longer one. If the lengths fit together so badly that more than
-    ``max_padding`` would be lost, documents are cut at half the capacity, then a quarter, and so on.
+    ``max_padding`` would be lost, documents are cut at half the capacity, a quarter, and so on.
     """
 
     capacity: int = 2048
@@ -73,7 +75,7 @@ def pack_documents(
     for instance to a checksum, before they are shuffled.
 
     A null or empty text is just the end id. Repeated rows and null ids are packed like all others;
-    pieces of one length are ranked by id and start. No rows give no pieces.
+    pieces of one length are ranked by a hash of id and start. No rows give no pieces.
     """
     encode = text_function(docs.sparkSession, vocabulary.encode, "binary", ENCODED_BLOCK_BYTES)
     encoded = identified_texts(docs).select("doc_id", encode("text").alias("ids"))
@@ -94,7 +96,7 @@ def pack_tokens(
     plan = plan_packing(histogram, packing)
 
     pieces = _cut(tokens, plan.cut).withColumn("ids", carry(F.col("ids")))
-    ranked = number_rows(pieces, ["length", "doc_id", "start"], "rank")
+    ranked = _ranked(pieces, _recut(histogram, plan.cut))
     # Each pattern and each length opens one run of sequences at most, whatever the corpus.
     schema = ", ".join(f"{name} long" for name in Slot._fields)
     slots = F.broadcast(local_frame(encoded.sparkSession, plan.slots, schema))
@@ -131,20 +133,24 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) ->
 
 def plan_packing(histogram: np.ndarray, packing: Packing) -> PackingPlan:
     """Plan for ``histogram[n]`` pieces of ``n`` tokens, with the fewest cuts that pack well."""
-    lengths = np.arange(len(histogram))
-    allowed = np.ceil(lengths @ histogram / (packing.capacity * (1 - packing.max_padding)))
+    tokens = np.arange(len(histogram)) @ histogram
+    allowed = np.ceil(tokens / (packing.capacity * (1 - packing.max_padding)))
     cut = packing.capacity
     while True:
-        counts = np.zeros_like(histogram)
-        np.add.at(counts, lengths % cut, histogram)
-        counts[0], counts[cut] = 0, (lengths // cut) @ histogram
-        plan = _plan_pieces(counts, cut, packing)
+        plan = _plan_pieces(_recut(histogram, cut), cut, packing)
         if plan.sequences <= allowed or cut == 1:
             return plan
         # The histogram is that of cuts at the capacity, so finer cuts must coincide with those.
         cut = next(finer for finer in range(cut // 2, 0, -1) if packing.capacity % finer == 0)
 
 
+def _recut(histogram: np.ndarray, cut: int) -> np.ndarray:
+    lengths, counts = np.arange(len(histogram)), np.zeros_like(histogram)
+    np.add.at(counts, lengths % cut, histogram)
+    counts[0], counts[cut] = 0, (lengths // cut) @ histogram
+    return counts
+
+
 def _plan_pieces(counts: np.ndarray, cut: int, packing: Packing) -> PackingPlan:
     lengths = np.flatnonzero(counts)
     sizes = _size_classes(lengths, counts[lengths], packing.size_classes)
@@ -174,7 +180,9 @@ def _size_classes(lengths: np.ndarray, counts: np.ndarray, most: int) -> np.ndar
     return lengths
 
 
-def _hand_out(wants: list[tuple[deque[tuple[int, range]], int]], sequences: range) -> Iterator[Slot]:
+def _hand_out(
+    wants: list[tuple[deque[tuple[int, range]], int]], sequences: range
+) -> Iterator[Slot]:
     """Fill the sequences of one pattern from each class's queue of lengths and their ranks.
 
     Sequences are filled in runs within which every place has the same true length.
@@ -193,6 +201,31 @@ def _hand_out(wants: list[tuple[deque[tuple[int, range]], int]], sequences: rang
         sequences = sequences[run:]
 
 
+def _ranked(pieces: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Number the pieces from 1 by length. Those of one length are dealt into small lots.
+
+    The sizes of the lots are added up without reading any ids, which are shuffled only once.
+    """
+
+    def by_length(values: np.ndarray) -> Column:
+        return F.expr(f"array({', '.join(f'{value}L' for value in values)})[int(length)]")
+
+    lot, lots = ["length", "lot"], by_length(counts // PIECES_PER_LOT + 1)
+    dealt = pieces.withColumn("lot", F.pmod(F.xxhash64("doc_id", "start"), lots))
+    lot_ends = running(
+        dealt.groupBy(*lot).count(),
+        "lot_end",
+        F.sum,
+        F.col("count"),
+        keys=["length"],
+        order=["lot"],
+        block=block_of("lot"),
+    )
+    in_lot = F.row_number().over(Window.partitionBy(*lot).orderBy("doc_id", "start"))
+    rank = by_length(bounds_of(counts)) + F.col("lot_end") - F.col("count") + in_lot
+    return dealt.join(lot_ends, lot).withColumn("rank", rank)
+
+
 def _cut(tokens: DataFrame, cut: int) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(cut))).alias("start")
     length, width = F.least(F.lit(cut), F.col("doc_tokens") - F.col("start")), TOKEN_ID.itemsize
