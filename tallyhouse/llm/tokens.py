@@ -30,6 +30,9 @@ TOKEN_ID = np.dtype("<u4")
 # Each block is held against all remembered pieces, so blocks are larger than elsewhere.
 ENCODED_BLOCK_BYTES = 4 << 20
 MEMORY_BYTES = 32 << 20
+LOOKED_UP_BYTES = 1 << 15
+# A rare word that marks the borders between new words which are encoded together.
+SEPARATOR = b" ~"
 
 # The steps before a model for which cutting between words is known to change nothing.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -40,7 +43,7 @@ WORDWISE_STEPS = (
         {"type": "NFC"},
         {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
         {"type": "Lowercase"},
-        {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+        dict(type="Split", pattern={"Regex": WORD_PATTERN}, behavior="Removed", invert=True),
         {**BYTE_LEVEL, "use_regex": False},
     ],
 )
@@ -83,6 +86,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._is_wordwise = _is_wordwise(json.loads(definition))
+        self._separator_ids = unpack_binary(self._look_up(pa.array([SEPARATOR])), TOKEN_ID)[0]
         self._memory_bytes = memory_bytes
         self._pieces = self._ids = pa.array([], pa.binary())
         self._uses = np.empty(0, np.int32)
@@ -108,10 +112,16 @@ class Encoder:
         self._uses[met] += 1
 
         new = np.flatnonzero(entries < 0)
+        is_word = self._start_after_blank(pieces.take(new))
+        words, others = new[is_word], new[~is_word]
+        encoded = [
+            look_up(block)
+            for look_up, some in ((self._look_up_joined, words), (self._look_up, others))
+            for _, block in blocks_of(pieces.take(some), LOOKED_UP_BYTES)
+        ]
+        new = np.append(words, others)
         entries[new] = len(self._pieces) + np.arange(len(new))
-        unknown = pieces.take(new)
-        encoded = [self._look_up(block) for _, block in blocks_of(unknown, 1 << 15)]
-        self._pieces = pa.concat_arrays([self._pieces, unknown])
+        self._pieces = pa.concat_arrays([self._pieces, pieces.take(new)])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         self._uses = np.append(self._uses, np.ones(len(new), np.int32))
 
@@ -120,6 +130,24 @@ class Encoder:
             self._forget_rare_pieces()
         return ids
 
+    def _start_after_blank(self, pieces: pa.Array) -> np.ndarray:
+        """Which pieces would be cut off again from whatever they were joined to."""
+        data, bounds = unpack_binary(pieces, np.uint8)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._is_wordwise:
+            _cut_between_words(data, is_cut)
+        firsts = bounds[:-1]
+        return is_cut[firsts] & (data[firsts] == ord(" ")) & (np.diff(bounds) > 1)
+
+    def _look_up_joined(self, words: pa.Array) -> pa.Array:
+        """One text of many words takes half the time of as many texts of one."""
+        joined = SEPARATOR.join([*words.to_pylist(), b""])
+        ids, _ = unpack_binary(self._look_up(pa.array([joined])), TOKEN_ID)
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(ends) != len(words):
+            return self._look_up(words)
+        return pack_binary(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         texts = [piece.decode(errors="replace") for piece in pieces.to_pylist()]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

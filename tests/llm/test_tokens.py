@@ -15,7 +15,7 @@ from tests.llm.corpus import prose
 
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x00\x85\u00a0\u2003\u3000\u0301\u0338.,!?'\"#)=<|>aZΣİé漢😀19",
-    *["  ", "\n\n", "'s", "'re", "word", "<|endoftext|>", "<|startoftext|>"],
+    *["  ", "\n\n", "'s", "'re", " word", " ~", "<|endoftext|>", "<|startoftext|>"],
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=30)
 
