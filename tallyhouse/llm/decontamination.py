@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import is_same_document
@@ -84,14 +84,18 @@ def drop_contaminated(
 
 def _windows(benchmark: DataFrame, width: int) -> DataFrame:
     """Each item's windows as ``terms``; equal windows share their ``phrase``."""
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("terms") - width + 1, F.lit(1)))
+    size = F.least(F.size("terms"), F.lit(width))
+
+    def window(first: Column) -> Column:
+        return F.transform(F.sequence(first, first + size - 1), lambda n: F.get("terms", n))
+
+    windows = F.transform(F.sequence(F.lit(0), F.size("terms") - size), window)
     return (
         benchmark.select(
             F.col("item_id").cast("string").alias("item"),
             F.transform(words_of("text"), term_of).alias("terms"),
         )
         .filter(F.size("terms") > 0)
-        .withColumn("first", F.explode(firsts))
-        .select("item", F.slice("terms", F.col("first"), width).alias("terms"))
+        .select("item", F.explode(windows).alias("terms"))
         .withColumn("phrase", F.xxhash64("terms"))
     )

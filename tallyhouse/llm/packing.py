@@ -12,19 +12,23 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import cutting_stock
-from tallyhouse.llm.arrays import bounds_of
-from tallyhouse.llm.frames import identified_texts, text_function
+from tallyhouse.llm.arrays import bounds_of, pack_binary, ranges
+from tallyhouse.llm.frames import Columns, identified_texts, map_batches
+from tallyhouse.llm.text import blocks_of
 from tallyhouse.llm.tokens import ENCODED_BLOCK_BYTES, TOKEN_ID, Vocabulary
 from tallyhouse.operators.running import block_of, running
 from tallyhouse.session import local_frame, scratch_table
 
+PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
 PIECES_PER_LOT = 256
 
 
@@ -77,29 +81,18 @@ def pack_documents(
     A null or empty text is just the end id. Repeated rows and null ids are packed like all others;
     pieces of one length are ranked by a hash of id and start. No rows give no pieces.
     """
-    encode = text_function(docs.sparkSession, vocabulary.encode, "binary", ENCODED_BLOCK_BYTES)
-    encoded = identified_texts(docs).select("doc_id", encode("text").alias("ids"))
-    return pack_tokens(encoded, packing, carry)
-
-
-def pack_tokens(
-    encoded: DataFrame,
-    packing: Packing = Packing(),
-    carry: Callable[[Column], Column] = lambda ids: ids,
-) -> DataFrame:
-    """``pack_documents`` for rows of ``doc_id`` and ``ids``. A row without ids has no piece."""
-    n_tokens = F.expr(f"octet_length(ids) div {TOKEN_ID.itemsize}").alias("doc_tokens")
-    tokens = scratch_table(encoded.select("doc_id", n_tokens, "ids")).filter("doc_tokens > 0")
+    encode = partial(_encode, vocabulary=vocabulary, capacity=packing.capacity)
+    uncut = scratch_table(map_batches(identified_texts(docs), encode, PIECE))
     histogram = np.zeros(packing.capacity + 1, np.int64)
-    for length, count in _cut(tokens, packing.capacity).groupBy("length").count().collect():
+    for length, count in uncut.groupBy("length").count().collect():
         histogram[length] = count
     plan = plan_packing(histogram, packing)
 
-    pieces = _cut(tokens, plan.cut).withColumn("ids", carry(F.col("ids")))
+    pieces = _cut(uncut, plan.cut).withColumn("ids", carry(F.col("ids")))
     ranked = _ranked(pieces, _recut(histogram, plan.cut))
     # Each pattern and each length opens one run of sequences at most, whatever the corpus.
     schema = ", ".join(f"{name} long" for name in Slot._fields)
-    slots = F.broadcast(local_frame(encoded.sparkSession, plan.slots, schema))
+    slots = F.broadcast(local_frame(docs.sparkSession, plan.slots, schema))
     return (
         ranked.join(slots, "length")
         .filter(F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
@@ -226,13 +219,33 @@ def _ranked(pieces: DataFrame, counts: np.ndarray) -> DataFrame:
     return dealt.join(lot_ends, lot).withColumn("rank", rank)
 
 
-def _cut(tokens: DataFrame, cut: int) -> DataFrame:
-    starts = F.explode(F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(cut))).alias("start")
-    length, width = F.least(F.lit(cut), F.col("doc_tokens") - F.col("start")), TOKEN_ID.itemsize
-    return tokens.select("*", starts).select(
+def _cut(pieces: DataFrame, cut: int) -> DataFrame:
+    skipped, width = F.col("skipped"), TOKEN_ID.itemsize
+    cuts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(cut))).alias("skipped")
+    length = F.least(F.lit(cut), F.col("length") - skipped)
+    return pieces.select("*", cuts).select(
         "doc_id",
-        "start",
+        (F.col("start") + skipped).alias("start"),
         length.alias("length"),
-        F.substring("ids", F.col("start") * width + 1, length * width).alias("ids"),
+        F.substring("ids", skipped * width + 1, length * width).alias("ids"),
         "doc_tokens",
     )
+
+
+def _encode(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, capacity: int
+) -> Iterator[Columns]:
+    """The ids of each text as full sequences and a rest, so that no row is larger than one."""
+    for batch in batches:
+        for rows, texts in blocks_of(batch["text"], ENCODED_BLOCK_BYTES):
+            ids, bounds = vocabulary.encode(texts)
+            counts = -(-np.diff(bounds) // capacity)
+            owners, starts = np.repeat(np.arange(len(texts)), counts), ranges(0, counts) * capacity
+            cuts = np.append(bounds[owners] + starts, len(ids))
+            yield {
+                "doc_id": batch["doc_id"][rows].take(owners),
+                "start": starts,
+                "length": np.diff(cuts),
+                "ids": pack_binary(ids, cuts),
+                "doc_tokens": np.diff(bounds)[owners],
+            }

@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import addressable_codes
 from tallyhouse.llm.addressable_codes import WORD, Codes
-from tallyhouse.llm.arrays import pack_binary, run_heads, unpack_binary
+from tallyhouse.llm.arrays import pack_binary, run_heads
 from tallyhouse.llm.frames import Columns, identified_texts, map_batches, text_check
 from tallyhouse.llm.text import blocks_of
-from tallyhouse.llm.tokens import ENCODED_BLOCK_BYTES, TOKEN_ID, Vocabulary
+from tallyhouse.llm.tokens import ENCODED_BLOCK_BYTES, Vocabulary
 from tallyhouse.operators.lookup import look_up
 from tallyhouse.operators.running import running
 from tallyhouse.session import materialize
@@ -161,7 +161,7 @@ def _write_part(
     with system.open_output_stream(f"{root}/{name}") as stream:
         for batch in chain([first], batches):
             for rows, texts in blocks_of(batch["text"], ENCODED_BLOCK_BYTES):
-                ids, bounds = unpack_binary(vocabulary.encode(texts), TOKEN_ID)
+                ids, bounds = vocabulary.encode(texts)
                 byte_offset = stream.tell()
                 stream.write(_segment_head(batch["doc_id"][rows], bounds))
                 stream.write(addressable_codes.encode(ids))

@@ -67,10 +67,10 @@ class Vocabulary:
         """Read a vocabulary file here, so that executors need no copy of it."""
         return cls(spark.sparkContext.broadcast(Tokenizer.from_file(path).to_str()), end_id)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text and then the end id. No other special token is added."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of each text and then the end id, and their bounds. Nothing else is added."""
         ids, bounds = _encoder(self.definition.value).encode(texts)
-        return pack_binary(np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds)))
+        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:

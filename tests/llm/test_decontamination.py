@@ -81,6 +81,12 @@ def test_only_rows_with_a_twentieth_quoted_are_dropped(spark):
     assert rows_of(kept) == rows_of(documents(spark, staying))
 
 
+def test_a_very_long_item_is_matched_whole(spark, tmp_path):
+    text = " ".join(f"w{n}" for n in range(20_000))
+    index = PositionalIndex.build(documents(spark, [(1, text)]), str(tmp_path / "index"))
+    assert rows_of(contamination(index, benchmark(spark, [(1, text)])), "n_hit") == [(20_000,)]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     assert drop_contaminated(documents(spark, [(1, "a")]), benchmark(spark, [])).count() == 1
