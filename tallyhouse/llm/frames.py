@@ -60,7 +60,7 @@ def map_batches(
     arrow_schema = to_arrow_schema(parsed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in step(batches):
+        for columns in step(filter(len, batches)):
             yield from pa.table(columns, arrow_schema).to_batches()
 
     return rows.mapInArrow(run, parsed)
@@ -71,14 +71,14 @@ def text_function(
     compute: Callable[[pa.Array], pa.Array],
     result_type: str,
     block_bytes: int = BLOCK_BYTES,
-) -> Callable[[Column | str], Column]:
-    """A column function that applies ``compute`` to blocks of whole texts, null as empty."""
+) -> Callable[[str], Column]:
+    """A function that applies ``compute`` to blocks of a column's whole texts, null as empty."""
     prepare_workers(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(block) for _, block in blocks_of(texts, block_bytes)])
 
-    return F.arrow_udf(apply, result_type)
+    return lambda name: F.arrow_udf(apply, result_type)(F.col(name).cast("string"))
 
 
 def whole_groups(

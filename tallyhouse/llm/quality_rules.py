@@ -17,7 +17,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import (
     GOLDEN,
@@ -102,7 +101,7 @@ def _verdict(docs: DataFrame, forest: Forest, min_score: float) -> Column:
     counts = ", ".join(f"{name}: long" for name in REPORTED)
     fields = f"struct<{counts}, base_failed: boolean, kept: boolean, score: double>"
     judge = partial(_judge, forest=forest, min_score=min_score)
-    return text_function(docs.sparkSession, judge, fields)(F.col("text"))
+    return text_function(docs.sparkSession, judge, fields)("text")
 
 
 def _judge(texts: pa.Array, forest: Forest, min_score: float) -> pa.Array:
