@@ -22,7 +22,7 @@ from tallyhouse.jobs import registry
 from tallyhouse.jobs.checkpoint import checkpoint_spec, record_datasets
 from tallyhouse.jobs.periods import Period
 from tallyhouse.jobs.preconditions import BLOCKED_DATASETS, Precondition, gate
-from tallyhouse.jobs.rollups import roll_up_table
+from tallyhouse.jobs.rollups import IncompletePeriodError, roll_up_table
 from tallyhouse.operators.aggregate import METRIC_PREFIX, latest
 from tallyhouse.operators.conform import SchemaProblem, conform, missing_columns
 from tallyhouse.operators.ids import id_range, unique_id_beyond
@@ -117,10 +117,17 @@ def load_feed(job: FeedJob, datasets: DataFrame, rows: DataFrame, warehouse: War
     if delivery.starts:
         newest = max(*delivery.starts, fact.time_mark(LAST_INTERVAL) or datetime.min)
         _load(job, fact, delivery, {LAST_INTERVAL: newest})
-    _update_rollups(job, fact, warehouse)
+    incomplete = None
+    try:
+        _update_rollups(job, fact, warehouse)
+    except IncompletePeriodError as error:
+        # Loading the same datasets again would not bring expired rows back.
+        incomplete = error
     if delivery.starts:
         warehouse.load_state.advance(f"{fact.name}_loaded_through", max(delivery.starts))
     record_datasets(checkpoint, listed.filter("is_new"), delivery.rows)
+    if incomplete:
+        raise incomplete
     return fact
 
 

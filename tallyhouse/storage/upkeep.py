@@ -39,6 +39,8 @@ def enrol(table: Table, name: str | None = None) -> None:
     name = name or catalog_name(table)
     if table.marks.get(CATALOG_NAME) != name:
         table.set_marks({CATALOG_NAME: name})
+    else:
+        publish_to_catalog(table, name)
 
 
 def follow_write(table: Table, measured: bool = True) -> None:
