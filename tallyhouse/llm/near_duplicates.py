@@ -136,23 +136,40 @@ def _links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     guests = members.select("cell", with_heads.alias("doc_id"))
     first_links = materialize(_verify(guests, candidates, similarity))
 
-    # In a split group, the texts with its main label need not meet again; all others might.
-    is_split = F.col("slices") > 1
-    core = F.when(is_split & F.col("is_main"), F.xxhash64("label", F.lit("core")))
-    party = core.otherwise(F.xxhash64("anchor"))
     labelled = members.join(first_links, ["cell", "doc_id"], "left").select(
         "doc_id",
         "size",
+        "anchor",
+        "cell",
         "shared",
         F.coalesce("label", "doc_id").alias("label"),
-        party.alias("party"),
-        is_split.alias("is_split"),
+        ((F.col("slices") > 1) & F.col("is_main")).alias("in_core"),
     )
-    parties = _sliced(materialize(labelled), "party", similarity)
+    parties = _sliced(_unsettled(materialize(labelled)), "party", similarity)
     links = first_links.union(_verify(_remaining_meetings(parties), candidates, similarity))
     return links.selectExpr("doc_id AS node", "label AS root")
 
 
+def _unsettled(labelled: DataFrame) -> DataFrame:
+    """The texts in buckets that span several cells and labels, each in a ``party``.
+
+    The core of a split group, which has one label, is a party that need not meet itself. All other
+    texts gather under the smallest anchor in their buckets, so that a core has few parties to meet.
+    """
+    seats = labelled.withColumn("bucket", F.explode("shared"))
+    buckets = seats.groupBy("bucket").agg(
+        F.min("anchor").alias("first_anchor"),
+        F.expr("min(label) < max(label) AND min(cell) < max(cell) AS is_open"),
+    )
+    core = F.when(F.col("in_core"), F.xxhash64("label", F.lit("core")))
+    party = core.otherwise(F.xxhash64(F.min("first_anchor")))
+    return materialize(
+        look_up(seats, measure(buckets.filter("is_open")), ["bucket"])
+        .groupBy("doc_id", "size", "label", "in_core")
+        .agg(F.collect_set("bucket").alias("shared"), party.alias("party"))
+    )
+
+
 def _sliced(members: DataFrame, group: str, similarity: Similarity) -> DataFrame:
     """Add the number of ``slices`` that each member's group needs, and the member's ``slice``."""
     slices = F.ceil(F.sum("size") / similarity.cell_bytes).alias("slices")
@@ -172,7 +189,7 @@ def _remaining_meetings(members: DataFrame) -> DataFrame:
     own, other = F.xxhash64("party", "slice"), F.xxhash64("host", "host_slice")
     return (
         look_up(seats, measure(hosts), ["bucket"])
-        .filter("(label != lowest OR label != highest) AND (party != host OR is_split)")
+        .filter("label != lowest OR label != highest")
         .select("doc_id", "party", "slice", "host", "host_slices")
         .distinct()
         .withColumn("host_slice", F.explode(F.sequence(F.lit(0), F.col("host_slices") - 1)))
