@@ -62,6 +62,9 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in step(filter(len, batches)):
             yield from pa.table(columns, arrow_schema).to_batches()
+        # The worker outlives the task, and what it holds is missing from the stages that follow.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(run, parsed)
 
