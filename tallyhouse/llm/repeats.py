@@ -68,8 +68,9 @@ def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFram
     may overlap, and are all judged on the input. A null text is empty. A repeated row is one more
     occurrence of its text.
     """
+    # Copies get different keys, so none is hot. A clash of keys would only add suspects.
     texts = identified_texts(docs).select(
-        "doc_id", F.xxhash64("text").alias("key"), F.col("text").cast("binary")
+        "doc_id", F.xxhash64("doc_id", "text").alias("key"), F.col("text").cast("binary")
     )
     first_step = {"length": rule.length, "width": rule.anchor_widths[0]}
     anchors = scratch_table(

@@ -86,5 +86,13 @@ def test_removal_equals_counting_all_strings(spark, rule):
     assert found == plain_removal(rows, rule)
 
 
+def test_many_copies_keep_their_first_when_nothing_can_be_broadcast(spark, without_broadcast):
+    rows = [(n, prose("copied", 100) if n % 3 else prose(n, 100)) for n in range(600)]
+    result = remove_repeats(documents(spark, rows)).collect()
+    assert {r.doc_id: r.kept for r in result} == {
+        n: text.encode() if n % 3 == 0 or n == 1 else b"" for n, text in rows
+    }
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
