@@ -14,8 +14,8 @@ import numpy as np
 
 # Generation stops this close to a proven lower bound; the last digits take most of the pivots.
 OPTIMALITY_GAP = 5e-4
-PRICING_ROUNDS = 2000
-POOLED_ROUNDS = 2
+MOST_PRICINGS = 2000
+# Just above 1, so that of equally full patterns those with larger pieces are offered first.
 TEMPERING = 1.001
 ROUNDING_PASSES = 4
 TOLERANCE = 1e-7
@@ -53,13 +53,13 @@ def relax(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndar
     # Slightly uneven demands keep the method from circling among equally good bases.
     uses = inverse @ (demand + np.linspace(1e-6, 2e-6, len(sizes)))
     lower_bound, offers = sizes @ demand / capacity, basis[:0]
-    for _ in range(PRICING_ROUNDS):
+    for _ in range(MOST_PRICINGS):
         prices = inverse.sum(axis=0)
         # The dearest patterns all lean on the one most overpriced size, so that a single pivot
         # spends them all. Prices held to a piece's share of a sequence yield varied ones.
         tempered = np.minimum(prices, (sizes / capacity) ** TEMPERING)
         found = [price_patterns(sizes, asked, capacity) for asked in (prices, tempered)]
-        offers = np.vstack([*found, offers[: POOLED_ROUNDS * len(sizes)]], dtype=float)
+        offers = np.vstack([*found, offers[: len(found) * len(sizes)]], dtype=float)
         lower_bound = max(lower_bound, prices @ demand / (offers @ prices).max())
         if uses.sum() <= lower_bound * (1 + OPTIMALITY_GAP):
             break

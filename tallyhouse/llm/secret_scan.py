@@ -83,7 +83,7 @@ CANDIDATES = """array<struct<kind: string, start: long, end: long, value_start:
 
 @dataclass(frozen=True)
 class Ownership:
-    """A value is an example from so many owners on, and can be live with up to so many."""
+    """A value is an example from so many owners on, and counts as private up to so many."""
 
     example_owners: int = 3
     live_owners: int = 1
