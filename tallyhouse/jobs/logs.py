@@ -33,9 +33,11 @@ ERROR_DIGESTS = TableSpec(
     "log_name string, error_count bigint, distinct_errors bigint, digest string, run_no int",
     ("run_no",),
 )
-# Per file: its size, its whole lines, and the error with which those of its log end, if any.
+# Per file: its size, its whole lines, the bytes before its last line, and the error with which the
+# whole lines of its log end, if any.
 READ_POSITIONS = TableSpec(
-    "log_read_positions", "file_uri string, bytes bigint, lines bigint, open_error string"
+    "log_read_positions",
+    "file_uri string, bytes bigint, lines bigint, settled_bytes bigint, open_error string",
 )
 LOGGED_MARKS = TableSpec("logged_marks", "log_name string, mark_name string, mark_value string")
 
@@ -131,10 +133,10 @@ def digest_new_errors(
 ) -> DataFrame:
     """Digest what the logs in ``folder`` have gained since the last run; store and return that.
 
-    Unchanged files are not opened, and a file that shrank is read from its start. An error at the
-    end of a log is reported as it stands, and again, whole, if it goes on. The digests are stored
-    before the positions and under the positions' version, so a run that stops in between is
-    repeated in place.
+    Unchanged files are not opened, the old splits of a grown file are only counted, and a file that
+    shrank is read from its start. An error at the end of a log is reported as it stands, and again,
+    whole, if it goes on. The digests are stored before the positions and under the positions'
+    version, so a run that stops in between is repeated in place.
     """
     spark = warehouse.spark
     digests, positions = warehouse.table(ERROR_DIGESTS), warehouse.table(READ_POSITIONS)
@@ -146,7 +148,8 @@ def digest_new_errors(
         .withColumn("open_error", left_open.over(Window.partitionBy("name")))
     )
     changed = files.filter("file_size IS DISTINCT FROM bytes")
-    lines = read_lines(changed.drop("open_error")).withColumnRenamed("name", "log_name")
+    settled = F.expr("IF(file_size > bytes, settled_bytes, 0)")
+    lines = read_lines(changed.drop("open_error"), settled).withColumnRenamed("name", "log_name")
     ends = materialize(_file_ends(lines))
     errors = materialize(_resumed_errors(lines, changed, ends))
 
@@ -164,6 +167,9 @@ def digest_new_errors(
             "file_uri",
             F.col("file_size").alias("bytes"),
             F.expr("coalesce(whole_lines, IF(file_size = bytes, lines, 0)) AS lines"),
+            F.coalesce("before_last", F.expr("IF(file_size = bytes, settled_bytes, 0)")).alias(
+                "settled_bytes"
+            ),
             F.when(is_resumed, F.col("still_open"))
             .otherwise(F.col("open_error"))
             .alias("open_error"),
@@ -173,13 +179,17 @@ def digest_new_errors(
 
 
 def _file_ends(lines: DataFrame) -> DataFrame:
-    """Per file: its ``last_line`` in the log, whether that ``is_cut``, and its ``whole_lines``."""
+    """Per file: its ``whole_lines`` and its ``last_line`` in the log.
+
+    ``is_cut`` says whether that line lacks its end, and ``before_last`` counts the bytes above it.
+    """
     # Without its line feed the file is one byte short, or two over if it has a byte order mark.
-    is_cut = "max(file_size) - sum(octet_length(line_text) + 1) IN (-1, 2)"
+    is_cut = "max(file_size) - sum(line_bytes) IN (-1, 2)"
     return lines.groupBy("log_name", "file_uri").agg(
         F.max("line_no").alias("last_line"),
         F.expr(f"{is_cut} AS is_cut"),
         F.expr(f"max(file_line_no) - int({is_cut}) AS whole_lines"),
+        F.expr("sum(line_bytes) - max_by(line_bytes, line_no) AS before_last"),
     )
 
 
@@ -198,7 +208,7 @@ def _resumed_errors(lines: DataFrame, files: DataFrame, ends: DataFrame) -> Data
         f"""is_cut AND line_no = last_line
             AND startswith(line_text, '[') AND length(line_text) < {STAMP_LENGTH}"""
     )
-    unread = lines.filter("file_line_no > IF(file_size > bytes, lines, 0)")
+    unread = lines.filter("line_text IS NOT NULL AND file_line_no > IF(file_size > bytes, lines, 0)")
     carried = files.selectExpr("name", "0L", "open_error").dropna().distinct()
     records = error_records(
         look_up(unread, log_ends, ["log_name"])

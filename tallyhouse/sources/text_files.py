@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import look_up
-from tallyhouse.session import listing_in_few_tasks, scratch_table
+from tallyhouse.session import listing_in_few_tasks, local_frame, scratch_table
 from tallyhouse.storage.files import Folder, escape_glob
 
 SEGMENT = r"\A(.*/)?\w+=([^/]+)/[^/]+\z"
@@ -45,23 +45,33 @@ def unlisted_files(spark: SparkSession, folder: str, ending: str) -> list[str]:
     return [name for name in found if "=" not in name.rpartition("/")[2]]
 
 
-def read_lines(files: DataFrame) -> DataFrame:
+def read_lines(files: DataFrame, known_bytes: Column | int = 0) -> DataFrame:
     """The lines of listed files with the listing's columns.
 
     ``line_no`` counts from 1 across the given segments of a text, ``file_line_no`` within a file.
     A task knows only its own split, so the splits' sizes are summed up to place each of them.
+
+    ``known_bytes`` says how much of each file the caller has had before. Splits that end below it
+    are only counted: their lines have ``line_bytes``, but their ``line_text`` is null.
     """
     spark = files.sparkSession
-    paths = [escape_glob(row.path) for row in files.select("path").collect()]
-    with listing_in_few_tasks(spark, len(paths)):
-        text = spark.read.text(paths, lineSep="\n")
+    listed = files.select("path", "file_uri", F.lit(known_bytes).alias("known")).collect()
+    with listing_in_few_tasks(spark, len(listed)):
+        text = spark.read.text([escape_glob(file.path) for file in listed], lineSep="\n")
+    placed = text.selectExpr(
+        "_metadata.file_path AS file_uri",
+        "_metadata.file_block_start AS _split",
+        "_metadata.file_block_start + _metadata.file_block_length AS _split_end",
+        "monotonically_increasing_id() AS _read_order",
+        "octet_length(value) + 1 AS line_bytes",
+        "value",
+    )
+    resumed = [(file.file_uri, file.known) for file in listed if file.known]
+    known = local_frame(spark, resumed, "file_uri string, _known bigint")
     lines = scratch_table(
-        text.select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_read_order"),
-            F.col("value").alias("line_text"),
-        )
+        look_up(placed, known, ["file_uri"], "left")
+        .withColumn("line_text", F.expr("IF(_split_end < _known, NULL, value)"))
+        .drop("value", "_split_end", "_known")
     )
 
     def shift(window: WindowSpec) -> Column:
@@ -82,5 +92,6 @@ def read_lines(files: DataFrame) -> DataFrame:
         *files.columns,
         (F.col("_read_order") + F.col("_text_shift")).alias("line_no"),
         (F.col("_read_order") + F.col("_file_shift")).alias("file_line_no"),
+        "line_bytes",
         "line_text",
     )

@@ -5,9 +5,12 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+import pytest
+
 from tallyhouse.jobs import logs, quality
 from tallyhouse.jobs.comparison import COMPARISONS, compare_dimension
 from tallyhouse.plans import comparisons, dimensions, monitoring, revenue, rollups
+from tallyhouse.session import session_settings
 from tests.support import at, fact, input_frame, rows_of, stopping_at_commit, write_inputs
 
 STAMP = "[2024-10-01 00:00:00]"
@@ -130,6 +133,21 @@ def test_a_log_cut_at_any_byte_yields_every_error_whole(spark, warehouse, tmp_pa
         assert "  on" not in digest, name
 
 
+@pytest.mark.parametrize("byte_order_mark", ["", "\ufeff"])
+def test_a_log_of_many_splits_is_resumed_inside_a_long_line(
+    spark, warehouse, tmp_path, byte_order_mark
+):
+    error = f"Error: {'long ' * 40}\n\n  at a"
+    old = byte_order_mark + f"{STAMP} Error: old\n" + f"{STAMP} INFO: fine\n" * 5
+    log = f"{old}{STAMP} {error}\n".encode()
+    (tmp_path / "logs").mkdir()
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 33}):
+        for size in (len(log) - 50, len(log)):
+            (tmp_path / "logs" / "job.log").write_bytes(log[:size])
+            found = monitoring.digest_log_folder(spark, str(tmp_path / "logs"), warehouse.path)
+    assert rows_of(found) == [("job.log", 1, 1, f"<pre>{error}</pre><br />")]
+
+
 def test_a_log_that_cannot_be_opened_is_reported(spark, warehouse, tmp_path):
     (tmp_path / "logs" / "a").mkdir(parents=True)
     (tmp_path / "logs" / "a" / "_w.log").write_text(f"{STAMP} Error: hidden\n")

@@ -92,6 +92,16 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     assert rows_of(read, "line_no", "line_text") == list(enumerate(lines, start=1))
 
 
+def test_splits_that_are_known_are_counted_but_not_kept(spark, tmp_path):
+    lines = [f"{number:09}" for number in range(1, 101)]
+    (tmp_path / "grown.txt").write_text("\n".join(lines) + "\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        read = read_lines(list_files(spark, str(tmp_path)), known_bytes=900)
+    # The split from byte 800 to 900 holds the lines that start after 800, up to the first new one.
+    kept = [None] * 81 + lines[81:]
+    assert rows_of(read, "line_no", "line_text") == list(enumerate(kept, start=1))
+
+
 def test_older_schemas_are_read_as_the_latest_by_name(spark, tmp_path):
     old, new = str(tmp_path / "old"), str(tmp_path / "new")
     local_frame(spark, [("dropped", 1)], "gone string, id int").write.parquet(old)
