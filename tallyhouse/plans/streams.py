@@ -18,7 +18,7 @@ from tallyhouse.sources.inputs import AMOUNTS, INPUT_SCHEMAS, read_input, stream
 from tallyhouse.storage.table import TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming import changes, feeds, logs
-from tallyhouse.streaming.sink import BUCKET
+from tallyhouse.streaming.sink import BUCKET, BUCKET_BYTES
 from tallyhouse.streaming.totals import keep_running_totals, publish_ended_periods
 
 LIVE_TRAFFIC = TableSpec(
@@ -104,16 +104,21 @@ def follow_publisher_days(
 
 
 def follow_line_items(
-    spark: SparkSession, inbox: str, warehouse_dir: str, every: str | None = None, buckets: int = 16
+    spark: SparkSession,
+    inbox: str,
+    warehouse_dir: str,
+    every: str | None = None,
+    buckets: int = 16,
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
     """Keep the current line item dimension from arriving versions.
 
-    The first run fixes the number of ``buckets``. A batch rewrites those that it touches.
+    A batch rewrites the ``buckets`` that it touches. They are split beyond ``bucket_bytes``.
     """
     dimension = Warehouse(spark, warehouse_dir).table(LIVE_LINE_ITEMS)
     versions = stream_input(spark, inbox, "line_item_history")
     changes.keep_current_versions(
-        versions, dimension, LINE_ITEM, COMMIT_ORDER, buckets, every
+        versions, dimension, LINE_ITEM, COMMIT_ORDER, buckets, every, bucket_bytes
     ).awaitTermination()
     return dimension.read().drop(BUCKET)
 

@@ -13,7 +13,15 @@ from tallyhouse.operators.aggregate import latest
 from tallyhouse.operators.conform import conform
 from tallyhouse.session import materialize
 from tallyhouse.storage.table import Marks, Table
-from tallyhouse.streaming.sink import BUCKET, bucket_of, columns_for, merge_partitions, merge_stream
+from tallyhouse.streaming.sink import (
+    BUCKET,
+    BUCKET_BYTES,
+    bucket_of,
+    columns_for,
+    merge_partitions,
+    merge_stream,
+    split_full_buckets,
+)
 
 
 def keep_current_versions(
@@ -23,17 +31,20 @@ def keep_current_versions(
     order: Sequence[str],
     buckets: int = 16,
     every: str | None = None,
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> StreamingQuery:
     """Keep the last version by ``order`` of each key; versions with a null key are left out.
 
     The dimension is partitioned by a hash ``bucket`` of the key, so that a small batch rewrites a
-    small part of it, and none at all for versions that are known or superseded.
+    small part of it, and none at all for versions that are known or superseded. It starts with so
+    many ``buckets``, and gets more whenever they outgrow ``bucket_bytes``.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
         return latest(rows, keys, order)
 
     def merge(batch: DataFrame, marks: Marks) -> None:
+        split_full_buckets(dimension, keys, bucket_bytes)
         bucket, layout = bucket_of(dimension, keys, buckets)
         keyed = conform(batch.withColumn(BUCKET, bucket), dimension.schema)
         offered = materialize(newest(keyed))

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.session import input_bytes
 from tallyhouse.storage.table import Marks, Partition, Table
 
 BATCH_MARK = "stream_batch"
 BUCKETS_MARK = "buckets"
 BUCKET = "bucket"
+BUCKET_BYTES = 32 << 20
 
 # Takes a batch and the marks that it must commit to the table.
 Merge = Callable[[DataFrame, Marks], None]
@@ -77,4 +79,25 @@ def merge_partitions(
 def bucket_of(table: Table, keys: Sequence[str], buckets: int) -> tuple[Column, Marks]:
     """The hash partition of a key, and the mark that fixes the table's number of them."""
     buckets = table.marks.get(BUCKETS_MARK, buckets)
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"), {BUCKETS_MARK: buckets}
+    return _hashed(keys, buckets), {BUCKETS_MARK: buckets}
+
+
+def split_full_buckets(table: Table, keys: Sequence[str], bucket_bytes: int) -> None:
+    """Deal a table with one row per key into more buckets once they outgrow ``bucket_bytes``.
+
+    What a changed key costs therefore does not grow with the table. The new buckets are half full,
+    so the table is dealt anew only each time that it doubles.
+    """
+    filled = [entry.partition for entry in table.entries if entry.files]
+    if not filled:
+        return
+    # Unique keys fill their buckets evenly, so one stands for all.
+    size = input_bytes(table.read(filled[:1])) * len(filled)
+    if size > table.marks[BUCKETS_MARK] * bucket_bytes:
+        buckets = 2 * size // bucket_bytes
+        dealt = table.read().withColumn(BUCKET, _hashed(keys, buckets))
+        table.overwrite(dealt, {BUCKETS_MARK: buckets})
+
+
+def _hashed(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")

@@ -134,6 +134,24 @@ def test_an_older_line_item_version_changes_nothing(follower, warehouse):
     assert rewritten_since(before, dimension) == []
 
 
+def test_a_growing_dimension_gets_more_buckets_and_keeps_each_key_once(spark, warehouse, tmp_path):
+    def deliver(epoch: int, *items: int):
+        shared = {"platform_id": 1, "history_id": epoch, "epoch": epoch}
+        write_inputs(tmp_path, line_item_history=[{"line_item_nk": n, **shared} for n in items])
+        inbox = f"{tmp_path}/line_item_history.parquet"
+        return streams.follow_line_items(spark, inbox, warehouse.path, buckets=1, bucket_bytes=8000)
+
+    deliver(1, *range(4000))
+    deliver(2, 7)
+    dimension = warehouse.table(streams.LIVE_LINE_ITEMS)
+    before = folders_of(dimension)
+    assert len(before) >= 4
+    current = dict(rows_of(deliver(3, 8), "line_item_nk", "epoch"))
+    assert current == dict.fromkeys(range(4000), 1) | {7: 2, 8: 3}
+    assert len(rewritten_since(before, dimension)) == 1
+    assert dimension.read().count() == 4000
+
+
 def test_patches_may_come_out_of_order(follower):
     facts = [fact(1, "10-01", tot_spend=1), fact(2, "10-01", tot_spend=2)]
     deliver = follower(streams.follow_revenue_patches, "revenue_patches", hourly_fact=facts)
