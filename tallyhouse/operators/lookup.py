@@ -58,7 +58,7 @@ def measure(lookup: DataFrame, **figures: Column) -> Measured:
     ]
     row_bytes = " + ".join([f"{FIELD_BYTES * (len(kinds) + 1)}L", *lengths])
     rows, seen = materialize_observing(lookup, _bytes=F.expr(f"sum({row_bytes})"), **figures)
-    fits = (seen.pop("_bytes") or 0) <= _broadcast_limit(lookup)
+    fits = (seen.pop("_bytes") or 0) <= broadcast_limit(lookup)
     return Measured(rows, is_flat and fits, seen)
 
 
@@ -70,7 +70,7 @@ def look_up(
     Select the columns that are needed beforehand: salting reads all whole-number columns.
     """
     if isinstance(lookup, DataFrame):
-        is_small = planned_bytes(lookup) * UNPACKING <= _broadcast_limit(lookup)
+        is_small = planned_bytes(lookup) * UNPACKING <= broadcast_limit(lookup)
         lookup = Measured(lookup, True) if is_small else measure(lookup)
     if lookup.is_small:
         joined = rows.join(lookup.for_join, list(keys), how)
@@ -121,5 +121,6 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _broadcast_limit(lookup: DataFrame) -> int:
+def broadcast_limit(lookup: DataFrame) -> int:
+    """The most bytes that the session of ``lookup`` lets it take in a broadcast."""
     return int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
