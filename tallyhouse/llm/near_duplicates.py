@@ -9,6 +9,8 @@ verifies them and returns one link per text at most.
    others, so the slices of a huge group of near copies find the same label at linear cost.
 2. Texts of one bucket that have not met and still have different labels are brought together
    slice by slice. That is the exact way for the rest: no bucket is capped and no link is lost.
+   A common passage can crowd a bucket with texts that are no copies. Those that provably have too
+   little in common with all other labels leave it first, at linear cost.
 3. The connected components of all links are the classes.
 """
 
@@ -24,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import row_sums, rows_of
 from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.frames import Columns, identified_texts, map_batches, whole_groups
-from tallyhouse.llm.linking import link_texts
+from tallyhouse.llm.linking import ROUNDING, link_texts
 from tallyhouse.llm.probminhash import Shingles, band_keys
 from tallyhouse.llm.text import BLOCK_BYTES, blocks_of
 from tallyhouse.operators.lookup import look_up, measure
@@ -145,29 +148,51 @@ def _links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         F.coalesce("label", "doc_id").alias("label"),
         ((F.col("slices") > 1) & F.col("is_main")).alias("in_core"),
     )
-    parties = _sliced(_unsettled(materialize(labelled)), "party", similarity)
+    unsettled = _unsettled(materialize(labelled), candidates, similarity)
+    parties = _sliced(unsettled, "party", similarity)
     links = first_links.union(_verify(_remaining_meetings(parties), candidates, similarity))
     return links.selectExpr("doc_id AS node", "label AS root")
 
 
-def _unsettled(labelled: DataFrame) -> DataFrame:
+def _unsettled(labelled: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts in buckets that span several cells and labels, each in a ``party``.
 
     The core of a split group, which has one label, is a party that need not meet itself. All other
     texts gather under the smallest anchor in their buckets, so that a core has few parties to meet.
     """
-    seats = labelled.withColumn("bucket", F.explode("shared"))
+    seats = labelled.withColumn("bucket", F.explode("shared")).drop("shared")
     buckets = seats.groupBy("bucket").agg(
         F.min("anchor").alias("first_anchor"),
         F.expr("min(label) < max(label) AND min(cell) < max(cell) AS is_open"),
+        (F.expr("sum(IF(in_core, 0, size))") > similarity.cell_bytes).alias("is_crowded"),
     )
+    open_buckets = measure(buckets.filter("is_open"), crowded=F.count_if("is_crowded"))
+    seats = look_up(seats, open_buckets, ["bucket"])
+    if open_buckets.figures["crowded"]:
+        crowd = seats.filter("is_crowded")
+        staying = crowd.join(_linkable(crowd, candidates, similarity), "doc_id", "semi")
+        seats = seats.filter("NOT is_crowded").unionByName(staying)
     core = F.when(F.col("in_core"), F.xxhash64("label", F.lit("core")))
     party = core.otherwise(F.xxhash64(F.min("first_anchor")))
-    return materialize(
-        look_up(seats, measure(buckets.filter("is_open")), ["bucket"])
-        .groupBy("doc_id", "size", "label", "in_core")
-        .agg(F.collect_set("bucket").alias("shared"), party.alias("party"))
-    )
+    texts = seats.groupBy("doc_id", "size", "label", "in_core")
+    return materialize(texts.agg(F.collect_set("bucket").alias("shared"), party.alias("party")))
+
+
+def _linkable(crowd: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids in ``crowd`` that could be near copies of one of its texts with another ``label``.
+
+    A similarity is at most the share of a text's weight that lies in the common shingles, and so
+    at most the share in those that any other label has.
+    """
+    members = measure(crowd.select("doc_id", "label").distinct())
+    texts = candidates.select("doc_id", "text").join(members.for_join, "doc_id")
+    weigh = partial(_weigh_shingles, similarity=similarity)
+    shingles = map_batches(texts, weigh, "doc_id long, label long, shingle long, share double")
+    holders = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label) AS is_common"))
+    common = measure(holders.filter("is_common").select("shingle"))
+    shares = look_up(shingles, common, ["shingle"], "semi").groupBy("doc_id").sum("share")
+    reaching = shares.filter(F.col("sum(share)") >= similarity.threshold - ROUNDING)
+    return measure(reaching.select("doc_id")).for_join
 
 
 def _sliced(members: DataFrame, group: str, similarity: Similarity) -> DataFrame:
@@ -227,6 +252,19 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         yield {"doc_id": batch["doc_id"], "digest": batch["digest"], "buckets": buckets}
 
 
+def _weigh_shingles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
+    for batch in batches:
+        for block, texts in blocks_of(batch["text"]):
+            shingles = Shingles.of(texts, similarity.shingle_words)
+            rows = rows_of(shingles.bounds)
+            yield {
+                "doc_id": batch["doc_id"][block].take(rows),
+                "label": batch["label"][block].take(rows),
+                "shingle": shingles.hashes.view(np.int64),
+                "share": shingles.weights / row_sums(shingles.weights, shingles.bounds)[rows],
+            }
+
+
 def _link_cells(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
     for table, bounds in whole_groups(batches, "cell"):
         texts, ids = table["text"].combine_chunks(), table["doc_id"].to_numpy()

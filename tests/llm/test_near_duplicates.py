@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import near_duplicates
 from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tallyhouse.llm.probminhash import Shingles
@@ -83,6 +85,19 @@ def test_classes_equal_comparing_all_pairs(spark, similarity):
     assert rows_of(near_duplicate_classes(documents(spark, rows), similarity)) == expected
 
 
+def test_texts_that_share_only_a_passage_do_not_meet_again(spark):
+    rows = [(n, " ".join(words("notice", 75) + words(n, 25))) for n in range(300)]
+    rows += [(1000 + n, text.rsplit(" ", 19)[0]) for n, text in rows[::30]]
+    meet = near_duplicates._remaining_meetings
+    with patch.object(near_duplicates, "_remaining_meetings", wraps=meet) as meetings:
+        classes = near_duplicate_classes(documents(spark, rows), Similarity(cell_bytes=12_000))
+    # Each shortened text is a near copy of its original and of the other shortened ones.
+    linked = {n for n, _ in rows if n % 30 == 0 or n >= 1000}
+    assert rows_of(classes) == [(n, 0 if n in linked else n) for n, _ in rows]
+    (members,) = meetings.call_args.args
+    assert members.count() < len(rows) / 3
+
+
 def test_a_similarity_of_exactly_the_threshold_links(spark):
     numbered = [f"w{n}" for n in range(104)]
     rows = [(1, " ".join(numbered)), (2, " ".join(numbered[:84])), (3, " ".join(numbered[21:]))]
