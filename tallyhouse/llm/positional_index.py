@@ -12,19 +12,22 @@ case. A term is the 64-bit hash of a word.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import identified_texts, text_check
-from tallyhouse.operators.lookup import look_up, measure
-from tallyhouse.session import materialize
+from tallyhouse.operators.lookup import FIELD_BYTES, broadcast_limit, look_up, measure
+from tallyhouse.session import materialize, scratch_folder
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SCHEMA = "term long, doc long, position int, doc_id long, check long"
 # Expected and actual positions meet in an equality join on stretches of this many words.
 STRETCH = 64
+# Twice what a document's number takes in a broadcast, since ranges are only about equally long.
+RANGE_BYTES_PER_DOC = 4 * FIELD_BYTES
 
 
 def words_of(text: Column | str) -> Column:
@@ -87,6 +90,28 @@ class PositionalIndex:
     def postings(self) -> DataFrame:
         return self.entries.filter("term IS NOT NULL").select("term", "doc", "position")
 
+    def postings_of(self, docs: DataFrame) -> DataFrame:
+        """The postings of some distinct values of ``doc``, found without shuffling the others.
+
+        Too many documents for one broadcast are taken range by range. Each file of the index holds
+        a run of documents, so its statistics let a range skip the data of all the others.
+        """
+        wanted = measure(docs, count=F.count("*"), last=F.max("doc"))
+        per_range = broadcast_limit(docs) // RANGE_BYTES_PER_DOC
+        if wanted.is_small or per_range < 1:
+            return self.postings().join(wanted.for_join, "doc", "semi")
+        ranges = wanted.figures["count"] // per_range + 1
+        shares = [number / ranges for number in range(1, ranges)]
+        (cuts,) = wanted.rows.agg(F.percentile_approx("doc", shares)).first()
+        folder = scratch_folder(docs.sparkSession)
+        for after, last in pairwise(sorted({-1, *cuts, wanted.figures["last"]})):
+            in_range = F.col("doc").between(after + 1, last)
+            listed = measure(wanted.rows.filter(in_range)).for_join
+            self.postings().filter(in_range).join(listed, "doc", "semi").write.parquet(
+                folder, mode="append"
+            )
+        return self.open(docs.sparkSession, folder).postings()
+
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of ``phrases``, which have a unique ``phrase`` and an array ``terms``.
 
@@ -102,10 +127,8 @@ class PositionalIndex:
             .withColumn("place", F.col("start") + F.col("offset"))
             .withColumn("stretch", _stretches_around(F.col("place"), slop))
         )
-        aligned_docs = measure(alignments.select("doc").distinct())
         return (
-            self.postings()
-            .join(aligned_docs.for_join, "doc", "semi")
+            self.postings_of(alignments.select("doc").distinct())
             .withColumn("stretch", _stretch(F.col("position")))
             .join(expected, ["doc", "term", "stretch"])
             .withColumn("distance", F.abs(F.col("position") - F.col("place")))

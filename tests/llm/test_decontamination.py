@@ -8,7 +8,8 @@ import pytest
 
 from tallyhouse.llm.decontamination import ContaminationRule, contamination, drop_contaminated
 from tallyhouse.llm.positional_index import PositionalIndex
-from tallyhouse.session import local_frame
+from tallyhouse.operators.lookup import BROADCAST_SETTING
+from tallyhouse.session import local_frame, session_settings
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
 from tests.support import plan_of, rows_of
 
@@ -60,6 +61,16 @@ def test_hits_equal_a_sliding_comparison(spark, tmp_path, request, broadcasts):
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def test_more_documents_than_fit_a_broadcast_get_all_their_postings(spark, tmp_path):
+    rows = [(n, prose(n, n % 9)) for n in range(120)]
+    index = PositionalIndex.build(documents(spark, rows), str(tmp_path / "index"))
+    wanted = index.documents().filter("doc_id % 4 > 0").select("doc")
+    with session_settings(spark, {BROADCAST_SETTING: 1000}):
+        found = index.postings_of(wanted)
+    assert rows_of(found) == rows_of(index.postings().join(wanted, "doc"), *found.columns)
+    assert "Exchange" not in plan_of(found)
+
+
 def test_displaced_words_are_a_near_match_that_hits_nothing(spark, tmp_path):
     item = [f"w{n}" for n in range(13)]
     rows = [(gap, " ".join([*item[:6], *["filler"] * gap, *item[6:]])) for gap in range(4)]
