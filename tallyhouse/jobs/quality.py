@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.time_ids import HOUR, seconds_between, time_literal
 from tallyhouse.operators.layout import as_is
+from tallyhouse.operators.lookup import look_up
 from tallyhouse.operators.merge import join_null_safe
 from tallyhouse.session import local_frame
 from tallyhouse.storage.table import TableSpec
@@ -28,6 +29,7 @@ CHECK_HISTORY = TableSpec(
     ("run_no",),
 )
 FAILED_CHECKS = TableSpec("quality_check_failures")
+REPEATS_OF = "repeats_of_"
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,7 @@ class Check:
     """A SQL statement that names tables as ``{name}`` and returns what is wrong with them.
 
     Its first column counts bad rows. Any further columns tell the reader where to find them.
+    ``{repeats_of_name}`` stands for the ``repeated_rows`` of a table.
     """
 
     check_id: int
@@ -43,8 +46,17 @@ class Check:
     description: str
     statement: str
 
+    def reads(self, table: str) -> bool:
+        """Whether the statement names ``table`` or its repeats."""
+        return self._names(table) or self._names(REPEATS_OF + table)
+
     def findings(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-        found = spark.sql(self.statement, **tables)
+        repeats = {
+            REPEATS_OF + name: repeated_rows(rows)
+            for name, rows in tables.items()
+            if self._names(REPEATS_OF + name)
+        }
+        found = spark.sql(self.statement, **{**repeats, **tables})
         count, *described = [found[position] for position in range(len(found.columns))]
         return found.select(
             F.lit(self.check_id).alias("check_id"),
@@ -53,6 +65,25 @@ class Check:
             F.to_json(F.struct(*described), {"ignoreNullFields": "false"}).alias("detail"),
         )
 
+    def _names(self, name: str) -> bool:
+        return f"{{{name}}}" in self.statement
+
+
+def repeated_rows(rows: DataFrame) -> DataFrame:
+    """Each row that occurs more than once, with its number of ``copies``. Null equals null.
+
+    Grouping all rows would have every task hold its whole input unpacked. So hashes are counted
+    first, and only the rows that share one are compared in all columns.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    shared = hashed.groupBy("_hash").count().filter("count > 1").select("_hash")
+    return (
+        look_up(hashed, shared, ["_hash"], "semi")
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"))
+        .filter("copies > 1")
+    )
+
 
 def findings(
     spark: SparkSession, checks: Sequence[Check], tables: Mapping[str, DataFrame]

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.time_ids import utc_now
 from tallyhouse.jobs import logs, quality
 from tallyhouse.jobs.quality import Check, ForeignKey
-from tallyhouse.plans.settings import Config, inputs_named_in, load_config
+from tallyhouse.plans.settings import Config, load_config
 from tallyhouse.session import materialize
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import INPUT_SCHEMAS, read_input
 from tallyhouse.sources.landing import configured_schemas, read_landed
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -19,8 +19,9 @@ from tallyhouse.storage.warehouse import Warehouse
 def _configured(
     spark: SparkSession, data_dir: str, config: str | None
 ) -> tuple[list[Check], dict[str, DataFrame]]:
-    section = load_config(config)["checks"]
-    return [Check(**check) for check in section], inputs_named_in(spark, data_dir, section)
+    checks = [Check(**check) for check in load_config(config)["checks"]]
+    named = [name for name in INPUT_SCHEMAS if any(check.reads(name) for check in checks)]
+    return checks, {name: read_input(spark, data_dir, name) for name in named}
 
 
 def quality_check_run(

@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -97,6 +98,20 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """How many rows go through a shuffle with ``column`` when ``frame`` is collected."""
+
+    def under(node: JavaObject) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return under(node.plan())
+        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(under(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return under(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """All or some columns as tuples, sorted with nulls first."""
     chosen = frame.select(*columns) if columns else frame

@@ -10,8 +10,18 @@ import pytest
 from tallyhouse.jobs import logs, quality
 from tallyhouse.jobs.comparison import COMPARISONS, compare_dimension
 from tallyhouse.plans import comparisons, dimensions, monitoring, revenue, rollups
-from tallyhouse.session import session_settings
-from tests.support import at, fact, input_frame, rows_of, stopping_at_commit, write_inputs
+from tallyhouse.plans.settings import load_config
+from tallyhouse.session import local_frame, session_settings
+from tests.support import (
+    at,
+    dataset,
+    fact,
+    input_frame,
+    rows_of,
+    shuffled_rows,
+    stopping_at_commit,
+    write_inputs,
+)
 
 STAMP = "[2024-10-01 00:00:00]"
 
@@ -30,6 +40,45 @@ def test_checks_build_a_history_and_report_only_current_failures(spark, warehous
     assert warehouse.table(quality.CHECK_LIST).read().count() == 2
 
 
+@pytest.fixture
+def feed_with_repeats(tmp_path) -> str:
+    """Inputs whose only faults are that ad unit 1 has three equal rows and ad unit 2 has two."""
+    rows = [{"dataset_serial": 1, "ad_unit_nk": n} for n in (1, 1, 2, *range(1000))]
+    empty = ["hourly_fact", "platform_dim", "revenue_patches", "line_item_history"]
+    tables = {"feed_rows": rows, "feed_datasets": [dataset(1, "10-01 00")]}
+    return write_inputs(tmp_path / "inputs", **tables, **dict.fromkeys(empty, []))
+
+
+def test_only_rows_that_may_repeat_are_compared_in_full(spark, feed_with_repeats):
+    found = monitoring.quality_check_details(spark, feed_with_repeats)
+    assert rows_of(found) == [
+        (4, "low", 1, '{"dataset_serial":1,"platform_id":null,"ad_unit_nk":2}'),
+        (4, "low", 2, '{"dataset_serial":1,"platform_id":null,"ad_unit_nk":1}'),
+    ]
+    assert shuffled_rows(found, "page_url") == 2
+
+
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_rows_that_only_share_a_hash_are_no_repeats(spark, request, may_broadcast):
+    if not may_broadcast:
+        request.getfixturevalue("without_broadcast")
+    # Spark's hash skips nulls, so a text hashes alike in either column.
+    once = [("x", None), (None, "x"), (None, "y"), ("Y", None), ("y ", None), ("", None)]
+    rows = local_frame(spark, once + [("y", None)] * 500 + [(None, None)] * 2, "a string, b string")
+    check = quality.Check(1, "low", "duplicate", "", "SELECT copies, a, b FROM {repeats_of_t}")
+    found = quality.findings(spark, [check], {"t": rows})
+    assert rows_of(found, "bad_count", "detail") == [
+        (2, '{"a":null,"b":null}'),
+        (500, '{"a":"y","b":null}'),
+    ]
+
+
+def test_a_table_is_opened_for_a_check_that_names_only_its_repeats(spark, feed_with_repeats):
+    alone = {"checks": [check for check in load_config()["checks"] if check["check_id"] == 4]}
+    found = monitoring.quality_check_details(spark, feed_with_repeats, alone)
+    assert rows_of(found, "bad_count") == [(1,), (2,)]
+
+
 def test_snapshots_of_two_sources_show_where_they_differ(spark, warehouse, tmp_path):
     spend = {1: "1.0001", 2: "1.0002"}
     patches = [
