@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +13,7 @@ from tallyhouse.jobs.comparison import COMPARISONS, compare_dimension
 from tallyhouse.plans import comparisons, dimensions, monitoring, revenue, rollups
 from tallyhouse.plans.settings import load_config
 from tallyhouse.session import local_frame, session_settings
+from tallyhouse.storage.table import Table
 from tests.support import (
     at,
     dataset,
@@ -58,6 +60,16 @@ def test_only_rows_that_may_repeat_are_compared_in_full(spark, feed_with_repeats
     assert shuffled_rows(found, "page_url") == 2
 
 
+def test_a_run_counts_repeats_without_shuffling_the_other_rows(spark, feed_with_repeats):
+    with patch.object(
+        Table, "replace_partitions", autospec=True, side_effect=Table.replace_partitions
+    ) as written:
+        results = monitoring.quality_check_run(spark, feed_with_repeats)
+    assert rows_of(results, "check_id", "bad_count") == [(n, 3 * (n == 4)) for n in range(1, 9)]
+    stored = {call.args[0].name: call.args[1] for call in written.call_args_list}
+    assert shuffled_rows(stored[quality.CHECK_HISTORY.name], "page_url") == 2
+
+
 @pytest.mark.parametrize("may_broadcast", [True, False])
 def test_rows_that_only_share_a_hash_are_no_repeats(spark, request, may_broadcast):
     if not may_broadcast:
