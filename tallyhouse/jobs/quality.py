@@ -14,7 +14,7 @@ from tallyhouse.functions.time_ids import HOUR, seconds_between, time_literal
 from tallyhouse.operators.layout import as_is
 from tallyhouse.operators.lookup import look_up
 from tallyhouse.operators.merge import join_null_safe
-from tallyhouse.session import local_frame
+from tallyhouse.session import in_small_tasks, local_frame
 from tallyhouse.storage.table import TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -78,7 +78,7 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
     shared = hashed.groupBy("_hash").count().filter("count > 1").select("_hash")
     return (
-        look_up(hashed, shared, ["_hash"], "semi")
+        look_up(hashed, in_small_tasks(shared), ["_hash"], "semi")
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
         .filter("copies > 1")
@@ -89,6 +89,12 @@ def findings(
     spark: SparkSession, checks: Sequence[Check], tables: Mapping[str, DataFrame]
 ) -> DataFrame:
     """Everything that the checks find: a ``bad_count`` and its ``detail`` as a JSON object."""
+    return in_small_tasks(_planned_findings(spark, checks, tables))
+
+
+def _planned_findings(
+    spark: SparkSession, checks: Sequence[Check], tables: Mapping[str, DataFrame]
+) -> DataFrame:
     found = reduce(DataFrame.union, [check.findings(spark, tables) for check in checks])
     return found.filter("bad_count > 0")
 
@@ -109,12 +115,12 @@ def run_checks(
     run_no = history.version + 1
     none_found = listed.selectExpr("check_id", "priority", "0L AS bad_count")
     outcomes = (
-        none_found.union(findings(spark, checks, tables).drop("detail"))
+        none_found.union(_planned_findings(spark, checks, tables).drop("detail"))
         .groupBy("check_id", "priority")
         .agg(F.sum("bad_count").alias("bad_count"), (F.sum("bad_count") > 0).alias("failed"))
         .withColumns({"checked_at": time_literal(now), "run_no": F.lit(run_no)})
     )
-    history.replace_partitions(outcomes, layout=as_is)
+    history.replace_partitions(in_small_tasks(outcomes), layout=as_is)
     results = history.read([(run_no,)])
     failures = results.filter("failed").join(listed.drop("priority", "statement"), "check_id")
     warehouse.table(FAILED_CHECKS).overwrite(failures)

@@ -12,11 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import input_bytes
+from tallyhouse.session import TASK_SIZE_SETTING, input_bytes
 
 Layout = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 DEFAULT_TASK_BYTES = 64 << 20
 SMALLEST_TASK_BYTES = 8 << 20
 MOST_FILES = 1 << 20

@@ -13,6 +13,7 @@ from tallyhouse.jobs.comparison import COMPARISONS, compare_dimension
 from tallyhouse.plans import comparisons, dimensions, monitoring, revenue, rollups
 from tallyhouse.plans.settings import load_config
 from tallyhouse.session import local_frame, session_settings
+from tallyhouse.sources.inputs import read_input
 from tallyhouse.storage.table import Table
 from tests.support import (
     at,
@@ -91,6 +92,58 @@ def test_a_table_is_opened_for_a_check_that_names_only_its_repeats(spark, feed_w
     assert rows_of(found, "bad_count") == [(1,), (2,)]
 
 
+@pytest.fixture(scope="module")
+def many_facts(spark, tmp_path_factory):
+    """Three million facts whose ids take 24 MB in four files. All other columns are null."""
+    folder = tmp_path_factory.mktemp("facts")
+    ids = spark.range(0, 3_000_000, 1, 4).selectExpr("xxhash64(id) AS row_sid")
+    ids.write.parquet(str(folder / "hourly_fact.parquet"))
+    return read_input(spark, str(folder), "hourly_fact")
+
+
+@pytest.fixture(params=["run", "findings"])
+def counted_by(request, spark, warehouse, many_facts):
+    """The count of one check, in a session that prefers full-sized tasks to busy cores."""
+    patches = spark.range(0, 1000, 1, 1).toDF("row_sid")
+    tables = {"facts": many_facts, "patches": patches}
+
+    def count(statement: str) -> int:
+        checks = [quality.Check(1, "low", "volume", "", statement)]
+        if request.param == "run":
+            return quality.run_checks(checks, tables, warehouse, at("10-01")).first().bad_count
+        return quality.findings(spark, checks, tables).first().bad_count
+
+    few_tasks = {
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.files.minPartitionNum": 1,
+    }
+    with session_settings(spark, few_tasks):
+        yield count
+
+
+@pytest.mark.parametrize("rows", ["{facts}", "(SELECT DISTINCT row_sid FROM {facts})"])
+def test_no_task_of_a_check_gets_all_ids_of_a_large_table(counted_by, rows):
+    tasks = f"SELECT spark_partition_id() AS task FROM {rows}"
+    largest = f"SELECT max(ids) FROM (SELECT count(*) AS ids FROM ({tasks}) GROUP BY task)"
+    assert 0 < counted_by(largest) <= 1_000_000
+
+
+def test_a_check_does_not_broadcast_ids_that_only_seem_few(counted_by):
+    # Beside a broadcast, the patches would stay in their one partition.
+    tasks = "SELECT spark_partition_id() AS task FROM {patches} ANTI JOIN {facts} USING (row_sid)"
+    assert counted_by(f"SELECT count(DISTINCT task) FROM ({tasks})") >= 3
+
+
+def test_repeats_in_a_large_table_are_exact_and_leave_the_settings_alone(spark, many_facts):
+    again = many_facts.filter("row_sid = xxhash64(7L)")
+    check = quality.Check(1, "low", "duplicate", "", "SELECT copies FROM {repeats_of_facts}")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        before = spark.conf.getAll
+        found = quality.findings(spark, [check], {"facts": many_facts.union(again).union(again)})
+        assert spark.conf.getAll == before
+    assert rows_of(found, "bad_count") == [(3,)]
+
+
 def test_snapshots_of_two_sources_show_where_they_differ(spark, warehouse, tmp_path):
     spend = {1: "1.0001", 2: "1.0002"}
     patches = [
