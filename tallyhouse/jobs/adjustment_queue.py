@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.time_ids import date_sid, midnight_of_sid, time_literal
 from tallyhouse.functions.zones import zone_or_utc
-from tallyhouse.jobs.adjustments import cost_per_day_items, settle_deals, spread_over_days
+from tallyhouse.jobs.adjustments import (
+    cost_per_day_items,
+    cost_per_day_terms,
+    settle_deals,
+    spread_over_days,
+)
 from tallyhouse.jobs.line_items import LINE_ITEM
 from tallyhouse.jobs.local_time import day_closings, zones_in
 from tallyhouse.jobs.periods import LOCAL_DAY, calendar_of, facts_in
@@ -114,5 +119,5 @@ def _with_due_rows(
 def _adjust(fact: Table, local_days: DataFrame, history: DataFrame, deals: DataFrame) -> None:
     # A line item's price is shared with its facts of the same date in any other zone.
     dates = calendar_of(fact, LOCAL_DAY).join(local_days, LOCAL_DAY.sid, "left_semi")
-    spread_over_days(fact, history, dates, only=local_days)
+    spread_over_days(fact, cost_per_day_terms(history), dates, only=local_days)
     settle_deals(fact, _facts_of(fact, local_days), deals)

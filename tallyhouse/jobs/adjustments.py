@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,9 +34,16 @@ from tallyhouse.jobs.stored_facts import (
 )
 from tallyhouse.operators.aggregate import metric_columns, totals
 from tallyhouse.operators.conform import conform
-from tallyhouse.operators.lookup import look_up
+from tallyhouse.operators.lookup import Measured, look_up, measure
 from tallyhouse.session import materialize, materialize_observing, scratch_table
-from tallyhouse.storage.table import DROPPED_THROUGH, WHOLE_TABLE, Marks, Table, TableSpec
+from tallyhouse.storage.table import (
+    DROPPED_THROUGH,
+    WHOLE_TABLE,
+    Marks,
+    Partition,
+    Table,
+    TableSpec,
+)
 
 COST_PER_DAY = "tot_network_cpd_revenue"
 SHARED_REVENUE = ("tot_publisher_revenue", "tot_network_revenue")
@@ -46,6 +53,7 @@ SPREAD_CHECKSUMS = "cost_per_day_checksums"
 MICROS = 1_000_000
 WHOLE_SHARE_BPS = 10_000
 AD_UNIT = ("platform_id", "ad_unit_nk")
+ZONED_HOUR = ("utc_date_sid", "utc_timestamp", LOCAL_DAY.zone)
 
 SPREAD_TERMS = TableSpec(
     "cost_per_day_terms", "line_item_nk bigint, platform_id bigint, price_micros decimal(19,0)"
@@ -58,6 +66,12 @@ def cost_per_day_items(history: DataFrame) -> DataFrame:
     return current_versions(versions).filter("pricing_model_code = 'CPD'")
 
 
+def cost_per_day_terms(history: DataFrame) -> DataFrame:
+    """The ``cost_per_day_items`` whose price can be spread, with that price in millionths."""
+    micros = (F.col("price") * MICROS).cast("decimal(19,0)").alias("price_micros")
+    return cost_per_day_items(history).filter("price >= 0").select(*LINE_ITEM, micros)
+
+
 def spread_cost_per_day(fact: Table, history: DataFrame, since: date | None = None) -> DataFrame:
     """Spread each cost-per-day price over the line item's facts of a local day, by impressions.
 
@@ -65,62 +79,85 @@ def spread_cost_per_day(fact: Table, history: DataFrame, since: date | None = No
     line item with a new price; none before ``since``. Returns all facts that carry a share, with
     their ``tot_network_cpd_revenue``.
     """
-    terms, applied = materialize(_terms(history)), fact.companion(SPREAD_TERMS)
+    terms = measure(cost_per_day_terms(history))
+    day, first = F.col(LOCAL_DAY.sid), sid_of_date(since) if since else 0
+    if since or SPREAD_CHECKSUMS in fact.marks:
+        checksums = _spread_changed_days(fact, terms, first)
+    else:
+        # Every day is due, so the inventory can wait until the shares are written.
+        spread_over_days(fact, terms)
+        checksums = checksums_of(calendar_of(fact, LOCAL_DAY).filter(day >= first), [day])
+    if checksums != from_mark(fact.marks.get(SPREAD_CHECKSUMS, ())):
+        fact.set_marks({SPREAD_CHECKSUMS: as_mark(checksums)})
+    fact.companion(SPREAD_TERMS).overwrite(terms.rows)
+
+    shares = _billed_facts(fact, terms).filter(day >= first)
+    return shares.select("row_sid", "platform_id", "line_item_nk", day, COST_PER_DAY)
+
+
+def _spread_changed_days(fact: Table, terms: Measured, first: int) -> dict[Partition, int]:
+    """Spread the days from ``first`` on that are due; return the checksums of all spread days."""
     day, calendar = F.col(LOCAL_DAY.sid), calendar_of(fact, LOCAL_DAY)
     known = from_mark(fact.marks.get(SPREAD_CHECKSUMS, ()))
     if known:
-        (oldest,) = terms.subtract(applied.read()).agg(F.min("line_item_nk")).first()
+        applied = fact.companion(SPREAD_TERMS).read()
+        (oldest,) = terms.rows.subtract(applied).agg(F.min("line_item_nk")).first()
         repriced = checksums_of(calendar.filter(F.col("highest_line_item") >= oldest), [day])
         known = {key: checksum for key, checksum in known.items() if key not in repriced}
-    first = sid_of_date(since) if since else 0
     current = checksums_of(calendar.filter(day >= first), [day])
     is_due = day.isin([key[0] for key in current if current[key] != known.get(key)])
     if not current.items() <= known.items():
-        spread_over_days(fact, history, calendar.filter(is_due))
+        spread_over_days(fact, terms, calendar.filter(is_due))
         known |= checksums_of(calendar_of(fact, LOCAL_DAY).filter(is_due), [day])
-    if known != from_mark(fact.marks.get(SPREAD_CHECKSUMS, ())):
-        fact.set_marks({SPREAD_CHECKSUMS: as_mark(known)})
-    applied.overwrite(terms)
-
-    billed = look_up(fact.read(WHOLE_TABLE).filter("tot_impressions > 0"), terms, LINE_ITEM)
-    shares = LOCAL_DAY.label(billed).filter(day >= first)
-    return shares.select("row_sid", "platform_id", "line_item_nk", day, COST_PER_DAY)
+    return known
 
 
 def spread_over_days(
-    fact: Table, history: DataFrame, calendar: DataFrame, only: DataFrame | None = None
+    fact: Table,
+    terms: DataFrame | Measured,
+    calendar: DataFrame | None = None,
+    only: DataFrame | None = None,
 ) -> None:
-    """Spread the prices over the whole local dates of ``calendar``.
+    """Spread ``cost_per_day_terms`` over the whole local dates of ``calendar``, or over all.
 
     With ``only``, just the facts of those local days and zones are changed. A date that may have
     lost facts to retention is left as it is, since the rest would be given its whole price.
     """
+    is_whole = F.lit(True)
     if DROPPED_THROUGH in fact.marks:
         first_kept = F.date_add(midnight_of_sid(F.lit(fact.marks[DROPPED_THROUGH])).cast("date"), 1)
-        calendar = calendar.filter(F.col(LOCAL_DAY.sid) > date_sid(first_kept))
-    delivered = (
-        facts_in(fact, calendar, LOCAL_DAY, "tot_impressions > 0")
-        .withColumnsRenamed({FILED_UNDER: "utc_date_sid", COST_PER_DAY: "stored"})
-        .select(
-            *dict.fromkeys([*fact.partition_by, *LINE_ITEM, *LOCAL_DAY.keys, "utc_timestamp"]),
-            "row_sid",
-            "tot_impressions",
-            "stored",
+        is_whole = F.col(LOCAL_DAY.sid) > date_sid(first_kept)
+    if calendar is None:
+        # A fact without a date, time or zone would match no hour of a calendar either.
+        billed = _billed_facts(fact, terms).dropna(subset=ZONED_HOUR).filter(is_whole)
+    else:
+        delivered = (
+            facts_in(fact, calendar.filter(is_whole), LOCAL_DAY, "tot_impressions > 0")
+            .withColumnRenamed(FILED_UNDER, "utc_date_sid")
+            .select(*_billing_columns(fact), LOCAL_DAY.sid)
         )
-    )
-    billed = scratch_table(look_up(delivered, _terms(history), LINE_ITEM))
-    spread = _split_price(billed, [*LINE_ITEM, LOCAL_DAY.sid])
+        billed = look_up(delivered, terms, LINE_ITEM)
+    seen, latest = Observation(), F.max("utc_timestamp").alias("hour")
+    billed = scratch_table(billed.observe(seen, latest)).withColumnRenamed(COST_PER_DAY, "stored")
+    spread, newest = _split_price(billed, [*LINE_ITEM, LOCAL_DAY.sid]), seen.get["hour"]
     if only is not None:
         billed, spread = (look_up(rows, only, LOCAL_DAY.keys, "semi") for rows in (billed, spread))
-    hours = [billed.agg(F.max("utc_timestamp")).first()[0], fact.time_mark(COST_PER_DAY_MARK)]
+        (newest,) = billed.agg(latest).first()
+    hours = [newest, fact.time_mark(COST_PER_DAY_MARK)]
     marks = {COST_PER_DAY_MARK: max(filter(None, hours), default=None)}
     changed = spread.filter(f"stored IS DISTINCT FROM {COST_PER_DAY}")
     update_rows(fact, changed, [COST_PER_DAY], marks)
 
 
-def _terms(history: DataFrame) -> DataFrame:
-    micros = (F.col("price") * MICROS).cast("decimal(19,0)").alias("price_micros")
-    return cost_per_day_items(history).filter("price >= 0").select(*LINE_ITEM, micros)
+def _billed_facts(fact: Table, terms: DataFrame | Measured) -> DataFrame:
+    """The facts of any date that are owed a share. Only their times are converted to local days."""
+    delivered = fact.read(WHOLE_TABLE).filter("tot_impressions > 0").select(*_billing_columns(fact))
+    return LOCAL_DAY.label(look_up(delivered, terms, LINE_ITEM))
+
+
+def _billing_columns(fact: Table) -> list[str]:
+    keys = dict.fromkeys([*fact.partition_by, *ZONED_HOUR, *LINE_ITEM])
+    return [*keys, "row_sid", "tot_impressions", COST_PER_DAY]
 
 
 def _split_price(billed: DataFrame, day: list[str]) -> DataFrame:

@@ -50,11 +50,18 @@ def update_rows(
     touched = fact.partitions_of(measured.rows)
     if touched:
         rewritten = override(fact.read(touched), measured.for_join, "row_sid", columns)
-        fact.replace_partitions(rewritten, marks=marks)
+        fact.replace_partitions(rewritten, marks={**_still_patched(fact), **(marks or {})})
     elif marks:
         fact.set_marks(marks)
 
 
+def _still_patched(fact: Table) -> Marks:
+    """For a write that adds no facts: if none awaited its patches before, none does afterwards."""
+    if PATCHED_VERSION not in fact.marks or fact.retained(fact.marks[PATCHED_VERSION]):
+        return {}
+    return {PATCHED_VERSION: fact.version + 1}
+
+
 def patch_stored_fact(fact: Table, patches: DataFrame, marks: Marks | None = None) -> None:
     """Apply those patches that are newer than what their facts already carry.
 
@@ -67,14 +74,14 @@ def patch_stored_fact(fact: Table, patches: DataFrame, marks: Marks | None = Non
 def apply_new_patches(fact: Table, patches: DataFrame) -> None:
     """``patch_stored_fact`` for a list of all patches so far.
 
-    It looks at the partitions that unseen patches point to, and at those written since the last
-    run, since a fact may arrive after its patch.
+    It looks at the partitions that unseen patches point to, and at those that may have gained
+    facts since the last run, since a fact may arrive after its patch.
     """
     seen = fact.companion(SEEN_PATCHES)
     unseen = _unseen(patches, seen)
     due = {entry.partition for entry in fact.retained(fact.marks.get(PATCHED_VERSION, 0))}
     if unseen.figures["patches"] and PATCHED_VERSION in fact.marks:
-        due |= partitions_holding(fact, unseen.rows)
+        due |= partitions_holding(fact, unseen.rows, ignoring=due)
     if due:
         _patch_partitions(fact, due, patches, {PATCHED_VERSION: fact.version + 1})
     if unseen.figures["patches"]:

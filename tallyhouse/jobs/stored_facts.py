@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +32,14 @@ INVENTORY = TableSpec(
 )
 
 
-def inventory_of(fact: Table) -> DataFrame:
-    """The current inventory of the live and archived partitions of ``fact``."""
+def inventory_of(fact: Table, ignoring: Collection[Partition] = ()) -> DataFrame:
+    """The current inventory of the live and archived partitions of ``fact``.
+
+    It is not renewed for the sake of those in ``ignoring``, so their rows may be old or missing.
+    """
     inventory = fact.companion(INVENTORY)
     written = [entry.partition for entry in fact.retained(inventory.marks.get(TAKEN_AT, 0))]
-    if written:
+    if set(written).difference(ignoring):
         outdated = fact.partition_frame(written).select(_partition_name(fact))
         kept = inventory.read().join(outdated, "partition", "left_anti")
         rows = kept.union(_take_stock(fact, written))
@@ -49,8 +52,10 @@ def partitions_in(inventory: DataFrame) -> list[Partition]:
     return [_partition(name) for (name,) in inventory.select("partition").distinct().collect()]
 
 
-def partitions_holding(fact: Table, ids: DataFrame) -> set[Partition]:
-    """The partitions whose id ranges could hold a ``row_sid`` of ``ids``.
+def partitions_holding(
+    fact: Table, ids: DataFrame, ignoring: Collection[Partition] = ()
+) -> set[Partition]:
+    """The partitions, outside ``ignoring``, whose id ranges could hold a ``row_sid`` of ``ids``.
 
     However many the ids are, they are reduced to the spans that they take up in a fixed number of
     equal stretches.
@@ -60,14 +65,14 @@ def partitions_holding(fact: Table, ids: DataFrame) -> set[Partition]:
         return set()
     stretch = F.expr(f"row_sid div {(highest - lowest) // ID_STRETCHES + 1}")
     spans = sorted(ids.groupBy(stretch).agg(F.min("row_sid"), F.max("row_sid")).collect())
-    ranges = inventory_of(fact).select("partition", F.inline("id_ranges"))
+    ranges = inventory_of(fact, ignoring).select("partition", F.inline("id_ranges"))
     nearby = ranges.filter((F.col("lowest") <= highest) & (F.col("highest") >= lowest))
     merged = nearby.groupBy("partition", F.col("lowest") < 0).agg(F.min("lowest"), F.max("highest"))
     return {
         _partition(name)
         for name, _, low, high in merged.collect()
         if spans[bisect_left(spans, low, key=lambda span: span[2])][1] <= high
-    }
+    }.difference(ignoring)
 
 
 def missing_facts(fact: Table, facts: DataFrame) -> DataFrame | None:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
+from tallyhouse.jobs import adjustments, stored_facts
 from tallyhouse.jobs.adjustment_queue import ADJUSTED_THROUGH, ADJUSTMENT_STATE
-from tallyhouse.jobs.adjustments import COST_PER_DAY
+from tallyhouse.jobs.adjustments import COST_PER_DAY, write_amounts
 from tallyhouse.jobs.patches import apply_new_patches
 from tallyhouse.jobs.rollups import IncompletePeriodError
 from tallyhouse.plans import revenue, rollups, sync, upkeep
-from tallyhouse.plans.settings import STORED_FACT
+from tallyhouse.plans.settings import STORED_FACT, stored_fact
 from tallyhouse.sources.inputs import read_input
 from tests.support import (
     at,
@@ -83,6 +85,40 @@ def test_one_patch_and_one_hour_reach_the_rollup_and_open_nothing_else(spark, wa
     assert [row[1] for row in rows_of(days, "utc_date_sid", "tot_spend")] == [10, 1, 30, 1, 1, 1]
 
 
+def test_a_run_takes_stock_and_finds_terms_no_more_often_than_needed(spark, warehouse, tmp_path):
+    def run(**tables: list[dict]) -> tuple[list[int], int]:
+        inputs = write_inputs(tmp_path, **tables)
+        take_stock = mock.Mock(wraps=stored_facts._take_stock)
+        items = mock.Mock(wraps=adjustments.cost_per_day_items)
+        with (
+            mock.patch.object(stored_facts, "_take_stock", take_stock),
+            mock.patch.object(adjustments, "cost_per_day_items", items),
+        ):
+            revenue.adjusted_rollups(spark, inputs, warehouse.path)
+        return [len(call.args[1]) for call in take_stock.call_args_list], items.call_count
+
+    facts, patches = [sold(n, f"10-0{n} 23") for n in (1, 2, 3)], [correction(1, 1, "10-09", 10)]
+    assert run(hourly_fact=facts, revenue_patches=patches, line_item_history=BY_THE_DAY) == ([3], 1)
+    facts, patches = [sold(4, "10-04 23")], [correction(2, 2, "10-09", 20)]
+    assert run(hourly_fact=facts, revenue_patches=patches) == ([2, 2], 1)
+
+
+@pytest.mark.parametrize("late", [[], [sold(3, "10-02")]], ids=["no new fact", "a new fact"])
+def test_after_an_adjustment_only_new_facts_await_old_patches(spark, warehouse, tmp_path, late):
+    facts = [sold(1, "10-01"), sold(2, "10-02")]
+    patches = [correction(1, 1, "10-09", 10), correction(2, 3, "10-09", 30)]
+    inputs = write_inputs(tmp_path, hourly_fact=facts, revenue_patches=patches)
+    revenue.fact_revenue_patch(spark, inputs, warehouse.path)
+    write_inputs(tmp_path, hourly_fact=late)
+    table = stored_fact(warehouse, read_input(spark, inputs, "hourly_fact"))
+    write_amounts(table, spark.sql("VALUES (2, 20) AS t(row_sid, tot_spend)"))
+
+    with opened_partitions(STORED_FACT.name) as opened:
+        apply_new_patches(table, read_input(spark, inputs, "revenue_patches"))
+    assert opened == ({(20241002, 0)} if late else set())
+    assert rows_of(table.read(), "tot_spend") == [(10,), (20,)] + [(30,)] * len(late)
+
+
 @pytest.mark.parametrize("writer", ["append", "sync"])
 def test_writing_to_old_dates_loses_and_revives_nothing(spark, warehouse, tmp_path, writer):
     hours = ("10-01 01", "10-10 01", "10-10 02", "11-01 01")

@@ -18,6 +18,7 @@ from tallyhouse.jobs.adjustments import (
 from tallyhouse.jobs.patches import patch_stored_fact
 from tallyhouse.plans import revenue
 from tallyhouse.plans.settings import stored_fact
+from tallyhouse.storage.table import DROPPED_THROUGH
 from tests.support import (
     at,
     correction,
@@ -110,6 +111,32 @@ def test_a_daily_price_is_spread_exactly(spark, warehouse):
     assert rows_of(repriced, "row_sid", COST_PER_DAY) == [(0, 10), (1, 10), (2, 10), (4, 30)]
 
 
+@pytest.mark.parametrize("since", [None, date(2024, 1, 1)])
+def test_odd_facts_get_the_same_shares_with_or_without_a_first_day(spark, warehouse, since):
+    terms = [{**LINE_ITEM, "history_id": 1, "epoch": 1, "pricing_model_code": "CPD", "price": 60}]
+    history = input_frame(spark, "line_item_history", terms * 2)
+    assert spread_cost_per_day(store(warehouse, []), history, since).isEmpty()
+
+    oddities = [
+        {},
+        {"platform_timezone": "Nowhere/Else"},
+        {"utc_date_sid": 20241020},
+        {"platform_timezone": None},
+        {"platform_id": None},
+        {"tot_impressions": None},
+    ]
+    facts = [
+        {**fact(row_sid, "10-05", tot_impressions=1, **LINE_ITEM), **odd}
+        for row_sid, odd in enumerate(oddities)
+    ]
+    table = store(warehouse, [*facts, fact(9, "10-02", tot_impressions=1, **LINE_ITEM)])
+    table.set_marks({DROPPED_THROUGH: 20241001})
+    spread_cost_per_day(table, history, since)
+    shares = [share for _, share in rows_of(table.read(), "row_sid", COST_PER_DAY)]
+    assert shares == [20, 20, 20, None, None, None, None]
+    assert table.time_mark(COST_PER_DAY_MARK) == at("10-05")
+
+
 def test_revenue_is_shared_once_a_day_ends_and_again_when_flagged(spark, warehouse):
     def booked(row_sid: int, hour: str, ad_unit: int, network: int | None = 9) -> dict:
         amounts = dict(zip(SHARED_REVENUE, (1, network)))
