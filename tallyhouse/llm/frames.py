Sort the positional index in tasks of bounded size

Symptom: benchmark_overlap spilled 789 MB to disk while indexing 0.51 GB of documents.
Evidence: All spill came from the sort before the index write, where a task held every posting of a 33 MB Parquet row group and reached 369 MB.
Fix: Measure the text per task and hold it to about 16 MiB: a row group up to four times that size is read by several tasks that each keep a share, and larger ones are shuffled into as many tasks as the text needs.
Effect: at 0.6 GB of input CPU 529 -> 522 s, shuffle 0.34 -> 0.35 GB, spill 1.15 -> 0.00 GB, read 2.29 -> 3.44 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 738 -> 201 MB; at 6 GB of input CPU 2858 -> 2736 s, shuffle 3.60 -> 3.68 GB, spill 13.68 -> 0.00 GB, read 22.35 -> 34.31 GB, longest task 71 -> 9 s, peak JVM execution memory of a task 738 -> 604 MB; with hot keys, at 0.6 GB of input CPU 322 -> 335 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.10 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from math import ceil
 from pathlib import Path
 from weakref import WeakSet
 
@@ -25,6 +27,8 @@ Columns = dict[str, pa.Array | np.ndarray | list]
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 3 << 20
+# A shuffle writes, sends and reads every text again, so it only pays beyond a few plain reads.
+MOST_READS = 4
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -113,6 +117,25 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def in_bounded_tasks(texts: DataFrame, task_bytes: int) -> DataFrame:
+    """``identified_texts`` in tasks with at most about ``task_bytes`` of text. No text is cut.
+
+    Spark cannot split a Parquet row group, so the tasks are measured first. If they are a few times
+    too large, so many tasks read the same rows and each keeps a share. Larger ones are shuffled.
+    """
+    sizes = texts.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text")).alias("bytes"))
+    largest, total = sizes.agg(F.max("bytes"), F.sum("bytes")).first()
+    shares = ceil((largest or 0) / task_bytes)
+    if shares <= 1:
+        return texts
+    row_hash = F.xxhash64("doc_id", "text")
+    if shares > MOST_READS:
+        # Without keys Spark would sort the texts first. The second one keeps exact copies spread.
+        return texts.repartition(ceil(total / task_bytes), row_hash, F.spark_partition_id())
+    share = F.pmod(row_hash, shares)
+    return reduce(DataFrame.union, [texts.filter(share == number) for number in range(shares)])
+
+
 def text_check() -> Column:
     """Tells apart the texts of rows that share a ``doc_id``, or have none."""
     return F.xxhash64(F.coalesce("text", F.lit("")))

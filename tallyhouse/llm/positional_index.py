@@ -1,7 +1,7 @@
 """A positional inverted index of a corpus, and phrase search in it, in DataFrame operations only.
 
 The index is partitioned by document: each task sorts the postings of its own texts by term and
-stores them, so building it shuffles nothing and no frequent word gathers in one place. A search
+stores them, so building it shuffles no postings and no frequent word gathers in one place. A search
 starts from the two rarest terms of each phrase, whose lists are short. Shifted by the terms'
 offsets and intersected, they leave few places at which the other terms need to be looked up.
 
@@ -18,12 +18,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import identified_texts, text_check
+from tallyhouse.llm.frames import identified_texts, in_bounded_tasks, text_check
 from tallyhouse.operators.lookup import FIELD_BYTES, broadcast_limit, look_up, measure
-from tallyhouse.session import materialize, scratch_folder
+from tallyhouse.session import materialize, reading_in_small_splits, scratch_folder
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SCHEMA = "term long, doc long, position int, doc_id long, check long"
+# The text of one task. Its postings take over ten times as much room while they are sorted.
+TASK_TEXT_BYTES = 16 << 20
 # Expected and actual positions meet in an equality join on stretches of this many words.
 STRETCH = 64
 # Twice what a document's number takes in a broadcast, since ranges are only about equally long.
@@ -60,22 +62,9 @@ class PositionalIndex:
 
         Each row is a document of its own, also where ids repeat or are null.
         """
-        closed = F.concat(words_of("text"), F.array(F.lit(None).cast("string")))
-        is_end = F.col("word").isNull()
-        entries = (
-            identified_texts(docs)
-            .withColumn("doc", F.monotonically_increasing_id())
-            .select("*", F.posexplode(closed).alias("position", "word"))
-            .select(
-                term_of(F.col("word")).alias("term"),
-                "doc",
-                "position",
-                F.when(is_end, F.col("doc_id")).alias("doc_id"),
-                # Taken before the explode, generated code would hash the text again for each word.
-                F.when(is_end, text_check()).alias("check"),
-            )
-        )
-        entries.sortWithinPartitions("term").write.parquet(folder)
+        with reading_in_small_splits(docs.sparkSession):
+            texts = in_bounded_tasks(identified_texts(docs), TASK_TEXT_BYTES)
+            _entries(texts).sortWithinPartitions("term").write.parquet(folder)
         return cls.open(docs.sparkSession, folder)
 
     @classmethod
@@ -172,6 +161,23 @@ class PositionalIndex:
         )
 
 
+def _entries(texts: DataFrame) -> DataFrame:
+    closed = F.concat(words_of("text"), F.array(F.lit(None).cast("string")))
+    is_end = F.col("word").isNull()
+    return (
+        texts.withColumn("doc", F.monotonically_increasing_id())
+        .select("*", F.posexplode(closed).alias("position", "word"))
+        .select(
+            term_of(F.col("word")).alias("term"),
+            "doc",
+            "position",
+            F.when(is_end, F.col("doc_id")).alias("doc_id"),
+            # Taken before the explode, generated code would hash the text again for each word.
+            F.when(is_end, text_check()).alias("check"),
+        )
+    )
+
+
 def _stretch(position: Column) -> Column:
     return F.floor(position / STRETCH)
 

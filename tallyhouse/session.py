@@ -160,6 +160,12 @@ def in_small_tasks(rows: DataFrame) -> DataFrame:
         return scratch_table(rows)
 
 
+def reading_in_small_splits(spark: SparkSession) -> AbstractContextManager:
+    """Gives a task few bytes of a file, or one Parquet row group. A lower limit holds."""
+    size = min(_as_bytes(spark, spark.conf.get(SPLIT_SIZE_SETTING)), SMALL_TASK_BYTES)
+    return session_settings(spark, {SPLIT_SIZE_SETTING: size})
+
+
 def _as_bytes(spark: SparkSession, size: str) -> int:
     """A setting such as ``16m`` as a number. A negative one switches its feature off."""
     sizes = spark._jvm.org.apache.spark.network.util.JavaUtils

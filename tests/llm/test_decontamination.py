@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.llm import positional_index
 from tallyhouse.llm.decontamination import ContaminationRule, contamination, drop_contaminated
 from tallyhouse.llm.positional_index import PositionalIndex
 from tallyhouse.operators.lookup import BROADCAST_SETTING
@@ -61,6 +63,32 @@ def test_hits_equal_a_sliding_comparison(spark, tmp_path, request, broadcasts):
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+@pytest.mark.parametrize("tasks", [3, 12], ids=["shares", "shuffle"])
+def test_a_large_row_group_is_sorted_in_several_tasks(spark, tmp_path, monkeypatch, tasks):
+    rows = [(n if n % 2 else None, prose(n, 10)) for n in range(4800)]
+    documents(spark, rows).coalesce(1).write.parquet(str(tmp_path / "docs"))
+    task_bytes = sum(len(text.encode()) for _, text in rows) // tasks + 1
+    monkeypatch.setattr(positional_index, "TASK_TEXT_BYTES", task_bytes)
+    PositionalIndex.build(spark.read.parquet(str(tmp_path / "docs")), str(tmp_path / "index"))
+    files = (tmp_path / "index").glob("*.parquet")
+    runs = [pq.read_table(file)["term"].drop_null().to_pylist() for file in files]
+    assert all(terms == sorted(terms) for terms in runs)
+    assert sum(map(len, runs)) == 48_000
+    assert max(map(len, runs)) < 1.25 * 48_000 / tasks
+
+
+@pytest.mark.parametrize("task_bytes", [150_000, 30_000], ids=["shares", "shuffle"])
+def test_odd_rows_are_indexed_once_in_smaller_tasks(spark, tmp_path, monkeypatch, task_bytes):
+    rows, items = odd_rows(), [(1, prose("twice", 20)), (2, prose("no id", 20))]
+    monkeypatch.setattr(positional_index, "TASK_TEXT_BYTES", task_bytes)
+    index = PositionalIndex.build(documents(spark, rows), str(tmp_path / "index"))
+    found = [
+        (row.doc_id, row.n_words, row.n_hit, tuple(row["items"]), row.contaminated)
+        for row in contamination(index, benchmark(spark, items)).collect()
+    ]
+    assert Counter(found) == Counter((doc_id, *slide(text, items, 13)) for doc_id, text in rows)
+
+
 def test_more_documents_than_fit_a_broadcast_get_all_their_postings(spark, tmp_path):
     rows = [(n, prose(n, n % 9)) for n in range(120)]
     index = PositionalIndex.build(documents(spark, rows), str(tmp_path / "index"))
