@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.time_ids import HOUR
 from tallyhouse.operators.aggregate import latest
 from tallyhouse.operators.lookup import join_salted
 from tallyhouse.operators.running import as_of
+from tallyhouse.session import PARTITIONS_SETTING, materialize_observing
 
 LINE_ITEM = ("line_item_nk", "platform_id")
 COMMIT_ORDER = ("epoch", "history_id")
+# A hash join spares sorting the facts, but cannot spill. So many spans take tens of MB in a task.
+MOST_HASHED_SPANS = 200_000
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -26,25 +30,80 @@ def with_version_in_force(
     """Every fact with ``history_id``, ``version_no`` and ``attributes`` as they were at its hour.
 
     ``outcome`` is 'matched', or says why not: 'no_key', 'unknown' line item, or 'not_yet'. The
-    lookup runs on the distinct (line item, hour) pairs, and the facts take part in one salted join.
+    lookup runs once per span of time in which a line item keeps its version. The facts take part in
+    one salted join, where each meets only the spans of its week: at most one per hour.
     """
-    point = [*LINE_ITEM, "utc_timestamp"]
-    hours = facts.select(*point).dropna().distinct()
-    known_hours = hours.join(history.select(*LINE_ITEM).distinct(), list(LINE_ITEM), "left_semi")
+    time, version = F.col("utc_timestamp"), ["history_id", "version_no", *attributes]
+    placed = facts.withColumn("_period", _period_start(time))
+    spans, seen = materialize_observing(_spans(placed, history), spans=F.count("*"))
     in_force = as_of(
-        known_hours,
-        history.select(*LINE_ITEM, "modified_datetime", "history_id", "version_no", *attributes),
+        spans,
+        history.select(*LINE_ITEM, "modified_datetime", *version),
         keys=LINE_ITEM,
-        at="utc_timestamp",
+        at="_from",
         since="modified_datetime",
         block=lambda time: time.cast("date"),
         tie_break=["version_no", "history_id"],
     )
+    if seen["spans"] <= MOST_HASHED_SPANS * int(facts.sparkSession.conf.get(PARTITIONS_SETTING)):
+        in_force = in_force.hint("shuffle_hash")
+
+    is_known = F.col("_from").isNotNull()
+    is_within = (time >= F.col("_from")) & (F.col("_until").isNull() | (time < F.col("_until")))
     outcome = (
         F.when(F.col("history_id").isNotNull(), "matched")
-        .when(F.col("_known"), "not_yet")
+        .when(is_known, "not_yet")
         .when(F.col("line_item_nk").isNull() | F.col("platform_id").isNull(), "no_key")
         .otherwise("unknown")
     )
-    enriched = join_salted(facts, in_force.withColumn("_known", F.lit(True)), point, "left")
-    return enriched.withColumn("outcome", outcome).drop("_known")
+    return (
+        join_salted(placed, in_force, [*LINE_ITEM, "_period"], "left")
+        .filter(~is_known | is_within)
+        .withColumn("outcome", outcome)
+        .drop("_period", "_from", "_until")
+    )
+
+
+def _spans(placed: DataFrame, history: DataFrame) -> DataFrame:
+    """Each ``_period`` in which a known line item has facts, cut at the hours when it changes.
+
+    A span runs from ``_from`` to just before ``_until``, which is null for a period's last. So
+    every fact of a known line item lies in exactly one.
+    """
+    period = [*LINE_ITEM, "_period"]
+    hour = _rounded_up_to_hour(F.col("modified_datetime"))
+    openings = placed.select(*period, F.col("_period").alias("_from"), F.lit(True).alias("used"))
+    changes = history.select(
+        *LINE_ITEM,
+        _week_start(hour).alias("_period"),
+        hour.alias("_from"),
+        F.lit(True).alias("known"),
+    )
+    in_order = Window.partitionBy(*period).orderBy("_from")
+    return (
+        openings.unionByName(changes, allowMissingColumns=True)
+        .dropna(subset=LINE_ITEM)
+        .groupBy(*period, "_from")
+        .agg(F.max("used").alias("used"), F.max("known").alias("known"))
+        .withColumn("known", F.max("known").over(Window.partitionBy(*LINE_ITEM)))
+        .filter("known AND _from IS NOT NULL")
+        .withColumn("used", F.max("used").over(in_order))
+        .withColumn("_until", F.lead("_from").over(in_order))
+        .filter("used")
+        .select(*period, "_from", "_until")
+    )
+
+
+def _period_start(time: Column) -> Column:
+    """A whole hour belongs to its week. Any other time is a period of its own."""
+    return F.when(time == _rounded_up_to_hour(time), _week_start(time)).otherwise(time)
+
+
+def _week_start(time: Column) -> Column:
+    return F.trunc(time.cast("date"), "week").cast("timestamp_ntz")
+
+
+def _rounded_up_to_hour(time: Column) -> Column:
+    # ``date_trunc`` would go through the session's zone, in which some hours do not exist.
+    start = time.cast("date").cast("timestamp_ntz") + F.hour(time) * F.lit(HOUR)
+    return F.when(time == start, time).otherwise(start + F.lit(HOUR))
